@@ -1,0 +1,117 @@
+"""A set of k-means centres, and tagging rows with the nearest of them."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.columns import FEATURES
+from tillwise.functions.distance import squared_distance
+from tillwise.functions.sqltext import identifier
+from tillwise.sources.storage import Folder
+from tillwise.sources.tables import collect_model
+
+_FILE = "centres.json"
+
+
+@dataclass(frozen=True, eq=False)
+class KMeansModel:
+    """One centre per segment over the named features. Segments ascend, and a tie goes to the lowest."""
+
+    features: tuple[str, ...]
+    segments: tuple[int, ...]
+    centres: np.ndarray
+
+    def __post_init__(self) -> None:
+        if not self.segments:
+            raise ValueError("a model needs at least one centre")
+        if list(self.segments) != sorted(set(self.segments)):
+            raise ValueError("segment numbers must be distinct and ascending")
+        if self.centres.shape != (len(self.segments), len(self.features)):
+            raise ValueError("a model needs one value per segment and feature")
+        if not np.isfinite(self.centres).all():
+            raise ValueError("centres must be finite and not null")
+
+    @classmethod
+    def numbered(cls, features: Sequence[str], centres: Sequence[Sequence[float]]) -> KMeansModel:
+        """A model whose segments are numbered from 0."""
+        return cls(tuple(features), tuple(range(len(centres))), np.array(centres, dtype=float))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES) -> KMeansModel:
+        """Read a table with ``segment`` and a column per feature."""
+        return cls._from_rows(_collect_centres(table, ["segment", *features]), features)
+
+    @classmethod
+    def several_from_table(
+        cls, table: DataFrame, key: str, features: Sequence[str] = FEATURES
+    ) -> dict[int, KMeansModel]:
+        """Read one model per value of ``key``, in ascending order."""
+        rows_of = defaultdict(list)
+        for row in _collect_centres(table, [key, "segment", *features]):
+            rows_of[row[key]].append(row)
+        return {value: cls._from_rows(rows_of[value], features) for value in sorted(rows_of)}
+
+    @classmethod
+    def _from_rows(cls, rows: list[Row], features: Sequence[str]) -> KMeansModel:
+        rows = sorted(rows, key=lambda row: row.segment)
+        centres = np.array([[row[name] for name in features] for row in rows], dtype=float)
+        return cls(tuple(features), tuple(row.segment for row in rows), centres)
+
+    @classmethod
+    def from_document(cls, document: dict) -> KMeansModel:
+        """The inverse of ``to_document``."""
+        return cls(tuple(document["features"]), tuple(document["segments"]), np.array(document["centres"], dtype=float))
+
+    def to_document(self) -> dict:
+        """The model as plain JSON values."""
+        return {"features": list(self.features), "segments": list(self.segments), "centres": self.centres.tolist()}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KMeansModel:
+        """Read a saved model."""
+        return cls.from_document(Folder(spark, folder).read(_FILE))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the centres with their feature names, to full precision."""
+        Folder(spark, folder).write(_FILE, self.to_document())
+
+    def moved_to(self, centres: Sequence[Sequence[float]]) -> KMeansModel:
+        """The same segments with other centres."""
+        return KMeansModel(self.features, self.segments, np.array(centres, dtype=float))
+
+    def assign(self, rows: DataFrame, extra_distances: Sequence[str] = ()) -> DataFrame:
+        """Add the nearest ``segment``, its ``squared_distance`` and the ``margin`` to the next nearest.
+
+        The centres are literals of one projection: no join, no shuffle and no Python. ``extra_distances``
+        holds a SQL term per segment for features that have no column of their own.
+        """
+        names = [f"_distance{position}" for position in range(len(self.segments))]
+        distances = [squared_distance(self.features, centre) for centre in self.centres]
+        if extra_distances:
+            distances = [f"{distance} + {extra}" for distance, extra in zip(distances, extra_distances, strict=True)]
+        nearest = f"least({', '.join(names)}, NULL)"
+        cases = " ".join(f"WHEN {name} THEN {segment}L" for name, segment in zip(names, self.segments))
+        return rows.withColumns(dict(zip(names, map(F.expr, distances)))).selectExpr(
+            *map(identifier, rows.drop("segment", "squared_distance", "margin").columns),
+            f"CASE {nearest} {cases} END AS segment",
+            f"{nearest} AS squared_distance",
+            f"get(sort_array(array({', '.join(names)})), 1) - {nearest} AS margin",
+        )
+
+    def label(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add only the nearest segment, as the integer column ``name``."""
+        hidden = rows.drop(name).selectExpr("struct(*) AS _row", *map(identifier, self.features))
+        return self.assign(hidden).selectExpr("_row.*", f"int(segment) AS {identifier(name)}")
+
+
+def _collect_centres(table: DataFrame, columns: list[str]) -> list[Row]:
+    missing = [name for name in columns if name not in table.columns]
+    if missing:
+        raise ValueError(f"the centres lack the column(s) {', '.join(missing)}")
+    return collect_model(table.select(*map(identifier, columns)))

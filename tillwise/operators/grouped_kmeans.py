@@ -1,0 +1,107 @@
+"""A k-means model of its own for each group or period of the rows."""
+
+from __future__ import annotations
+
+import datetime
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.columns import WEIGHT
+from tillwise.functions.sqltext import identifier
+from tillwise.operators import groups
+from tillwise.operators.centres import KMeansModel
+from tillwise.operators.kmeans import Fit, Stopping, refine, refine_block
+from tillwise.operators.points import Block, Points
+from tillwise.operators.profiles import count_rows
+from tillwise.sources.storage import Journal, cached, cut_lineage
+from tillwise.sources.tables import arrow_schema, arrow_table, fields, small_table
+
+
+def segment_schema(features: Sequence[str]) -> str:
+    """The schema of ``segment_rows``."""
+    return f"segment bigint, {fields(features, 'double')}, n_rows bigint, sse double, rounds int"
+
+
+def segment_rows(segments: Sequence[int], fit: Fit) -> Iterator[tuple]:
+    """Per segment of a finished fit: its centre, the number and squared error of its rows, and the fit's length."""
+    for segment, centre, size, error in zip(segments, fit.centres, fit.sizes, fit.errors):
+        yield segment, *centre, size, error, fit.rounds
+
+
+def refine_per_group(rows: DataFrame, key: str, start: KMeansModel, stopping: Stopping = Stopping()) -> DataFrame:
+    """Fit each group from the same start and with its own variances; one row per group and segment."""
+    points = cut_lineage(count_rows(rows, key, *map(identifier, start.features)))
+    return _refine_groups(points, key, start, stopping)
+
+
+def refine_period_by_period(
+    rows: DataFrame, period: str, start: KMeansModel, versions: Journal, stopping: Stopping = Stopping()
+) -> DataFrame:
+    """Fit each period, a date column, from the model of the period before, and measure each centre's ``drift``.
+
+    Every model is kept in ``versions``. Periods up to the last one stored there are not fitted again.
+    """
+    history = [versions.get(number) for number in versions.numbers()]
+    if history:
+        rows = rows.where(F.col(period) > F.lit(history[-1]["period"]).cast("date"))
+    table = cut_lineage(count_rows(rows, period, *map(identifier, start.features)))
+    # Sorted, so that the cache can skip the batches of the other periods.
+    with cached(table.sortWithinPartitions(period)) as points:
+        for day, n_points in sorted(points.groupBy(period).count().collect()):
+            model = KMeansModel.from_document(history[-1]["model"]) if history else start
+            fit = _refine_small_groups if n_points <= groups.MAX_ROWS_IN_TASK else _refine_groups
+            fitted = fit(points.where(F.col(period) == F.lit(str(day)).cast("date")), period, model, stopping)
+            history.append(_version(day, model, fitted))
+            versions.add(history[-1])
+
+    schema = f"{period} date, segment bigint, {fields(start.features, 'double')}, n_rows bigint, drift double, rounds int"
+    return small_table(rows.sparkSession, (row for version in history for row in _version_rows(version)), schema)
+
+
+def _refine_groups(points: DataFrame, key: str, start: KMeansModel, stopping: Stopping) -> DataFrame:
+    def fit_large(wave: Points, numbers: DataFrame) -> DataFrame:
+        fits = {value: Fit(start.centres, number) for value, number in numbers.collect()}
+        refine(wave, list(fits.values()), stopping)
+        rows = ((value, *row) for value, fit in fits.items() for row in segment_rows(start.segments, fit))
+        return small_table(points.sparkSession, rows, _schema(points, key, start))
+
+    return groups.fit_groups(
+        points, key, start.features, lambda small: _refine_small_groups(small, key, start, stopping), fit_large
+    )
+
+
+def _refine_small_groups(points: DataFrame, key: str, start: KMeansModel, stopping: Stopping) -> DataFrame:
+    schema = _schema(points, key, start)
+    in_arrow = arrow_schema(schema)
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        (fit,) = refine_block(Block.from_arrow(group, start.features), [Fit(start.centres)], stopping)
+        return arrow_table(((group[key][0].as_py(), *row) for row in segment_rows(start.segments, fit)), in_arrow)
+
+    return points.select(key, *map(identifier, start.features), WEIGHT).groupBy(key).applyInArrow(fit_group, schema)
+
+
+def _schema(points: DataFrame, key: str, start: KMeansModel) -> str:
+    return f"{fields([key], points.schema[key].dataType.simpleString())}, {segment_schema(start.features)}"
+
+
+def _version(day: datetime.date, start: KMeansModel, fitted: DataFrame) -> dict:
+    segments = sorted(fitted.collect(), key=lambda row: row.segment)
+    model = start.moved_to([[row[name] for name in start.features] for row in segments])
+    return {
+        "period": day.isoformat(),
+        "model": model.to_document(),
+        "sizes": [row.n_rows for row in segments],
+        "drifts": np.linalg.norm(model.centres - start.centres, axis=1).tolist(),
+        "rounds": segments[0].rounds,
+    }
+
+
+def _version_rows(version: dict) -> Iterator[tuple]:
+    day, model = datetime.date.fromisoformat(version["period"]), version["model"]
+    for segment, centre, size, drift in zip(model["segments"], model["centres"], version["sizes"], version["drifts"]):
+        yield day, segment, *centre, size, drift, version["rounds"]

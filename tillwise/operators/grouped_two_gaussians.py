@@ -1,0 +1,107 @@
+"""A mixture of two Gaussians for each group of a column, such as each kitchen timer."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.columns import WEIGHT
+from tillwise.functions.density import LOG_SQRT_TAU, PARAMETERS
+from tillwise.operators.groups import fit_groups
+from tillwise.operators.points import GROUP, Points
+from tillwise.operators.two_gaussians import (
+    DEFAULT_START,
+    OUTCOME_SCHEMA,
+    Limits,
+    Parameters,
+    Sums,
+    finite_or_null,
+    iterate,
+    sums_of,
+    usable_starts,
+    with_default_start,
+)
+from tillwise.sources.tables import arrow_schema, fields, small_table
+
+
+def fit_per_group(
+    rows: DataFrame,
+    key: str,
+    column: str,
+    *,
+    weight: str | None = None,
+    starts: DataFrame | None = None,
+    default: Parameters = DEFAULT_START,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Fit each key's finite values from its usable row of ``starts``, or else from ``default``.
+
+    Returns one row per key with values: ``own_start`` and the columns of ``OUTCOME_SCHEMA``.
+    Each fit stops on its own, and one that collapses doesn't fail the job.
+    """
+    size = F.col(weight) if weight else F.lit(1)
+    values = rows.select(key, finite_or_null(column).alias("x"), size.alias(WEIGHT)).where("x IS NOT NULL")
+    schema = f"{fields([key], rows.schema[key].dataType.simpleString())}, own_start boolean, {OUTCOME_SCHEMA}"
+
+    def with_starts(keyed: DataFrame) -> DataFrame:
+        if starts is None:
+            return keyed.withColumns({"own_start": F.lit(False), **default.checked().columns()})
+        return with_default_start(keyed.join(usable_starts(starts, key), key, "left"), default)
+
+    def fit_small(small: DataFrame) -> DataFrame:
+        packed = small.groupBy(key).agg(F.collect_list(F.struct("x", WEIGHT)).alias("values"))
+        in_arrow = arrow_schema(schema)
+
+        def fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([batch[key], batch["own_start"], *_fit_packed(batch, limits)], schema=in_arrow)
+
+        return with_starts(packed).mapInArrow(fit_batches, schema)
+
+    def fit_large(points: Points, numbers: DataFrame) -> DataFrame:
+        members = sorted(with_starts(numbers).collect(), key=lambda row: row[GROUP])
+        outcomes = iterate(
+            [[row[name] for name in PARAMETERS] for row in members],
+            lambda running, parameters: sums_of(points.table, parameters, running),
+            limits,
+        )
+        fitted = ((row[key], row.own_start, *outcome) for row, *outcome in zip(members, *outcomes.columns()))
+        return small_table(rows.sparkSession, fitted, schema)
+
+    return fit_groups(values, key, ["x"], fit_small, fit_large)
+
+
+def _fit_packed(batch: pa.RecordBatch, limits: Limits) -> list[np.ndarray]:
+    """Fit a batch with a group per row. All its groups iterate together, so no Python runs per group."""
+    lengths = np.asarray(batch["values"].value_lengths())
+    x, weights = (np.asarray(column, dtype=float) for column in batch["values"].flatten().flatten())
+
+    def sums_under(running: np.ndarray, parameters: np.ndarray) -> Sums:
+        chosen = np.repeat(np.isin(np.arange(len(lengths)), running), lengths)
+        return _packed_sums(x[chosen], weights[chosen], lengths[running], parameters)
+
+    return iterate(np.column_stack([batch[name] for name in PARAMETERS]), sums_under, limits).columns()
+
+
+def _packed_sums(x: np.ndarray, weights: np.ndarray, lengths: np.ndarray, parameters: np.ndarray) -> Sums:
+    """The counterpart of ``sums_of`` for groups that lie one after the other in an array."""
+    means, stds, alpha = parameters[:, 0:2].T, parameters[:, 2:4].T, parameters[:, 4]
+    heights = np.array([np.log1p(-alpha), np.log(alpha)]) - np.log(stds) - LOG_SQRT_TAU
+    firsts = np.cumsum(lengths) - lengths
+
+    def per_group(terms: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(terms, firsts, axis=-1).T
+
+    with np.errstate(all="ignore"):
+        gaps = x - np.repeat(means, lengths, axis=1)
+        logs = np.repeat(heights, lengths, axis=1) - np.square(gaps / np.repeat(stds, lengths, axis=1)) / 2
+        largest = logs.max(axis=0)
+        scaled = np.exp(logs - largest)
+        total = scaled.sum(axis=0)
+        shares = scaled * (weights / total)
+        likelihood = per_group(weights * (largest + np.log(total)))
+        return Sums(per_group(weights), likelihood, *map(per_group, (shares, shares * x, shares * gaps * gaps)))

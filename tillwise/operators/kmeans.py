@@ -1,0 +1,176 @@
+"""k-means by Lloyd's algorithm, for any number of models in the same passes over the points.
+
+MLlib's estimator takes no starting centres, no k of 1 and one model at a time. An elbow curve with ten
+restarts is 90 models; here they cost as many Spark jobs as the slowest of them needs. Their hundreds of
+centres are far beyond what code generation handles, so a block is scored by matrix products instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+
+import numpy as np
+
+from tillwise.operators.centres import KMeansModel
+from tillwise.operators.points import Block, Points
+
+# Squared distances this close count as tied, so that rounding never decides between equally near centres.
+TIE = 1e-9
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """Stop once the centres' squared moves sum to at most ``tolerance`` times the mean feature variance."""
+
+    max_rounds: int = 300
+    tolerance: float = 1e-4
+
+
+@dataclass(eq=False)
+class Fit:
+    """One model on its way to convergence, over one ``group`` of the points or, for None, all of them.
+
+    When it is done, ``sizes``, ``errors`` and ``means`` hold, for each final centre, the number of rows
+    nearest to it, their summed squared distance to it and their mean.
+    """
+
+    centres: np.ndarray
+    group: int | None = None
+    rounds: int = 0
+    threshold: float | None = None
+    stopped: bool = False
+    sizes: np.ndarray | None = None
+    errors: np.ndarray | None = None
+    means: np.ndarray | None = None
+
+    @property
+    def inertia(self) -> float:
+        """The summed squared distance of all rows to their nearest centre."""
+        return float(self.errors.sum())
+
+    @property
+    def scatter(self) -> np.ndarray:
+        """Each segment's summed squared distance to its own mean."""
+        return np.maximum(self.errors - self.sizes * np.square(self.means - self.centres).sum(axis=1), 0)
+
+    def advance(self, totals: np.ndarray, stopping: Stopping) -> None:
+        """Take in one pass: move the centres or, if they have stopped, note how well they do."""
+        sizes, errors, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
+        means = np.divide(sums, sizes[:, None], out=self.centres.copy(), where=sizes[:, None] > 0)
+        if self.stopped:
+            self.sizes, self.errors, self.means = np.rint(sizes).astype(np.int64), errors, means
+            return
+        moves = np.square(means - self.centres).sum(axis=1)
+        if self.threshold is None:
+            # The total variance is that within the segments plus that between them, so it needs no pass of its own.
+            n_rows = max(sizes.sum(), 1)
+            between = sizes @ np.square(means - sums.sum(axis=0) / n_rows).sum(axis=1)
+            within = max(errors.sum() - sizes @ moves, 0)
+            self.threshold = float(stopping.tolerance * (within + between) / n_rows / sums.shape[1])
+        self.centres = means
+        self.rounds += 1
+        self.stopped = bool(moves.sum() <= self.threshold) or self.rounds >= stopping.max_rounds
+
+
+def refine(
+    points: Points,
+    fits: Sequence[Fit],
+    stopping: Stopping = Stopping(),
+    after_pass: Callable[[], None] = lambda: None,
+) -> Sequence[Fit]:
+    """Run the fits to their end on the cluster, one Spark job per round; each stops on its own."""
+    _iterate(fits, lambda pending: points.summarise(lambda block: _tally(block, pending)), stopping, after_pass)
+    return fits
+
+
+def refine_block(block: Block, fits: Sequence[Fit], stopping: Stopping = Stopping()) -> Sequence[Fit]:
+    """Run the fits to their end on one block of bounded size."""
+    _iterate(fits, lambda pending: _tally(block, pending), stopping, lambda: None)
+    return fits
+
+
+def score(points: Points, models: Sequence[KMeansModel]) -> Sequence[Fit]:
+    """Measure models as they stand, all in one pass."""
+    return refine(points, [Fit(model.centres, stopped=True) for model in models])
+
+
+def refine_resumably(points: Points, start: KMeansModel, progress_dir: str, stopping: Stopping = Stopping()) -> Fit:
+    """Refine one model, noting each round in ``progress_dir`` so that a stopped fit goes on where it was."""
+    journal = points.progress(progress_dir, [start.to_document(), astuple(stopping)])
+    saved = journal.latest()
+    fit = Fit(**{**saved, "centres": np.array(saved["centres"])}) if saved else Fit(start.centres)
+
+    def note_progress() -> None:
+        if fit.sizes is None:
+            state = {"rounds": fit.rounds, "threshold": fit.threshold, "stopped": fit.stopped}
+            journal.put(fit.rounds, {"centres": fit.centres.tolist(), **state})
+
+    return refine(points, [fit], stopping, note_progress)[0]
+
+
+def relative_distances(block: Block, centres: np.ndarray) -> np.ndarray:
+    """Squared distances with a row per centre, less a term that is the same for all centres of a point."""
+    origin, values = block.centred
+    dense, flags = centres[:, : len(origin)] - origin, centres[:, len(origin) :]
+    distances = (-2 * dense) @ values
+    distances += (np.square(dense).sum(axis=1) + np.square(flags).sum(axis=1))[:, None]
+    if block.slots is not None:
+        distances -= 2 * flags[:, block.slots]
+    return distances
+
+
+def memberships(block: Block, centres: np.ndarray) -> np.ndarray:
+    """A row per centre with 1 for the points that take it; of tied centres, the first."""
+    distances = relative_distances(block, centres)
+    nearest = distances <= distances.min(axis=0) + TIE
+    free = ~nearest[0]
+    for row in nearest[1:]:
+        row &= free
+        free ^= row
+    return nearest.astype(float)
+
+
+def _iterate(
+    fits: Sequence[Fit],
+    tally: Callable[[list[Fit]], np.ndarray],
+    stopping: Stopping,
+    after_pass: Callable[[], None],
+) -> None:
+    while pending := [fit for fit in fits if fit.sizes is None]:
+        ends = np.cumsum([len(fit.centres) for fit in pending])
+        for fit, totals in zip(pending, np.split(tally(pending), ends)):
+            fit.advance(totals, stopping)
+        after_pass()
+
+
+def _tally(block: Block, fits: list[Fit]) -> np.ndarray:
+    """A row per centre of each fit: the weight, the squared error and the coordinate sums of its points."""
+    blocks = {group: block.of_group(group) for group in {fit.group for fit in fits}}
+    return np.vstack([_tally_one(blocks[fit.group], fit) for fit in fits])
+
+
+def _tally_one(block: Block, fit: Fit) -> np.ndarray:
+    k, width = fit.centres.shape
+    n_dense = len(block.values)
+    totals = np.zeros((k, 2 + width))
+    if not len(block.weights):
+        return totals
+    taken = memberships(block, fit.centres)
+    totals[:, 0] = taken @ block.weights
+    totals[:, 2 : 2 + n_dense] = taken @ block.weighted_values.T
+    if block.slots is not None:
+        totals[:, 2 + n_dense :] = [np.bincount(block.slots, row * block.weights, width - n_dense) for row in taken]
+    # Errors double the work, and only the first and the last pass use them.
+    if fit.stopped or fit.threshold is None:
+        totals[:, 1] = taken @ (block.weights * _squared_errors(block, fit.centres, taken))
+    return totals
+
+
+def _squared_errors(block: Block, centres: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    dense, flags = centres[:, : len(block.values)], centres[:, len(block.values) :]
+    gaps = block.values - dense.T @ taken
+    errors = np.einsum("fp,fp->p", gaps, gaps)
+    if block.slots is not None:
+        errors += (taken * (np.square(flags).sum(axis=1)[:, None] + 1 - 2 * flags[:, block.slots])).sum(axis=0)
+    return errors

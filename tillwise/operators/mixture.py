@@ -1,0 +1,137 @@
+"""A Gaussian mixture with full covariances, and scoring rows under it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.columns import FEATURES
+from tillwise.functions.density import LOG_SQRT_TAU
+from tillwise.functions.sqltext import identifier
+from tillwise.sources.storage import Folder
+from tillwise.sources.tables import collect_model
+
+_FILE = "mixture.json"
+_SCORE_SCHEMA = "component bigint, posterior double, log_density double, posteriors array<double>"
+
+
+@dataclass(eq=False)
+class MixtureModel:
+    """Weights, means and covariances over the named features. Components ascend, and a tie goes to the lowest."""
+
+    features: tuple[str, ...]
+    components: tuple[int, ...]
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+    _whiteners: np.ndarray = field(init=False, repr=False)
+    _log_heights: np.ndarray = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        k, d = len(self.components), len(self.features)
+        if not k or list(self.components) != sorted(set(self.components)):
+            raise ValueError("a mixture needs at least one component, with distinct and ascending numbers")
+        if (self.weights.shape, self.means.shape, self.covariances.shape) != ((k,), (k, d), (k, d, d)):
+            raise ValueError(f"wrong sizes: each component needs a weight, {d} means and a {d} by {d} covariance")
+        if not all(np.isfinite(values).all() for values in (self.weights, self.means, self.covariances)):
+            raise ValueError("a mixture's values must be finite and not null")
+        if (self.weights <= 0).any():
+            raise ValueError("a mixture's weights must be positive")
+        if not np.allclose(self.covariances, self.covariances.transpose(0, 2, 1), rtol=1e-9, atol=1e-12):
+            raise ValueError("covariances must be symmetric")
+        try:
+            roots = np.linalg.cholesky(self.covariances)
+        except np.linalg.LinAlgError:
+            raise ValueError("covariances must be positive definite") from None
+        self._whiteners = np.tril(np.linalg.inv(roots))
+        log_spreads = np.log(roots.diagonal(axis1=1, axis2=2)).sum(axis=1)
+        self._log_heights = np.log(self.weights) - log_spreads - d * LOG_SQRT_TAU
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES) -> MixtureModel:
+        """Read a table of ``component``, ``weight``, ``mean`` and ``covariance``, the arrays in feature order."""
+        rows = sorted(collect_model(table), key=lambda row: row.component)
+        columns = {f"{name}s": [row[name] for row in rows] for name in ("component", "weight", "mean", "covariance")}
+        return cls.from_document({"features": features, **columns})
+
+    @classmethod
+    def from_document(cls, document: dict) -> MixtureModel:
+        """The inverse of ``to_document``."""
+        try:
+            arrays = [np.array(document[name], dtype=float) for name in ("weights", "means", "covariances")]
+        except (TypeError, ValueError):
+            raise ValueError("wrong sizes: the components' means or covariances differ in shape") from None
+        return cls(tuple(document["features"]), tuple(document["components"]), *arrays)
+
+    def to_document(self) -> dict:
+        """The model as plain JSON values."""
+        return {
+            "features": list(self.features),
+            "components": list(self.components),
+            "weights": self.weights.tolist(),
+            "means": self.means.tolist(),
+            "covariances": self.covariances.tolist(),
+        }
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MixtureModel:
+        """Read a saved model."""
+        return cls.from_document(Folder(spark, folder).read(_FILE))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model with its feature names, to full precision."""
+        Folder(spark, folder).write(_FILE, self.to_document())
+
+    def posteriors(self, values: np.ndarray, repeatable: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """For points given as columns, a row of posteriors per component and their log densities.
+
+        The work is done in logarithms, so a far point doesn't underflow. A matrix product may round a point
+        differently by its place in the batch; ``repeatable`` avoids that at some cost in speed.
+        """
+        terms = np.empty((len(self.components), values.shape[1]))
+        for term, mean, whitener, height in zip(terms, self.means, self._whiteners, self._log_heights):
+            centred = values - mean[:, None]
+            whitened = _triangular_product(whitener, centred) if repeatable else whitener @ centred
+            term[:] = height - sum(np.square(whitened, out=whitened)) / 2
+        largest = terms.max(axis=0)
+        scaled = np.exp(terms - largest)
+        total = sum(scaled)
+        return scaled / total, largest + np.log(total)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the most probable ``component``, its ``posterior``, the ``log_density`` and all ``posteriors``.
+
+        The quadratic forms have too many terms for generated code, so batches are scored through Arrow.
+        """
+        components = np.array(self.components, dtype=np.int64)
+
+        def score_batch(*columns):
+            posteriors, log_density = self.posteriors(np.array([np.asarray(c) for c in columns], dtype=float), True)
+            offsets = np.arange(0, posteriors.size + 1, len(components), dtype=np.int32)
+            scores = {
+                "component": pa.array(components[posteriors.argmax(axis=0)]),
+                "posterior": pa.array(posteriors.max(axis=0)),
+                "log_density": pa.array(log_density),
+                "posteriors": pa.ListArray.from_arrays(offsets, posteriors.T.ravel()),
+            }
+            return pa.StructArray.from_arrays(list(scores.values()), names=list(scores))
+
+        scorer = F.arrow_udf(score_batch, _SCORE_SCHEMA)
+        return rows.withColumn("_score", scorer(*map(identifier, self.features))).select("*", "_score.*").drop("_score")
+
+    def label(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add only the most probable component, as the integer column ``name``."""
+        hidden = rows.drop(name).selectExpr("struct(*) AS _row", *map(identifier, self.features))
+        return self.score(hidden).selectExpr("_row.*", f"int(component) AS {identifier(name)}")
+
+
+def _triangular_product(lower: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    product = np.zeros_like(columns)
+    for position, row in enumerate(columns):
+        product[position:] += lower[position:, position, None] * row
+    return product

@@ -1,0 +1,156 @@
+"""Fitting Gaussian mixtures by expectation-maximisation, any number of them in the same passes.
+
+Store flags are collinear, so a full covariance over them is singular. MLlib's estimator has no remedy for
+that and takes no starting model. Here a small constant on every diagonal keeps the densities comparable.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from tillwise.operators.kmeans import memberships
+from tillwise.operators.mixture import MixtureModel
+from tillwise.operators.moments import FREE_SUMS, MEANS, SCATTERS, WEIGHTS, block_moments, merge_moments
+from tillwise.operators.points import Block, Points
+from tillwise.operators.seeding import Search, best_fits
+from tillwise.operators.splits import SEED
+from tillwise.sources.storage import Folder
+
+# A component whose posteriors sum to less keeps its mean and covariance.
+MIN_COMPONENT_ROWS = 1e-6
+
+
+@dataclass(frozen=True)
+class MixtureSettings:
+    """Stop once the mean log-likelihood moves less than ``tolerance``; add ``ridge`` to every variance."""
+
+    max_rounds: int = 100
+    tolerance: float = 1e-3
+    ridge: float = 1e-6
+
+
+@dataclass(eq=False)
+class MixtureFit:
+    """One mixture on its way to convergence. ``mean_log_likelihood`` is set at the end, under the final model."""
+
+    model: MixtureModel
+    rounds: int = 0
+    previous_likelihood: float | None = None
+    converged: bool = False
+    mean_log_likelihood: float | None = None
+
+    @property
+    def n_parameters(self) -> int:
+        """The model's free parameters."""
+        k, d = self.model.means.shape
+        return k * (1 + d + d * (d + 1) // 2) - 1
+
+    def bic(self, n_rows: int) -> float:
+        """The Bayesian information criterion; lower is better."""
+        return float(self.n_parameters * np.log(n_rows) - 2 * n_rows * self.mean_log_likelihood)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model and, beside it, how its fit ended."""
+        self.model.save(spark, folder)
+        outcome = {"rounds": self.rounds, "converged": self.converged, "mean_log_likelihood": self.mean_log_likelihood}
+        Folder(spark, folder).write("fit.json", outcome)
+
+    def advance(self, moments: np.ndarray, n_rows: int, settings: MixtureSettings) -> None:
+        """Take in one pass: update the model or, if it has stopped, note its likelihood."""
+        likelihood = float(moments[FREE_SUMS][0] / n_rows)
+        if self.converged or self.rounds >= settings.max_rounds:
+            self.mean_log_likelihood = likelihood
+            return
+        self.model = _maximise(self.model, moments, settings.ridge)
+        self.converged = self.rounds > 0 and abs(likelihood - self.previous_likelihood) < settings.tolerance
+        self.previous_likelihood = likelihood
+        self.rounds += 1
+
+
+def refine_mixtures(
+    points: Points,
+    fits: Sequence[MixtureFit],
+    settings: MixtureSettings = MixtureSettings(),
+    after_pass: Callable[[], None] = lambda: None,
+) -> Sequence[MixtureFit]:
+    """Run the fits to their end on the cluster, one Spark job per round; each stops on its own."""
+    while pending := [fit for fit in fits if fit.mean_log_likelihood is None]:
+        for fit, moments in zip(pending, _moments_under(points, [fit.model for fit in pending], _soft_moments)):
+            fit.advance(moments, points.n_rows, settings)
+        after_pass()
+    return fits
+
+
+def refine_mixture_resumably(
+    points: Points, start: MixtureModel, progress_dir: str, settings: MixtureSettings = MixtureSettings()
+) -> MixtureFit:
+    """Refine one mixture, noting each round in ``progress_dir`` so that a stopped fit goes on where it was."""
+    journal = points.progress(progress_dir, [start.to_document(), astuple(settings)])
+    saved = journal.latest()
+    fit = MixtureFit(**{**saved, "model": MixtureModel.from_document(saved["model"])}) if saved else MixtureFit(start)
+
+    def note_progress() -> None:
+        if fit.mean_log_likelihood is None:
+            journal.put(fit.rounds, {**vars(fit), "model": fit.model.to_document()})
+
+    return refine_mixtures(points, [fit], settings, note_progress)[0]
+
+
+def fit_from_centres(
+    points: Points, centre_sets: Sequence[np.ndarray], settings: MixtureSettings = MixtureSettings()
+) -> Sequence[MixtureFit]:
+    """Fit a mixture per set of k-means centres, starting from the shares, means and covariances of its segments."""
+    outlines = [_outline(points.features, centres) for centres in centre_sets]
+    starts = zip(outlines, _moments_under(points, outlines, _hard_moments))
+    return refine_mixtures(points, [MixtureFit(_maximise(*start, settings.ridge)) for start in starts], settings)
+
+
+def fit_seeded(
+    points: Points, sizes: Sequence[int], seed: int = SEED, settings: MixtureSettings = MixtureSettings()
+) -> Sequence[MixtureFit]:
+    """Fit a mixture for each number of components, starting from one seeded k-means labelling; none without rows."""
+    labellings = best_fits(points, [Search(k, restarts=1) for k in sizes], seed)
+    return fit_from_centres(points, [fit.centres for fit in labellings if fit], settings)
+
+
+def _outline(features: tuple[str, ...], centres: np.ndarray) -> MixtureModel:
+    """Equal spheres at the centres; a component keeps its sphere only if it attracts no row."""
+    k, d = centres.shape
+    return MixtureModel(features, tuple(range(k)), np.full(k, 1 / k), centres, np.tile(np.eye(d), (k, 1, 1)))
+
+
+def _moments_under(
+    points: Points, models: list[MixtureModel], moments_of: Callable[[Block, MixtureModel], np.ndarray]
+) -> list[np.ndarray]:
+    stacked = points.summarise(lambda block: np.vstack([moments_of(block, model) for model in models]), merge_moments)
+    return np.split(stacked, np.cumsum([len(model.components) for model in models])[:-1])
+
+
+def _hard_moments(block: Block, model: MixtureModel) -> np.ndarray:
+    return block_moments(block, memberships(block, model.means))
+
+
+def _soft_moments(block: Block, model: MixtureModel) -> np.ndarray:
+    posteriors, log_density = model.posteriors(block.values)
+    moments = block_moments(block, posteriors)
+    moments[FREE_SUMS][0] = log_density @ block.weights
+    return moments
+
+
+def _maximise(model: MixtureModel, moments: np.ndarray, ridge: float) -> MixtureModel:
+    totals = moments[WEIGHTS]
+    means, covariances = model.means.copy(), model.covariances.copy()
+    for position in np.flatnonzero(totals >= MIN_COMPONENT_ROWS):
+        means[position] = moments[MEANS][position]
+        covariances[position] = _regularised(moments[SCATTERS][position] / totals[position], ridge)
+    weights = np.maximum(totals / totals.sum(), np.finfo(float).tiny)
+    return MixtureModel(model.features, model.components, weights, means, covariances)
+
+
+def _regularised(covariance: np.ndarray, ridge: float) -> np.ndarray:
+    """Add the ridge; beside a variance so large that rounding would swallow it, add a trillionth of that instead."""
+    return (covariance + covariance.T) / 2 + np.diag(np.maximum(ridge, 1e-12 * covariance.diagonal()))

@@ -1,0 +1,88 @@
+"""k-means over numeric columns and one flag per value of a category, whatever values the data holds.
+
+A row carries only the position of its flag, so the work per row doesn't grow with the vocabulary.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.columns import WEIGHT
+from tillwise.functions.sqltext import double, identifier
+from tillwise.operators.centres import KMeansModel
+from tillwise.operators.joins import lookup_join
+from tillwise.operators.kmeans import memberships
+from tillwise.operators.moments import SCATTERS, block_moments, merge_moments
+from tillwise.operators.points import weighted_points
+from tillwise.operators.profiles import count_rows
+from tillwise.operators.seeding import Search, best_fits
+from tillwise.operators.splits import SEED
+from tillwise.sources.storage import Folder, cut_lineage
+from tillwise.sources.tables import collect_model, fields, small_table
+
+PROFILE_SCHEMA = "segment int, feature string, mean double, n_rows bigint, sse double"
+_FILE = "centres_with_vocabulary.json"
+
+
+@dataclass(frozen=True, eq=False)
+class OpenVocabularyModel:
+    """Centres over the numeric features, and in ``flags`` their coordinate for each value of the vocabulary."""
+
+    numeric: KMeansModel
+    category: str
+    vocabulary: list[str]
+    flags: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> OpenVocabularyModel:
+        """Read a saved model."""
+        saved = Folder(spark, folder).read(_FILE)
+        return cls(KMeansModel.from_document(saved), saved["category"], saved["vocabulary"], np.array(saved["flags"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the centres together with the vocabulary that gives them their meaning."""
+        encoding = {"category": self.category, "vocabulary": self.vocabulary, "flags": self.flags.tolist()}
+        Folder(spark, folder).write(_FILE, {**self.numeric.to_document(), **encoding})
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """As ``KMeansModel.assign``. A value outside the vocabulary has no flag set."""
+        names = [f"_flag{position}" for position in range(len(self.flags))]
+        schema = f"{identifier(self.category)} string, {fields(names, 'double')}"
+        coordinates = small_table(rows.sparkSession, zip(self.vocabulary, *self.flags), schema)
+        norms = np.square(self.flags).sum(axis=1)
+        extras = [f"{double(norm)} + coalesce(1 - 2 * {name}, 0)" for norm, name in zip(norms, names)]
+        return self.numeric.assign(lookup_join(rows, coordinates, [self.category], "left"), extras).drop(*names)
+
+
+def fit_open_vocabulary(
+    rows: DataFrame, features: Sequence[str], category: str, prefix: str, search: Search = Search(), seed: int = SEED
+) -> tuple[OpenVocabularyModel | None, DataFrame]:
+    """The model, None without rows, and each segment's mean and squared deviation in every feature and flag."""
+    spark = rows.sparkSession
+    counts = cut_lineage(count_rows(rows.where(F.col(category).isNotNull()), category, *map(identifier, features)))
+    vocabulary = sorted(row[category] for row in collect_model(counts.select(category).distinct()))
+    if not vocabulary:
+        return None, small_table(spark, [], PROFILE_SCHEMA)
+
+    positions = small_table(spark, enumerate(vocabulary), f"_position int, {identifier(category)} string")
+    placed = lookup_join(counts, positions, [category])
+    with weighted_points(placed, features, weight=WEIGHT, slot=F.col("_position"), n_slots=len(vocabulary)) as points:
+        (fit,) = best_fits(points, [search], seed)
+        moments = points.summarise(lambda block: block_moments(block, memberships(block, fit.centres)), merge_moments)
+
+    shares = fit.means[:, len(features) :]
+    errors = np.hstack([moments[SCATTERS].diagonal(axis1=1, axis2=2), fit.sizes[:, None] * shares * (1 - shares)])
+    names = [*features, *(prefix + value for value in vocabulary)]
+    profile = (
+        (segment, name, mean, fit.sizes[segment], error)
+        for segment in np.flatnonzero(fit.sizes)
+        for name, mean, error in zip(names, fit.means[segment], errors[segment])
+    )
+    numeric, flags = np.hsplit(fit.centres, [len(features)])
+    model = OpenVocabularyModel(KMeansModel.numbered(features, numeric), category, vocabulary, flags)
+    return model, small_table(spark, profile, PROFILE_SCHEMA)

@@ -1,0 +1,316 @@
+"""Fitting a mixture of two Gaussians to a numeric column by expectation-maximisation.
+
+An iteration weights every value by its probability of each component. The new mean is the weighted mean,
+and the new spread is taken about the *previous* mean. That has the same fixed points as the textbook step,
+and a component that starts far from the data first grows wide enough to reach it.
+
+One SQL aggregate yields both the likelihood of the current parameters and the sums for the next ones.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.columns import WEIGHT
+from tillwise.functions.density import PARAMETERS, flushed, is_finite, is_usable, with_densities
+from tillwise.functions.sqltext import double, identifier
+from tillwise.operators.joins import lookup_join
+from tillwise.operators.points import GROUP
+from tillwise.operators.profiles import count_rows
+from tillwise.sources.storage import cached, cut_lineage
+from tillwise.sources.tables import fields, small_table
+
+MIN_STD = 1e-6
+# A component whose weights sum to less has collapsed, which ends the fit.
+MIN_COMPONENT_WEIGHT = 1e-6
+
+# Together these keep a summary's bins near the mean within about 0.02 standard deviations.
+BINS_PER_DOUBLING = 128
+MAX_OFFSET_IN_STDS = 4
+
+PARAMETER_SCHEMA = fields(PARAMETERS, "double")
+OUTCOME_SCHEMA = f"n bigint, iterations int, status string, {PARAMETER_SCHEMA}, log_likelihood double"
+
+
+class Parameters(NamedTuple):
+    """Means and standard deviations of components 0 and 1, and the weight ``alpha`` of component 1."""
+
+    u0: float
+    u1: float
+    std0: float
+    std1: float
+    alpha: float
+
+    @property
+    def usable(self) -> bool:
+        """Whether these values describe a proper mixture."""
+        finite = all(value is not None and math.isfinite(value) for value in self)
+        return finite and self.std0 > 0 and self.std1 > 0 and 0 < self.alpha < 1
+
+    def checked(self) -> Parameters:
+        """These parameters, or an error if they aren't usable."""
+        if not self.usable:
+            raise ValueError(f"unusable {self}: values must be finite, stds positive and alpha between 0 and 1")
+        return self
+
+    def columns(self) -> dict[str, Column]:
+        """The values as literal columns."""
+        return {name: F.lit(float(value)) for name, value in self._asdict().items()}
+
+
+# Component 0 starts above the usual waiting times and component 1 below them.
+DEFAULT_START = Parameters(u0=15.0, u1=1.0, std0=1.0, std1=1.0, alpha=0.25)
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Stop once an iteration changes the log-likelihood by a share below ``tolerance``."""
+
+    max_iterations: int = 10
+    tolerance: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if self.max_iterations < 0 or not self.tolerance >= 0:
+            raise ValueError("the iteration cap and the tolerance must not be negative")
+
+
+class Sums(NamedTuple):
+    """What a pass yields for each fit. The last three have a column per component."""
+
+    n: np.ndarray
+    log_likelihood: np.ndarray
+    weights: np.ndarray
+    values: np.ndarray
+    squares: np.ndarray
+
+
+@dataclass(eq=False)
+class Outcomes:
+    """Where each of several fits stands; ``log_likelihood`` belongs to ``parameters``."""
+
+    n: np.ndarray
+    iterations: np.ndarray
+    status: np.ndarray
+    parameters: np.ndarray
+    log_likelihood: np.ndarray
+
+    def columns(self) -> list[np.ndarray]:
+        """The columns of ``OUTCOME_SCHEMA``."""
+        return [self.n, self.iterations, self.status, *self.parameters.T, self.log_likelihood]
+
+
+def iterate(
+    starts: Sequence[Sequence[float]],
+    sums_under: Callable[[np.ndarray, np.ndarray], Sums],
+    limits: Limits = Limits(),
+    observe: Callable[[Outcomes], None] = lambda outcomes: None,
+) -> Outcomes:
+    """Run one fit per start until it is 'converged', 'collapsed' or 'capped'.
+
+    ``sums_under`` makes a pass for the positions and parameters of the fits that are still running.
+    """
+    count = len(starts)
+    state = Outcomes(
+        n=np.zeros(count, np.int64),
+        iterations=np.zeros(count, np.int32),
+        status=np.full(count, "capped", object),
+        parameters=np.array(starts, dtype=float).reshape(count, len(PARAMETERS)),
+        log_likelihood=np.full(count, np.nan),
+    )
+    running = np.arange(count)
+    while running.size:
+        sums = sums_under(running, state.parameters[running])
+        converged = relative_change(state.log_likelihood[running], sums.log_likelihood) < limits.tolerance
+        state.n[running], state.log_likelihood[running] = sums.n, sums.log_likelihood
+        observe(state)
+
+        proposed = maximise(sums)
+        wanted = ~converged & (state.iterations[running] < limits.max_iterations)
+        sound = (sums.weights.min(axis=1) >= MIN_COMPONENT_WEIGHT) & np.isfinite(proposed).all(axis=1)
+        state.status[running[converged]] = "converged"
+        state.status[running[wanted & ~sound]] = "collapsed"
+        running = running[wanted & sound]
+        state.parameters[running] = proposed[wanted & sound]
+        state.iterations[running] += 1
+    return state
+
+
+def maximise(sums: Sums) -> np.ndarray:
+    """The next parameters of each fit; NaN for a component without weight."""
+    with np.errstate(all="ignore"):
+        stds = np.maximum(np.sqrt(sums.squares / sums.weights), MIN_STD)
+        alpha = np.minimum(sums.weights[:, 1] / sums.n, np.nextafter(1, 0))
+        return np.column_stack([sums.values / sums.weights, stds, alpha])
+
+
+def relative_change(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The size of a change as a share of the earlier value, or of 1 if that is 0."""
+    with np.errstate(invalid="ignore"):
+        return np.abs(after - before) / np.where(before == 0, 1, np.abs(before))
+
+
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The ``n_rows`` of each distinct value, as ``x``; null, NaN and infinite values share a null ``x``."""
+    return count_rows(rows.select(finite_or_null(column).alias("x")), "x")
+
+
+def finite_or_null(column: str) -> Column:
+    """The column as a double, with NaN and the infinities turned into null."""
+    return F.when(is_finite(column), F.col(identifier(column)).cast("double"))
+
+
+def sums_of(values: DataFrame, parameters: np.ndarray, groups: Sequence[int] | None = None) -> Sums:
+    """One pass over weighted values ``x`` for several sets of parameters.
+
+    Each set sees all values or, with ``groups``, those of its own ``_group``. The sets are one array literal,
+    so there is no join, and every pass reuses the same generated code.
+    """
+    sets = _parameter_structs(parameters)
+    if groups is None:
+        applying = f"array({', '.join(sets)})"
+    else:
+        set_of = dict(zip(groups, sets))
+        by_group = (f"array({set_of[group]})" if group in set_of else "NULL" for group in range(max(groups) + 1))
+        applying = f"get(array({', '.join(by_group)}), {GROUP})"
+    scored = with_densities(values.where("x IS NOT NULL").selectExpr("x", WEIGHT, f"inline({applying})"), "x")
+    terms = (
+        *("1", "log_density"),
+        *("gamma0", "gamma"),
+        *("gamma0 * x", "gamma * x"),
+        *("gamma0 * (x - u0) * (x - u0)", "gamma * (x - u1) * (x - u1)"),
+    )
+    totals = np.zeros((len(sets), len(terms)))
+    for position, *row in scored.groupBy("position").agg(*(F.expr(f"sum({WEIGHT} * {t})") for t in terms)).collect():
+        totals[position] = row
+    return Sums(totals[:, 0], totals[:, 1], totals[:, 2:4], totals[:, 4:6], totals[:, 6:8])
+
+
+def fit_values(
+    values: DataFrame,
+    starts: Sequence[Parameters],
+    limits: Limits = Limits(),
+    observe: Callable[[Outcomes], None] = lambda outcomes: None,
+) -> Outcomes:
+    """Fit a stored table of weighted values ``x`` from each start, all in the same passes."""
+    checked = [start.checked() for start in starts]
+    with cached(values) as kept:
+        return iterate(checked, lambda _, parameters: sums_of(kept, parameters), limits, observe)
+
+
+@dataclass(frozen=True)
+class ColumnFit:
+    """A finished fit of one column. ``history`` and ``likelihoods`` begin with the start; both are empty if n is 0."""
+
+    rows: DataFrame
+    column: str
+    n: int
+    skipped: int
+    status: str
+    history: list[Parameters]
+    likelihoods: list[float]
+
+    def summary(self) -> DataFrame:
+        """One row with the last parameters. After convergence, the likelihood is that of the step before them."""
+        rows = []
+        if self.history:
+            likelihood = self.likelihoods[-2 if self.status == "converged" else -1]
+            rows.append((self.n, len(self.history) - 1, self.status, *self.history[-1], likelihood))
+        return small_table(self.rows.sparkSession, rows, OUTCOME_SCHEMA)
+
+    def parameter_trace(self) -> DataFrame:
+        """The parameters, their log-likelihood and its relative change at the start and after each iteration."""
+        changes = [None, *relative_change(np.array(self.likelihoods[:-1]), np.array(self.likelihoods[1:]))]
+        converged_at = len(self.history) - 1 if self.status == "converged" else None
+        rows = (
+            (iteration, *parameters, self.likelihoods[iteration], changes[iteration], iteration == converged_at)
+            for iteration, parameters in enumerate(self.history)
+        )
+        schema = f"iteration int, {PARAMETER_SCHEMA}, log_likelihood double, relative_change double, converged boolean"
+        return small_table(self.rows.sparkSession, rows, schema)
+
+    def gamma_trace(self, *keep: str) -> DataFrame:
+        """The ``keep`` columns of each finite value with the ``gamma`` that each ``iteration`` gave it.
+
+        Gammas are recomputed from the parameters in one scan, so the fit never had to store them.
+        """
+        used = _parameter_structs(self.history[:-1])
+        finite = self.rows.where(is_finite(self.column) & F.lit(bool(used)))
+        expanded = finite.select(
+            F.struct(*map(identifier, keep)).alias("kept"),
+            finite_or_null(self.column).alias("x"),
+            F.expr(f"inline(array({', '.join(used or _parameter_structs([DEFAULT_START]))}))"),
+        )
+        return with_densities(expanded, "x").select("kept.*", F.expr("position + 1 AS iteration"), flushed("gamma"))
+
+    def classify(self) -> DataFrame:
+        """Add to every row ``gamma`` under the last parameters and its ``component``; null for a skipped value."""
+        parameters = self.history[-1] if self.history else DEFAULT_START
+        values = self.rows.select(F.struct("*").alias("kept"), finite_or_null(self.column).alias("x"))
+        scored = with_densities(values.withColumns(parameters.columns()), "x")
+        return scored.selectExpr("kept.*", "gamma", "int(gamma > 0.5) AS component")
+
+
+def fit_column(rows: DataFrame, column: str, start: Parameters = DEFAULT_START, limits: Limits = Limits()) -> ColumnFit:
+    """Fit two Gaussians to the finite values of any numeric column. The rows themselves are read once."""
+    start.checked()
+    values = cut_lineage(value_counts(rows, column))
+    history, likelihoods = [], []
+
+    def record(state: Outcomes) -> None:
+        if state.n[0]:
+            history.append(Parameters(*state.parameters[0].tolist()))
+            likelihoods.append(float(state.log_likelihood[0]))
+
+    outcome = fit_values(values, [start], limits, record)
+    skipped = sum(row[WEIGHT] for row in values.where("x IS NULL").collect())
+    return ColumnFit(rows, column, int(outcome.n[0]), skipped, outcome.status[0], history, likelihoods)
+
+
+def summarise_column(rows: DataFrame, column: str) -> DataFrame:
+    """A compact stand-in for a column that ``fit_values`` accepts: the mean ``x`` and ``n_rows`` of narrow bins.
+
+    Bins widen with the distance from zero, so one scan needs no known range and far values keep their place.
+    Only a column that lies far from zero compared with its spread is binned a second time, about its mean.
+    """
+    values = rows.select(finite_or_null(column).alias("x")).where("x IS NOT NULL")
+
+    def binned_about(anchor: float) -> DataFrame:
+        offset = F.col("x") - anchor
+        bins = values.groupBy(F.signum(offset), F.floor(F.log2(F.abs(offset)) * BINS_PER_DOUBLING))
+        return cut_lineage(bins.agg(F.avg("x").alias("x"), F.count("*").alias(WEIGHT)).select("x", WEIGHT))
+
+    summary = binned_about(0.0)
+    ((mean, mean_square),) = summary.selectExpr(*(f"sum({WEIGHT} * {t}) / sum({WEIGHT})" for t in ("x", "x * x"))).collect()
+    fine_enough = mean is None or mean * mean <= MAX_OFFSET_IN_STDS**2 * (mean_square - mean * mean)
+    return summary if fine_enough else binned_about(mean)
+
+
+def usable_starts(starts: DataFrame, key: str) -> DataFrame:
+    """The rows of a table of per-key parameters that describe a proper mixture."""
+    return starts.where(is_usable()).select(key, *PARAMETERS)
+
+
+def with_default_start(rows: DataFrame, default: Parameters) -> DataFrame:
+    """Fill in ``default`` where a left join found no parameters, and note in ``own_start`` where it did."""
+    filled = {name: F.coalesce(name, value) for name, value in default.checked().columns().items()}
+    return rows.withColumns({"own_start": F.col("alpha").isNotNull(), **filled})
+
+
+def score_by_key(
+    rows: DataFrame, column: str, starts: DataFrame, key: str, default: Parameters = DEFAULT_START
+) -> DataFrame:
+    """Score each value under its key's parameters, or ``default``. A non-finite value becomes null, as do its scores."""
+    joined = lookup_join(rows.withColumn(column, finite_or_null(column)), usable_starts(starts, key), [key], "left")
+    return with_densities(with_default_start(joined, default), column)
+
+
+def _parameter_structs(parameters: Sequence[Sequence[float]]) -> list[str]:
+    named = (", ".join(f"'{name}', {double(v)}" for name, v in zip(PARAMETERS, values)) for values in parameters)
+    return [f"named_struct('position', {position}, {values})" for position, values in enumerate(named)]
