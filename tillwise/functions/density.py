@@ -19,9 +19,10 @@ LOG_SQRT_TAU = math.log(math.tau) / 2
 SMALLEST_REPORTED = 1e-300
 
 
-def is_finite(column: str) -> Column:
-    """False for null, NaN and the infinities."""
-    return F.expr(f"coalesce(abs(double({identifier(column)})) < double('Infinity'), false)")
+def finite_or_null(column: str) -> Column:
+    """The column as a double, with NaN and the infinities turned into null."""
+    value = f"double({identifier(column)})"
+    return F.expr(f"if(abs({value}) < double('Infinity'), {value}, NULL)")
 
 
 def is_usable() -> Column:

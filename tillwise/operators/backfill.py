@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import day_of
-from tillwise.operators.centres import KMeansModel
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.joins import rows_with_keys
 from tillwise.operators.tickets import FEATURE_SCHEMA, build_features
 from tillwise.sources.storage import Folder, Journal, cut_lineage, scratch_folder
 from tillwise.sources.tables import small_table
 
 DAYS_PER_COMMIT = 128
+ROWS_PER_TASK = 5_000_000
 
 _ROW_SCHEMA = f"{FEATURE_SCHEMA}, segment bigint, squared_distance double"
 _PARTITION = "order_date="
@@ -44,10 +45,10 @@ def backfill(
     with scratch_folder(spark) as scratch:
         tagged.write.partitionBy("stretch").parquet(scratch)
         staged = spark.read.schema(tagged.schema).parquet(scratch)
-        stretches = sorted(staged.groupBy("stretch").agg(F.collect_set("order_date")).collect())
-        _empty_vacated_days(spark, path, first, last, {day for _, days in stretches for day in days})
-        for number, days in stretches:
-            _replace_days(staged.where(F.col("stretch") == number).drop("stretch"), path)
+        stretches = sorted(staged.groupBy("stretch").agg(F.count("*"), F.collect_set("order_date")).collect())
+        _empty_vacated_days(spark, path, first, last, {day for *_, days in stretches for day in days})
+        for number, n_rows, days in stretches:
+            _replace_days(staged.where(F.col("stretch") == number).drop("stretch"), n_rows, len(days), path)
             journal.add({"through": max(days).isoformat(), "finished": False})
     journal.add({"finished": True})
 
@@ -72,9 +73,10 @@ def _in_range(day: Column, first: datetime.date | None, last: datetime.date | No
     return (day >= first if first else F.lit(True)) & (day <= last if last else F.lit(True))
 
 
-def _replace_days(rows: DataFrame, path: str) -> None:
-    """Rebalancing gives an ordinary day one file and splits a day that is too large for one task."""
-    writer = rows.hint("rebalance", "order_date").write.partitionBy("order_date")
+def _replace_days(rows: DataFrame, n_rows: int, n_days: int, path: str) -> None:
+    """Equal ranges of time give an ordinary day one file and split a day that is too large for one task."""
+    tasks = max(min(n_days, rows.sparkSession.sparkContext.defaultParallelism), n_rows // ROWS_PER_TASK)
+    writer = rows.repartitionByRange(tasks, "order_timestamp", "ticket_id").write.partitionBy("order_date")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 

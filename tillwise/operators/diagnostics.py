@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillwise.columns import WEIGHT
 from tillwise.functions.distance import squared_distance, squared_gaps
 from tillwise.functions.sqltext import double, identifier, text
-from tillwise.operators.centres import KMeansModel
-from tillwise.operators.mixture import MixtureModel
+from tillwise.operators.kmeans.model import KMeansModel
+from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.profiles import count_rows, profile
 from tillwise.operators.ranking import order_statistic
 from tillwise.sources.storage import cut_lineage

@@ -12,7 +12,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 
-from tillwise.operators.centres import KMeansModel
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.points import Block, Points
 
 # Squared distances this close count as tied, so that rounding never decides between equally near centres.

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillwise.columns import WEIGHT
 from tillwise.functions.sqltext import identifier
 from tillwise.operators import groups
-from tillwise.operators.centres import KMeansModel
-from tillwise.operators.kmeans import Fit, Stopping, refine, refine_block
+from tillwise.operators.kmeans.model import KMeansModel
+from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block
 from tillwise.operators.points import Block, Points
 from tillwise.operators.profiles import count_rows
 from tillwise.sources.storage import Journal, cached, cut_lineage

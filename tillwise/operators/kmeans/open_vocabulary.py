@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import WEIGHT
 from tillwise.functions.sqltext import double, identifier
-from tillwise.operators.centres import KMeansModel
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.joins import lookup_join
-from tillwise.operators.kmeans import memberships
+from tillwise.operators.kmeans.fit import memberships
 from tillwise.operators.moments import SCATTERS, block_moments, merge_moments
 from tillwise.operators.points import weighted_points
 from tillwise.operators.profiles import count_rows
-from tillwise.operators.seeding import Search, best_fits
+from tillwise.operators.kmeans.seeding import Search, best_fits
 from tillwise.operators.splits import SEED
 from tillwise.sources.storage import Folder, cut_lineage
 from tillwise.sources.tables import collect_model, fields, small_table

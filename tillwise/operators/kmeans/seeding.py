@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.columns import WEIGHT
 from tillwise.functions.distance import squared_distance
 from tillwise.functions.sqltext import double, identifier
-from tillwise.operators.kmeans import Fit, Stopping, refine, refine_block, relative_distances
+from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block, relative_distances
 from tillwise.operators.points import Block, Points
 from tillwise.operators.splits import SEED
 

@@ -12,11 +12,11 @@ from dataclasses import astuple, dataclass
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tillwise.operators.kmeans import memberships
-from tillwise.operators.mixture import MixtureModel
+from tillwise.operators.kmeans.fit import memberships
+from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.moments import FREE_SUMS, MEANS, SCATTERS, WEIGHTS, block_moments, merge_moments
 from tillwise.operators.points import Block, Points
-from tillwise.operators.seeding import Search, best_fits
+from tillwise.operators.kmeans.seeding import Search, best_fits
 from tillwise.operators.splits import SEED
 from tillwise.sources.storage import Folder
 

@@ -18,7 +18,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 import tillwise
@@ -98,12 +98,16 @@ class Points:
 
     table: DataFrame
     features: tuple[str, ...]
-    n_rows: int
-    groups: frozenset[int]
+    group_rows: dict[int | None, int]
     n_slots: int
     partitions: int
     fingerprint: int
 
+    @property
+    def n_rows(self) -> int:
+        """The number of rows that the points stand for."""
+        return sum(self.group_rows.values())
+
     @property
     def width(self) -> int:
         """The number of coordinates of a point."""
@@ -111,7 +115,7 @@ class Points:
 
     def has_rows(self, group: int | None = None) -> bool:
         """Whether one group, or for None the whole table, has any points."""
-        return self.n_rows > 0 if group is None else group in self.groups
+        return self.n_rows > 0 if group is None else group in self.group_rows
 
     def of_group(self, group: int | None) -> DataFrame:
         """The table's rows of one group, or all of them for None."""
@@ -166,36 +170,39 @@ def weighted_points(
     size = F.sum(weight) if weight else F.count("*")
     table = cut_lineage(rows.groupBy(*names, *extras).agg(size.alias(WEIGHT)))
 
-    finite = " AND ".join(f"abs(double({name})) < double('Infinity')" for name in names)
-    (census,) = (
-        table.withColumn("_partition", F.spark_partition_id())
-        .selectExpr(
-            "count(*) AS n_points",
-            f"coalesce(sum({WEIGHT}), 0) AS n_rows",
-            f"count_if(({finite}) IS NOT TRUE) AS n_unusable",
-            f"{'array()' if group is None else f'collect_set({GROUP})'} AS groups",
-            "coalesce(max(_partition), 0) + 1 AS partitions",
-            f"coalesce(bit_xor(xxhash64({', '.join(map(identifier, table.columns))})), 0) AS fingerprint",
-        )
-        .collect()
-    )
-    if census.n_unusable:
+    census = _census(table, names)
+    if any(row.n_unusable for row in census):
         raise ValueError(f"the features {', '.join(features)} must be finite and not null")
 
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, census.n_points // MIN_POINTS_PER_TASK)
-    spread = table.repartition(tasks) if tasks > census.partitions else table
+    partitions = max((row.partitions for row in census), default=1)
+    n_points = sum(row.n_points for row in census)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_points // MIN_POINTS_PER_TASK)
+    spread = table.repartition(tasks) if tasks > partitions else table
     with cached(spread if group is None else spread.sortWithinPartitions(GROUP)) as kept:
         yield Points(
             table=kept,
             features=tuple(features),
-            n_rows=census.n_rows,
-            groups=frozenset(census.groups),
+            group_rows={row.number: row.n_rows for row in census},
             n_slots=n_slots,
-            partitions=max(tasks, census.partitions),
-            fingerprint=census.fingerprint,
+            partitions=max(tasks, partitions),
+            fingerprint=sum(row.fingerprint for row in census),
         )
 
 
+def _census(table: DataFrame, features: list[str]) -> list[Row]:
+    """A row of totals per group."""
+    finite = " AND ".join(f"abs(double({name})) < double('Infinity')" for name in features)
+    totals = (
+        "count(*) AS n_points",
+        f"sum({WEIGHT}) AS n_rows",
+        f"count_if(({finite}) IS NOT TRUE) AS n_unusable",
+        "max(_partition) + 1 AS partitions",
+        f"bit_xor(xxhash64({', '.join(map(identifier, table.columns))})) AS fingerprint",
+    )
+    number = F.expr(f"{GROUP if GROUP in table.columns else 'int(NULL)'} AS number")
+    return table.withColumn("_partition", F.spark_partition_id()).groupBy(number).agg(*map(F.expr, totals)).collect()
+
+
 def _merged(summaries: Iterator[np.ndarray], merge: Merge) -> Iterator[pa.RecordBatch]:
     first = next(summaries, None)
     if first is not None:

@@ -36,7 +36,7 @@ def add_to_totals(
     with cached(combined(contributions)) as changes:
         keys = changes.select(*table.key).distinct()
         earlier = table.read(version - 1, keys).select(*changes.columns)
-        table.replace(version, finish(combined(earlier.unionByName(changes))), keys)
+        table.replace(version, finish(combined(earlier.unionByName(changes))))
 
 
 class SegmentCounts:

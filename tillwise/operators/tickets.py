@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import LINE_KEY, MENU_ITEMS, STORE_FLAGS, STORE_PREFIX, STORES, TICKET_KEY
@@ -145,6 +145,23 @@ def consistent_items(lines: DataFrame) -> DataFrame:
     return lookup_join(items.drop("conflicting"), conflicting, ["ticket_id"], "anti")
 
 
+def pivot_counts(lines: DataFrame, items: Sequence[str] = MENU_ITEMS, on_repeat: str = "error") -> DataFrame:
+    """One row per ticket and a count column per item, 0 where it is absent, from a single shuffle.
+
+    A listed item on two lines of a ticket is an error, or is added up if ``on_repeat`` is 'sum'.
+    """
+    if on_repeat not in ("error", "sum"):
+        raise ValueError(f"on_repeat must be 'error' or 'sum', not {on_repeat!r}")
+
+    def count_of(item: str) -> Column:
+        is_item = F.col("item_name") == item
+        total = F.coalesce(F.sum(F.when(is_item, F.col("item_count"))), F.lit(0))
+        refusal = F.raise_error(F.concat(F.lit(f"{item} is repeated on ticket "), "ticket_id"))
+        return total if on_repeat == "sum" else F.when(F.count_if(is_item) > 1, refusal).otherwise(total)
+
+    return lines.groupBy("ticket_id").agg(*(count_of(item).alias(item) for item in items))
+
+
 def item_vectors(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Pivot items to one sparse count vector per ticket, since free-text names make the vocabulary unbounded."""
     entry = F.when(F.col("item_count") != 0, F.struct("position", "item_count"))

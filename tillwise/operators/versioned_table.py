@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.functions.sqltext import identifier
 from tillwise.operators.joins import lookup_join, rows_with_keys
 from tillwise.sources.storage import Folder, Journal
 from tillwise.sources.tables import small_table
@@ -23,12 +24,15 @@ MAX_PARTS = 12
 
 
 class VersionedTable:
-    """Versions are numbered from 0 without gaps; version -1 is the empty table. Keys are never null."""
+    """Versions are numbered from 0 without gaps; version -1 is the empty table. Keys are never null.
+
+    A table is written either by ``append`` or by ``replace``, not by both.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.key = list(key)
         self._spark, self._path, self._schema = spark, path, schema
-        self._columns = StructType.fromDDL(schema).names
+        self._columns = [identifier(name) for name in StructType.fromDDL(schema).names]
         self._journal = Journal(spark, f"{path}/_versions")
 
     @property
@@ -54,29 +58,28 @@ class VersionedTable:
 
     def withdrawn(self, version: int) -> DataFrame:
         """The rows that a version replaced or deleted."""
-        keys = self._scan([self._entry(version)["change"]]).where("_replaces").select(*self.key).distinct()
+        keys = self._scan([self._entry(version)["change"]]).select(*self.key).distinct()
         return self.read(version - 1, keys)
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Write a version that adds rows."""
-        self._commit(version, rows, None)
+        self._commit(version, self._marked(rows), replaces=False)
 
     def replace(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Write a version in which ``rows`` are all the rows of ``keys``; a key without rows is deleted.
+        """Write a version in which ``rows`` are all the rows of their keys; any other of ``keys`` is deleted."""
+        stored = self._marked(rows)
+        if keys is not None and version > 0:
+            markers = keys.selectExpr(*self.key, "true AS _key_only")
+            stored = stored.unionByName(markers, allowMissingColumns=True)
+        self._commit(version, stored, replaces=version > 0)
 
-        ``keys`` defaults to the keys of ``rows``, which are then evaluated twice.
-        """
-        self._commit(version, rows, rows if keys is None else keys)
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._columns, "false AS _key_only")
 
-    def _commit(self, version: int, rows: DataFrame, keys: DataFrame | None) -> None:
+    def _commit(self, version: int, stored: DataFrame, replaces: bool) -> None:
         if self.has(version):
             return
         earlier = self._parts(version - 1)
-        stored = rows.select(*self._columns, F.lit(False).alias("_replaces"))
-        replaces = keys is not None and bool(earlier)
-        if replaces:
-            markers = keys.select(*self.key, F.lit(True).alias("_replaces"))
-            stored = stored.unionByName(markers, allowMissingColumns=True)
         change = self._write(stored.withColumn("_version", F.lit(version).cast("bigint")), replaces)
         parts = [*earlier, change]
         if len(parts) > MAX_PARTS:
@@ -98,18 +101,18 @@ class VersionedTable:
         return {"name": name, "replaces": replaces, "bytes": Folder(self._spark, f"{self._path}/{name}").size()}
 
     def _scan(self, parts: list[dict]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _replaces boolean, _version bigint")
+        reader = self._spark.read.schema(f"{self._schema}, _key_only boolean, _version bigint")
         return reader.parquet(*(f"{self._path}/{part['name']}" for part in parts))
 
     def _rows(self, stored: DataFrame) -> DataFrame:
-        return stored.where("NOT _replaces").select(*self._columns)
+        return stored.where("NOT _key_only").selectExpr(*self._columns)
 
     def _surviving(self, parts: list[dict]) -> DataFrame:
         """The rows and key markers of these parts that no later one of them replaces."""
         replacing = [part for part in parts[1:] if part["replaces"]]
         if not replacing:
             return self._scan(parts)
-        newest = self._scan(replacing).where("_replaces").groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        newest = self._scan(replacing).groupBy(self.key).agg(F.max("_version").alias("_newest"))
         dated = lookup_join(self._scan(parts), newest, self.key, "left")
         return dated.where("_newest IS NULL OR _version >= _newest").drop("_newest")
 
@@ -119,4 +122,4 @@ class VersionedTable:
         kept = next((i for i in range(len(parts) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(parts) - 2)
         replaces = kept > 0 and any(part["replaces"] for part in parts[kept:])
         merged = self._surviving(parts[kept:])
-        return [*parts[:kept], self._write(merged if replaces else merged.where("NOT _replaces"), replaces)]
+        return [*parts[:kept], self._write(merged if replaces else merged.where("NOT _key_only"), replaces)]

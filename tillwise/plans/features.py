@@ -10,7 +10,14 @@ from tillwise.operators.encoding import decode, encode, learn_vocabulary
 from tillwise.operators.lines import incomplete_lines
 from tillwise.operators.moments import covariance_table
 from tillwise.operators.splits import SEED, TEST_SHARE, random_split
-from tillwise.operators.tickets import assemble_tickets, conflicting_tickets, consistent_items, features_of, item_vectors
+from tillwise.operators.tickets import (
+    assemble_tickets,
+    conflicting_tickets,
+    consistent_items,
+    features_of,
+    item_vectors,
+    pivot_counts,
+)
 from tillwise.plans.inputs import feature_points, read_features
 from tillwise.session import concurrently
 from tillwise.sources.storage import cached, cut_lineage, output_folder
@@ -48,6 +55,11 @@ def pivot_item_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return item_vectors(items, vocabulary)
 
 
+def fill_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each ticket without conflicts one wide row of its menu item counts, with 0 for an item that it lacks."""
+    return pivot_counts(consistent_items(read_table(spark, data_dir, "ticket_lines")))
+
+
 def onehot_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the locations of the feature rows, name a flag column for each and save them as ``store_vocabulary``."""
     vocabulary = learn_vocabulary(read_features(spark, data_dir), "location")
@@ -56,6 +68,13 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(named, f"{output_folder(spark, out_dir)}/store_vocabulary")
 
 
+def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each feature row one flag per location found in the data, and the ``store`` decoded from the flags."""
+    rows = cut_lineage(read_features(spark, data_dir).select(*TICKET_KEY))
+    vocabulary = cut_lineage(learn_vocabulary(rows, "location"))
+    return decode(encode(rows, vocabulary, "location").drop("status"), vocabulary, "location", "store")
+
+
 def onehot_encode_new_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, vocabulary_path: str | None = None
 ) -> DataFrame:

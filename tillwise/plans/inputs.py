@@ -5,8 +5,8 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.columns import FEATURES
-from tillwise.operators.centres import KMeansModel
-from tillwise.operators.mixture import MixtureModel
+from tillwise.operators.kmeans.model import KMeansModel
+from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.points import Points, weighted_points
 from tillwise.operators.tickets import build_features
 from tillwise.sources.tables import read_table

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import FEATURES, MEASURES, MENU_ITEMS, STORE_FLAGS, STORE_PREFIX, WEIGHT
 from tillwise.functions.calendar import month_of
-from tillwise.operators.centres import KMeansModel
-from tillwise.operators.grouped_kmeans import refine_per_group, refine_period_by_period, segment_rows, segment_schema
-from tillwise.operators.kmeans import Fit, refine, refine_resumably, score
+from tillwise.operators.kmeans.model import KMeansModel
+from tillwise.operators.kmeans.grouped import refine_per_group, refine_period_by_period, segment_rows, segment_schema
+from tillwise.operators.kmeans.fit import Fit, refine, refine_resumably, score
 from tillwise.operators.moments import Scaling
-from tillwise.operators.open_vocabulary import fit_open_vocabulary
+from tillwise.operators.kmeans.open_vocabulary import fit_open_vocabulary
 from tillwise.operators.points import weighted_points
 from tillwise.operators.profiles import DEFAULT_SUMMARIES, profile
-from tillwise.operators.seeding import METHODS, Search, best_of, fit_on_sample, run_restarts
+from tillwise.operators.kmeans.seeding import METHODS, Search, best_of, fit_on_sample, run_restarts
 from tillwise.operators.splits import SEED, TEST_SHARE, time_split
 from tillwise.plans.inputs import feature_points, read_centres, read_features
 from tillwise.plans.segmentation import ELBOW_SIZES, SEGMENTS

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.columns import MEASURES, TICKET_KEY
+from tillwise.columns import FEATURES, MEASURES, TICKET_KEY
 from tillwise.operators.diagnostics import component_shares, label_agreement, least_likely_rows
-from tillwise.operators.kmeans import Fit, refine
-from tillwise.operators.mixture_fit import MixtureFit, fit_seeded, refine_mixture_resumably, refine_mixtures
+from tillwise.operators.kmeans.fit import Fit, refine
+from tillwise.operators.mixture.fit import MixtureFit, fit_seeded, refine_mixture_resumably, refine_mixtures
+from tillwise.operators.profiles import count_rows, profile
 from tillwise.operators.splits import SEED
 from tillwise.plans.inputs import feature_points, read_centres, read_features, read_mixture
 from tillwise.plans.segmentation import ELBOW_SIZES, SEGMENTS
@@ -84,6 +85,12 @@ def gmm_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*TICKET_KEY, "component", "posterior", "log_density")
 
 
+def gmm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each component of the hand-set mixture by its tickets' mean basket and hour and their stores."""
+    distinct = count_rows(read_features(spark, data_dir), *FEATURES)
+    return profile(read_mixture(spark, data_dir).score(distinct), "component", weighted=True)
+
+
 def gmm_store_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each location's mix of the hand-set components, counting tickets by probability, beside the chain's."""
     return component_shares(read_features(spark, data_dir), read_mixture(spark, data_dir), "location")

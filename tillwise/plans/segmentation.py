@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, STORE_PREFIX, STORES, TICKET_KEY, WEIGHT
-from tillwise.operators.centres import KMeansModel
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.encoding import flagged_value
-from tillwise.operators.kmeans import Fit
+from tillwise.operators.kmeans.fit import Fit
 from tillwise.operators.lines import store_sites
-from tillwise.operators.mixture_fit import MixtureFit, fit_from_centres, fit_seeded
+from tillwise.operators.mixture.fit import MixtureFit, fit_from_centres, fit_seeded
 from tillwise.operators.points import Points, weighted_points
 from tillwise.operators.profiles import DEFAULT_SUMMARIES, Summary, can_be_weighted, profile, store_report
-from tillwise.operators.seeding import Search, best_fits
+from tillwise.operators.kmeans.seeding import Search, best_fits
 from tillwise.operators.splits import SEED, random_split
 from tillwise.plans.features import store_features
 from tillwise.plans.inputs import feature_points, read_features

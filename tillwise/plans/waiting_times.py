@@ -14,21 +14,11 @@ from pyspark.sql import functions as F
 from tillwise.columns import WEIGHT
 from tillwise.functions.calendar import time_of_day
 from tillwise.functions.density import PARAMETERS, flushed
-from tillwise.operators.grouped_two_gaussians import fit_per_group
 from tillwise.operators.profiles import count_rows
-from tillwise.operators.two_gaussians import (
-    DEFAULT_START,
-    PARAMETER_SCHEMA,
-    ColumnFit,
-    Limits,
-    Parameters,
-    fit_column,
-    fit_values,
-    score_by_key,
-    summarise_column,
-    sums_of,
-    value_counts,
-)
+from tillwise.operators.two_gaussians.column import ColumnFit, fit_column, fit_from_each, summarise_column
+from tillwise.operators.two_gaussians.fit import MIN_COMPONENT_WEIGHT, Limits, maximise
+from tillwise.operators.two_gaussians.grouped import fit_per_group
+from tillwise.operators.two_gaussians.model import DEFAULT_START, PARAMETER_SCHEMA, Parameters, score_by_key, sum_column
 from tillwise.plans.inputs import read_features
 from tillwise.session import concurrently
 from tillwise.sources.storage import Folder, cut_lineage, output_folder
@@ -113,9 +103,8 @@ def em_fit_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def em_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the guesses of ``trial_starts`` as they stand by their log-likelihood and its ``gap`` to the highest."""
     trials, usable = _read_trials(spark, data_dir)
-    values = value_counts(read_table(spark, data_dir, "readings"), "x")
     # The default start comes along so that the values are counted even if no trial is usable.
-    sums = sums_of(values, [*usable.values(), DEFAULT_START])
+    sums, _ = sum_column(read_table(spark, data_dir, "readings"), "x", [*usable.values(), DEFAULT_START])
     likelihoods = dict(zip(usable, sums.log_likelihood))
     highest = max(likelihoods.values(), default=None)
     scores = {trial: (likelihood, highest - likelihood) for trial, likelihood in likelihoods.items()}
@@ -123,15 +112,26 @@ def em_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "trial_id bigint, usable boolean, n bigint, log_likelihood double, gap double")
 
 
+def em_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Improve each usable guess of ``trial_starts`` by one iteration, in a single scan.
+
+    ``weight0`` and ``weight1`` are the readings that each component attracts; a guess that collapses has no row.
+    """
+    _, usable = _read_trials(spark, data_dir)
+    sums, _ = sum_column(read_table(spark, data_dir, "readings"), "x", list(usable.values()))
+    updates = zip(usable, sums.weights, maximise(sums))
+    rows = ((trial, *weights, *updated) for trial, weights, updated in updates if weights.min() >= MIN_COMPONENT_WEIGHT)
+    return small_table(spark, rows, f"trial_id bigint, weight0 double, weight1 double, {PARAMETER_SCHEMA}")
+
+
 def em_best_of_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit from every usable guess of ``trial_starts`` and mark the first of the most likely results."""
     schema = f"trial_id bigint, status string, iterations int, {PARAMETER_SCHEMA}, log_likelihood double, best boolean"
     trials, usable = _read_trials(spark, data_dir)
-    values = cut_lineage(value_counts(read_table(spark, data_dir, "readings"), "x").dropna())
-    if values.isEmpty():
+    fits = fit_from_each(read_table(spark, data_dir, "readings"), "x", list(usable.values()))
+    if fits is None:
         return small_table(spark, [], schema)
 
-    fits = fit_values(values, list(usable.values()))
     highest = max(fits.log_likelihood, default=0)
     good_enough = fits.log_likelihood >= highest - LIKELIHOOD_TIE * abs(highest)
     best = next((trial for trial, good in zip(usable, good_enough) if good), None)
@@ -153,9 +153,8 @@ def em_fit_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Fit a compact histogram of the readings, kept as ``reading_summary`` so that other starts can be tried on it."""
     path = f"{output_folder(spark, out_dir)}/reading_summary"
     summary = write_table(summarise_column(read_table(spark, data_dir, "readings"), "x"), path)
-    fits = fit_values(summary, [DEFAULT_START])
-    rows = ((n, *parameters) for n, parameters in zip(fits.n, fits.parameters) if n)
-    return small_table(spark, rows, f"n bigint, {PARAMETER_SCHEMA}")
+    fits = fit_from_each(summary, "x", [DEFAULT_START], weight=WEIGHT)
+    return small_table(spark, [(fits.n[0], *fits.parameters[0])] if fits else [], f"n bigint, {PARAMETER_SCHEMA}")
 
 
 def _fit_readings(spark: SparkSession, data_dir: str) -> ColumnFit:

@@ -55,10 +55,10 @@ class _StoredAggregate(StreamJob):
     _table: VersionedTable
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
+        if self._table.has(number):
             # Spark saves its state while the batch is computed, so even a batch that is already stored must be.
-            changed.count()
-            self._table.replace(number, changed)
+            batch.write.format("noop").mode("append").save()
+        self._table.replace(number, batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

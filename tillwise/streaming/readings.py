@@ -6,19 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import WEIGHT
 from tillwise.operators.running_totals import add_to_totals
-from tillwise.operators.two_gaussians import (
-    DEFAULT_START,
-    MIN_STD,
-    PARAMETER_SCHEMA,
-    Parameters,
-    score_by_key,
-    sums_of,
-    value_counts,
-)
+from tillwise.operators.two_gaussians.fit import MIN_STD
+from tillwise.operators.two_gaussians.model import DEFAULT_START, PARAMETER_SCHEMA, Parameters, score_by_key, sum_column
 from tillwise.operators.versioned_table import VersionedTable
-from tillwise.sources.storage import Journal, cached, output_folder
+from tillwise.sources.storage import Journal, output_folder
 from tillwise.sources.tables import read_table, small_table
 from tillwise.streaming.job import StreamJob, stream_table
 
@@ -76,8 +68,7 @@ class OnlineTwoGaussians(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         if self._models.get(number) is None:
-            with cached(value_counts(batch, "x")) as values:
-                self._models.put(number, _learn(self._models.get(number - 1) or self._initial, values))
+            self._models.put(number, _learn(self._models.get(number - 1) or self._initial, batch))
 
     def result(self) -> DataFrame:
         model = self._models.latest() or self._initial
@@ -102,12 +93,13 @@ def stream_em_online(
     return job.drain(stream_table(spark, data_dir, "readings", files_per_batch))
 
 
-def _learn(model: dict, values: DataFrame) -> dict:
-    """The model after one more batch of weighted values."""
+def _learn(model: dict, batch: DataFrame) -> dict:
+    """The model after one more batch."""
     current = Parameters(*model["parameters"])
     # A share of exactly 0 or 1 has no logarithm, so the batch is scored with the nearest one that has.
-    sums = sums_of(values, [current._replace(alpha=np.clip(current.alpha, np.nextafter(0, 1), np.nextafter(1, 0)))])
-    skipped = model["skipped"] + sum(row[WEIGHT] for row in values.where("x IS NULL").collect())
+    alpha = np.clip(current.alpha, np.nextafter(0, 1), np.nextafter(1, 0))
+    sums, skipped = sum_column(batch, "x", [current._replace(alpha=alpha)])
+    skipped += model["skipped"]
     if not sums.n[0]:
         return {**model, "skipped": skipped}
 

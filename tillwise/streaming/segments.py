@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import FEATURES, WEIGHT
 from tillwise.functions.calendar import month_of
-from tillwise.operators.centres import KMeansModel
-from tillwise.operators.kmeans import Fit, refine
+from tillwise.operators.kmeans.model import KMeansModel
+from tillwise.operators.kmeans.fit import Fit, refine
 from tillwise.operators.points import weighted_points
 from tillwise.operators.profiles import count_rows, profile
 from tillwise.operators.tickets import FEATURE_SCHEMA

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.calendar import day_of
-from tillwise.operators.centres import KMeansModel
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lines import counted_lines, incomplete_lines
 from tillwise.operators.running_totals import SegmentCounts
