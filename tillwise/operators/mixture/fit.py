@@ -113,8 +113,10 @@ def fit_seeded(
     points: Points, sizes: Sequence[int], seed: int = SEED, settings: MixtureSettings = MixtureSettings()
 ) -> Sequence[MixtureFit]:
     """Fit a mixture for each number of components, starting from one seeded k-means labelling; none without rows."""
+    if not points.has_rows():
+        return []
     labellings = best_fits(points, [Search(k, restarts=1) for k in sizes], seed)
-    return fit_from_centres(points, [fit.centres for fit in labellings if fit], settings)
+    return fit_from_centres(points, [fit.centres for fit in labellings], settings)
 
 
 def _outline(features: tuple[str, ...], centres: np.ndarray) -> MixtureModel:

@@ -48,7 +48,7 @@ class MixtureModel:
             roots = np.linalg.cholesky(self.covariances)
         except np.linalg.LinAlgError:
             raise ValueError("covariances must be positive definite") from None
-        self._whiteners = np.tril(np.linalg.inv(roots))
+        self._whiteners = np.array([_triangular_inverse(root) for root in roots])
         log_spreads = np.log(roots.diagonal(axis1=1, axis2=2)).sum(axis=1)
         self._log_heights = np.log(self.weights) - log_spreads - d * LOG_SQRT_TAU
 
@@ -130,6 +130,14 @@ class MixtureModel:
         return self.score(hidden).selectExpr("_row.*", f"int(component) AS {identifier(name)}")
 
 
+def _triangular_inverse(lower: np.ndarray) -> np.ndarray:
+    """By forward substitution; the threaded solver behind ``np.linalg.inv`` can deadlock in a process that has forked."""
+    inverse = np.eye(len(lower))
+    for position, row in enumerate(lower):
+        inverse[position] = (inverse[position] - row[:position] @ inverse[:position]) / row[position]
+    return inverse
+
+
 def _triangular_product(lower: np.ndarray, columns: np.ndarray) -> np.ndarray:
     product = np.zeros_like(columns)
     for position, row in enumerate(columns):
