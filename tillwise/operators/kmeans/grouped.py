@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.columns import WEIGHT
 from tillwise.functions.sqltext import identifier
 from tillwise.operators import groups
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block
-from tillwise.operators.points import Block, Points
+from tillwise.operators.points import Block, Points, block_columns
 from tillwise.operators.profiles import count_rows
 from tillwise.sources.storage import Journal, cached, cut_lineage
 from tillwise.sources.tables import arrow_schema, arrow_table, fields, small_table
@@ -79,10 +78,10 @@ def _refine_small_groups(points: DataFrame, key: str, start: KMeansModel, stoppi
     in_arrow = arrow_schema(schema)
 
     def fit_group(group: pa.Table) -> pa.Table:
-        (fit,) = refine_block(Block.from_arrow(group, start.features), [Fit(start.centres)], stopping)
+        (fit,) = refine_block(Block.from_arrow(group), [Fit(start.centres)], stopping)
         return arrow_table(((group[key][0].as_py(), *row) for row in segment_rows(start.segments, fit)), in_arrow)
 
-    return points.select(key, *map(identifier, start.features), WEIGHT).groupBy(key).applyInArrow(fit_group, schema)
+    return block_columns(points, start.features, key).groupBy(key).applyInArrow(fit_group, schema)
 
 
 def _schema(points: DataFrame, key: str, start: KMeansModel) -> str:

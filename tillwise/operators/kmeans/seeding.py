@@ -19,7 +19,7 @@ from tillwise.columns import WEIGHT
 from tillwise.functions.distance import squared_distance
 from tillwise.functions.sqltext import double, identifier
 from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block, relative_distances
-from tillwise.operators.points import Block, Points
+from tillwise.operators.points import Block, Points, block_columns
 from tillwise.operators.splits import SEED
 
 METHODS = ("k-means++", "random")
@@ -105,10 +105,11 @@ def _draw(points: Points, overall: Fit, size: int, seed: int) -> Block:
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, {identity}), 11) + 1) / {double(2**53)}"
     ranked = points.of_group(overall.group).selectExpr("*", f"{WEIGHT} * ({share}) AS _importance")
     drawn = ranked.withColumn("_priority", F.expr(f"_importance / ({uniform})"))
+    drawn = block_columns(drawn, points.features, "_importance", "_priority")
     top = drawn.orderBy(F.desc("_priority")).limit(size + 1).toArrow()
 
     first_left_out = top["_priority"][size].as_py() if len(top) > size else 0.0
-    block = Block.from_arrow(top[:size], points.features, points.n_slots)
+    block = Block.from_arrow(top[:size], points.n_slots)
     inverse_chance = np.maximum(1, first_left_out / np.asarray(top["_importance"][:size]))
     return replace(block, weights=block.weights * inverse_chance)
 

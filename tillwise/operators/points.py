@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 import tillwise
 from tillwise.columns import WEIGHT
@@ -31,11 +32,14 @@ cloudpickle.register_pickle_by_value(tillwise)
 
 GROUP = "_group"
 SLOT = "_slot"
+_FEATURE = "_feature"
 
 MIN_POINTS_PER_TASK = 5_000
 # The most partial summaries that are merged in one place.
 FAN_IN = 16
 
+_SUMMARY = StructType().add("summary", BinaryType())
+
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -50,10 +54,11 @@ class Block:
     n_slots: int = 0
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch | pa.Table, features: Sequence[str], n_slots: int = 0) -> Block:
-        """Convert a batch of a points table."""
-        extras = (np.asarray(batch[name]) if name in batch.column_names else None for name in (GROUP, SLOT))
-        values = np.array([np.asarray(batch[name]) for name in features], dtype=float)
+    def from_arrow(cls, batch: pa.RecordBatch | pa.Table, n_slots: int = 0) -> Block:
+        """Convert a batch of ``block_columns``."""
+        names = batch.column_names
+        values = np.array([np.asarray(batch[name]) for name in names if name.startswith(_FEATURE)], dtype=float)
+        extras = (np.asarray(batch[name]) if name in names else None for name in (GROUP, SLOT))
         return cls(values, np.asarray(batch[WEIGHT], dtype=float), *extras, n_slots)
 
     def of_group(self, group: int | None) -> Block:
@@ -129,26 +134,35 @@ class Points:
         """One pass: summarise every block on the executors, and merge the model-sized summaries as a tree."""
         if not self.n_rows:
             raise ValueError("there are no rows to work on")
-        features, n_slots = self.features, self.n_slots
+        n_slots = self.n_slots
 
         def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _merged((summary_of(Block.from_arrow(batch, features, n_slots)) for batch in batches), merge)
+            return _merged((summary_of(Block.from_arrow(batch, n_slots)) for batch in batches), merge)
 
         def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _merged((_unpack(cell.as_py()) for batch in batches for cell in batch["summary"]), merge)
 
-        used = [name for name in self.table.columns if name in (*features, WEIGHT, GROUP, SLOT)]
-        table = self.table if used == self.table.columns else self.table.select(*map(identifier, used))
-        partial, partitions = table.mapInArrow(summarise_partition, "summary binary"), self.partitions
+        partial, partitions = self._blocks.mapInArrow(summarise_partition, _SUMMARY), self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
-            partial = partial.repartition(partitions).mapInArrow(merge_partition, "summary binary")
+            partial = partial.repartition(partitions).mapInArrow(merge_partition, _SUMMARY)
         return reduce(merge, (_unpack(row.summary) for row in partial.collect()))
 
     def progress(self, folder: str, job: Any) -> Journal:
         """The journal of one fit. Other points, or another start or setting in ``job``, get another journal."""
         return Journal.of_job(self.table.sparkSession, folder, [self.fingerprint, self.n_rows, self.features, job])
 
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return block_columns(self.table, self.features)
+
+
+def block_columns(table: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """Just what a ``Block`` is made of. Features go by position, since Arrow functions misread a dot in a name."""
+    numbered = (f"{identifier(name)} AS {_FEATURE}{position}" for position, name in enumerate(features))
+    extras = (name for name in (WEIGHT, GROUP, SLOT) if name in table.columns)
+    return table.selectExpr(*map(identifier, keep), *numbered, *extras)
+
 
 @contextmanager
 def weighted_points(

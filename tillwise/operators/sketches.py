@@ -16,7 +16,7 @@ def estimate_tickets(lines: DataFrame) -> DataFrame:
     Only the finest level reads the lines. The others unite its sketches, which counts no ticket twice.
     """
     finest = (
-        lines.dropna(subset=list(TICKET_KEY))
+        lines.where(" AND ".join(f"{name} IS NOT NULL" for name in TICKET_KEY))
         .groupBy("location", month_of("order_timestamp").alias("month_start"))
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("ticket_id", _LOG_REGISTERS).alias("sketch"))
     )

@@ -62,10 +62,11 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
         *(F.expr(f"min({count}) AS _whole{count}") for count in counts),
     )
-    irregular = totals.where("_headers > 1 OR _conflicting").withColumn(
-        "_salt", F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1))")
+    irregular = (
+        totals.where("_headers > 1 OR _conflicting")
+        .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        .where("getbit(_salts, _salt) = 1")
     )
-    # Both sides read every aggregate of ``parts``, which lets Spark share one scan and one shuffle between them.
     headers = parts.where("_is_header").join(irregular, ["ticket_id", "_salt"], "left")
     return headers.selectExpr(
         *TICKET_KEY,
@@ -87,9 +88,11 @@ def _ticket_parts(lines: DataFrame, items: Sequence[str], counts: list[str]) ->
         *(f"if(item_name = {text(item)}, item_count, NULL) AS {count}" for item, count in zip(items, counts)),
     )
     checked = [*counts, "_unlisted"]
+    # Both readers of this table need ``_clash``, which names every aggregate. Their plans therefore stay equal
+    # after column pruning, and Spark scans and shuffles the lines once for the two.
     parts = keyed.groupBy(*TICKET_KEY, "unlisted_item").agg(
-        F.expr("min(_unlisted) IS NULL AS _is_header"),
         F.expr(" OR ".join(f"NOT min({count}) <=> max({count})" for count in checked) + " AS _clash"),
+        F.expr("min(_unlisted) IS NULL AS _is_header"),
         *(F.expr(f"min({count}) AS {count}") for count in counts),
     )
     return parts.withColumn("_salt", F.expr(f"pmod(hash(location, order_timestamp), {_SALTS})"))

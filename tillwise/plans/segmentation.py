@@ -5,7 +5,7 @@ Reports are CSV folders under ``out_dir``. Every fit sees the 14 features only,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,7 +13,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, STORE_PREFIX, STORES, TICKET_KEY, WEIGHT
+from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, STORE_PREFIX, STORES, TICKET_KEY
+from tillwise.functions.sqltext import identifier
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.encoding import flagged_value
 from tillwise.operators.kmeans.fit import Fit
@@ -69,7 +70,7 @@ def segment(
         described = _labelled(points.table, fit, features) if weighted else labelled
         summary = _kmeans_profile(profile(described, KMEANS_LABEL, summaries, order, weighted), fit)
     if report_path:
-        _write_profile(summary, report_path)
+        _write_profile(summary, report_path, summaries if order is None else order)
     return Segmentation(fit and KMeansModel.numbered(features, fit.centres), labelled, summary)
 
 
@@ -202,7 +203,7 @@ def _subset_searches() -> dict[str, Search]:
     return {subset: Search(SEGMENTS, group=group) for subset, group in _SUBSET_GROUPS.items()}
 
 
-def _fit_each(points: Points, searches: Sequence[Search], seed: int) -> dict[Search, Fit | None]:
+def _fit_each(points: Points, searches: Iterable[Search], seed: int) -> dict[Search, Fit | None]:
     distinct = list(dict.fromkeys(searches))
     return dict(zip(distinct, best_fits(points, distinct, seed)))
 
@@ -241,8 +242,8 @@ def _mixture_profile(points: Points, fit: MixtureFit | None, folder: str) -> Dat
     return cut_lineage(profile(labelled, GMM_LABEL, weighted=True).withColumns(about_fit))
 
 
-def _write_profile(summary: DataFrame, path: str) -> DataFrame:
-    return write_summary_csv(summary.drop(WEIGHT, "sse", "weight", "converged", "mean_log_likelihood"), path)
+def _write_profile(summary: DataFrame, path: str, columns: Iterable[str] = FEATURES) -> DataFrame:
+    return write_summary_csv(summary.select(summary.columns[0], *map(identifier, columns)), path)
 
 
 def _write_elbow(points: Points, fits: Sequence[Fit | None], folder: str) -> DataFrame:
