@@ -138,8 +138,9 @@ def _odd_lines(chance):
         items = chance.sample(MENU_ITEMS, chance.randrange(4)) + chance.sample(ODD_ITEMS, chance.choice([0, 0, 1, 2]))
         lines += [line(ticket, item, chance.choice([1, 1, 2, 3, 5, 0, -1, None]), location, time) for item in items]
     # One standing ticket with a third of the lines and no conflict, and one with nothing but conflicts.
-    lines += [line(9001, chance.choice(MENU_ITEMS[:2]), 2, chance.choice("123"), _some_time(chance)) for _ in range(400)]
-    lines += [line(9002, chance.choice(MENU_ITEMS[:2]), count, "2", _some_time(chance)) for count in range(40)]
+    usual = MENU_ITEMS[:2]
+    lines += [line(9001, chance.choice(usual), 2, chance.choice("123"), _some_time(chance)) for _ in range(400)]
+    lines += [line(9002, chance.choice(usual), count, "2", _some_time(chance)) for count in range(40)]
     lines += [
         *[line(401, "tea", 1), line(401, "tea", 2, time=at(13)), line(401)],
         *[line(402, count=None), line(402, count=0), line(403, count=None), line(403, count=1)],
@@ -171,4 +172,7 @@ def _odd_readings(chance):
     values = [(series, wait()) for series in [1] * 300 + [2, 3, 4, None] * 50]
     values += [(1, None), (1, NAN), (1, INF), (2, -INF), (1, 59.0), (4, 490.0), (6, None), (7, 3.5), *[(5, 7.5)] * 4]
     times = [None, SKIPPED_HOUR, at(23, 59), at(0, day=2)]
-    return [(n, series, x, at(1, month=6) if series == 6 else chance.choice(times)) for n, (series, x) in enumerate(values)]
+    return [
+        (number, series, x, at(1, month=6) if series == 6 else chance.choice(times))
+        for number, (series, x) in enumerate(values)
+    ]

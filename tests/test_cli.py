@@ -24,8 +24,9 @@ def test_a_job_takes_its_parameters_as_options(spark, odd_dir, out_dir):
 
 def test_any_column_of_a_csv_file_can_be_fitted(spark, tmp_path, out_dir, capsys):
     (tmp_path / "waits.csv").write_text("order,wait time\na,0\nb,2\nc,100\nd,102\ne,\n")
-    options = ["--file-format", "csv", "--column", "wait time", "--keep", "order", "--start", "0", "100", "1", "1", "0.5"]
-    cli.main(["fit_column", str(tmp_path / "waits.csv"), out_dir, *options, "--max-iterations", "2"])
+    options = ["--file-format", "csv", "--column", "wait time", "--keep", "order"]
+    options += ["--start", "0", "100", "1", "1", "0.5", "--max-iterations", "2"]
+    cli.main(["fit_column", str(tmp_path / "waits.csv"), out_dir, *options])
     assert "capped" in capsys.readouterr().out
     assert spark.read.parquet(f"{out_dir}/gamma_trace").count() == 4 * 2
 

@@ -225,6 +225,12 @@ def test_more_segments_than_distinct_rows(spark, method):
     assert sorted(fit.sizes) == [0, 0, 5, 5]
 
 
+def test_a_huge_count_does_not_blur_the_other_rows(spark):
+    with weighted_points(small_table(spark, [(5,), (7_000_000_001,)], "a bigint"), ["a"]) as points:
+        (fit,) = refine(points, [Fit(np.array([[1.0], [4.0], [9.0]]))])
+    assert (fit.centres.tolist(), fit.errors.tolist()) == ([[1], [5], [7_000_000_001]], [0, 0, 0])
+
+
 def test_a_fit_stops_at_its_cap(spark):
     with weighted_points(spark.range(100), ["id"]) as points:
         (fit,) = refine(points, [Fit(np.array([[0.0], [1.0]]))], Stopping(max_rounds=1))

@@ -78,7 +78,8 @@ def test_backfill_in_ranges_with_a_stop_fills_the_table_and_redoes_no_day(spark,
 
 
 def test_rerunning_days_replaces_only_them_even_if_one_is_now_empty(spark, tmp_path, out_dir):
-    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": [line(d, time=at(9, day=d)) for d in (1, 2, 3)]})
+    one_a_day = [line(day, time=at(9, day=day)) for day in (1, 2, 3)]
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": one_a_day})
     days = {"first": datetime.date(2025, 1, 2), "last": datetime.date(2025, 1, 3)}
     maintenance.daily_tagging_backfill(spark, data_dir, out_dir)
     maintenance.daily_tagging_backfill(spark, data_dir, out_dir, **days)

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tillwise.operators import joins, ranking
 from tillwise.operators.diagnostics import label_agreement, silhouettes
 from tillwise.operators.encoding import flagged_value, with_flag_columns
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.profiles import profile
+from tillwise.operators.profiles import in_order, profile
 from tillwise.operators.sketches import estimate_tickets
 from tillwise.operators.splits import random_split, time_split
 from tillwise.operators.tickets import build_features, pivot_counts
@@ -84,9 +85,8 @@ def test_order_statistic_among_many_equal_values(spark, many_partitions, monkeyp
 
 def test_split_is_exact_balanced_and_seeded(spark, sample_dir):
     split = records(features.train_test_split(spark, sample_dir))
-    assert_same(
-        *([{name: row[name] for name in (*TICKET_KEY, "hour")} for row in rows] for rows in (split, feature_records(sample_dir)))
-    )
+    identity = itemgetter(*TICKET_KEY, "hour")
+    assert sorted(map(identity, split)) == sorted(map(identity, feature_records(sample_dir)))
     assert sum(row["subset"] == "test" for row in split) == -(-33 * len(split) // 100)
     strata = defaultdict(list)
     for row in split:
@@ -108,7 +108,8 @@ def test_split_depends_on_the_seed_but_not_on_the_layout(spark, share, size):
 
 def test_time_split_cuts_inside_an_hour_that_the_session_zone_lacks(spark):
     rows = small_table(spark, [(n, made_up.SKIPPED_HOUR) for n in range(10)], "id int, time timestamp_ntz")
-    assert sorted(row.id for row in time_split(rows, "time", ["id"], 0.3).where("subset = 'test'").collect()) == [7, 8, 9]
+    latest = time_split(rows, "time", ["id"], 0.3).where("subset = 'test'")
+    assert sorted(row.id for row in latest.collect()) == [7, 8, 9]
 
 
 def test_flag_columns_round_trip_odd_values(spark):
@@ -141,7 +142,7 @@ def test_profile_order_defaults_to_that_of_the_summaries(spark):
     rows = spark.range(4).selectExpr("0 AS label", "id AS a", "id * 2 AS b")
     assert records(profile(rows, "label", {"b": "max", "a": "mean"})) == [{"label": 0, "n_rows": 4, "b": 6, "a": 1.5}]
     with pytest.raises(ValueError, match="no summary"):
-        profile(rows, "label", {"a": "mean"}, ["b"])
+        in_order({"a": "mean"}, ["b"])
 
 
 def test_silhouette_equals_comparing_all_pairs(spark, odd_dir):
@@ -190,7 +191,8 @@ def test_ticket_estimates_cover_every_level(spark, data_dir):
         """SELECT ['location_month', 'location', 'month', 'all'][grouping(location, month) + 1] AS level,
                   location, month, count(*) AS n_lines, count(DISTINCT ticket_id) AS n_tickets
            FROM (SELECT *, date_trunc('month', order_timestamp)::DATE AS month FROM ticket_lines)
-           WHERE ticket_id IS NOT NULL AND location IS NOT NULL AND month IS NOT NULL GROUP BY CUBE (location, month)""",
+           WHERE ticket_id IS NOT NULL AND location IS NOT NULL AND month IS NOT NULL
+           GROUP BY CUBE (location, month)""",
         data_dir,
     )
     expected = {tuple(row.values())[:4]: row["n_tickets"] for row in exact}

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tillwise.plans import ingest, segment_reports, waiting_times
+from tillwise.plans.inputs import read_features
+from tillwise.sources.tables import read_table
+from tillwise.sources.till_csv import accepted_lines, parse_till_lines
 
 
 def final_plan(rows):
@@ -30,6 +33,16 @@ def test_lines_are_scanned_once_inside_the_jvm_and_never_gathered(spark, sample_
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop|Cartesian", plan)
 
 
+def test_a_later_filter_does_not_make_the_features_scan_twice(spark, sample_dir):
+    features = read_features(spark, sample_dir).where("location > '3' AND month(order_timestamp) = 2")
+    assert final_plan(features.select("location")).count("FileScan") == 1
+
+
+def test_a_till_line_is_matched_once_even_under_a_filter(spark, sample_dir):
+    accepted = accepted_lines(parse_till_lines(read_table(spark, sample_dir, "till_exports")))
+    assert final_plan(accepted).count("regexp_extract_all") == 1
+
+
 def test_outliers_are_cut_down_before_their_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(segment_reports.segment_outliers(spark, sample_dir)))
 

@@ -15,6 +15,7 @@ from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, MEASURES, STORE_
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.seeding import Search
 from tillwise.operators.mixture.model import MixtureModel
+from tillwise.operators.segmentation import segment
 from tillwise.operators.tickets import build_features
 from tillwise.plans import segmentation
 from tillwise.plans.ingest_sql import STORE_SITES
@@ -53,23 +54,29 @@ def dominant_labels(tickets, labels, location):
 
 def test_six_tickets_worked_out_by_hand(spark):
     features = build_features(small_table(spark, SIX_TICKETS, LINE_SCHEMA))
-    found = segmentation.segment(features, search=Search(2))
-    assert {row.ticket_id: row[KMEANS_LABEL] for row in found.labelled.collect()} == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0}
-    night, noon = sorted(found.profile.collect())
+    found = segment(features, search=Search(2))
+    assert [row[KMEANS_LABEL] for row in sorted(found.labelled().collect())] == [1, 1, 1, 0, 0, 0]
+    night, noon = sorted(found.profile().collect())
     assert night[1:10] == (3, 1, 0, 0, 2, 22, 0, 1, 2)
     assert noon[1:10] == pytest.approx((3, 4 / 3, 4 / 3, 1, 0, 12, 2, 1, 0))
     assert night.sse + noon.sse == pytest.approx(28)
-    assert segmentation.segment(found.labelled, search=Search(1)).profile.first().sse == pytest.approx(569 / 3)
-
-
-def test_own_summaries_and_column_order(spark, out_dir):
-    features = build_features(small_table(spark, SIX_TICKETS, LINE_SCHEMA)).withColumnRenamed("fries", "weight")
-    summaries = {"burger": "max", "location": F.count_distinct, "weight": "sum", "hour": "median"}
-    order = ["hour", "weight", "location"]
-    segmentation.segment(features, ["hour"], Search(2, "random"), summaries, order, f"{out_dir}/mine")
-    assert csv_rows(out_dir, "mine") == [
-        {KMEANS_LABEL: "0", "hour": "12.0", "weight": "4", "location": "2"},
-        {KMEANS_LABEL: "1", "hour": "22.0", "weight": "0", "location": "2"},
+    assert segment(found.labelled(), search=Search(1)).profile().first().sse == pytest.approx(569 / 3)
+
+
+def test_own_summaries_and_column_order(spark, tmp_path, out_dir):
+    segmentation.kmeans_segment_report(
+        spark,
+        made_up.write_tables(tmp_path / "data", {"ticket_lines": SIX_TICKETS}),
+        out_dir,
+        k=2,
+        method="random",
+        summaries={"burger": "max", "location": F.count_distinct, "fries": "sum", "hour": "median"},
+        order=["hour", "fries", "location"],
+        report_name="mine",
+    )
+    assert [list(row.items()) for row in csv_rows(out_dir, "mine")] == [
+        [(KMEANS_LABEL, "0"), ("hour", "22.0"), ("fries", "0"), ("location", "2")],
+        [(KMEANS_LABEL, "1"), ("hour", "12.0"), ("fries", "4"), ("location", "2")],
     ]
 
 
@@ -79,7 +86,9 @@ def test_report_export_and_store_report_describe_the_saved_model(spark, data_dir
     labels = brute_force.nearest(rows, KMeansModel.load(spark, f"{out_dir}/kmeans_model").centres)[0]
     assert brute_force.scatter(rows, labels) <= 1.01 * brute_force.scatter(rows, brute_force.hour_bands(rows))
     profile = expected_profile(rows, labels, KMEANS_LABEL)
-    assert_same(report, [row | {"sse": rows[labels == j].var(axis=0).sum() * row["n_rows"]} for j, row in enumerate(profile)])
+    for row in profile:
+        row["sse"] = rows[labels == row[KMEANS_LABEL]].var(axis=0).sum() * row["n_rows"]
+    assert_same(report, profile)
     assert list(csv_rows(out_dir, "cluster_summary")[0]) == [KMEANS_LABEL, *FEATURES]
 
     tagged = [

@@ -35,7 +35,8 @@ def test_what_the_features_leave_out_is_set_aside_with_its_reason(spark, odd_dir
     features.ticket_features(spark, odd_dir, out_dir)
     conflicting = spark.read.parquet(f"{out_dir}/set_aside/conflicting_tickets").collect()
     assert sorted(conflicting) == [(ticket, "conflicting_counts") for ticket in (401, 403, 406, 9002)]
-    assert dict(spark.read.parquet(f"{out_dir}/set_aside/incomplete_lines").select("ticket_id", "status").collect()) == {
+    incomplete = spark.read.parquet(f"{out_dir}/set_aside/incomplete_lines")
+    assert dict(incomplete.select("ticket_id", "status").collect()) == {
         None: "null_ticket_id",
         411: "null_item_name",
         404: "null_location",
@@ -53,7 +54,8 @@ def test_a_vocabulary_saved_elsewhere_sets_unknown_locations_aside(spark, sample
 
 def test_csv_round_trip_keeps_odd_text_and_times(spark, out_dir):
     # Deliberately awkward text, made up for the test.
-    texts = [*made_up.ODD_LOCATIONS, *made_up.ODD_ITEMS, None, '"', '""', '"a', "#", "\t", "a\r\nb", "a\rb", "\\N", '\\"']
+    texts = [*made_up.ODD_LOCATIONS, *made_up.ODD_ITEMS, None]
+    texts += ['"', '""', '"a', "#", "\t", "a\r\nb", "a\rb", "\\N", '\\"']
     time = made_up.SKIPPED_HOUR.replace(microsecond=1)
     rows = small_table(spark, [(text, time, 0.1 + 0.2) for text in texts], "a string, b timestamp_ntz, c double")
     assert_same(write_csv(rows.coalesce(2), out_dir), rows, tolerance=0)
@@ -78,6 +80,14 @@ def test_a_table_too_large_for_a_model_is_refused(spark):
         collect_model(spark.range(6), limit=5)
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_journal_entries_are_written_once(spark, out_dir):
     journal = Journal(spark, out_dir)
     assert journal.latest() is None
@@ -86,6 +96,9 @@ def test_journal_entries_are_written_once(spark, out_dir):
     with pytest.raises(FileExistsError):
         journal.put(0, {})
     assert (journal.get(0), journal.latest()) == ({"value": 0.1 + 0.2}, {"value": "🍔"})
+    for length in range(2, 10):
+        assert journal.length() == length
+        journal.add({})
 
 
 def test_working_folders_lie_in_the_shared_folder_and_only_scratch_is_removed(spark, tmp_path, monkeypatch):

@@ -20,11 +20,12 @@ from tillwise.sources.storage import Journal
 from tillwise.sources.tables import small_table
 from tillwise.streaming import lines, readings, segments, tickets
 from tillwise.streaming.job import stream_files
+from tillwise.streaming.results_sql import TILL_FILE_TOTALS
 
 SIDE_TABLES = {
     lines.stream_till_ingest: {
-        "till_ingest/till_lines": f"SELECT sum(n_ok) AS n FROM ({SQL[lines.stream_till_ingest]})",
-        "till_ingest/till_quarantine": f"SELECT sum(n_malformed + n_incomplete) AS n FROM ({SQL[lines.stream_till_ingest]})",
+        "till_ingest/till_lines": f"SELECT sum(n_ok) AS n FROM ({TILL_FILE_TOTALS})",
+        "till_ingest/till_quarantine": f"SELECT sum(n_malformed + n_incomplete) AS n FROM ({TILL_FILE_TOTALS})",
     },
     lines.stream_line_upserts: {
         "line_upserts/incomplete_updates": f"SELECT count(*) AS n FROM line_updates WHERE NOT ({COMPLETE})"

@@ -91,7 +91,8 @@ def test_unusable_starts_are_refused(spark, flaw):
 def test_the_job_stores_its_traces_and_counts_what_it_skipped(spark, odd_dir, out_dir):
     waiting_times.em_fit(spark, odd_dir, out_dir)
     assert json.loads(Path(out_dir, "fit.json").read_text())["skipped"] == 5
-    for table, sql in ("parameter_trace", waiting_times_sql.PARAMETER_TRACE), ("gamma_trace", waiting_times_sql.GAMMA_TRACE):
+    traces = {"parameter_trace": waiting_times_sql.PARAMETER_TRACE, "gamma_trace": waiting_times_sql.GAMMA_TRACE}
+    for table, sql in traces.items():
         assert_same(spark.read.parquet(f"{out_dir}/{table}"), sql_records(sql, odd_dir))
 
 

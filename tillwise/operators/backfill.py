@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import day_of
-from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.joins import rows_with_keys
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.tickets import FEATURE_SCHEMA, build_features
 from tillwise.sources.storage import Folder, Journal, cut_lineage, scratch_folder
-from tillwise.sources.tables import small_table
+from tillwise.sources.tables import small_table, write_table
 
 DAYS_PER_COMMIT = 128
 ROWS_PER_TASK = 5_000_000
@@ -88,4 +88,4 @@ def _empty_vacated_days(
         if name.startswith(_PARTITION):
             day = datetime.date.fromisoformat(name.removeprefix(_PARTITION))
             if day not in filled and (first or day) <= day <= (last or day):
-                small_table(spark, [], _ROW_SCHEMA).write.mode("overwrite").parquet(f"{path}/{name}")
+                write_table(small_table(spark, [], _ROW_SCHEMA), f"{path}/{name}")

@@ -125,9 +125,8 @@ def component_shares(rows: DataFrame, model: MixtureModel, group: str) -> DataFr
     )
     # One row per component.
     overall = mix.groupBy("component").agg(F.expr("sum(expected_rows) / sum(group_rows) AS chain_share"))
-    return mix.join(F.broadcast(overall), "component").selectExpr(
-        identifier(group), "component", "expected_rows", "expected_rows / group_rows AS share", "chain_share", "hard_rows"
-    )
+    compared = mix.join(F.broadcast(overall), "component").withColumn("share", F.expr("expected_rows / group_rows"))
+    return compared.select(group, "component", "expected_rows", "share", "chain_share", "hard_rows")
 
 
 def least_likely_rows(rows: DataFrame, model: MixtureModel, keep: Sequence[str], share: float) -> DataFrame:

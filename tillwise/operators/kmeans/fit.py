@@ -31,8 +31,8 @@ class Stopping:
 class Fit:
     """One model on its way to convergence, over one ``group`` of the points or, for None, all of them.
 
-    When it is done, ``sizes``, ``errors`` and ``means`` hold, for each final centre, the number of rows
-    nearest to it, their summed squared distance to it and their mean.
+    When it is done, ``sizes``, ``errors`` and ``sums`` hold, for each final centre, the number of rows
+    nearest to it, their summed squared distance to it and the sums of their coordinates.
     """
 
     centres: np.ndarray
@@ -42,7 +42,12 @@ class Fit:
     stopped: bool = False
     sizes: np.ndarray | None = None
     errors: np.ndarray | None = None
-    means: np.ndarray | None = None
+    sums: np.ndarray | None = None
+
+    @property
+    def means(self) -> np.ndarray:
+        """The mean of each segment's rows, or its centre if it has none."""
+        return self._means(self.sizes, self.sums)
 
     @property
     def inertia(self) -> float:
@@ -57,10 +62,10 @@ class Fit:
     def advance(self, totals: np.ndarray, stopping: Stopping) -> None:
         """Take in one pass: move the centres or, if they have stopped, note how well they do."""
         sizes, errors, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
-        means = np.divide(sums, sizes[:, None], out=self.centres.copy(), where=sizes[:, None] > 0)
         if self.stopped:
-            self.sizes, self.errors, self.means = np.rint(sizes).astype(np.int64), errors, means
+            self.sizes, self.errors, self.sums = np.rint(sizes).astype(np.int64), errors, sums
             return
+        means = self._means(sizes, sums)
         moves = np.square(means - self.centres).sum(axis=1)
         if self.threshold is None:
             # The total variance is that within the segments plus that between them, so it needs no pass of its own.
@@ -72,6 +77,9 @@ class Fit:
         self.rounds += 1
         self.stopped = bool(moves.sum() <= self.threshold) or self.rounds >= stopping.max_rounds
 
+    def _means(self, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return np.divide(sums, sizes[:, None], out=self.centres.copy(), where=sizes[:, None] > 0)
+
 
 def refine(
     points: Points,
@@ -104,7 +112,7 @@ def refine_resumably(points: Points, start: KMeansModel, progress_dir: str, stop
     def note_progress() -> None:
         if fit.sizes is None:
             state = {"rounds": fit.rounds, "threshold": fit.threshold, "stopped": fit.stopped}
-            journal.put(fit.rounds, {"centres": fit.centres.tolist(), **state})
+            journal.put(fit.rounds - 1, {"centres": fit.centres.tolist(), **state})
 
     return refine(points, [fit], stopping, note_progress)[0]
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.sqltext import identifier
 from tillwise.operators import groups
-from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.points import Block, Points, block_columns
 from tillwise.operators.profiles import count_rows
 from tillwise.sources.storage import Journal, cached, cut_lineage
@@ -44,7 +44,7 @@ def refine_period_by_period(
 
     Every model is kept in ``versions``. Periods up to the last one stored there are not fitted again.
     """
-    history = [versions.get(number) for number in versions.numbers()]
+    history = [versions.get(number) for number in range(versions.length())]
     if history:
         rows = rows.where(F.col(period) > F.lit(history[-1]["period"]).cast("date"))
     table = cut_lineage(count_rows(rows, period, *map(identifier, start.features)))
@@ -57,7 +57,8 @@ def refine_period_by_period(
             history.append(_version(day, model, fitted))
             versions.add(history[-1])
 
-    schema = f"{period} date, segment bigint, {fields(start.features, 'double')}, n_rows bigint, drift double, rounds int"
+    centre = fields(start.features, "double")
+    schema = f"{period} date, segment bigint, {centre}, n_rows bigint, drift double, rounds int"
     return small_table(rows.sparkSession, (row for version in history for row in _version_rows(version)), schema)
 
 

@@ -22,6 +22,10 @@ from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block, r
 from tillwise.operators.points import Block, Points, block_columns
 from tillwise.operators.splits import SEED
 
+# The usual number of segments, and the numbers that a sweep compares.
+SEGMENTS = 3
+SWEEP_SIZES = range(1, 10)
+
 METHODS = ("k-means++", "random")
 CANDIDATES = 4096
 # Starts of the k-means++ kind are settled on the candidates first, which saves passes over the points.
@@ -32,7 +36,7 @@ _ON_CANDIDATES = Stopping(max_rounds=30)
 class Search:
     """The search for one model: ``k`` centres from ``restarts`` starts, over one group of the points or all."""
 
-    k: int = 3
+    k: int = SEGMENTS
     method: str = "k-means++"
     restarts: int = 10
     group: int | None = None
@@ -72,7 +76,7 @@ def best_of(fits: Sequence[Fit]) -> Fit:
     best = min(fits, key=lambda fit: fit.inertia)
     order = sorted(range(len(best.centres)), key=best.centres.tolist().__getitem__)
     return replace(
-        best, centres=best.centres[order], sizes=best.sizes[order], errors=best.errors[order], means=best.means[order]
+        best, centres=best.centres[order], sizes=best.sizes[order], errors=best.errors[order], sums=best.sums[order]
     )
 
 

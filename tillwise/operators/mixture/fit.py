@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from tillwise.operators.kmeans.fit import memberships
+from tillwise.operators.kmeans.seeding import Search, best_fits
 from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.moments import FREE_SUMS, MEANS, SCATTERS, WEIGHTS, block_moments, merge_moments
 from tillwise.operators.points import Block, Points
-from tillwise.operators.kmeans.seeding import Search, best_fits
 from tillwise.operators.splits import SEED
 from tillwise.sources.storage import Folder
 
@@ -95,7 +95,7 @@ def refine_mixture_resumably(
 
     def note_progress() -> None:
         if fit.mean_log_likelihood is None:
-            journal.put(fit.rounds, {**vars(fit), "model": fit.model.to_document()})
+            journal.put(fit.rounds - 1, {**vars(fit), "model": fit.model.to_document()})
 
     return refine_mixtures(points, [fit], settings, note_progress)[0]
 

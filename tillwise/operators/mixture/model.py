@@ -131,7 +131,7 @@ class MixtureModel:
 
 
 def _triangular_inverse(lower: np.ndarray) -> np.ndarray:
-    """By forward substitution; the threaded solver behind ``np.linalg.inv`` can deadlock in a process that has forked."""
+    """By forward substitution; the threaded solver behind ``np.linalg.inv`` can deadlock after a fork."""
     inverse = np.eye(len(lower))
     for position, row in enumerate(lower):
         inverse[position] = (inverse[position] - row[:position] @ inverse[:position]) / row[position]

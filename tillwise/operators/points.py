@@ -34,7 +34,7 @@ GROUP = "_group"
 SLOT = "_slot"
 _FEATURE = "_feature"
 
-MIN_POINTS_PER_TASK = 5_000
+MIN_POINTS_PER_TASK = 10_000
 # The most partial summaries that are merged in one place.
 FAN_IN = 16
 
@@ -83,8 +83,8 @@ class Block:
 
     @cached_property
     def centred(self) -> tuple[np.ndarray, np.ndarray]:
-        """A typical point, and the values measured from it, which keeps dot products small and accurate."""
-        origin = np.median(self.values[:, :63], axis=1)
+        """The offset from zero that all points share, and the values without it, which keeps dot products accurate."""
+        origin = np.clip(0, self.values.min(axis=1), self.values.max(axis=1))
         return origin, self.values - origin[:, None]
 
     @cached_property

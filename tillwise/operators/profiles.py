@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillwise.columns import MEASURES, STORE_FLAGS, STORE_PREFIX, STORES, WEIGHT
-from tillwise.functions.sqltext import identifier
-from tillwise.operators.encoding import flagged_value
+from tillwise.functions.sqltext import identifier, text
+from tillwise.sources.tables import small_table
 
 Summary = str | Callable[[Column], Column]
 
@@ -20,39 +21,61 @@ _WEIGHTED = {"mean": "sum(double({column}) * {weight}) / sum({weight})", "sum":
 
 
 def profile(
-    rows: DataFrame,
-    label: str,
-    summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES,
-    order: Sequence[str] | None = None,
-    weighted: bool = False,
+    rows: DataFrame, label: str, summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES, weighted: bool = False
 ) -> DataFrame:
-    """One row per label: its ``n_rows`` and a summary of each column, in ``order`` or that of ``summaries``.
+    """One row per label: its ``n_rows`` and a summary of each column.
 
     A summary is the name of a SQL aggregate or a function from a column to an aggregate. If ``weighted``,
     each row stands for ``n_rows`` equal rows, and only means and sums are possible.
     """
-    order = list(summaries if order is None else order)
-    unknown = [column for column in order if column not in summaries]
-    if unknown:
-        raise ValueError(f"no summary is given for {', '.join(unknown)}")
-    if weighted and not can_be_weighted(summaries):
+    if weighted and not follow_from_sums(summaries):
         raise ValueError("weighted rows can only be summarised by 'mean' and 'sum'")
 
-    def aggregate(column: str) -> Column:
-        summary, name = summaries[column], identifier(column)
+    def aggregate(name: str, summary: Summary) -> Column:
         if weighted:
             return F.expr(_WEIGHTED[summary].format(column=name, weight=WEIGHT))
         return F.expr(f"{identifier(summary)}({name})") if isinstance(summary, str) else summary(F.col(name))
 
     size = F.sum(WEIGHT) if weighted else F.count("*")
-    return rows.groupBy(label).agg(size.alias(WEIGHT), *(aggregate(column).alias(column) for column in order))
+    aggregates = (aggregate(identifier(column), summary).alias(column) for column, summary in summaries.items())
+    return rows.groupBy(label).agg(size.alias(WEIGHT), *aggregates)
+
+
+def profile_of_sums(
+    rows: DataFrame,
+    label: str,
+    summaries: Mapping[str, Summary],
+    sizes: Sequence[float],
+    sums: Mapping[str, Sequence[float]],
+) -> DataFrame:
+    """The same table from the known size and column sums of labels 0, 1, ...; ``rows`` only gives the types."""
+    whole = {
+        column: summary == "sum" and isinstance(rows.schema[column].dataType, IntegralType)
+        for column, summary in summaries.items()
+    }
+
+    def cell(column: str, number: int) -> float:
+        value = sums[column][number] / (sizes[number] if summaries[column] == "mean" else 1)
+        return round(value) if whole[column] else value
 
+    columns = (f"{identifier(column)} {'bigint' if whole[column] else 'double'}" for column in summaries)
+    table = ((n, round(size), *(cell(column, n) for column in summaries)) for n, size in enumerate(sizes) if size)
+    return small_table(rows.sparkSession, table, ", ".join([f"{label} int", f"{WEIGHT} bigint", *columns]))
 
-def can_be_weighted(summaries: Mapping[str, Summary]) -> bool:
-    """Whether these summaries can be worked out from distinct rows and their counts."""
+
+def follow_from_sums(summaries: Mapping[str, Summary]) -> bool:
+    """Whether all summaries can be worked out from counts and sums."""
     return all(summary in _WEIGHTED for summary in summaries.values())
 
 
+def in_order(summaries: Mapping[str, Summary], order: Sequence[str] | None) -> Mapping[str, Summary]:
+    """The summaries of the columns in ``order``; without one, all of them as they are."""
+    unknown = [column for column in order or () if column not in summaries]
+    if unknown:
+        raise ValueError(f"no summary is given for {', '.join(unknown)}")
+    return summaries if order is None else {column: summaries[column] for column in order}
+
+
 def count_rows(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """The ``n_rows`` of each distinct combination of the keys."""
     return rows.groupBy(*keys).agg(F.count("*").alias(WEIGHT))
@@ -67,14 +90,17 @@ def with_dominance(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def store_report(points: DataFrame, sites: DataFrame, label: str, stores: Sequence[str] = STORES) -> DataFrame:
-    """Give each site the dominant labels of its store, read from the flags of labelled, weighted rows.
+def store_report(
+    summary: DataFrame, sites: DataFrame, label: str, keep: Sequence[str] = (), stores: Sequence[str] = STORES
+) -> DataFrame:
+    """Give each site the dominant labels of its store, from a profile that sums the store flags.
 
-    Tied labels repeat a site, and a site whose location is no known store keeps nulls.
+    Tied labels repeat a site, and a site whose location is no store with rows keeps nulls.
     """
-    counts = points.groupBy(flagged_value(stores, STORE_PREFIX).alias("store"), label).agg(F.sum(WEIGHT).alias(WEIGHT))
+    pairs = ", ".join(f"{text(store)}, {identifier(STORE_PREFIX + store)}" for store in stores)
+    counts = summary.selectExpr(label, *keep, f"stack({len(stores)}, {pairs}) AS (store, {WEIGHT})")
     dominant = with_dominance(counts, ["store"]).where("dominant")
-    modes = dominant.select("store", label, F.col("group_rows").alias("store_rows"), F.col(WEIGHT).alias("segment_rows"))
+    modes = dominant.selectExpr("store", label, "group_rows AS store_rows", f"{WEIGHT} AS segment_rows", *keep)
     # At most one row per listed store and label.
     return sites.join(F.broadcast(modes), F.col("location") == F.col("store"), "left")
 

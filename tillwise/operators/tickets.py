@@ -55,10 +55,9 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
     """
     counts = [f"_count{position}" for position in range(len(items))]
     parts = _ticket_parts(lines, items, counts)
-    disagree = " OR ".join(f"NOT min({count}) <=> max({count})" for count in counts)
     totals = parts.groupBy("ticket_id").agg(
         F.expr("count(location) AS _headers"),
-        F.expr(f"bool_or(_clash) OR {disagree} AS _conflicting"),
+        F.expr(f"bool_or(_clash) OR {_any_varies(counts)} AS _conflicting"),
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
         *(F.expr(f"min({count}) AS _whole{count}") for count in counts),
     )
@@ -67,7 +66,7 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
         .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
         .where("getbit(_salts, _salt) = 1")
     )
-    headers = parts.where("_is_header").join(irregular, ["ticket_id", "_salt"], "left")
+    headers = parts.where("location IS NOT NULL").join(irregular, ["ticket_id", "_salt"], "left")
     return headers.selectExpr(
         *TICKET_KEY,
         *(f"coalesce(_whole{count}, {count}, 0) AS {identifier(item)}" for count, item in zip(counts, items)),
@@ -76,28 +75,39 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
 
 
 def _ticket_parts(lines: DataFrame, items: Sequence[str], counts: list[str]) -> DataFrame:
-    """Group the lines by header and, in the same shuffle, those of unlisted items by ticket and item."""
+    """Group the lines by header and, in the same shuffle, those of unlisted items by ticket and item.
+
+    A part has ``_clash`` set if it holds two counts of one item. The parts of unlisted items serve only to find
+    that out, and have no location or time.
+    """
     listed = f"item_name IN ({', '.join(map(text, items))})"
-    routed = counted_lines(lines).selectExpr("*", f"explode(if({listed}, array(true), array(true, false))) AS by_header")
-    keyed = routed.selectExpr(
-        "ticket_id",
-        "if(by_header, location, NULL) AS location",
-        "if(by_header, order_timestamp, NULL) AS order_timestamp",
-        "if(by_header, NULL, item_name) AS unlisted_item",
-        "if(by_header, NULL, item_count) AS _unlisted",
-        *(f"if(item_name = {text(item)}, item_count, NULL) AS {count}" for item, count in zip(items, counts)),
+    routes = f"explode(if({listed}, array(true), array(true, false))) AS by_header"
+    keyed = (
+        counted_lines(lines)
+        .selectExpr("*", routes)
+        .selectExpr(
+            "ticket_id",
+            "if(by_header, location, item_name) AS name",
+            "if(by_header, order_timestamp, NULL) AS time",
+            "if(by_header, NULL, item_count) AS _unlisted",
+            *(f"if(item_name = {text(item)}, item_count, NULL) AS {count}" for item, count in zip(items, counts)),
+        )
     )
-    checked = [*counts, "_unlisted"]
-    # Both readers of this table need ``_clash``, which names every aggregate. Their plans therefore stay equal
-    # after column pruning, and Spark scans and shuffles the lines once for the two.
-    parts = keyed.groupBy(*TICKET_KEY, "unlisted_item").agg(
-        F.expr(" OR ".join(f"NOT min({count}) <=> max({count})" for count in checked) + " AS _clash"),
-        F.expr("min(_unlisted) IS NULL AS _is_header"),
+    # This table is read twice, and Spark scans the lines once only while both readers' plans stay equal. So
+    # ``_clash``, which both need, names every aggregate, and the header depends on one, which no filter can pass.
+    parts = keyed.groupBy("ticket_id", "name", "time").agg(
+        F.expr(f"{_any_varies([*counts, '_unlisted'])} AS _clash"),
+        F.expr("if(min(_unlisted) IS NULL, name, NULL) AS location"),
+        F.expr("if(min(_unlisted) IS NULL, time, NULL) AS order_timestamp"),
         *(F.expr(f"min({count}) AS {count}") for count in counts),
     )
     return parts.withColumn("_salt", F.expr(f"pmod(hash(location, order_timestamp), {_SALTS})"))
 
 
+def _any_varies(columns: Sequence[str]) -> str:
+    return " OR ".join(f"NOT min({column}) <=> max({column})" for column in columns)
+
+
 def ticket_headers(lines: DataFrame) -> DataFrame:
     """The distinct (ticket, location, time) of the complete lines."""
     return counted_lines(lines).select(*TICKET_KEY).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from tillwise.operators.two_gaussians.fit import OUTCOME_SCHEMA, Limits, fit_pac
 from tillwise.operators.two_gaussians.model import DEFAULT_START, Parameters, usable_starts, with_default_start
 from tillwise.sources.tables import arrow_schema, fields, small_table
 
+# Small groups are fitted together about this many values at a time, which bounds the working memory.
+VALUES_PER_SLICE = 50_000
+
 
 def fit_per_group(
     rows: DataFrame,
@@ -44,7 +48,7 @@ def fit_per_group(
         return with_default_start(keyed.join(usable_starts(starts, key), key, "left"), default)
 
     def fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             x, weights = (np.asarray(field, dtype=float) for field in batch["values"].flatten().flatten())
             own_starts = np.column_stack([batch[name] for name in PARAMETERS])
             outcomes = fit_packed(x, weights, np.asarray(batch["values"].value_lengths()), own_starts, limits)
@@ -62,3 +66,9 @@ def fit_per_group(
         return small_table(rows.sparkSession, fitted, schema)
 
     return fit_groups(values, key, ["x"], fit_small, fit_large)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    numbers = np.cumsum(batch["values"].value_lengths()) // VALUES_PER_SLICE
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))

@@ -38,11 +38,11 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The latest complete version."""
-        return max(self._journal.numbers(), default=-1)
+        return self._journal.length() - 1
 
     def has(self, version: int) -> bool:
         """Whether this version was written completely."""
-        return self._journal.get(version) is not None
+        return self._journal.has(version)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as of a version, by default the latest; with ``keys``, only the rows of those distinct keys."""

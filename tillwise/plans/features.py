@@ -85,9 +85,11 @@ def onehot_encode_new_lines(
     """
     folder = output_folder(spark, out_dir)
     vocabulary = spark.read.parquet(vocabulary_path) if vocabulary_path else onehot_vocabulary(spark, data_dir, folder)
-    encoded = encode(read_table(spark, data_dir, "line_updates").distinct(), vocabulary, "location")
-    write_table(encoded.where("status != 'ok'").drop("flags"), f"{folder}/set_aside/unknown_locations")
-    return decode(encoded.select("update_id", "location", "status", "flags"), vocabulary, "location", "store")
+    updates = read_table(spark, data_dir, "line_updates")
+    unknown = encode(updates, vocabulary, "location").where("status != 'ok'").drop("flags")
+    write_table(unknown.distinct(), f"{folder}/set_aside/unknown_locations")
+    messages = encode(updates.select("update_id", "location").distinct(), vocabulary, "location")
+    return decode(messages, vocabulary, "location", "store")
 
 
 def train_test_split(

@@ -9,9 +9,9 @@ from tillwise.operators.lines import complete_lines, incomplete_lines, store_sit
 from tillwise.operators.sketches import estimate_tickets
 from tillwise.operators.tickets import find_conflicts, ticket_headers
 from tillwise.session import concurrently
-from tillwise.sources.storage import output_folder
+from tillwise.sources.storage import cached, output_folder
 from tillwise.sources.tables import read_table, write_table
-from tillwise.sources.till_csv import accepted_lines, parse_till_lines, quarantined_lines
+from tillwise.sources.till_csv import accepted_lines, parse_till_lines, quarantined_lines, skipped_lines
 
 
 def load_ticket_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,16 +34,20 @@ def load_ticket_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_till_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the tills' CSV text into the typed table ``till_lines``, with bad lines in ``till_quarantine``.
 
-    Returns every ``line_id`` with its status and typed values.
+    Headers and blank lines are noted in ``till_skipped``. Returns every stored line with its status and values.
     """
     folder = output_folder(spark, out_dir)
-    parsed = parse_till_lines(read_table(spark, data_dir, "till_exports"))
-    concurrently(
-        spark,
-        lambda: write_table(accepted_lines(parsed), f"{folder}/till_lines"),
-        lambda: write_table(quarantined_lines(parsed), f"{folder}/till_quarantine"),
-    )
-    return parsed.drop("file_name", "raw_line")
+    with cached(parse_till_lines(read_table(spark, data_dir, "till_exports"))) as parsed:
+        accepted, *others = concurrently(
+            spark,
+            lambda: write_table(accepted_lines(parsed), f"{folder}/till_lines"),
+            lambda: write_table(quarantined_lines(parsed), f"{folder}/till_quarantine"),
+            lambda: write_table(skipped_lines(parsed), f"{folder}/till_skipped"),
+        )
+    stored = accepted.withColumn("status", F.lit("ok"))
+    for table in others:
+        stored = stored.unionByName(table, allowMissingColumns=True)
+    return stored.select(parsed.drop("file_name", "raw_line").columns)
 
 
 def ticket_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

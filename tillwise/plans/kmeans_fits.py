@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import FEATURES, MEASURES, MENU_ITEMS, STORE_FLAGS, STORE_PREFIX, WEIGHT
 from tillwise.functions.calendar import month_of
-from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.grouped import refine_per_group, refine_period_by_period, segment_rows, segment_schema
 from tillwise.operators.kmeans.fit import Fit, refine, refine_resumably, score
-from tillwise.operators.moments import Scaling
+from tillwise.operators.kmeans.grouped import refine_per_group, refine_period_by_period, segment_rows, segment_schema
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.open_vocabulary import fit_open_vocabulary
+from tillwise.operators.kmeans.seeding import METHODS, SEGMENTS, SWEEP_SIZES, Search, fit_on_sample, run_restarts
+from tillwise.operators.moments import Scaling
 from tillwise.operators.points import weighted_points
 from tillwise.operators.profiles import DEFAULT_SUMMARIES, profile
-from tillwise.operators.kmeans.seeding import METHODS, Search, best_of, fit_on_sample, run_restarts
 from tillwise.operators.splits import SEED, TEST_SHARE, time_split
 from tillwise.plans.inputs import feature_points, read_centres, read_features
-from tillwise.plans.segmentation import ELBOW_SIZES, SEGMENTS
 from tillwise.sources.storage import Journal, cut_lineage, output_folder
 from tillwise.sources.tables import fields, read_table, small_table
 
@@ -57,7 +56,9 @@ def kmeans_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_best_of_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit from each set of ``trial_centres``; the first with the lowest inertia is saved as ``kmeans_model``."""
-    schema = "trial_id bigint, rounds int, inertia double, smallest_segment bigint, largest_segment bigint, best boolean"
+    schema = (
+        "trial_id bigint, rounds int, inertia double, smallest_segment bigint, largest_segment bigint, best boolean"
+    )
     trials = _read_trials(spark, data_dir)
     with feature_points(spark, data_dir) as points:
         if not (trials and points.has_rows()):
@@ -77,7 +78,7 @@ def elbow_curve_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     ``ratio`` is the share of the inertia that is left after adding the k-th segment.
     """
     with feature_points(spark, data_dir) as points:
-        fits = refine(points, [Fit(_spread_over_the_day(k)) for k in ELBOW_SIZES]) if points.has_rows() else []
+        fits = refine(points, [Fit(_spread_over_the_day(k)) for k in SWEEP_SIZES]) if points.has_rows() else []
     rows = (
         (len(fit.centres), fit.rounds, fit.inertia, fit.inertia / before.inertia if before and before.inertia else None)
         for before, fit in zip([None, *fits], fits)
@@ -96,7 +97,7 @@ def kmeans_seeded_restarts(
     rows = []
     for method, fits in zip(METHODS, filter(None, restarts)):
         best = np.argmin([fit.inertia for fit in fits])
-        KMeansModel.numbered(FEATURES, best_of(fits).centres).save(spark, f"{folder}/kmeans_models/{method}")
+        KMeansModel.numbered(FEATURES, fits[best].centres).save(spark, f"{folder}/kmeans_models/{method}")
         rows += [(method, n, fit.rounds, fit.inertia, fit.centres.tolist(), n == best) for n, fit in enumerate(fits)]
     schema = "method string, restart int, rounds int, inertia double, centres array<array<double>>, best boolean"
     return small_table(spark, rows, schema)

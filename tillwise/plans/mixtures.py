@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.columns import FEATURES, MEASURES, TICKET_KEY
 from tillwise.operators.diagnostics import component_shares, label_agreement, least_likely_rows
 from tillwise.operators.kmeans.fit import Fit, refine
+from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES
 from tillwise.operators.mixture.fit import MixtureFit, fit_seeded, refine_mixture_resumably, refine_mixtures
 from tillwise.operators.profiles import count_rows, profile
 from tillwise.operators.splits import SEED
 from tillwise.plans.inputs import feature_points, read_centres, read_features, read_mixture
-from tillwise.plans.segmentation import ELBOW_SIZES, SEGMENTS
 from tillwise.session import concurrently
 from tillwise.sources.storage import output_folder
 from tillwise.sources.tables import small_table
@@ -64,17 +64,18 @@ def gmm_component_sweep(
 ) -> DataFrame:
     """Compare mixtures of one to nine components by their BIC, and save the best as ``gmm_model``."""
     with feature_points(spark, data_dir) as points:
-        fits = fit_seeded(points, ELBOW_SIZES, seed)
+        fits = fit_seeded(points, SWEEP_SIZES, seed)
     n_rows = points.n_rows
     best = min(fits, key=lambda fit: fit.bic(n_rows), default=None)
     if best:
         best.save(spark, f"{output_folder(spark, out_dir)}/gmm_model")
     rows = (
         (k, n_rows, fit.n_parameters, fit.mean_log_likelihood, fit.bic(n_rows), fit.converged, fit is best)
-        for k, fit in zip(ELBOW_SIZES, fits)
+        for k, fit in zip(SWEEP_SIZES, fits)
     )
     schema = (
-        "k int, n_rows bigint, n_parameters int, mean_log_likelihood double, bic double, converged boolean, best boolean"
+        "k int, n_rows bigint, n_parameters int, "
+        "mean_log_likelihood double, bic double, converged boolean, best boolean"
     )
     return small_table(spark, rows, schema)
 

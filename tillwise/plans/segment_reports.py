@@ -9,11 +9,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.columns import MENU_ITEMS, STORE_FLAGS, TICKET_KEY
+from tillwise.columns import MENU_ITEMS, TICKET_KEY
 from tillwise.functions.calendar import week_of
 from tillwise.operators.diagnostics import commonest_baskets, distance_percentiles, farthest_rows, silhouettes
 from tillwise.operators.lines import store_sites
-from tillwise.operators.profiles import DEFAULT_SUMMARIES, Summary, count_rows, dominance_history, profile, store_report
+from tillwise.operators.profiles import (
+    DEFAULT_SUMMARIES,
+    Summary,
+    count_rows,
+    dominance_history,
+    in_order,
+    profile,
+    store_report,
+)
 from tillwise.plans.inputs import read_centres, read_features, read_tagged_features
 from tillwise.sources.tables import read_table
 
@@ -31,13 +39,13 @@ def segment_profile(
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Describe each segment, by default through its mean basket and hour and its tickets per store."""
-    return profile(read_tagged_features(spark, data_dir), "segment", summaries, order)
+    return profile(read_tagged_features(spark, data_dir), "segment", in_order(summaries, order))
 
 
 def store_modal_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each site the most frequent segments of its store, keeping ties and sites that are no known store."""
-    counts = count_rows(read_tagged_features(spark, data_dir), "segment", *STORE_FLAGS)
-    return store_report(counts, store_sites(read_table(spark, data_dir, "ticket_lines")), "segment")
+    sites = store_sites(read_table(spark, data_dir, "ticket_lines"))
+    return store_report(segment_profile(spark, data_dir), sites, "segment")
 
 
 def store_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:

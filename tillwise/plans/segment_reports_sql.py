@@ -55,10 +55,12 @@ WEEKLY_DOMINANCE = f"""
     ),
     runs AS (
         SELECT *, dominant != lag(dominant) OVER in_time AS changed,
-               row_number() OVER in_time - row_number() OVER (PARTITION BY location, dominant ORDER BY week_start) AS run
+               row_number() OVER in_time
+                   - row_number() OVER (PARTITION BY location, dominant ORDER BY week_start) AS run
         FROM weeks WINDOW in_time AS (PARTITION BY location ORDER BY week_start)
     )
-    SELECT * EXCLUDE (run), (row_number() OVER (PARTITION BY location, dominant, run ORDER BY week_start))::INT AS streak
+    SELECT * EXCLUDE (run),
+           (row_number() OVER (PARTITION BY location, dominant, run ORDER BY week_start))::INT AS streak
     FROM runs
 """
 

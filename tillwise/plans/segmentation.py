@@ -1,29 +1,29 @@
 """Finding the kinds of ticket: fitted segments, their profiles, and the reports made from them.
 
-Reports are CSV folders under ``out_dir``. Every fit sees the 14 features only, never an earlier label.
+A k-means fit is the best of ten starts of the k-means++ kind on the 14 unscaled features, and never sees an
+earlier label. Reports are CSV folders under ``out_dir``, each replacing that of an earlier run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, STORE_PREFIX, STORES, TICKET_KEY
+from tillwise.columns import FEATURES, KMEANS_LABEL, STORE_PREFIX, STORES, TICKET_KEY
 from tillwise.functions.sqltext import identifier
-from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.encoding import flagged_value
-from tillwise.operators.kmeans.fit import Fit
+from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, best_fits
 from tillwise.operators.lines import store_sites
 from tillwise.operators.mixture.fit import MixtureFit, fit_from_centres, fit_seeded
 from tillwise.operators.points import Points, weighted_points
-from tillwise.operators.profiles import DEFAULT_SUMMARIES, Summary, can_be_weighted, profile, store_report
-from tillwise.operators.kmeans.seeding import Search, best_fits
+from tillwise.operators.profiles import DEFAULT_SUMMARIES, Summary, in_order, store_report
+from tillwise.operators.segmentation import Segmentation, mixture_profile, segment
 from tillwise.operators.splits import SEED, random_split
+from tillwise.operators.tickets import build_features
 from tillwise.plans.features import store_features
 from tillwise.plans.inputs import feature_points, read_features
 from tillwise.session import concurrently
@@ -31,9 +31,6 @@ from tillwise.sources.csv_files import write_csv, write_summary_csv
 from tillwise.sources.storage import Folder, cut_lineage, output_folder
 from tillwise.sources.tables import read_table, small_table
 
-SEGMENTS = 3
-ELBOW_SIZES = range(1, 10)
-
 # The name of each profile report.
 REPORTS = {
     "train": "train_cluster_summary",
@@ -41,73 +38,37 @@ REPORTS = {
     "all": "cluster_summary",
     "mixture": "gmm_cluster_summary",
 }
-_SUBSET_GROUPS = {"train": 0, "test": 1, "all": None}
-
-
-@dataclass(frozen=True)
-class Segmentation:
-    """A fitted model (None without rows), the rows with their labels, and the segments' profile."""
-
-    model: KMeansModel | None
-    labelled: DataFrame
-    profile: DataFrame
-
-
-def segment(
-    rows: DataFrame,
-    features: Sequence[str] = FEATURES,
-    search: Search = Search(SEGMENTS),
-    summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES,
-    order: Sequence[str] | None = None,
-    report_path: str | None = None,
-    seed: int = SEED,
-) -> Segmentation:
-    """Cluster any rows by k-means, label and profile them, and write the profile if ``report_path`` is given."""
-    with weighted_points(rows, features) as points:
-        (fit,) = best_fits(points, [search], seed)
-        labelled = _labelled(rows, fit, features)
-        weighted = can_be_weighted(summaries) and set(summaries) <= set(features)
-        described = _labelled(points.table, fit, features) if weighted else labelled
-        summary = _kmeans_profile(profile(described, KMEANS_LABEL, summaries, order, weighted), fit)
-    if report_path:
-        _write_profile(summary, report_path, summaries if order is None else order)
-    return Segmentation(fit and KMeansModel.numbered(features, fit.centres), labelled, summary)
 
 
 def run_segmentation(lines: DataFrame, out_dir: str, seed: int = SEED) -> DataFrame:
-    """Write every report of the segmentation from one reading of the lines; returns the four profiles as stored.
+    """Write every report of the segmentation for any order lines; returns the four profiles as stored.
 
-    All k-means models, 110 with their restarts, share their passes. Each output replaces its predecessor and
-    the seed fixes them all, so a stopped run is simply started again; ``run.json`` says when it is complete.
+    The features are built once, and the overall profile, the tagged tickets and the store report share one fit.
+    The seed fixes every output, so a stopped run is simply started again; ``run.json`` says when it is complete.
     """
     spark = lines.sparkSession
     manifest = partial(Folder(spark, out_dir).write, "run.json")
     manifest({"seed": seed, "complete": False})
-    features = store_features(lines, out_dir)
-
-    with _split_points(features, seed) as points:
-        fits = _fit_each(points, [*_subset_searches().values(), *map(Search, ELBOW_SIZES)], seed)
-        main = fits[Search(SEGMENTS)]
 
-        def write_subset_profile(subset: str) -> DataFrame:
-            return _write_profile(_subset_profile(points, fits, subset), f"{out_dir}/{REPORTS[subset]}")
+    with _segmented_subsets(store_features(lines, out_dir), seed) as subsets:
+        main = subsets["all"]
+        _save_model(main, out_dir)
 
         def write_mixture_profile() -> DataFrame:
-            mixture = main and fit_from_centres(points, [main.centres])[0]
-            return _write_profile(_mixture_profile(points, mixture, out_dir), f"{out_dir}/{REPORTS['mixture']}")
+            fits = fit_from_centres(main.points, [main.fit.centres]) if main.fit else []
+            return _write_profile(_describe_mixture(main.points, fits, out_dir), f"{out_dir}/{REPORTS['mixture']}")
 
-        written = concurrently(
+        profiles, mixture, *_ = concurrently(
             spark,
-            *(partial(write_subset_profile, subset) for subset in _SUBSET_GROUPS),
+            lambda: _write_subset_profiles(subsets, out_dir),
             write_mixture_profile,
-            lambda: _write_elbow(points, [fits[Search(k)] for k in ELBOW_SIZES], out_dir),
-            lambda: _write_tagged_tickets(features, main, out_dir),
-            lambda: _write_store_report(points, main, lines, out_dir),
+            lambda: _write_elbow_curve(main.points, out_dir, seed),
+            lambda: _write_tagged_tickets(main, out_dir),
+            lambda: _write_store_report(main, lines, out_dir),
         )
-    if main:
-        KMeansModel.numbered(FEATURES, main.centres).save(spark, f"{out_dir}/kmeans_model")
-    manifest({"seed": seed, "complete": True, "feature_rows": points.n_rows})
-    return _stacked("report", {name: stored.toDF("segment", *FEATURES) for name, stored in zip(REPORTS, written)})
+    manifest({"seed": seed, "complete": True, "feature_rows": main.points.n_rows})
+    stored = {**profiles, "mixture": mixture}
+    return _stacked("report", {name: profile.toDF("segment", *FEATURES) for name, profile in stored.items()})
 
 
 def segmentation_full_run(
@@ -131,140 +92,109 @@ def kmeans_segment_report(
 ) -> DataFrame:
     """Find k kinds of ticket and report each one's typical basket and hour, its stores and its scatter.
 
-    The model is saved as ``kmeans_model``; ``segment`` hands it back together with the labelled rows.
+    The model is saved as ``kmeans_model``. To get it back together with the labelled rows, call ``segment``.
     """
-    folder = output_folder(spark, out_dir)
-    rows = read_features(spark, data_dir)
-    found = segment(rows, FEATURES, Search(k, method), summaries, order, f"{folder}/{report_name}", seed)
-    if found.model:
-        found.model.save(spark, f"{folder}/kmeans_model")
-    return found.profile
+    folder, summaries = output_folder(spark, out_dir), in_order(summaries, order)
+    found = segment(read_features(spark, data_dir), FEATURES, Search(k, method), seed)
+    _save_model(found, folder)
+    summary = found.profile(summaries)
+    _write_profile(summary, f"{folder}/{report_name}", summaries)
+    return summary
 
 
 def kmeans_split_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
     """Fit and profile training rows, test rows and all rows separately. Real segments show up in all three."""
-    folder = output_folder(spark, out_dir)
-    with _split_points(cut_lineage(read_features(spark, data_dir)), seed) as points:
-        fits = _fit_each(points, _subset_searches().values(), seed)
-
-        def report(subset: str) -> DataFrame:
-            summary = _subset_profile(points, fits, subset)
-            _write_profile(summary, f"{folder}/{REPORTS[subset]}")
-            return summary
-
-        summaries = concurrently(spark, *(partial(report, subset) for subset in _SUBSET_GROUPS))
-    return _stacked("subset", dict(zip(_SUBSET_GROUPS, summaries)))
+    with _segmented_subsets(cut_lineage(read_features(spark, data_dir)), seed) as subsets:
+        _write_subset_profiles(subsets, output_folder(spark, out_dir))
+    return _stacked("subset", {name: found.profile() for name, found in subsets.items()})
 
 
 def elbow_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
     """Give the inertia and centres of the best fit for one to nine segments, from which a person chooses k."""
     with feature_points(spark, data_dir) as points:
-        fits = best_fits(points, [Search(k) for k in ELBOW_SIZES], seed)
-        return _write_elbow(points, fits, output_folder(spark, out_dir))
+        return _write_elbow_curve(points, output_folder(spark, out_dir), seed)
 
 
 def tagged_tickets_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
     """Export every feature row with its fitted segment and its store as ``clustering_output``, and read it back."""
-    features = cut_lineage(read_features(spark, data_dir))
-    with weighted_points(features, FEATURES) as points:
-        (fit,) = best_fits(points, [Search(SEGMENTS)], seed)
-    return _write_tagged_tickets(features, fit, output_folder(spark, out_dir))
+    found = segment(cut_lineage(read_features(spark, data_dir)), seed=seed)
+    return _write_tagged_tickets(found, output_folder(spark, out_dir))
 
 
 def store_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
     """Report each site's coordinates with its store's most frequent fitted segments, as ``store_locations``."""
     lines = read_table(spark, data_dir, "ticket_lines")
-    with feature_points(spark, data_dir) as points:
-        (fit,) = best_fits(points, [Search(SEGMENTS)], seed)
-        return _write_store_report(points, fit, lines, output_folder(spark, out_dir))
+    return _write_store_report(segment(build_features(lines), seed=seed), lines, output_folder(spark, out_dir))
 
 
 def gmm_segment_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
-    """Segment tickets with a mixture of three Gaussians, saved as ``gmm_model``, and profile each component."""
+    """Segment tickets with a mixture of three Gaussians and profile each component.
+
+    The weights, means and covariances, and whether the fit converged, are saved as ``gmm_model``.
+    """
     folder = output_folder(spark, out_dir)
     with feature_points(spark, data_dir) as points:
-        (fit,) = fit_seeded(points, [SEGMENTS], seed) or [None]
-        summary = _mixture_profile(points, fit, folder)
+        summary = _describe_mixture(points, fit_seeded(points, [SEGMENTS], seed), folder)
     _write_profile(summary, f"{folder}/{REPORTS['mixture']}")
     return summary
 
 
-def _split_points(features: DataFrame, seed: int) -> AbstractContextManager[Points]:
-    return weighted_points(random_split(features, TICKET_KEY, seed=seed), FEATURES, group=F.col("subset") == "test")
-
-
-def _subset_searches() -> dict[str, Search]:
-    return {subset: Search(SEGMENTS, group=group) for subset, group in _SUBSET_GROUPS.items()}
-
-
-def _fit_each(points: Points, searches: Iterable[Search], seed: int) -> dict[Search, Fit | None]:
-    distinct = list(dict.fromkeys(searches))
-    return dict(zip(distinct, best_fits(points, distinct, seed)))
+@contextmanager
+def _segmented_subsets(features: DataFrame, seed: int) -> Iterator[dict[str, Segmentation]]:
+    """Split stored feature rows and fit 'train', 'test' and 'all' in shared passes over one table of points."""
+    split = random_split(features, TICKET_KEY, seed=seed)
+    rows = {"train": split.where("subset = 'train'"), "test": split.where("subset = 'test'"), "all": features}
+    with weighted_points(split, FEATURES, group=F.col("subset") == "test") as points:
+        fits = best_fits(points, [Search(group=0), Search(group=1), Search()], seed)
+        yield {name: Segmentation(rows[name], points, fit) for name, fit in zip(rows, fits)}
 
 
-def _labelled(rows: DataFrame, fit: Fit | None, features: Sequence[str] = FEATURES) -> DataFrame:
-    if fit is None:
-        return rows.withColumn(KMEANS_LABEL, F.lit(None).cast("int"))
-    return KMeansModel.numbered(features, fit.centres).label(rows, KMEANS_LABEL)
-
-
-def _by_label(values: Sequence[float] | None, label: str) -> Column:
-    return F.lit(None).cast("double") if values is None else F.get(F.lit([float(v) for v in values]), label)
-
-
-def _kmeans_profile(summary: DataFrame, fit: Fit | None) -> DataFrame:
-    return cut_lineage(summary.withColumn("sse", _by_label(fit and fit.scatter, KMEANS_LABEL)))
+def _save_model(found: Segmentation, folder: str) -> None:
+    if found.model:
+        found.model.save(found.rows.sparkSession, f"{folder}/kmeans_model")
 
 
-def _subset_profile(points: Points, fits: Mapping[Search, Fit | None], subset: str) -> DataFrame:
-    search = _subset_searches()[subset]
-    labelled = _labelled(points.of_group(search.group), fits[search])
-    return _kmeans_profile(profile(labelled, KMEANS_LABEL, weighted=True), fits[search])
+def _describe_mixture(points: Points, fits: Sequence[MixtureFit], folder: str) -> DataFrame:
+    """Save and profile the one fitted mixture; without rows there is none."""
+    if not fits:
+        return mixture_profile(points, None)
+    fits[0].save(points.table.sparkSession, f"{folder}/gmm_model")
+    return mixture_profile(points, fits[0])
 
 
-def _mixture_profile(points: Points, fit: MixtureFit | None, folder: str) -> DataFrame:
-    if fit is None:
-        labelled = points.table.withColumn(GMM_LABEL, F.lit(None).cast("int"))
-    else:
-        labelled = fit.model.label(points.table, GMM_LABEL)
-        fit.save(points.table.sparkSession, f"{folder}/gmm_model")
-    about_fit = {
-        "weight": _by_label(fit and fit.model.weights, GMM_LABEL),
-        "converged": F.lit(fit and fit.converged).cast("boolean"),
-        "mean_log_likelihood": F.lit(fit and fit.mean_log_likelihood).cast("double"),
-    }
-    return cut_lineage(profile(labelled, GMM_LABEL, weighted=True).withColumns(about_fit))
+def _write_profile(summary: DataFrame, path: str, columns: Iterable[str] = FEATURES) -> DataFrame:
+    return write_summary_csv(summary.selectExpr(summary.columns[0], *map(identifier, columns)), path)
 
 
-def _write_profile(summary: DataFrame, path: str, columns: Iterable[str] = FEATURES) -> DataFrame:
-    return write_summary_csv(summary.select(summary.columns[0], *map(identifier, columns)), path)
+def _write_subset_profiles(subsets: Mapping[str, Segmentation], folder: str) -> dict[str, DataFrame]:
+    return {name: _write_profile(found.profile(), f"{folder}/{REPORTS[name]}") for name, found in subsets.items()}
 
 
-def _write_elbow(points: Points, fits: Sequence[Fit | None], folder: str) -> DataFrame:
+def _write_elbow_curve(points: Points, folder: str, seed: int) -> DataFrame:
+    fits = best_fits(points, [Search(k) for k in SWEEP_SIZES], seed)
     curve = small_table(
         points.table.sparkSession,
-        ((len(fit.centres), points.n_rows, fit.inertia, fit.centres.tolist()) for fit in fits if fit),
+        ((k, points.n_rows, fit.inertia, fit.centres.tolist()) for k, fit in zip(SWEEP_SIZES, fits) if fit),
         "k int, n_rows bigint, inertia double, centres array<array<double>>",
     )
     write_summary_csv(curve.select("k", "inertia"), f"{folder}/elbow_curve")
     return curve
 
 
-def _write_tagged_tickets(features: DataFrame, fit: Fit | None, folder: str) -> DataFrame:
-    tagged = _labelled(features, fit).withColumn("store", flagged_value(STORES, STORE_PREFIX))
+def _write_tagged_tickets(found: Segmentation, folder: str) -> DataFrame:
+    tagged = found.labelled().withColumn("store", flagged_value(STORES, STORE_PREFIX))
     return write_csv(tagged, f"{folder}/clustering_output")
 
 
-def _write_store_report(points: Points, fit: Fit | None, lines: DataFrame, folder: str) -> DataFrame:
-    dominant = store_report(_labelled(points.table, fit), store_sites(lines), KMEANS_LABEL)
-    hours = _by_label(fit and fit.means[:, FEATURES.index("hour")], KMEANS_LABEL)
-    report = cut_lineage(dominant.withColumn("segment_hour", hours))
+def _write_store_report(found: Segmentation, lines: DataFrame, folder: str) -> DataFrame:
+    summary = found.profile().withColumnRenamed("hour", "segment_hour")
+    report = cut_lineage(store_report(summary, store_sites(lines), KMEANS_LABEL, keep=["segment_hour"]))
     write_csv(report.select("location", "lat", "long", "store", KMEANS_LABEL), f"{folder}/store_locations")
     return report
 

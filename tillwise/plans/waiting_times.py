@@ -38,7 +38,7 @@ def fit_and_store(
     start: Parameters = DEFAULT_START,
     limits: Limits = Limits(),
 ) -> ColumnFit:
-    """Fit any numeric column and write ``fit.json``, ``parameter_trace`` and, by the ``keep`` columns, ``gamma_trace``."""
+    """Fit any numeric column and write ``fit.json``, ``parameter_trace`` and a ``gamma_trace`` by ``keep``."""
     fit = fit_column(rows, column, start, limits)
     concurrently(
         rows.sparkSession,
@@ -163,6 +163,7 @@ def _fit_readings(spark: SparkSession, data_dir: str) -> ColumnFit:
 
 def _read_trials(spark: SparkSession, data_dir: str) -> tuple[list[int], dict[int, Parameters]]:
     """All trial ids in ascending order, and the parameters of the usable trials."""
-    starts = {trial: Parameters(*values) for trial, *values in collect_model(read_table(spark, data_dir, "trial_starts"))}
+    rows = collect_model(read_table(spark, data_dir, "trial_starts"))
+    starts = {trial: Parameters(*values) for trial, *values in rows}
     trials = sorted(starts)
     return trials, {trial: starts[trial] for trial in trials if starts[trial].usable}

@@ -3,7 +3,7 @@
 from tillwise.plans.features_sql import TICKET_FEATURES
 
 _PARAMETERS = "u0, u1, std0, std1, alpha"
-_USABLE = "coalesce(isfinite(u0 + u1 + std0 + std1 + alpha) AND std0 > 0 AND std1 > 0 AND alpha > 0 AND alpha < 1, false)"
+_USABLE = "coalesce(isfinite(u0 + u1 + std0 + std1 + alpha) AND least(std0, std1, alpha) > 0 AND alpha < 1, false)"
 _FINITE = "(SELECT * FROM readings WHERE isfinite(x))"
 _TRIALS = f"(SELECT * FROM trial_starts WHERE {_USABLE})"
 _UPDATED = """
@@ -119,7 +119,11 @@ TRIAL_UPDATES = f"""
     ) updates(trial_id, weight0, weight1, {_PARAMETERS})
 """
 
-TRIAL_FITS = f"""{_fits(f"SELECT trial_id AS fit, x FROM {_FINITE}, {_TRIALS}", f"SELECT trial_id AS fit, * FROM {_TRIALS}")}
+_FIT_PER_TRIAL = _fits(
+    f"SELECT trial_id AS fit, x FROM {_FINITE}, {_TRIALS}", f"SELECT trial_id AS fit, * FROM {_TRIALS}"
+)
+
+TRIAL_FITS = f"""{_FIT_PER_TRIAL}
     SELECT trial_id, coalesce(status, 'unusable') AS status, iterations, {_PARAMETERS}, log_likelihood,
            trial_id IS NOT DISTINCT FROM (
                SELECT min(fit) FROM fitted
@@ -133,4 +137,6 @@ _RUSH_FITS = _fits(
     "SELECT DISTINCT fit, 19e0 AS u0, 12e0 AS u1, 2e0 AS std0, 2e0 AS std1, 0.5e0 AS alpha FROM sample",
 )
 
-ORDER_TIME_PEAKS = f"{_RUSH_FITS} SELECT fit AS location, n, iterations, status, {_PARAMETERS}, log_likelihood FROM fitted"
+ORDER_TIME_PEAKS = f"""{_RUSH_FITS}
+    SELECT fit AS location, n, iterations, status, {_PARAMETERS}, log_likelihood FROM fitted
+"""

@@ -9,11 +9,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. They tidy up checkpoints and shorten the many small jobs of an iterative fit.
+# No result depends on these settings.
 RECOMMENDED_SETTINGS = {
+    # Remove a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Join the few irregular tickets without sorting all the others, if each of their partitions proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep generated code across jobs, and don't inspect the Python stack for every column expression.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

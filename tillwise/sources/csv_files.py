@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.sources.storage import replacing
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -28,7 +30,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write any number of rows in parallel, in place of an earlier export, and return them as read back."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    replacing(rows, path).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

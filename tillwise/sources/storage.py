@@ -9,11 +9,12 @@ import hashlib
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +46,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and refuses a place that holds anything else."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output that may be replaced")
+    return rows.write.mode("overwrite")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -110,7 +119,7 @@ class Folder:
 
 
 class Journal:
-    """Numbered documents that are written once each: the progress of a job that can be resumed."""
+    """Documents numbered from 0 without gaps and written once each: the progress of a resumable job."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
@@ -120,26 +129,32 @@ class Journal:
         """The journal of the job that these JSON values describe, so that no other job resumes from it."""
         return cls(spark, f"{folder}/{hashlib.sha256(json.dumps(job).encode()).hexdigest()[:16]}")
 
-    def numbers(self) -> list[int]:
-        """The numbers written so far, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json"))
+    def length(self) -> int:
+        """The number of documents, found by bisection, since a long-lived stream writes too many to list."""
+        bound = 1
+        while self.has(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=lambda number: not self.has(number))
+
+    def has(self, number: int) -> bool:
+        """Whether the document with this number was written."""
+        return self._folder.has(self._name(number))
 
     def get(self, number: int) -> Any:
         """The document with this number, or None."""
-        name = self._name(number)
-        return self._folder.read(name) if self._folder.has(name) else None
+        return self._folder.read(self._name(number)) if self.has(number) else None
 
     def latest(self) -> Any:
-        """The document with the highest number, or None."""
-        return self.get(max(self.numbers(), default=0))
+        """The last document, or None."""
+        return self.get(self.length() - 1)
 
     def put(self, number: int, document: Any) -> None:
-        """Add a document atomically, under the given number."""
+        """Add the next document atomically, for a caller that knows its number."""
         self._folder.publish(self._name(number), document)
 
     def add(self, document: Any) -> None:
-        """Add a document atomically, under the next number."""
-        self.put(max(self.numbers(), default=-1) + 1, document)
+        """Add the next document atomically."""
+        self.put(self.length(), document)
 
     @staticmethod
     def _name(number: int) -> str:

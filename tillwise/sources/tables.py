@@ -13,6 +13,7 @@ from tillwise.columns import FEATURES
 from tillwise.functions.density import PARAMETERS
 from tillwise.functions.sqltext import identifier
 from tillwise.sources.csv_files import read_csv
+from tillwise.sources.storage import replacing
 
 
 def fields(names: Iterable[str], data_type: str) -> str:
@@ -76,7 +77,7 @@ def read_lines(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -41,7 +41,8 @@ def parse_till_lines(exports: DataFrame) -> DataFrame:
     split = F.when(~raw.contains('"'), F.split(raw, ",")).otherwise(
         F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_TEXT}),"))
     )
-    fielded = exports.withColumn("_fields", F.when(raw.rlike(rf"\A{_RECORD}\z"), split))
+    # Exploding one element changes no row, but stops Spark from copying the match into every term of a later filter.
+    fielded = exports.withColumn("_fields", F.explode(F.array(F.when(raw.rlike(rf"\A{_RECORD}\z"), split))))
     texts = fielded.withColumns({f"_{name}": _unquoted(position) for position, name in enumerate(_FIELDS)})
     typed = texts.selectExpr("*", *(f"try_cast(_{name} AS {kind}) AS {name}" for name, (kind, _) in _FIELDS.items()))
 
@@ -65,10 +66,13 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that a person must look at, with their raw text."""
-    return parsed.where(F.col("status").isin("malformed", "incomplete")).select(
-        "file_name", "line_id", "status", "raw_line"
-    )
+    """The lines that a person must look at, with their raw text and whatever values could be read."""
+    return parsed.where(F.col("status").isin("malformed", "incomplete"))
+
+
+def skipped_lines(parsed: DataFrame) -> DataFrame:
+    """Where the headers and blank lines stood."""
+    return parsed.where(F.col("status").isin("header", "blank")).select("file_name", "line_id", "status")
 
 
 def _unquoted(position: int) -> Column:

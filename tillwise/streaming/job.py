@@ -8,11 +8,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.sources.tables import SCHEMAS, table_path
+from tillwise.operators.versioned_table import VersionedTable
+from tillwise.sources.tables import SCHEMAS, table_path, write_table
 
 # A backlog is worked off in batches of at most this much input.
 BYTES_PER_BATCH = 64 << 30
 
+# State that never expires belongs on disk, not on the heap. These apply unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet file, or a folder that receives them, as a stream under a declared schema."""
@@ -71,4 +81,36 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, table: str, number: int) -> None:
         """Add a batch's rows to a plain Parquet table, as a partition that a repeat of the batch replaces."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/batch={number}")
+        write_table(rows, f"{self.folder}/{table}/batch={number}")
+
+
+class StatefulStreamJob(StreamJob):
+    """A job that aggregates in Spark's state store and keeps one ``table``; a batch costs only what it changes."""
+
+    table: VersionedTable
+
+    @abstractmethod
+    def store(self, changed: DataFrame, number: int) -> None:
+        """Write the table's next version from the changed rows of the aggregate, evaluating all of them once."""
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        if self.table.has(number):
+            # Spark saves its state while the batch is computed, so even a batch that is already stored must be.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, number)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        conf = stream.sparkSession.conf
+        unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            for name in unset:
+                conf.unset(name)

@@ -17,7 +17,7 @@ from tillwise.session import concurrently
 from tillwise.sources.storage import cached, output_folder
 from tillwise.sources.tables import LINE_SCHEMA, fields
 from tillwise.sources.till_csv import STATUSES, accepted_lines, parse_till_lines, quarantined_lines
-from tillwise.streaming.job import StreamJob, stream_table
+from tillwise.streaming.job import StatefulStreamJob, StreamJob, stream_table
 
 
 class TillIngest(StreamJob):
@@ -49,61 +49,57 @@ class TillIngest(StreamJob):
         return self._totals.read()
 
 
-class _StoredAggregate(StreamJob):
-    """A streaming aggregate whose changed rows are upserted into a table; a batch costs only as much as it changes."""
-
-    _table: VersionedTable
-
-    def absorb(self, batch: DataFrame, number: int) -> None:
-        if self._table.has(number):
-            # Spark saves its state while the batch is computed, so even a batch that is already stored must be.
-            batch.write.format("noop").mode("append").save()
-        self._table.replace(number, batch)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-
-class LineUpserts(_StoredAggregate):
+class LineUpserts(StatefulStreamJob):
     """Keeps the latest update of each ticket and item in ``current_lines``; the rest go to ``incomplete_updates``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{LINE_SCHEMA}, update_id bigint, received_at timestamp_ntz"
-        self._table = VersionedTable(spark, f"{folder}/current_lines", schema, LINE_KEY)
+        self.table = VersionedTable(spark, f"{folder}/current_lines", schema, LINE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return latest_updates(stream)
 
+    def store(self, changed: DataFrame, number: int) -> None:
+        self.table.replace(number, changed)
+
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        aside = incomplete_lines(stream).writeStream.format("parquet").option("path", f"{self.folder}/incomplete_updates")
-        return [*super().start(stream, **trigger), self._start(aside, "incomplete_updates", trigger)]
+        name = "incomplete_updates"
+        set_aside = incomplete_lines(stream).writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        return [*super().start(stream, **trigger), self._start(set_aside, name, trigger)]
 
 
-class HourlyItemCounts(_StoredAggregate):
+class HourlyItemCounts(StatefulStreamJob):
     """Keeps ``hourly_totals`` per location, counting equal lines once however far apart they arrive."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"location string, hour_start timestamp_ntz, {fields(('n_lines', 'n_orders', *MENU_ITEMS), 'bigint')}"
-        self._table = VersionedTable(spark, f"{folder}/hourly_totals", schema, ["location", "hour_start"])
+        self.table = VersionedTable(spark, f"{folder}/hourly_totals", schema, ["location", "hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Streams have no exact distinct count. So each line also yields a record of its order, without an item,
-        # and one de-duplication leaves both the new lines and the new orders.
-        records = counted_lines(stream).select(
-            *TICKET_KEY, F.expr("stack(2, item_name, item_count, NULL, NULL) AS (item_name, item_count)")
+        """The lines not seen before and, as records without an item, the orders not seen before.
+
+        ``dropDuplicates`` would shuffle all copies of a line to one task, while an aggregate shrinks them first.
+        In a stream the current time is that of the batch, so a record is new if it was only ever seen at one time.
+        """
+        records = counted_lines(stream).selectExpr(
+            *TICKET_KEY,
+            "stack(2, item_name, item_count, NULL, NULL) AS (item_name, item_count)",
+            "current_timestamp() AS seen_at",
         )
+        is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+        return records.groupBy(*TICKET_KEY, "item_name", "item_count").agg(is_new).where("is_new")
+
+    def store(self, changed: DataFrame, number: int) -> None:
         item = F.col("item_name")
-        return (
-            records.dropDuplicates()
-            .groupBy("location", hour_start_of("order_timestamp").alias("hour_start"))
-            .agg(
-                F.count(item).alias("n_lines"),
-                F.count_if(item.isNull()).alias("n_orders"),
-                *(F.sum(F.when(item == name, F.col("item_count")).otherwise(0)).alias(name) for name in MENU_ITEMS),
-            )
-        )
+        figures = {
+            "n_lines": item.isNotNull().cast("int"),
+            "n_orders": item.isNull().cast("int"),
+            **{name: F.when(item == name, F.col("item_count")).otherwise(0) for name in MENU_ITEMS},
+        }
+        counted = changed.withColumns({"hour_start": hour_start_of("order_timestamp"), **figures})
+        add_to_totals(self.table, number, counted.select(*self.table.key, *figures), dict.fromkeys(figures, F.sum))
 
 
 def stream_till_ingest(

@@ -67,7 +67,7 @@ class OnlineTwoGaussians(StreamJob):
         return stream.select("x")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if self._models.get(number) is None:
+        if not self._models.has(number):
             self._models.put(number, _learn(self._models.get(number - 1) or self._initial, batch))
 
     def result(self) -> DataFrame:

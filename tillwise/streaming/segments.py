@@ -1,19 +1,18 @@
-"""Keeping k-means segments up to date from a stream of finished tickets."""
+"""Keeping k-means segments up to date from a stream of finished tickets.
 
-from __future__ import annotations
+The classes take any stream of feature rows. The two functions build the feature table of a data folder once per
+``out_dir`` and follow it as ``finished_tickets``, to which further files of finished tickets may be added.
+"""
 
-import datetime
-from dataclasses import dataclass
+from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.columns import FEATURES, WEIGHT
-from tillwise.functions.calendar import month_of
+from tillwise.operators.kmeans.drift import DriftRule, ModelHistory, month_number
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.fit import Fit, refine
-from tillwise.operators.points import weighted_points
 from tillwise.operators.profiles import count_rows, profile
 from tillwise.operators.tickets import FEATURE_SCHEMA
 from tillwise.operators.versioned_table import VersionedTable
@@ -32,7 +31,7 @@ class OnlineKMeans(StreamJob):
         self._initial = {**start.to_document(), "sizes": [0] * len(start.segments)}
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if self._models.get(number) is not None:
+        if self._models.has(number):
             return
         saved = self._models.get(number - 1) or self._initial
         model, sizes = KMeansModel.from_document(saved), list(saved["sizes"])
@@ -50,99 +49,40 @@ class OnlineKMeans(StreamJob):
         return small_table(self.spark, rows, f"segment bigint, {fields(saved['features'], 'double')}, n_rows bigint")
 
 
-@dataclass(frozen=True)
-class DriftRule:
-    """When a month calls for a refit, and on how many months up to it the refit runs.
-
-    ``max_excess`` is the share of the month's inertia that moving each centre to its rows' mean may remove, which
-    catches segments that shift. ``max_growth`` is by how much the mean squared distance may exceed that of the
-    last refit, which catches a new kind of ticket. A month with fewer than ``min_rows`` is never judged.
-    """
-
-    max_excess: float = 0.05
-    max_growth: float = 0.5
-    min_rows: int = 150
-    refit_months: int = 2
-
-
 class DriftRefit(StreamJob):
     """Measures each month's tickets against the model in force, and switches to a refit when they have drifted.
 
-    ``monthly_points`` holds all tickets as weighted points, so a month is always judged as a whole, however its
-    rows are spread over batches. ``models`` holds, per batch, every model so far and the report.
+    ``monthly_points`` holds all tickets as weighted points, so a month is always judged on all its rows so far,
+    however they were spread over batches. ``models`` holds the whole history as of each batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: KMeansModel, rule: DriftRule = DriftRule()):
         super().__init__(spark, folder)
-        self._features, self._rule = start.features, rule
+        self._initial, self._rule = start, rule
         schema = f"month int, {fields(start.features, 'double')}, {WEIGHT} bigint"
         self._points = VersionedTable(spark, f"{folder}/monthly_points", schema, ["month"])
-        self._states = Journal(spark, f"{folder}/models")
-        self._start_document = start.to_document()
+        self._histories = Journal(spark, f"{folder}/models")
 
     def current_model(self) -> KMeansModel:
         """The model with which new tickets should be tagged."""
-        return KMeansModel.from_document(self._state(self._states.latest())["models"][-1])
+        history = self._history(self._histories.latest())
+        return history.model(len(history.refits))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if self._states.get(number) is not None:
+        if self._histories.has(number):
             return
-        features = (F.col(name).cast("double") for name in self._features)
-        self._points.append(number, count_rows(batch, _month_number().alias("month"), *features))
-        touched = sorted(row.month for row in self._points.added(number).select("month").distinct().collect())
-        state = self._state(self._states.get(number - 1))
-        if touched:
-            self._review(self._points.read(number), touched, state)
-        self._states.put(number, state)
+        features = (F.col(name).cast("double") for name in self._initial.features)
+        self._points.append(number, count_rows(batch, month_number("order_timestamp").alias("month"), *features))
+        months = [row.month for row in self._points.added(number).select("month").distinct().collect()]
+        history = self._history(self._histories.get(number - 1))
+        history.review(self._points.read(number), months, self._rule)
+        self._histories.put(number, history.to_document())
 
     def result(self) -> DataFrame:
-        state = self._state(self._states.latest())
-        refits = {model["month"]: model for model in state["models"]}
-        rows = []
-        for key, figures in state["months"].items():
-            year, month = divmod(int(key), 12)
-            refit = refits.get(int(key), {})
-            rows.append((datetime.date(year, month + 1, 1), *figures, bool(refit), refit.get("mean_error"), refit.get("centres")))
-        return small_table(
-            self.spark,
-            sorted(rows),
-            "month_start date, model_version int, n_rows bigint, mean_squared_distance double, excess double, "
-            "drifted boolean, refit_mean_squared_distance double, refit_centres array<array<double>>",
-        )
-
-    def _state(self, saved: dict | None) -> dict:
-        return saved or {"models": [{**self._start_document, "month": -1, "mean_error": None}], "months": {}}
-
-    def _review(self, stored: DataFrame, months: list[int], state: dict) -> None:
-        """Judge the months in time order. One pass measures them all, and is repeated for those after a refit."""
-        models = state["models"]
-        chosen = stored.where(F.col("month").isin(months))
-        with weighted_points(chosen, self._features, weight=WEIGHT, group=F.col("month")) as points:
-            measured = {}
-            for month in months:
-                if month not in measured:
-                    pending = [later for later in months if later >= month]
-                    in_force = (np.array(models[_version_for(later, models)]["centres"]) for later in pending)
-                    fits = [Fit(centres, later, stopped=True) for centres, later in zip(in_force, pending)]
-                    measured = dict(zip(pending, refine(points, fits)))
-                fit = measured[month]
-                n_rows = int(fit.sizes.sum())
-                mean_error = fit.inertia / n_rows
-                excess = float(1 - fit.scatter.sum() / fit.inertia) if fit.inertia else 0.0
-                state["months"][str(month)] = [_version_for(month, models), n_rows, mean_error, excess]
-                if month > models[-1]["month"] and self._drifted(n_rows, mean_error, excess, models[-1]["mean_error"]):
-                    models.append(self._refit(stored, month, KMeansModel.from_document(models[-1])))
-                    measured = {}
-
-    def _drifted(self, n_rows: int, mean_error: float, excess: float, usual_error: float | None) -> bool:
-        grown = usual_error is not None and mean_error > usual_error * (1 + self._rule.max_growth)
-        return n_rows >= self._rule.min_rows and (grown or excess > self._rule.max_excess)
-
-    def _refit(self, stored: DataFrame, month: int, model: KMeansModel) -> dict:
-        recent = stored.where(F.col("month").between(month - self._rule.refit_months + 1, month))
-        with weighted_points(recent, self._features, weight=WEIGHT) as points:
-            (fit,) = refine(points, [Fit(model.centres)])
-        return {**model.moved_to(fit.centres).to_document(), "month": month, "mean_error": fit.inertia / points.n_rows}
+        return self._history(self._histories.latest()).report(self.spark)
+
+    def _history(self, saved: dict | None) -> ModelHistory:
+        return ModelHistory.from_document(saved) if saved else ModelHistory(self._initial)
 
 
 def stream_kmeans_online(
@@ -174,13 +114,3 @@ def _stream_features(spark: SparkSession, data_dir: str, folder: str, files_per_
         write_table(read_features(spark, data_dir), path)
         published.publish("finished_tickets.json", {"source": data_dir})
     return stream_files(spark, path, FEATURE_SCHEMA, files_per_batch)
-
-
-def _month_number() -> Column:
-    month = month_of("order_timestamp")
-    return F.year(month) * 12 + F.month(month) - 1
-
-
-def _version_for(month: int, models: list[dict]) -> int:
-    """A model is in force from the month after the one that called for it."""
-    return max(version for version, model in enumerate(models) if model["month"] < month)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.calendar import day_of
-from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.joins import lookup_join
+from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.lines import counted_lines, incomplete_lines
 from tillwise.operators.running_totals import SegmentCounts
 from tillwise.operators.tickets import FEATURE_SCHEMA, assemble_tickets, conflicting_tickets, features_of
@@ -22,7 +22,9 @@ from tillwise.sources.storage import cached, output_folder
 from tillwise.streaming.job import StreamJob, stream_table
 
 _TICKET = ["ticket_id"]
-_HISTORY_SCHEMA = "ticket_id bigint, item_name string, location string, order_timestamp timestamp_ntz, item_count bigint"
+_HISTORY_SCHEMA = (
+    "ticket_id bigint, item_name string, location string, order_timestamp timestamp_ntz, item_count bigint"
+)
 
 
 class TicketTagging(StreamJob):
@@ -69,7 +71,7 @@ class DailyStoreSegments(TicketTagging):
 
     def result(self) -> DataFrame:
         dominant = self._counts.table.read().where("dominant")
-        return dominant.selectExpr("location", "order_date", "segment", "n_rows AS segment_rows", "group_rows AS day_rows")
+        return dominant.drop("dominant").withColumnsRenamed({"n_rows": "segment_rows", "group_rows": "day_rows"})
 
 
 def stream_ticket_tagging(
