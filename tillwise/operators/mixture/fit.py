@@ -7,7 +7,7 @@ that and takes no starting model. Here a small constant on every diagonal keeps
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -110,13 +110,29 @@ def fit_from_centres(
 
 
 def fit_seeded(
-    points: Points, sizes: Sequence[int], seed: int = SEED, settings: MixtureSettings = MixtureSettings()
+    points: Points,
+    sizes: Sequence[int],
+    seed: int = SEED,
+    baseline: Callable[[int], np.ndarray] | None = None,
+    settings: MixtureSettings = MixtureSettings(),
 ) -> Sequence[MixtureFit]:
-    """Fit a mixture for each number of components, starting from one seeded k-means labelling; none without rows."""
+    """Fit a mixture for each number of components, starting from one seeded k-means labelling; none without rows.
+
+    k-means may spend its segments on a few outliers. ``baseline`` gives the centres of an obvious labelling with
+    k segments, and a fit that ends up less likely than even that labelling is started again from it.
+    """
     if not points.has_rows():
         return []
     labellings = best_fits(points, [Search(k, restarts=1) for k in sizes], seed)
-    return fit_from_centres(points, [fit.centres for fit in labellings], settings)
+    fits = fit_from_centres(points, [fit.centres for fit in labellings], settings)
+    if baseline is None:
+        return fits
+    obvious = fit_from_centres(points, [baseline(k) for k in sizes], replace(settings, max_rounds=0))
+    kept = [
+        fit if fit.mean_log_likelihood >= floor.mean_log_likelihood - settings.tolerance else MixtureFit(floor.model)
+        for fit, floor in zip(fits, obvious)
+    ]
+    return refine_mixtures(points, kept, settings)
 
 
 def _outline(features: tuple[str, ...], centres: np.ndarray) -> MixtureModel:

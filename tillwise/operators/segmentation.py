@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL
+from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, MENU_ITEMS, STORE_FLAGS
 from tillwise.operators.kmeans.fit import Fit
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.seeding import Search, best_fits
@@ -60,6 +60,16 @@ def segment(
         return Segmentation(rows, points, *best_fits(points, [search], seed))
 
 
+def centres_at(hours: Iterable[float]) -> np.ndarray:
+    """Centres over the ticket features that differ only in their hour: one of every item, and no store."""
+    return np.array([[1] * len(MENU_ITEMS) + [hour] + [0] * len(STORE_FLAGS) for hour in hours], dtype=float)
+
+
+def parts_of_the_day(k: int) -> np.ndarray:
+    """Centres that cut the day into k equal parts. They lie a little early, so an hour on a border starts a part."""
+    return centres_at(24 * (part + 0.5) / k - 1e-3 for part in range(k))
+
+
 def mixture_profile(points: Points, fit: MixtureFit | None) -> DataFrame:
     """The profile of the rows that each component wins, with its ``weight`` and the outcome of the whole fit."""
     totals, weights = np.zeros((0, 1 + points.width)), np.zeros(0)

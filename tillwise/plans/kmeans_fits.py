@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, MEASURES, MENU_ITEMS, STORE_FLAGS, STORE_PREFIX, WEIGHT
+from tillwise.columns import FEATURES, MEASURES, STORE_FLAGS, STORE_PREFIX, WEIGHT
 from tillwise.functions.calendar import month_of
 from tillwise.operators.kmeans.fit import Fit, refine, refine_resumably, score
 from tillwise.operators.kmeans.grouped import refine_per_group, refine_period_by_period, segment_rows, segment_schema
@@ -21,6 +21,7 @@ from tillwise.operators.kmeans.seeding import METHODS, SEGMENTS, SWEEP_SIZES, Se
 from tillwise.operators.moments import Scaling
 from tillwise.operators.points import weighted_points
 from tillwise.operators.profiles import DEFAULT_SUMMARIES, profile
+from tillwise.operators.segmentation import centres_at
 from tillwise.operators.splits import SEED, TEST_SHARE, time_split
 from tillwise.plans.inputs import feature_points, read_centres, read_features
 from tillwise.sources.storage import Journal, cut_lineage, output_folder
@@ -77,8 +78,9 @@ def elbow_curve_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``ratio`` is the share of the inertia that is left after adding the k-th segment.
     """
+    starts = [Fit(centres_at((24 * part + 12) // k for part in range(k))) for k in SWEEP_SIZES]
     with feature_points(spark, data_dir) as points:
-        fits = refine(points, [Fit(_spread_over_the_day(k)) for k in SWEEP_SIZES]) if points.has_rows() else []
+        fits = refine(points, starts) if points.has_rows() else []
     rows = (
         (len(fit.centres), fit.rounds, fit.inertia, fit.inertia / before.inertia if before and before.inertia else None)
         for before, fit in zip([None, *fits], fits)
@@ -197,9 +199,3 @@ def kmeans_sampled_fit(spark: SparkSession, data_dir: str, *, k: int = SEGMENTS,
 
 def _read_trials(spark: SparkSession, data_dir: str) -> dict[int, KMeansModel]:
     return KMeansModel.several_from_table(read_table(spark, data_dir, "trial_centres"), "trial_id")
-
-
-def _spread_over_the_day(k: int) -> np.ndarray:
-    """One of every item and no store, at the middle hours of k equal parts of the day."""
-    hours = ((24 * part + 12) // k for part in range(k))
-    return np.array([[1] * len(MENU_ITEMS) + [hour] + [0] * len(STORE_FLAGS) for hour in hours], dtype=float)

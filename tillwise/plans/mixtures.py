@@ -13,6 +13,7 @@ from tillwise.operators.kmeans.fit import Fit, refine
 from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES
 from tillwise.operators.mixture.fit import MixtureFit, fit_seeded, refine_mixture_resumably, refine_mixtures
 from tillwise.operators.profiles import count_rows, profile
+from tillwise.operators.segmentation import parts_of_the_day
 from tillwise.operators.splits import SEED
 from tillwise.plans.inputs import feature_points, read_centres, read_features, read_mixture
 from tillwise.session import concurrently
@@ -30,7 +31,7 @@ def gmm_seeded_fit(
 ) -> DataFrame:
     """Learn a mixture from a seeded k-means labelling, save it as ``gmm_model`` and return its parameters."""
     with feature_points(spark, data_dir) as points:
-        fits = fit_seeded(points, [k], seed)
+        fits = fit_seeded(points, [k], seed, parts_of_the_day)
     rows = []
     for fit in fits:
         fit.save(spark, f"{output_folder(spark, out_dir)}/gmm_model")
@@ -64,7 +65,7 @@ def gmm_component_sweep(
 ) -> DataFrame:
     """Compare mixtures of one to nine components by their BIC, and save the best as ``gmm_model``."""
     with feature_points(spark, data_dir) as points:
-        fits = fit_seeded(points, SWEEP_SIZES, seed)
+        fits = fit_seeded(points, SWEEP_SIZES, seed, parts_of_the_day)
     n_rows = points.n_rows
     best = min(fits, key=lambda fit: fit.bic(n_rows), default=None)
     if best:

@@ -18,10 +18,10 @@ from tillwise.functions.sqltext import identifier
 from tillwise.operators.encoding import flagged_value
 from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, best_fits
 from tillwise.operators.lines import store_sites
-from tillwise.operators.mixture.fit import MixtureFit, fit_from_centres, fit_seeded
+from tillwise.operators.mixture.fit import fit_seeded
 from tillwise.operators.points import Points, weighted_points
 from tillwise.operators.profiles import DEFAULT_SUMMARIES, Summary, in_order, store_report
-from tillwise.operators.segmentation import Segmentation, mixture_profile, segment
+from tillwise.operators.segmentation import Segmentation, mixture_profile, parts_of_the_day, segment
 from tillwise.operators.splits import SEED, random_split
 from tillwise.operators.tickets import build_features
 from tillwise.plans.features import store_features
@@ -53,15 +53,10 @@ def run_segmentation(lines: DataFrame, out_dir: str, seed: int = SEED) -> DataFr
     with _segmented_subsets(store_features(lines, out_dir), seed) as subsets:
         main = subsets["all"]
         _save_model(main, out_dir)
-
-        def write_mixture_profile() -> DataFrame:
-            fits = fit_from_centres(main.points, [main.fit.centres]) if main.fit else []
-            return _write_profile(_describe_mixture(main.points, fits, out_dir), f"{out_dir}/{REPORTS['mixture']}")
-
         profiles, mixture, *_ = concurrently(
             spark,
             lambda: _write_subset_profiles(subsets, out_dir),
-            write_mixture_profile,
+            lambda: _write_profile(_fit_mixture(main.points, out_dir, seed), f"{out_dir}/{REPORTS['mixture']}"),
             lambda: _write_elbow_curve(main.points, out_dir, seed),
             lambda: _write_tagged_tickets(main, out_dir),
             lambda: _write_store_report(main, lines, out_dir),
@@ -140,7 +135,7 @@ def gmm_segment_report(
     """
     folder = output_folder(spark, out_dir)
     with feature_points(spark, data_dir) as points:
-        summary = _describe_mixture(points, fit_seeded(points, [SEGMENTS], seed), folder)
+        summary = _fit_mixture(points, folder, seed)
     _write_profile(summary, f"{folder}/{REPORTS['mixture']}")
     return summary
 
@@ -160,12 +155,13 @@ def _save_model(found: Segmentation, folder: str) -> None:
         found.model.save(found.rows.sparkSession, f"{folder}/kmeans_model")
 
 
-def _describe_mixture(points: Points, fits: Sequence[MixtureFit], folder: str) -> DataFrame:
-    """Save and profile the one fitted mixture; without rows there is none."""
-    if not fits:
+def _fit_mixture(points: Points, folder: str, seed: int) -> DataFrame:
+    """Fit and save the mixture, and return its profile."""
+    if not points.has_rows():
         return mixture_profile(points, None)
-    fits[0].save(points.table.sparkSession, f"{folder}/gmm_model")
-    return mixture_profile(points, fits[0])
+    (fit,) = fit_seeded(points, [SEGMENTS], seed, parts_of_the_day)
+    fit.save(points.table.sparkSession, f"{folder}/gmm_model")
+    return mixture_profile(points, fit)
 
 
 def _write_profile(summary: DataFrame, path: str, columns: Iterable[str] = FEATURES) -> DataFrame:
