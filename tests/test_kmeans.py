@@ -208,6 +208,20 @@ def test_summaries_merged_as_a_tree_give_the_same_seeded_fit(spark, monkeypatch)
     assert apart.centres.tolist() == together.centres.tolist()
 
 
+def test_a_fit_that_loses_its_cache_goes_on_from_the_checkpoint_without_the_input(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    with weighted_points(spark.range(100).mapInArrow(counted, "id bigint"), ["id"]) as points:
+        (fit,) = refine(points, [Fit(np.array([[0.0], [1.0]]))], after_pass=spark.catalog.clearCache)
+    assert fit.centres.tolist() == brute_force.kmeans(np.arange(100.0)[:, None], [[0], [1]])[0].tolist()
+    assert reads.value == 100
+
+
 def test_candidates_keep_the_total_weight_and_a_lone_far_point(spark):
     rows = spark.range(50_000).selectExpr("if(id = 7, 1e6, id / 1000) AS a")
     with weighted_points(rows, ["a"]) as points:

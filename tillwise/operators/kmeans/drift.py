@@ -55,7 +55,7 @@ class DriftRule:
     """When a month calls for a refit, and on how many months up to it the refit runs.
 
     ``max_excess`` catches segments that shift. ``max_growth``, the share by which the mean squared distance may
-    exceed that of the last refit, catches a new kind of row. A month with fewer than ``min_rows`` is not judged.
+    exceed that of the last refit, catches a new kind of row. A month with fewer than ``min_rows`` never drifts.
     """
 
     max_excess: float = 0.05
@@ -96,8 +96,8 @@ class ModelHistory:
         """The model with this version number."""
         return self.start.moved_to(self.refits[version - 1].centres) if version else self.start
 
-    def review(self, monthly_points: DataFrame, months: Sequence[int], rule: DriftRule) -> None:
-        """Judge some months of weighted points in time order, refitting at each one that has drifted.
+    def check(self, monthly_points: DataFrame, months: Sequence[int], rule: DriftRule) -> None:
+        """Check some months of weighted points in time order, refitting at each one that has drifted.
 
         One pass measures them all, and is repeated for those after a refit. A month up to the last refit only
         has its figures renewed, so late rows never undo a newer model.

@@ -7,11 +7,12 @@ table is simply large, and everything below still works on it partition by parti
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any
 
@@ -34,11 +35,13 @@ GROUP = "_group"
 SLOT = "_slot"
 _FEATURE = "_feature"
 
+# A pass uses all cores as long as that leaves each task a number of points within these bounds.
 MIN_POINTS_PER_TASK = 10_000
+MAX_POINTS_PER_TASK = 2_000_000
 # The most partial summaries that are merged in one place.
 FAN_IN = 16
 
-_SUMMARY = StructType().add("summary", BinaryType())
+_CELL = StructType().add("cell", BinaryType())
 
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -99,9 +102,11 @@ class Points:
 
     It may have a ``_group`` number, so that models of different subsets share their passes, and a ``_slot``:
     the position of the 1 among ``n_slots`` further one-hot features that are never spelled out.
+    ``blocks`` holds the same points with a whole Arrow batch per row, so that a pass converts no single values.
     """
 
     table: DataFrame
+    blocks: DataFrame
     features: tuple[str, ...]
     group_rows: dict[int | None, int]
     n_slots: int
@@ -126,10 +131,6 @@ class Points:
         """The table's rows of one group, or all of them for None."""
         return self.table if group is None else self.table.where(F.col(GROUP) == group)
 
-    def with_features(self, table: DataFrame, features: Sequence[str]) -> Points:
-        """The same points seen through other features, which ``table`` adds to this one as columns."""
-        return replace(self, table=table, features=tuple(features))
-
     def summarise(self, summary_of: Callable[[Block], np.ndarray], merge: Merge = np.add) -> np.ndarray:
         """One pass: summarise every block on the executors, and merge the model-sized summaries as a tree."""
         if not self.n_rows:
@@ -137,25 +138,23 @@ class Points:
         n_slots = self.n_slots
 
         def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _merged((summary_of(Block.from_arrow(batch, n_slots)) for batch in batches), merge)
+            _spare_imports_from_collection()
+            blocks = (Block.from_arrow(pa.ipc.open_stream(cell).read_all(), n_slots) for cell in _cells(batches))
+            return _merged(map(summary_of, blocks), merge)
 
         def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _merged((_unpack(cell.as_py()) for batch in batches for cell in batch["summary"]), merge)
+            return _merged(map(_unpack, _cells(batches)), merge)
 
-        partial, partitions = self._blocks.mapInArrow(summarise_partition, _SUMMARY), self.partitions
+        partial, partitions = self.blocks.mapInArrow(summarise_partition, _CELL), self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
-            partial = partial.repartition(partitions).mapInArrow(merge_partition, _SUMMARY)
-        return reduce(merge, (_unpack(row.summary) for row in partial.collect()))
+            partial = partial.repartition(partitions).mapInArrow(merge_partition, _CELL)
+        return reduce(merge, (_unpack(row.cell) for row in partial.collect()))
 
     def progress(self, folder: str, job: Any) -> Journal:
         """The journal of one fit. Other points, or another start or setting in ``job``, get another journal."""
         return Journal.of_job(self.table.sparkSession, folder, [self.fingerprint, self.n_rows, self.features, job])
 
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        return block_columns(self.table, self.features)
-
 
 def block_columns(table: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """Just what a ``Block`` is made of. Features go by position, since Arrow functions misread a dot in a name."""
@@ -188,21 +187,26 @@ def weighted_points(
     if any(row.n_unusable for row in census):
         raise ValueError(f"the features {', '.join(features)} must be finite and not null")
 
+    tasks = _tasks_for(sum(row.n_points for row in census), rows.sparkSession.sparkContext.defaultParallelism)
     partitions = max((row.partitions for row in census), default=1)
-    n_points = sum(row.n_points for row in census)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_points // MIN_POINTS_PER_TASK)
-    spread = table.repartition(tasks) if tasks > partitions else table
-    with cached(spread if group is None else spread.sortWithinPartitions(GROUP)) as kept:
+    spread = table.repartition(tasks) if tasks > partitions else table.coalesce(tasks)
+    ordered = spread if group is None else spread.sortWithinPartitions(GROUP)
+    with cached(block_columns(ordered, features).mapInArrow(_pack_batches, _CELL)) as blocks:
         yield Points(
-            table=kept,
+            table=table,
+            blocks=blocks,
             features=tuple(features),
             group_rows={row.number: row.n_rows for row in census},
             n_slots=n_slots,
-            partitions=max(tasks, partitions),
+            partitions=tasks,
             fingerprint=sum(row.fingerprint for row in census),
         )
 
 
+def _tasks_for(n_points: int, cores: int) -> int:
+    return max(1, min(cores, math.ceil(n_points / MIN_POINTS_PER_TASK)), math.ceil(n_points / MAX_POINTS_PER_TASK))
+
+
 def _census(table: DataFrame, features: list[str]) -> list[Row]:
     """A row of totals per group."""
     finite = " AND ".join(f"abs(double({name})) < double('Infinity')" for name in features)
@@ -217,12 +221,34 @@ def _census(table: DataFrame, features: list[str]) -> list[Row]:
     return table.withColumn("_partition", F.spark_partition_id()).groupBy(number).agg(*map(F.expr, totals)).collect()
 
 
+def _spare_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and going through the imported modules takes longer than a pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
+def _pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = io.BytesIO()
+        with pa.ipc.new_stream(packed, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield _one_cell(packed)
+
+
 def _merged(summaries: Iterator[np.ndarray], merge: Merge) -> Iterator[pa.RecordBatch]:
     first = next(summaries, None)
     if first is not None:
         packed = io.BytesIO()
         np.save(packed, reduce(merge, summaries, first))
-        yield pa.record_batch({"summary": pa.array([packed.getvalue()], pa.binary())})
+        yield _one_cell(packed)
+
+
+def _one_cell(content: io.BytesIO) -> pa.RecordBatch:
+    return pa.record_batch({"cell": pa.array([content.getvalue()], pa.binary())})
+
+
+def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    return (cell.as_py() for batch in batches for cell in batch["cell"])
 
 
 def _unpack(packed: bytes) -> np.ndarray:

@@ -38,9 +38,9 @@ def ingest_till_exports(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     folder = output_folder(spark, out_dir)
     with cached(parse_till_lines(read_table(spark, data_dir, "till_exports"))) as parsed:
-        accepted, *others = concurrently(
+        accepted = write_table(accepted_lines(parsed), f"{folder}/till_lines")
+        others = concurrently(
             spark,
-            lambda: write_table(accepted_lines(parsed), f"{folder}/till_lines"),
             lambda: write_table(quarantined_lines(parsed), f"{folder}/till_quarantine"),
             lambda: write_table(skipped_lines(parsed), f"{folder}/till_skipped"),
         )

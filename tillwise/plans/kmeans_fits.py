@@ -130,14 +130,15 @@ def kmeans_standardised(spark: SparkSession, data_dir: str, out_dir: str | None
             columns = f"{fields(MEASURES, 'double')}, {fields(STORE_FLAGS, 'bigint')}"
             return small_table(spark, [], f"segment bigint, n_rows bigint, {columns}, sse double, rounds int")
         scaling = Scaling.standardising(points, MEASURES)
-        scaled = points.with_features(scaling.apply(points.table), scaling.scaled_features)
+    rows = scaling.apply(points.table)
+    with weighted_points(rows, scaling.scaled_features, weight=WEIGHT) as scaled:
         (fit,) = refine(scaled, [Fit(scaling.apply_to(start.centres))])
 
     model = KMeansModel(scaled.features, start.segments, fit.centres)
     model_dir = f"{output_folder(spark, out_dir)}/kmeans_model"
     model.save(spark, model_dir)
     scaling.save(spark, model_dir)
-    tagged = model.assign(scaled.table).withColumnRenamed("squared_distance", "sse")
+    tagged = model.assign(rows).withColumnRenamed("squared_distance", "sse")
     summary = profile(tagged, "segment", {**DEFAULT_SUMMARIES, "sse": "sum"}, weighted=True)
     return summary.withColumn("rounds", F.lit(fit.rounds))
 

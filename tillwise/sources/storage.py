@@ -42,8 +42,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = _path_type(spark)(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        files, path = _locate(spark, folder)
+        files.delete(path, True)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the path names a single file."""
+    files, path = _locate(spark, location)
+    return files.exists(path) and files.getFileStatus(path).isFile()
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
@@ -74,8 +80,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = _path_type(spark)
-        self._path = self._path_type(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = _locate(spark, path)
 
     def names(self) -> list[str]:
         """The names of the entries; none if the folder doesn't exist."""
@@ -161,5 +166,11 @@ class Journal:
         return f"{number:06d}.json"
 
 
+def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a location."""
+    path = _path_type(spark)(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _path_type(spark: SparkSession) -> Any:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -48,7 +48,7 @@ def parse_till_lines(exports: DataFrame) -> DataFrame:
 
     # A number beyond 64 bits or the 30th of February fits the grammar but not the type.
     unfit = " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in _FIELDS)
-    judged = typed.withColumn("_well_formed", F.expr(f"_fields IS NOT NULL AND NOT ({unfit})"))
+    checked = typed.withColumn("_well_formed", F.expr(f"_fields IS NOT NULL AND NOT ({unfit})"))
     lacking = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED))
     status = (
         F.when(F.col("_well_formed"), F.when(lacking, "incomplete").otherwise("ok"))
@@ -57,7 +57,7 @@ def parse_till_lines(exports: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     values = (F.expr(f"if(_well_formed, {name}, NULL) AS {name}") for name in _FIELDS)
-    return judged.select(*exports.columns, status.alias("status"), *values)
+    return checked.select(*exports.columns, status.alias("status"), *values)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.operators.versioned_table import VersionedTable
+from tillwise.sources.storage import is_file
 from tillwise.sources.tables import SCHEMAS, table_path, write_table
 
 # A backlog is worked off in batches of at most this much input.
@@ -27,9 +28,10 @@ STATE_SETTINGS = {
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet file, or a folder that receives them, as a stream under a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    # The file source takes a single file only when it is named by a pattern.
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return spark.readStream.schema(schema).options(**limit).parquet(f"{parent}/{{{name}}}")
+    if is_file(spark, path):
+        # The file source takes a single file only when it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -38,9 +38,9 @@ class TillIngest(StreamJob):
         combine = {**dict.fromkeys(counts, F.sum), "first_order": F.min, "last_order": F.max}
         with cached(batch) as parsed:
             figures = parsed.withColumns({**counts, "first_order": order_time, "last_order": order_time})
+            self._append(accepted_lines(parsed), "till_lines", number)
             concurrently(
                 self.spark,
-                lambda: self._append(accepted_lines(parsed), "till_lines", number),
                 lambda: self._append(quarantined_lines(parsed), "till_quarantine", number),
                 lambda: add_to_totals(self._totals, number, figures.select("file_name", *combine), combine),
             )

@@ -52,7 +52,7 @@ class OnlineKMeans(StreamJob):
 class DriftRefit(StreamJob):
     """Measures each month's tickets against the model in force, and switches to a refit when they have drifted.
 
-    ``monthly_points`` holds all tickets as weighted points, so a month is always judged on all its rows so far,
+    ``monthly_points`` holds all tickets as weighted points, so a month is always measured on all its rows so far,
     however they were spread over batches. ``models`` holds the whole history as of each batch.
     """
 
@@ -75,7 +75,7 @@ class DriftRefit(StreamJob):
         self._points.append(number, count_rows(batch, month_number("order_timestamp").alias("month"), *features))
         months = [row.month for row in self._points.added(number).select("month").distinct().collect()]
         history = self._history(self._histories.get(number - 1))
-        history.review(self._points.read(number), months, self._rule)
+        history.check(self._points.read(number), months, self._rule)
         self._histories.put(number, history.to_document())
 
     def result(self) -> DataFrame:
