@@ -63,15 +63,18 @@ def refine_period_by_period(
 
 
 def _refine_groups(points: DataFrame, key: str, start: KMeansModel, stopping: Stopping) -> DataFrame:
+    def fit_small(small: DataFrame) -> DataFrame:
+        # The work grows with the number of groups, so Spark must not merge partitions for having few bytes.
+        tasks = int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return _refine_small_groups(small.repartition(tasks, key), key, start, stopping)
+
     def fit_large(wave: Points, numbers: DataFrame) -> DataFrame:
         fits = {value: Fit(start.centres, number) for value, number in numbers.collect()}
         refine(wave, list(fits.values()), stopping)
         rows = ((value, *row) for value, fit in fits.items() for row in segment_rows(start.segments, fit))
         return small_table(points.sparkSession, rows, _schema(points, key, start))
 
-    return groups.fit_groups(
-        points, key, start.features, lambda small: _refine_small_groups(small, key, start, stopping), fit_large
-    )
+    return groups.fit_groups(points, key, start.features, fit_small, fit_large)
 
 
 def _refine_small_groups(points: DataFrame, key: str, start: KMeansModel, stopping: Stopping) -> DataFrame:
