@@ -118,11 +118,13 @@ def write_tables(folder, tables, files=1):
 
 
 def add_file(folder, name, rows):
+    """Add a file to a table all at once, as a running stream requires."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
-    file = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(COLUMNS[name])), file)
+    file, draft = table / f"part-{len(list(table.iterdir()))}.parquet", table / "_draft"
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(COLUMNS[name])), draft)
+    draft.rename(file)
 
 
 def _some_time(chance):

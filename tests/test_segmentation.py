@@ -60,7 +60,14 @@ def test_six_tickets_worked_out_by_hand(spark):
     assert night[1:10] == (3, 1, 0, 0, 2, 22, 0, 1, 2)
     assert noon[1:10] == pytest.approx((3, 4 / 3, 4 / 3, 1, 0, 12, 2, 1, 0))
     assert night.sse + noon.sse == pytest.approx(28)
-    assert segment(found.labelled(), search=Search(1)).profile().first().sse == pytest.approx(569 / 3)
+
+
+def test_an_earlier_label_counts_only_if_it_is_listed_as_a_feature(spark):
+    labelled = segment(build_features(small_table(spark, SIX_TICKETS, LINE_SCHEMA)), search=Search(2)).labelled()
+    assert segment(labelled, search=Search(1)).fit.inertia == pytest.approx(569 / 3)
+    again = segment(labelled, [*FEATURES, KMEANS_LABEL], Search(1))
+    assert again.fit.inertia == pytest.approx(569 / 3 + 6 / 4)
+    assert [row[KMEANS_LABEL] for row in again.labelled().collect()] == [0] * 6
 
 
 def test_own_summaries_and_column_order(spark, tmp_path, out_dir):

@@ -19,7 +19,7 @@ from tillwise.plans.waiting_times_sql import PARAMETER_TRACE
 from tillwise.sources.storage import Journal
 from tillwise.sources.tables import small_table
 from tillwise.streaming import lines, readings, segments, tickets
-from tillwise.streaming.job import stream_files
+from tillwise.streaming.job import STATE_SETTINGS, stream_files, stream_table
 from tillwise.streaming.results_sql import TILL_FILE_TOTALS
 
 SIDE_TABLES = {
@@ -95,6 +95,21 @@ def test_late_lines_move_a_ticket_and_then_remove_it_for_good(spark, tmp_path, o
     assert report(line(1, "fries")) == [(7, 1, 1)]
 
 
+def test_a_running_job_stays_current_and_leaves_the_session_settings_alone(spark, tmp_path, out_dir):
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": [line(1, count=2)]})
+    job = lines.HourlyItemCounts(spark, out_dir)
+    (query,) = job.start(stream_table(spark, data_dir, "ticket_lines"))
+    try:
+        query.processAllAvailable()
+        made_up.add_file(data_dir, "ticket_lines", [line(1, count=2), line(1, count=3), line(2, "tea")])
+        query.processAllAvailable()
+        assert job.result().select("n_lines", "n_orders", "burger").collect() == [(3, 2, 5)]
+        assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
+    finally:
+        query.stop()
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
 def log_likelihood(x, u0, u1, std0, std1, alpha):
     model = [1 - alpha, alpha], [[u0], [u1]], [[[std0**2]], [[std1**2]]]
     return brute_force.posteriors(x[:, None], *model)[1].sum()

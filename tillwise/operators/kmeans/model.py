@@ -106,7 +106,8 @@ class KMeansModel:
 
     def label(self, rows: DataFrame, name: str) -> DataFrame:
         """Add only the nearest segment, as the integer column ``name``."""
-        hidden = rows.drop(name).selectExpr("struct(*) AS _row", *map(identifier, self.features))
+        kept = ", ".join(identifier(column) for column in rows.columns if column != name)
+        hidden = rows.selectExpr(f"struct({kept}) AS _row", *map(identifier, self.features))
         return self.assign(hidden).selectExpr("_row.*", f"int(segment) AS {identifier(name)}")
 
 

@@ -96,7 +96,7 @@ class VersionedTable:
         return self._entry(version)["parts"] if version >= 0 else []
 
     def _write(self, stored: DataFrame, replaces: bool) -> dict:
-        name = f"part-{uuid.uuid4().hex}"
+        name = f"rows-{uuid.uuid4().hex}"
         stored.write.parquet(f"{self._path}/{name}")
         return {"name": name, "replaces": replaces, "bytes": Folder(self._spark, f"{self._path}/{name}").size()}
 
