@@ -55,7 +55,7 @@ def test_a_vocabulary_saved_elsewhere_sets_unknown_locations_aside(spark, sample
 def test_csv_round_trip_keeps_odd_text_and_times(spark, out_dir):
     # Deliberately awkward text, made up for the test.
     texts = [*made_up.ODD_LOCATIONS, *made_up.ODD_ITEMS, None]
-    texts += ['"', '""', '"a', "#", "\t", "a\r\nb", "a\rb", "\\N", '\\"']
+    texts += ['"', '""', '"a', "#", "\t", "a\r\nb", "a\rb", "\\N", "a\0b", "\0", "\ufeffa", "a\u2028b", '\\"']
     time = made_up.SKIPPED_HOUR.replace(microsecond=1)
     rows = small_table(spark, [(text, time, 0.1 + 0.2) for text in texts], "a string, b timestamp_ntz, c double")
     assert_same(write_csv(rows.coalesce(2), out_dir), rows, tolerance=0)

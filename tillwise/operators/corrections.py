@@ -10,6 +10,7 @@ from tillwise.operators.joins import rows_with_keys
 from tillwise.operators.lines import corrected_lines, latest_updates
 from tillwise.operators.tickets import FEATURE_SCHEMA, build_features
 from tillwise.operators.versioned_table import VersionedTable
+from tillwise.session import concurrently
 from tillwise.sources.storage import cut_lineage
 from tillwise.sources.tables import SCHEMAS
 
@@ -30,19 +31,17 @@ class CorrectedFeatures:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a portion of updates; only the tickets that it changes are rebuilt."""
-        self._record(updates)
-        self.catch_up()
-
-    def catch_up(self) -> None:
-        """Write whichever versions of the features are missing, the initial table included."""
-        if not self.features.has(0):
-            self.features.append(0, build_features(self._lines).withColumn("updated", F.lit(False)))
+        concurrently(self._lines.sparkSession, self._write_initial_features, lambda: self._record(updates))
         for version in range(self.features.version, self.corrections.version + 1):
             touched = cut_lineage(self.corrections.added(version).select("ticket_id").distinct())
             corrections = self.corrections.read(version, touched)
             rebuilt = build_features(corrected_lines(rows_with_keys(self._lines, touched), corrections))
             self.features.replace(version + 1, rebuilt.withColumn("updated", F.lit(True)), touched)
 
+    def _write_initial_features(self) -> None:
+        if not self.features.has(0):
+            self.features.append(0, build_features(self._lines).withColumn("updated", F.lit(False)))
+
     def _record(self, updates: DataFrame) -> None:
         """Store the portion's winners, unless a stored update is as new or newer."""
         version = self.corrections.version + 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillwise.functions.sqltext import double, identifier
 from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block, relative_distances
 from tillwise.operators.points import Block, Points, block_columns
 from tillwise.operators.splits import SEED
+from tillwise.session import concurrently
 
 # The usual number of segments, and the numbers that a sweep compares.
 SEGMENTS = 3
@@ -28,18 +30,21 @@ SWEEP_SIZES = range(1, 10)
 
 METHODS = ("k-means++", "random")
 CANDIDATES = 4096
-# Starts of the k-means++ kind are settled on the candidates first, which saves passes over the points.
 _ON_CANDIDATES = Stopping(max_rounds=30)
 
 
 @dataclass(frozen=True)
 class Search:
-    """The search for one model: ``k`` centres from ``restarts`` starts, over one group of the points or all."""
+    """The search for one model: ``k`` centres from ``restarts`` starts, over one group of the points or all.
+
+    With ``presettle``, each start is first refined on the candidates, which saves most passes over the points.
+    """
 
     k: int = SEGMENTS
     method: str = "k-means++"
     restarts: int = 10
     group: int | None = None
+    presettle: bool = True
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.restarts < 1:
@@ -54,12 +59,13 @@ def run_restarts(
     """Fit every restart of every search, all in shared passes. A search over no rows has no fits."""
     groups = list(dict.fromkeys(search.group for search in searches if points.has_rows(search.group)))
     candidates = dict(zip(groups, draw_candidates(points, groups, CANDIDATES, seed)))
-    restarts = [
-        [Fit(centres, search.group) for centres in choose_starts(candidates[search.group], search, seed)]
-        if search.group in candidates
-        else []
-        for search in searches
-    ]
+
+    def fits_of(search: Search) -> list[Fit]:
+        if search.group not in candidates:
+            return []
+        return [Fit(centres, search.group) for centres in choose_starts(candidates[search.group], search, seed)]
+
+    restarts = [fits_of(search) for search in searches]
     refine(points, [fit for fits in restarts for fit in fits], stopping)
     return restarts
 
@@ -89,16 +95,17 @@ def fit_on_sample(points: Points, search: Search, size: int, seed: int = SEED) -
 def draw_candidates(points: Points, groups: Sequence[int | None], size: int, seed: int) -> list[Block]:
     """For each group, at most ``size`` points whose weights estimate the whole group without bias."""
     overall = refine(points, [Fit(np.zeros((1, points.width)), group, stopped=True) for group in groups])
-    return [_draw(points, fit, size, seed) for fit in overall]
+    return concurrently(points.table.sparkSession, *(partial(_draw, points, fit, size, seed) for fit in overall))
 
 
 def choose_starts(candidates: Block, search: Search, seed: int) -> list[np.ndarray]:
     """Starting centres for each restart, from independent random streams."""
     streams = np.random.default_rng([seed % 2**64, search.k, METHODS.index(search.method)]).spawn(search.restarts)
-    if search.method == "random":
-        return [candidates.vectors(_uniform_rows(candidates, search.k, stream)) for stream in streams]
-    fits = [Fit(candidates.vectors(_far_rows(candidates, search.k, stream))) for stream in streams]
-    return [fit.centres for fit in refine_block(candidates, fits, _ON_CANDIDATES)]
+    choose_rows = _uniform_rows if search.method == "random" else _far_rows
+    fits = [Fit(candidates.vectors(choose_rows(candidates, search.k, stream))) for stream in streams]
+    if search.presettle:
+        refine_block(candidates, fits, _ON_CANDIDATES)
+    return [fit.centres for fit in fits]
 
 
 def _draw(points: Points, overall: Fit, size: int, seed: int) -> Block:

@@ -91,10 +91,13 @@ def elbow_curve_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_seeded_restarts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
-    """Compare ten k-means++ starts with ten random ones, saving each method's best as ``kmeans_models/<method>``."""
+    """Compare ten k-means++ starts with ten random ones, saving each method's best as ``kmeans_models/<method>``.
+
+    Every fit begins at the very rows that were drawn, so the ``rounds`` of the two methods are comparable.
+    """
     folder = output_folder(spark, out_dir)
     with feature_points(spark, data_dir) as points:
-        restarts = run_restarts(points, [Search(k, method) for method in METHODS], seed)
+        restarts = run_restarts(points, [Search(k, method, presettle=False) for method in METHODS], seed)
 
     rows = []
     for method, fits in zip(METHODS, filter(None, restarts)):
