@@ -11,9 +11,9 @@ from tests.stops import calls_of, stopped_at
 from tillwise.columns import FEATURES, MEASURES, STORE_FLAGS
 from tillwise.operators import groups
 from tillwise.operators import points as points_module
+from tillwise.operators.kmeans import open_vocabulary
 from tillwise.operators.kmeans.fit import Fit, Stopping, refine
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.open_vocabulary import OpenVocabularyModel
 from tillwise.operators.kmeans.seeding import Search, best_fits, draw_candidates
 from tillwise.operators.moments import Scaling
 from tillwise.operators.points import Points, weighted_points
@@ -96,15 +96,20 @@ def test_seeded_restarts_report_true_inertias_and_save_each_best(spark, data_dir
         assert brute_force.nearest(rows, saved.centres)[1].sum() == pytest.approx(best)
 
 
-def test_open_vocabulary_equals_spelled_out_flags(spark, data_dir, out_dir):
+@pytest.mark.parametrize("in_memory", [1000, 3], ids=["in memory", "by joins"])
+def test_open_vocabulary_equals_spelled_out_flags(spark, data_dir, out_dir, monkeypatch, in_memory):
+    monkeypatch.setattr(open_vocabulary, "MAX_VOCABULARY_IN_MEMORY", in_memory)
     tickets = feature_records(data_dir)
     locations = sorted({ticket["location"] for ticket in tickets})
     rows = np.hstack([matrix(tickets, MEASURES), [[t["location"] == name for name in locations] for t in tickets]])
     result = kmeans_fits.kmeans_open_vocabulary(spark, data_dir, out_dir)
 
-    model = OpenVocabularyModel.load(spark, f"{out_dir}/kmeans_model")
-    assert model.vocabulary == locations
-    labels, errors = brute_force.nearest(rows, np.hstack([model.numeric.centres, model.flags]))
+    model = open_vocabulary.OpenVocabularyModel.load(spark, f"{out_dir}/open_vocabulary_model")
+    vocabulary, *shares = zip(*sorted(model.vocabulary.collect()))
+    assert list(vocabulary) == locations
+    centres = np.hstack([model.numeric.centres, shares])
+    assert brute_force.kmeans(rows, centres)[1] == 1
+    labels, errors = brute_force.nearest(rows, centres)
     expected = [
         {"segment": j, "feature": name, "mean": values.mean(), "n_rows": len(values), "sse": values.var() * len(values)}
         for j in set(labels)

@@ -1,10 +1,13 @@
 """k-means over numeric columns and one flag per value of a category, whatever values the data holds.
 
-A row carries only the position of its flag, so the work per row doesn't grow with the vocabulary.
+The flags are never spelled out. With the flag of value v set, a row's squared distance to a centre in all flags
+together is ``norm + 1 - 2 * share``, where ``share`` is the centre's coordinate for v and ``norm`` the sum of all its
+squared shares. The work per row therefore doesn't grow with the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,76 +16,147 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.columns import WEIGHT
-from tillwise.functions.sqltext import double, identifier
+from tillwise.functions.sqltext import double, identifier, text
 from tillwise.operators.joins import lookup_join
-from tillwise.operators.kmeans.fit import memberships
+from tillwise.operators.kmeans.fit import Stopping
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.seeding import Search, best_fits
-from tillwise.operators.moments import SCATTERS, block_moments, merge_moments
+from tillwise.operators.kmeans.seeding import Search, best_fits, run_restarts
 from tillwise.operators.points import weighted_points
-from tillwise.operators.profiles import count_rows
+from tillwise.operators.profiles import profile
 from tillwise.operators.splits import SEED
 from tillwise.sources.storage import Folder, cut_lineage
-from tillwise.sources.tables import collect_model, fields, small_table
+from tillwise.sources.tables import fields, small_table, write_table
 
-PROFILE_SCHEMA = "segment int, feature string, mean double, n_rows bigint, sse double"
-_FILE = "centres_with_vocabulary.json"
+# Up to this size the shares travel with every pass; beyond it they stay in a table and are joined.
+MAX_VOCABULARY_IN_MEMORY = 20_000
+# A fit by joins ends with the first round that lowers the inertia by less than this share.
+MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
 class OpenVocabularyModel:
-    """Centres over the numeric features, and in ``flags`` their coordinate for each value of the vocabulary."""
+    """Centres over the numeric features, and a ``vocabulary`` table of each value with its share in every centre."""
 
     numeric: KMeansModel
-    category: str
-    vocabulary: list[str]
-    flags: np.ndarray
+    vocabulary: DataFrame
+    norms: Sequence[float]
+
+    @property
+    def category(self) -> str:
+        """The column that the flags encode."""
+        return self.vocabulary.columns[0]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OpenVocabularyModel:
         """Read a saved model."""
-        saved = Folder(spark, folder).read(_FILE)
-        return cls(KMeansModel.from_document(saved), saved["category"], saved["vocabulary"], np.array(saved["flags"]))
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(KMeansModel.load(spark, folder), vocabulary, Folder(spark, folder).read("norms.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the centres together with the vocabulary that gives them their meaning."""
-        encoding = {"category": self.category, "vocabulary": self.vocabulary, "flags": self.flags.tolist()}
-        Folder(spark, folder).write(_FILE, {**self.numeric.to_document(), **encoding})
+        """Save the centres together with their vocabulary."""
+        write_table(self.vocabulary, f"{folder}/vocabulary")
+        Folder(spark, folder).write("norms.json", list(self.norms))
+        self.numeric.save(spark, folder)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """As ``KMeansModel.assign``. A value outside the vocabulary has no flag set."""
-        names = [f"_flag{position}" for position in range(len(self.flags))]
-        schema = f"{identifier(self.category)} string, {fields(names, 'double')}"
-        coordinates = small_table(rows.sparkSession, zip(self.vocabulary, *self.flags), schema)
-        norms = np.square(self.flags).sum(axis=1)
-        extras = [f"{double(norm)} + coalesce(1 - 2 * {name}, 0)" for norm, name in zip(norms, names)]
-        return self.numeric.assign(lookup_join(rows, coordinates, [self.category], "left"), extras).drop(*names)
+        """As ``KMeansModel.assign``, adding the value's shares too. A value outside the vocabulary has no flag set."""
+        shares = _share_names(len(self.norms))
+        extras = [f"{double(norm)} + coalesce(1 - 2 * {share}, 0)" for norm, share in zip(self.norms, shares)]
+        return self.numeric.assign(lookup_join(rows, self.vocabulary, [self.category], "left"), extras)
+
+    def profile(self, counts: DataFrame, prefix: str) -> DataFrame:
+        """Each non-empty segment's mean and squared deviation in every feature and flag, from stored weighted rows."""
+        tagged = self.assign(counts)
+        centre = F.lit(self.numeric.centres.tolist())[F.col("segment").cast("int")]
+        gaps = (F.col(identifier(name)) - F.col("_centre")[at] for at, name in enumerate(self.numeric.features))
+        cells = tagged.withColumn("_centre", centre).select("segment", WEIGHT, F.posexplode(F.array(*gaps)))
+        sums = (F.expr(f"sum({WEIGHT} * {term})") for term in ("1", "col", "col * col"))
+
+        rows, sizes = [], {}
+        for segment, at, size, gap, squared_gap in cells.groupBy("segment", "pos").agg(*sums).collect():
+            mean, error = self.numeric.centres[segment, at] + gap / size, max(squared_gap - gap * gap / size, 0)
+            rows.append((segment, self.numeric.features[at], mean, size, error))
+            sizes[segment] = size
+        return profile_table(counts.sparkSession, rows).union(self._flag_profile(tagged, sizes, prefix))
+
+    def _flag_profile(self, tagged: DataFrame, sizes: dict[int, int], prefix: str) -> DataFrame:
+        means = (f"struct({segment}, {_share_of(segment, size)}, {size}L)" for segment, size in sizes.items())
+        by_value = tagged.groupBy(self.category).agg(F.expr(f"array({', '.join(means)}) AS means"))
+        feature = f"concat({text(prefix)}, {identifier(self.category)}) AS feature"
+        return by_value.selectExpr(feature, f"inline(means) AS (segment, mean, {WEIGHT})").selectExpr(
+            "segment", "feature", "mean", WEIGHT, f"{WEIGHT} * mean * (1 - mean) AS sse"
+        )
+
+
+def profile_table(spark: SparkSession, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A table with the columns of a profile."""
+    return small_table(spark, rows, f"segment int, feature string, mean double, {WEIGHT} bigint, sse double")
 
 
 def fit_open_vocabulary(
-    rows: DataFrame, features: Sequence[str], category: str, prefix: str, search: Search = Search(), seed: int = SEED
-) -> tuple[OpenVocabularyModel | None, DataFrame]:
-    """The model, None without rows, and each segment's mean and squared deviation in every feature and flag."""
-    spark = rows.sparkSession
-    counts = cut_lineage(count_rows(rows.where(F.col(category).isNotNull()), category, *map(identifier, features)))
-    vocabulary = sorted(row[category] for row in collect_model(counts.select(category).distinct()))
-    if not vocabulary:
-        return None, small_table(spark, [], PROFILE_SCHEMA)
-
+    counts: DataFrame, features: Sequence[str], category: str, search: Search = Search(), seed: int = SEED
+) -> OpenVocabularyModel | None:
+    """Fit a stored table of weighted rows whose ``category`` is never null; None if there are no rows."""
+    values = counts.select(category).distinct().limit(MAX_VOCABULARY_IN_MEMORY + 1).collect()
+    if len(values) > MAX_VOCABULARY_IN_MEMORY:
+        return _fit_by_joins(counts, features, category, search, seed)
+    if not values:
+        return None
+
+    spark, vocabulary = counts.sparkSession, sorted(row[category] for row in values)
     positions = small_table(spark, enumerate(vocabulary), f"_position int, {identifier(category)} string")
-    placed = lookup_join(counts, positions, [category])
+    placed = counts.join(F.broadcast(positions), category)
     with weighted_points(placed, features, weight=WEIGHT, slot=F.col("_position"), n_slots=len(vocabulary)) as points:
         (fit,) = best_fits(points, [search], seed)
-        moments = points.summarise(lambda block: block_moments(block, memberships(block, fit.centres)), merge_moments)
-
-    shares = fit.means[:, len(features) :]
-    errors = np.hstack([moments[SCATTERS].diagonal(axis1=1, axis2=2), fit.sizes[:, None] * shares * (1 - shares)])
-    names = [*features, *(prefix + value for value in vocabulary)]
-    profile = (
-        (segment, name, mean, fit.sizes[segment], error)
-        for segment in np.flatnonzero(fit.sizes)
-        for name, mean, error in zip(names, fit.means[segment], errors[segment])
-    )
-    numeric, flags = np.hsplit(fit.centres, [len(features)])
-    model = OpenVocabularyModel(KMeansModel.numbered(features, numeric), category, vocabulary, flags)
-    return model, small_table(spark, profile, PROFILE_SCHEMA)
+    numeric, shares = np.hsplit(fit.centres, [len(features)])
+    table = small_table(spark, zip(vocabulary, *shares), _vocabulary_schema(category, search.k))
+    return OpenVocabularyModel(KMeansModel.numbered(features, numeric), table, np.square(shares).sum(axis=1).tolist())
+
+
+def _fit_by_joins(
+    counts: DataFrame, features: Sequence[str], category: str, search: Search, seed: int
+) -> OpenVocabularyModel:
+    """Run the restarts on the numeric features alone, then refine each distinct outcome with the flags."""
+    with weighted_points(counts, features, weight=WEIGHT) as points:
+        (fits,) = run_restarts(points, [search], seed)
+    starts = sorted({tuple(sorted(map(tuple, fit.centres))) for fit in fits})
+    no_shares = small_table(counts.sparkSession, [], _vocabulary_schema(category, search.k))
+    models = (OpenVocabularyModel(KMeansModel.numbered(features, s), no_shares, [0.0] * search.k) for s in starts)
+    return min((_refine_by_joins(counts, model) for model in models), key=lambda outcome: outcome[1])[0]
+
+
+def _refine_by_joins(counts: DataFrame, start: OpenVocabularyModel) -> tuple[OpenVocabularyModel, float]:
+    # The start has no shares yet, so its inertia leaves out the flags and is not compared with.
+    (model, _), before = _round(counts, start), math.inf
+    for _ in range(Stopping.max_rounds):
+        model, inertia = _round(counts, model)
+        if inertia >= before * (1 - MIN_GAIN):
+            break
+        before = inertia
+    return model, inertia
+
+
+def _round(counts: DataFrame, model: OpenVocabularyModel) -> tuple[OpenVocabularyModel, float]:
+    """The model with every centre at the mean of its rows, and the inertia before that move."""
+    tagged, names = cut_lineage(model.assign(counts)), _share_names(len(model.norms))
+    summaries = {"squared_distance": "sum", **dict.fromkeys(model.numeric.features, "mean")}
+    centres, shares, inertia = model.numeric.centres.copy(), [f"coalesce(max({name}), 0)" for name in names], 0.0
+    for segment, size, error, *mean in profile(tagged, "segment", summaries, weighted=True).collect():
+        centres[segment], shares[segment] = mean, _share_of(segment, size)
+        inertia += error
+    vocabulary = cut_lineage(tagged.groupBy(model.category).agg(*map(F.expr, shares)).toDF(model.category, *names))
+    norms = vocabulary.selectExpr(*(f"sum({name} * {name})" for name in names)).first()
+    return OpenVocabularyModel(model.numeric.moved_to(centres), vocabulary, list(norms)), inertia
+
+
+def _share_of(segment: int, size: int) -> str:
+    """SQL for the share of a segment's rows that lie in the current group."""
+    return f"sum(if(segment = {segment}, {WEIGHT}, 0)) / {size}L"
+
+
+def _share_names(k: int) -> list[str]:
+    return [f"share_{segment}" for segment in range(k)]
+
+
+def _vocabulary_schema(category: str, k: int) -> str:
+    return f"{identifier(category)} string, {fields(_share_names(k), 'double')}"

@@ -16,11 +16,11 @@ from tillwise.functions.calendar import month_of
 from tillwise.operators.kmeans.fit import Fit, refine, refine_resumably, score
 from tillwise.operators.kmeans.grouped import refine_per_group, refine_period_by_period, segment_rows, segment_schema
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.open_vocabulary import fit_open_vocabulary
+from tillwise.operators.kmeans.open_vocabulary import fit_open_vocabulary, profile_table
 from tillwise.operators.kmeans.seeding import METHODS, SEGMENTS, SWEEP_SIZES, Search, fit_on_sample, run_restarts
 from tillwise.operators.moments import Scaling
 from tillwise.operators.points import weighted_points
-from tillwise.operators.profiles import DEFAULT_SUMMARIES, profile
+from tillwise.operators.profiles import DEFAULT_SUMMARIES, count_rows, profile
 from tillwise.operators.segmentation import centres_at
 from tillwise.operators.splits import SEED, TEST_SHARE, time_split
 from tillwise.plans.inputs import feature_points, read_centres, read_features
@@ -113,13 +113,14 @@ def kmeans_open_vocabulary(
 ) -> DataFrame:
     """Segment tickets with a flag for every location in the data, so that a new store needs no change of code.
 
-    One row per segment and feature. The centres are saved with the locations as ``kmeans_model``.
+    One row per segment and feature. The centres are saved with the locations as ``open_vocabulary_model``.
     """
-    rows = read_features(spark, data_dir)
-    model, summary = fit_open_vocabulary(rows, MEASURES, "location", STORE_PREFIX, Search(k), seed)
-    if model:
-        model.save(spark, f"{output_folder(spark, out_dir)}/kmeans_model")
-    return summary
+    counts = cut_lineage(count_rows(read_features(spark, data_dir), "location", *MEASURES))
+    model = fit_open_vocabulary(counts, MEASURES, "location", Search(k), seed)
+    if model is None:
+        return profile_table(spark)
+    model.save(spark, f"{output_folder(spark, out_dir)}/open_vocabulary_model")
+    return model.profile(counts, STORE_PREFIX)
 
 
 def kmeans_standardised(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
