@@ -1,6 +1,7 @@
 import csv
 import json
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,14 @@ from tests import brute_force, made_up
 from tests.compare import assert_same, feature_records, matrix, records, sql_records
 from tests.made_up import at, line
 from tests.stops import stopped_at
-from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, MEASURES, STORE_FLAGS, STORES
+from tillwise.columns import FEATURES, GMM_LABEL, KMEANS_LABEL, MEASURES, STORE_FLAGS, STORES, TICKET_KEY
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.seeding import Search
 from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.segmentation import segment
 from tillwise.operators.tickets import build_features
 from tillwise.plans import segmentation
+from tillwise.plans.features import train_test_split
 from tillwise.plans.ingest_sql import STORE_SITES
 from tillwise.sources.tables import LINE_SCHEMA, small_table
 
@@ -113,16 +115,17 @@ def test_report_export_and_store_report_describe_the_saved_model(spark, data_dir
     assert len(csv_rows(out_dir, "store_locations")) == len(expected)
 
 
-def test_split_profiles_add_up(spark, data_dir, out_dir):
-    rows = matrix(feature_records(data_dir))
+def test_split_profiles_each_cover_their_subset_and_fit_it_well(spark, data_dir, out_dir):
+    tickets, key = feature_records(data_dir), itemgetter(*TICKET_KEY)
+    subset_of = {key(row): row["subset"] for row in records(train_test_split(spark, data_dir))}
     result = records(segmentation.kmeans_split_profiles(spark, data_dir, out_dir))
-    train, test, whole = (
-        matrix([row for row in result if row["subset"] == subset], ["n_rows", *STORE_FLAGS, "sse"]).sum(axis=0)
-        for subset in ("train", "test", "all")
-    )
-    assert test[0] == -(-33 * len(rows) // 100)
-    assert (train + test)[:-1].tolist() == whole[:-1].tolist() == [len(rows), *rows[:, 5:].sum(axis=0)]
-    assert train[-1] + test[-1] <= 1.01 * whole[-1]
+    for subset in ("train", "test", "all"):
+        rows = matrix([ticket for ticket in tickets if subset in ("all", subset_of[key(ticket)])])
+        profile = matrix([row for row in result if row["subset"] == subset], ["n_rows", *STORE_FLAGS, "sse"])
+        *totals, sse = profile.sum(axis=0)
+        assert totals == [len(rows), *rows[:, 5:].sum(axis=0)]
+        assert sse <= 1.01 * brute_force.scatter(rows, brute_force.hour_bands(rows))
+    assert sum(row["n_rows"] for row in result if row["subset"] == "test") == -(-33 * len(tickets) // 100)
     for name in ("train_cluster_summary", "test_cluster_summary", "cluster_summary"):
         assert [row[KMEANS_LABEL] for row in csv_rows(out_dir, name)] == ["0", "1", "2"]
 

@@ -5,8 +5,9 @@ import pytest
 from tests import made_up
 from tests.compare import assert_same, records
 from tillwise.plans import features, ingest
+from tillwise.session import build_session
 from tillwise.sources.csv_files import write_csv
-from tillwise.sources.storage import Journal, output_folder, scratch_folder
+from tillwise.sources.storage import Journal, cut_lineage, output_folder, scratch_folder, shared_folder
 from tillwise.sources.tables import LINE_SCHEMA, collect_model, read_lines, read_table, small_table
 from tillwise.sources.till_csv import parse_till_lines
 
@@ -101,10 +102,24 @@ def test_journal_entries_are_written_once(spark, out_dir):
         journal.add({})
 
 
-def test_working_folders_lie_in_the_shared_folder_and_only_scratch_is_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default=None: str(tmp_path))
-    (tmp_path / "kept").touch()
-    assert Path(output_folder(spark, None)).parent == tmp_path
+@pytest.fixture
+def shared(spark, tmp_path):
+    """A shared folder that the session is told of only now."""
+    before = shared_folder(spark)
+    build_session(settings={"spark.checkpoint.dir": str(tmp_path)})
+    yield tmp_path
+    build_session(settings={"spark.checkpoint.dir": before})
+
+
+def test_outputs_and_checkpoints_go_to_the_folder_that_the_session_names(spark, shared):
+    assert Path(output_folder(spark, None)).parent == shared
+    first, second = cut_lineage(spark.range(3)), cut_lineage(spark.range(4))
+    assert len(list(shared.iterdir())) == 1 and len(list(shared.glob("*/rdd-*"))) == 2
+    assert (first.count(), second.count()) == (3, 4)
+
+
+def test_only_the_scratch_folder_is_removed(spark, shared):
+    (shared / "kept").touch()
     with scratch_folder(spark) as scratch:
         Path(scratch).mkdir()
-    assert [path.name for path in tmp_path.iterdir() if path.name == "kept" or "scratch" in path.name] == ["kept"]
+    assert (shared / "kept").exists() and not Path(scratch).exists()

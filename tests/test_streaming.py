@@ -148,6 +148,25 @@ def test_online_centres_account_for_every_ticket(spark, data_dir, out_dir):
     assert brute_force.nearest(rows, centres)[1].sum() <= 1.1 * brute_force.nearest(rows, settled)[1].sum()
 
 
+def test_drift_report_matches_a_replay_month_by_month(spark, sample_dir, out_dir):
+    def run():
+        return segments.stream_segment_drift_refit(spark, sample_dir, out_dir)
+
+    features = feature_records(sample_dir)
+    rows, months = matrix(features), np.array([row["order_timestamp"].month for row in features])
+    stop_after_batch(segments.DriftRefit, 0, run)
+    report, centres = run().collect(), read_centres(spark, sample_dir).centres
+    assert sum(row.n_rows for row in report) == len(rows) and any(row.drifted for row in report)
+    for row in report:
+        month = row.month_start.month
+        labels, errors = brute_force.nearest(rows[months == month], centres)
+        assert row.mean_squared_distance == pytest.approx(errors.mean())
+        assert row.excess == pytest.approx(1 - brute_force.scatter(rows[months == month], labels) / errors.sum())
+        if row.drifted:
+            centres = brute_force.kmeans(rows[np.isin(months, [month - 1, month])], centres)[0]
+            assert np.array(row.refit_centres) == pytest.approx(centres)
+
+
 class Feed:
     """Hands a job one batch of (month, hour) tickets at a time, restarting it for each."""
 

@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: ``spark.checkpoint.dir``, which only a local session may leave unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwise-")
-    if not context.getCheckpointDir():
+    # Spark reads the setting only when it starts, so one given to the session later is applied here.
+    files, path = _locate(spark, folder)
+    if not f"{in_use}/".startswith(f"{files.makeQualified(path).toString().rstrip('/')}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
