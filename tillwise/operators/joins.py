@@ -19,14 +19,21 @@ SALTS = 256
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table of scalar columns with one row per key; ``how`` is inner, left, semi or anti.
 
-    The lookup table is measured first. A small one is broadcast. Otherwise both sides are shuffled, with the
-    facts of the most frequent keys spread over many tasks and only those keys' lookup rows repeated.
+    The lookup table is measured first. A small one is broadcast, and a large one goes through ``salted_join``.
     Measuring evaluates the inputs, so pass stored or checkpointed tables.
     """
-    keys = list(keys)
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(lookup), keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts to a table of any size with one row per key; ``how`` is inner, left, semi or anti.
 
+    The facts of the most frequent keys are spread over many tasks, and only those keys' lookup rows are repeated.
+    Finding those keys evaluates the facts once more.
+    """
+    keys = list(keys)
     is_hot = _hot_key_test(facts, keys)
     # The partition number spreads identical rows too, and unlike a random salt it is the same when a task is rerun.
     spread = F.pmod(F.hash(F.spark_partition_id(), *map(identifier, facts.columns)), F.lit(SALTS))
