@@ -1,0 +1,124 @@
+"""Finding credentials in texts, and telling live ones from examples by who holds them across the whole corpus.
+
+A key from a tutorial turns up under many owners; a leaked one stays with the owner who leaked it, however many
+repositories that owner has. Only built-in SQL functions are used, and no secret leaves its row except as a hash.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.llm.corpus import or_empty
+from tillwise.llm.expressions import let, running_totals
+from tillwise.operators.joins import salted_join
+from tillwise.sources.storage import cut_lineage
+
+
+class Detector(NamedTuple):
+    """A kind of secret. ``group`` of the Java ``pattern`` is the secret itself, and must end where the match ends."""
+
+    kind: str
+    pattern: str
+    group: int
+    min_length: int
+
+
+GENERIC_DETECTORS = (
+    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Detector("access", "AKIA[A-Z0-9]+", 0, 18),
+    Detector("hex", "[0-9a-f]{16,}", 0, 16),
+)
+# Publicly documented formats: service token prefixes, JSON web tokens, passwords in URLs and PEM key bodies.
+FORMAT_DETECTORS = (
+    Detector("service", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[\w-]+", 0, 24),
+    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]++\.eyJ[\w-]++\.[\w-]+", 0, 32),
+    Detector("url", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 6),
+    Detector("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 1, 40),
+)
+DETECTORS = (*GENERIC_DETECTORS, *FORMAT_DETECTORS)
+
+# What people write in place of a secret, and the bits per character below which a value can't be a generated one.
+PLACEHOLDER = "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|12345678"
+MIN_ENTROPY = 2.5
+
+
+def find_secrets(
+    docs: DataFrame,
+    repository: str = "doc_id",
+    owner: str = "source",
+    example_owners: int = 3,
+    detectors: Sequence[Detector] = DETECTORS,
+) -> DataFrame:
+    """One row per candidate secret: doc_id, kind, start, end, digest, n_repositories, n_owners and status.
+
+    Matches are leftmost and don't overlap within a kind. ``start`` and ``end`` (exclusive) count code points and
+    enclose the secret without the name that it is assigned to. ``digest`` is its SHA-256; the counts are of the
+    distinct repositories and owners that hold that value anywhere in ``docs``. The status is the first that fits:
+
+    - ``example``: held by ``example_owners`` owners or more;
+    - ``placeholder``: too regular to be generated, or marked as a stand-in;
+    - ``shared``: held by several owners;
+    - ``live``: random-looking and held by one owner.
+
+    Null and empty texts have no secrets, and rows without a ``doc_id`` are left out. A null owner or repository
+    counts as one of its own. Repeated rows count once, and other columns are ignored.
+    """
+    candidates = cut_lineage(_candidates(docs, repository, owner, detectors).distinct())
+    # Each step is aggregated before its shuffle, so a key that is in every third document makes no large task.
+    holders = candidates.select("digest", "owner", "repository").distinct()
+    by_owner = holders.groupBy("digest", "owner").count()
+    ownership = by_owner.groupBy("digest").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    status = (
+        F.when(F.col("n_owners") >= example_owners, "example")
+        .when(~F.col("looks_random"), "placeholder")
+        .when(F.col("n_owners") > 1, "shared")
+        .otherwise("live")
+    )
+    return salted_join(candidates, ownership, ["digest"]).select(
+        "doc_id", "kind", "start", "end", "digest", "n_repositories", "n_owners", status.alias("status")
+    )
+
+
+def _candidates(docs: DataFrame, repository: str, owner: str, detectors: Sequence[Detector]) -> DataFrame:
+    spans = F.concat(*(_spans(or_empty(), detector) for detector in detectors))
+    held = ("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"))
+    found = docs.where(F.col("doc_id").isNotNull()).select(*held, F.inline(spans))
+    secret = F.col("secret")
+    return found.withColumns(
+        {
+            "start": F.col("end") - F.length(secret),
+            "digest": F.sha2(secret, 256),
+            "looks_random": ~secret.rlike(PLACEHOLDER) & (_entropy(secret) >= MIN_ENTROPY),
+        }
+    ).drop("secret")
+
+
+def _spans(text: Column, detector: Detector) -> Column:
+    """An array of (kind, end, secret). Spark gives no match positions, so they are summed from the pieces' lengths."""
+    pattern = F.lit(detector.pattern)
+
+    def locate(secrets: Column) -> Column:
+        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(F.concat_ws("", gap, match)))
+        ends = F.slice(running_totals(strides), 2, F.size(secrets))
+        spans = F.zip_with(secrets, ends, describe)
+        return F.when(F.exists(secrets, long_enough), F.filter(spans, lambda span: long_enough(span.secret)))
+
+    def describe(secret: Column, end: Column) -> Column:
+        return F.struct(F.lit(detector.kind).alias("kind"), end.alias("end"), secret.alias("secret"))
+
+    def long_enough(secret: Column) -> Column:
+        return F.length(secret) >= detector.min_length
+
+    return F.coalesce(let(F.regexp_extract_all(text, pattern, detector.group), locate), F.array())
+
+
+def _entropy(value: Column) -> Column:
+    """Shannon entropy of a text's characters, in bits each."""
+    characters = F.array_distinct(F.regexp_extract_all(value, F.lit("(?s)."), 0))
+    shares = F.transform(characters, lambda character: 1 - F.length(F.replace(value, character)) / F.length(value))
+    return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))
