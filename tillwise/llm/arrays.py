@@ -6,20 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# The odd number nearest to 2^64 divided by the golden ratio, and the multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map unsigned 64-bit values one to one onto values that look random."""
-    mixed = values ^ (values >> np.uint64(30))
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillwise.llm.arrays import GOLDEN, bounds_of, scramble, spread
+from tillwise.functions.hashing import GOLDEN, scramble
+from tillwise.llm.arrays import bounds_of, spread
 from tillwise.llm.words import Words, plain_words
 
 # A 64-bit value is cut in two: a text's number and a shingle's hash, or a register and a waiting time.

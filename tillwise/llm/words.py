@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwise.llm.arrays import GOLDEN, bounds_of, portions, scramble, spread
+from tillwise.functions.hashing import GOLDEN, scramble
+from tillwise.llm.arrays import bounds_of, portions, spread
 
 # A task works on this much text at a time, or on one longer text, and needs about thirty times as much memory.
 PORTION_BYTES = 1 << 19
@@ -125,12 +126,12 @@ def _runs(content: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> Words:
     wanted = np.flatnonzero(kinds[edges[:-1]])
     starts, ends = edges[wanted], edges[wanted + 1]
 
-    octets = _octets(content)
-    hashes = scramble(octets[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)])
-    long = np.flatnonzero(ends - starts > 8)
-    further = (ends[long] - starts[long] - 1) // 8
+    octets, lengths = _octets(content), ends - starts
+    hashes = scramble((octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + GOLDEN * lengths.view(np.uint64))
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
     word, step = spread(np.ones(len(long), np.int64), further)
     places = starts[long][word] + 8 * step
     pieces = octets[places] & _LOW_BYTES[np.minimum(ends[long][word] - places, 8)]
-    hashes[long] += np.add.reduceat(scramble(pieces + GOLDEN * step.view(np.uint64)), bounds_of(further)[:-1])
+    hashes[long] += np.add.reduceat(scramble(pieces - GOLDEN * step.view(np.uint64)), bounds_of(further)[:-1])
     return Words(hashes, np.searchsorted(starts, offsets))
