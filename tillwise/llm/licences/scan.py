@@ -75,8 +75,8 @@ def scan_licences(
     """For every row, its ``doc_id``, ``n_words`` and the licence ``spans`` in its text, as in ``SCAN_SCHEMA``.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z lower-cased, counted from
-    0. Every place where a template stands word for word is a span. An inexact span gives way to one that overlaps
-    it and covers more, so that a notice isn't also reported as its near relatives.
+    0. A template of up to ``min_match`` words is a phrase, and every place where it stands is a span. The span of
+    a longer one gives way to a better one that overlaps it, so that a notice isn't also reported as its relatives.
     Null and empty texts have no words. Each row is scanned on its own, whatever its id; other columns are ignored.
     """
     scanner, schema = Scanner(templates, chaining), arrow_schema(SCAN_SCHEMA)
@@ -114,7 +114,8 @@ class Scanner:
         matches = [[] for _ in words.counts]
         for text, start, stretch in self._familiar_stretches(words):
             matches[text].extend(self.long_matches(stretch, start))
-        return [_without_weaker(sorted(self._chain(found))) if found else [] for found in matches]
+        chained = (sorted(self._chain(found)) if found else [] for found in matches)
+        return [spans and _without_weaker(spans, self._chaining.min_match) for spans in chained]
 
     def long_matches(self, words: Sequence[int], first: int = 0) -> list[Match]:
         """All long enough matches that can't be extended, for words that are numbered from ``first``."""
@@ -163,14 +164,14 @@ class Scanner:
                 yield Span(first_word, chain.end_word, template, self._labels[template], chain.n_covered, coverage)
 
 
-def _without_weaker(spans: list[Span]) -> list[Span]:
-    """Drop each inexact span of which a better one takes up more than half. The spans are in order of position."""
+def _without_weaker(spans: list[Span], phrase_words: int) -> list[Span]:
+    """Of spans in order of position, drop those of which a better one takes up more than half. Phrases stay."""
     starts = [span.first_word for span in spans]
     widest = max((span.end_word - span.first_word for span in spans), default=0)
 
     def stands(span: Span) -> bool:
         width = span.end_word - span.first_word
-        if span.coverage == 1 and span.n_covered == width:
+        if span.coverage == 1 and span.n_covered <= phrase_words:
             return True
         near = spans[bisect_left(starts, span.first_word - widest) : bisect_left(starts, span.end_word)]
         return not any(
