@@ -1,0 +1,75 @@
+"""Every credential in this file is made up for the test."""
+
+import hashlib
+import random
+import re
+
+from tests.llm.made_up import documents, table
+from tillwise.llm.reports import secret_scan
+from tillwise.llm.secrets import GENERIC_DETECTORS, find_secrets
+
+PLAIN_PATTERNS = {
+    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    "access": ("(AKIA[A-Z0-9]+)", 18),
+    "hex": ("([0-9a-f]+)", 16),
+}
+ONE, OTHER, THIRD = "AKIA" + "Q7ZM2KX9WB4TN6RP", "AKIA" + "H3VD8YC5GJ1LS0UF", "AKIA" + "B5NW9TE2MC7XK4DZ"
+
+
+def plain_spans(text):
+    found = [
+        (kind, *match.span(1))
+        for kind, (pattern, least) in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def test_spans_equal_those_of_a_plain_search(spark):
+    chance = random.Random(1)
+    pieces = ["token", "API_KEY", "paſſword", "=", " : ", '"', " ", "\n", "🍔", "é", "AKIA", "Z9" * 4, "0a1b2c3d", "x"]
+    texts = ["".join(chance.choices(pieces, k=80)) for _ in range(200)]
+    texts += [None, "", "token=token = abcdefghijklmnop", "0123456789abcdef", "é 0123456789abcdef" * 20_000]
+    found = find_secrets(documents(spark, texts), detectors=GENERIC_DETECTORS).select("doc_id", "kind", "start", "end")
+    expected = [(number, *span) for number, text in enumerate(texts) for span in plain_spans(text)]
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_ownership_separates_examples_from_live_credentials(spark):
+    rows = [(number, f"see {ONE}", f"repo{number % 50}", f"owner{number % 5}") for number in range(300)]
+    rows += [(400, OTHER, "a", "solo"), (401, f"{OTHER} {OTHER}", "b", "solo"), (401, f"{OTHER} {OTHER}", "b", "solo")]
+    rows += [(500, THIRD, "c", "solo"), (501, THIRD, None, None), (None, THIRD, "d", "third")]
+    rows += [(600, "password = changeme-changeme", "a", "solo"), (601, "a" * 20, "a", "solo")]
+    docs = table(spark, rows, "doc_id bigint, text string, project string, account string")
+    found = find_secrets(docs, "project", "account").groupBy("status", "n_repositories", "n_owners").count()
+    assert sorted(found.collect()) == [
+        *[("example", 50, 5, 300), ("live", 2, 1, 3), ("placeholder", 1, 1, 2), ("shared", 2, 2, 2)]
+    ]
+
+
+def test_known_formats_give_spans_around_the_secret_alone(spark):
+    body = "MIIzQk7Lw9Xy" * 3 + "\n" + "Rt5Vn2Hs8JpQ" * 3 + "=="
+    cases = {
+        "service": ("use ", "ghp_" + "Zk3Qw9Ly" * 4, " now"),
+        "jwt": ("Bearer ", "eyJ" + "hbGciOiJub25lIn0.eyJ" + "zdWIiOiJub2JvZHkifQ.xYz", "."),
+        "url": ("db://admin:", "hunter-7Zq", "@host.example/x"),
+        "pem": ("-----BEGIN RSA PRIVATE" + " KEY-----\n", body, "\n-----END RSA PRIVATE KEY-----"),
+    }
+    found = find_secrets(documents(spark, map("".join, cases.values())))
+    expected = [(kind, len(before), len(before + secret)) for kind, (before, secret, _) in cases.items()]
+    assert sorted(found.select("kind", "start", "end").collect()) == sorted(expected)
+
+
+def test_an_empty_table_has_no_secrets(spark):
+    assert find_secrets(table(spark, [])).isEmpty()
+
+
+def test_the_report_lists_and_digests_every_documents_spans(spark, corpus_dir, corpus):
+    report = {row.doc_id: row for row in secret_scan(spark, corpus_dir).collect()}
+    assert len(report) == len(corpus["documents"]) and any(row.n_live for row in report.values())
+    for document in corpus["documents"]:
+        spans, row = plain_spans(document["text"]), report[document["doc_id"]]
+        assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
+        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
