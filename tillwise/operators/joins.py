@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from tillwise.functions.sqltext import identifier
 
@@ -27,14 +27,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted_join(facts, lookup, keys, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", is_hot: Column | None = None
+) -> DataFrame:
     """Join facts to a table of any size with one row per key; ``how`` is inner, left, semi or anti.
 
     The facts of the most frequent keys are spread over many tasks, and only those keys' lookup rows are repeated.
-    Finding those keys evaluates the facts once more.
+    Finding those keys evaluates the facts once more, unless an earlier ``hot_key_test`` is given as ``is_hot``.
     """
     keys = list(keys)
-    is_hot = _hot_key_test(facts, keys)
+    is_hot = hot_key_test(facts, keys) if is_hot is None else is_hot
     # The partition number spreads identical rows too, and unlike a random salt it is the same when a task is rerun.
     spread = F.pmod(F.hash(F.spark_partition_id(), *map(identifier, facts.columns)), F.lit(SALTS))
     salted = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
@@ -43,23 +45,29 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the distinct, stored ``keys``. A leading id column also prunes the scan."""
-    leading = keys.schema[0]
-    if isinstance(leading.dataType, LongType):
-        rows = rows.where(_covering_ranges(keys, leading.name))
+    """The rows that match one of the distinct, stored ``keys``.
+
+    A leading id column and any date or time among the keys also become filters, for Parquet to skip row groups by.
+    """
+    for position, field in enumerate(keys.schema):
+        if isinstance(field.dataType, LongType) and position == 0:
+            rows = rows.where(_covering_ranges(keys, field.name, F.col(field.name).cast("double")))
+        elif isinstance(field.dataType, (DateType, TimestampNTZType)):
+            rows = rows.where(_covering_ranges(keys, field.name, F.unix_date(F.col(field.name).cast("date"))))
     return lookup_join(rows, keys, keys.columns, "semi").select(*map(identifier, rows.columns))
 
 
-def _covering_ranges(ids: DataFrame, column: str) -> Column:
-    """A test of at most 65 ranges that every one of the ids passes, for Parquet to skip row groups by.
+def _covering_ranges(keys: DataFrame, column: str, as_number: Column) -> Column:
+    """A test of at most 65 ranges that every one of the keys passes.
 
-    Ids mostly rise with time, so a batch holds many recent ids and a few old ones. Ranges are formed by
-    the order of magnitude of the distance from the highest id, so an old id doesn't drag in all after it.
+    Ids and times mostly rise, so a batch holds many recent ones and a few old ones. Ranges are formed by the order
+    of magnitude of the distance from the highest, so an old one doesn't drag in all after it.
     """
-    highest = ids.agg(F.max(column).cast("double")).scalar()
-    aged = ids.select(column, F.ceil(F.log2(highest - F.col(column) + 1)).alias("age"))
-    ranges = aged.groupBy("age").agg(F.min(column).alias("low"), F.max(column).alias("high")).collect()
-    return F.expr(" OR ".join(f"{identifier(column)} BETWEEN {r.low}L AND {r.high}L" for r in ranges) or "false")
+    name, kind, highest = identifier(column), keys.schema[column].dataType.simpleString(), F.max(as_number)
+    aged = keys.select(column, F.ceil(F.log2(keys.agg(highest).scalar() - as_number + 1)).alias("age"))
+    ranges = aged.groupBy("age").agg(*(F.expr(f"string({end}({name}))") for end in ("min", "max"))).collect()
+    tests = (f"{name} BETWEEN CAST('{low}' AS {kind}) AND CAST('{high}' AS {kind})" for _, low, high in ranges)
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -68,7 +76,7 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column:
+def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row has one of the most frequent keys. The sample only steers the balance, never the result."""
     digest = f"xxhash64({', '.join(map(identifier, keys))})"
     counts = facts.selectExpr(f"{digest} AS digest").sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest").count()

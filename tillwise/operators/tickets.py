@@ -35,13 +35,17 @@ def build_features(lines: DataFrame, items: Sequence[str] = MENU_ITEMS, stores:
 
 def features_of(tickets: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
     """Add the hour and the store flags to assembled tickets, leaving out the conflicting ones."""
-    timed = tickets.where("NOT conflicting").drop("conflicting").withColumn("hour", F.hour("order_timestamp"))
-    return with_flag_columns(timed, "location", stores, STORE_PREFIX)
+    return with_hour_and_flags(baskets_of(tickets), stores)
 
 
-def conflicting_tickets(tickets: DataFrame) -> DataFrame:
-    """The ids of the assembled tickets that ``features_of`` leaves out, with the reason as ``status``."""
-    return tickets.where("conflicting").select("ticket_id", F.lit("conflicting_counts").alias("status")).distinct()
+def baskets_of(tickets: DataFrame) -> DataFrame:
+    """The keys and item counts of the assembled tickets without conflicts, from which all other features follow."""
+    return tickets.where("NOT conflicting").drop("conflicting")
+
+
+def with_hour_and_flags(baskets: DataFrame, stores: Sequence[str] = STORES) -> DataFrame:
+    """Add the features that follow from a row's time and location."""
+    return with_flag_columns(baskets.withColumn("hour", F.hour("order_timestamp")), "location", stores, STORE_PREFIX)
 
 
 def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> DataFrame:

@@ -1,6 +1,7 @@
 """The inputs that many jobs share, read from a data folder."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +9,8 @@ from tillwise.columns import FEATURES
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.points import Points, weighted_points
-from tillwise.operators.tickets import build_features
-from tillwise.sources.tables import read_table
+from tillwise.operators.tickets import assemble_tickets, baskets_of, build_features, with_hour_and_flags
+from tillwise.sources.tables import read_table, staged
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,13 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(read_table(spark, data_dir, "ticket_lines"))
 
 
+@contextmanager
+def staged_features(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The feature rows for several reads within a ``with`` block; only their keys and item counts are stored."""
+    with staged(baskets_of(assemble_tickets(read_table(spark, data_dir, "ticket_lines")))) as baskets:
+        yield with_hour_and_flags(baskets)
+
+
 def feature_points(spark: SparkSession, data_dir: str) -> AbstractContextManager[Points]:
     """The feature rows as weighted points, ready for fitting."""
     return weighted_points(read_features(spark, data_dir), FEATURES)

@@ -55,12 +55,28 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.exists(path) and files.getFileStatus(path).isFile()
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, *split_by: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, and refuses a place that holds anything else."""
-    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(("part-", "_", "."))]
+    own = ("part-", "_", ".", *(f"{column}=" for column in split_by))
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output that may be replaced")
-    return rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite")
+    return writer.partitionBy(*split_by) if split_by else writer
+
+
+def digest_of(values: Any) -> str:
+    """A short name for some JSON values, under which to store what was made from them."""
+    return hashlib.sha256(json.dumps(values).encode()).hexdigest()[:16]
+
+
+def digest_of_files(rows: DataFrame) -> str:
+    """A name that changes when a file behind the rows is added, removed or rewritten. No file is read."""
+    files = rows.inputFiles()
+    if not files:
+        return digest_of([])
+    listing = rows.sparkSession.read.format("binaryFile").load(files)
+    return digest_of(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -135,7 +151,7 @@ class Journal:
     @classmethod
     def of_job(cls, spark: SparkSession, folder: str, job: Any) -> Journal:
         """The journal of the job that these JSON values describe, so that no other job resumes from it."""
-        return cls(spark, f"{folder}/{hashlib.sha256(json.dumps(job).encode()).hexdigest()[:16]}")
+        return cls(spark, f"{folder}/{digest_of(job)}")
 
     def length(self) -> int:
         """The number of documents, found by bisection, since a long-lived stream writes too many to list."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from tillwise.columns import FEATURES
 from tillwise.functions.density import PARAMETERS
 from tillwise.functions.sqltext import identifier
 from tillwise.sources.csv_files import read_csv
-from tillwise.sources.storage import replacing
+from tillwise.sources.storage import replacing, scratch_folder
 
 
 def fields(names: Iterable[str], data_type: str) -> str:
@@ -75,12 +76,19 @@ def read_lines(spark: SparkSession, path: str, file_format: str = "parquet") ->
     return conform(read_files(spark, path, file_format), LINE_SCHEMA, path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one and return it as stored."""
-    replacing(rows, path).parquet(path)
+def write_table(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
+    """Write a Parquet table, partitioned by ``split_by``, in place of an earlier one and return it as stored."""
+    replacing(rows, path, *split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as Parquet for a ``with`` block. Unlike a checkpoint, a reader then pays only for its own columns."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield write_table(rows, folder)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema text."""
     return to_arrow_schema(StructType.fromDDL(schema))
