@@ -1,9 +1,12 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from tests.test_jobs_against_sql import SQL
+from tests.test_segmentation import csv_rows
 from tillwise import cli
+from tillwise.columns import KMEANS_LABEL
 from tillwise.plans import segmentation
 from tillwise.streaming import readings, segments
 
@@ -36,6 +39,17 @@ def test_the_segmentation_runs_on_any_path(spark, sample_dir, out_dir):
     assert all(Path(out_dir, report).is_dir() for report in segmentation.REPORTS.values())
 
 
+def test_the_segmentation_takes_k_the_method_the_menu_and_the_stores(spark, sample_dir, out_dir):
+    options = ["--k", "4", "--method", "random", "--menu", "soda", "burger", "--stores", "2", "north_1"]
+    cli.main(["segment", f"{sample_dir}/ticket_lines.parquet", out_dir, *options])
+    profile, tagged = csv_rows(out_dir, "cluster_summary"), csv_rows(out_dir, "clustering_output")
+    assert list(profile[0]) == [KMEANS_LABEL, "soda", "burger", "hour", "store_2", "store_north_1"]
+    counts = Counter(row[KMEANS_LABEL] for row in tagged if row["store"] == "2")
+    assert len(counts) == 4 and counts == {row[KMEANS_LABEL]: int(row["store_2"]) for row in profile}
+    dominant = {row[KMEANS_LABEL] for row in csv_rows(out_dir, "store_locations") if row["store"] == "2"}
+    assert dominant == {label for label, size in counts.items() if size == max(counts.values())}
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,4 +1,6 @@
+import itertools
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.compare import assert_same, feature_records, matrix, records
+from tests.made_up import at, line
 from tests.stops import calls_of, stopped_at
-from tillwise.columns import FEATURES, MEASURES, STORE_FLAGS
+from tillwise.columns import FEATURES, MEASURES, STORE_FLAGS, TICKET_KEY
 from tillwise.operators import groups
 from tillwise.operators import points as points_module
 from tillwise.operators.kmeans import open_vocabulary
 from tillwise.operators.kmeans.fit import Fit, Stopping, refine
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.seeding import Search, best_fits, draw_candidates
+from tillwise.operators.kmeans.rollout import inherit_numbers
+from tillwise.operators.kmeans.sampling import draw_sample
+from tillwise.operators.kmeans.seeding import Search, best_fits
+from tillwise.operators.kmeans.starts import draw_starts
 from tillwise.operators.moments import Scaling
 from tillwise.operators.points import Points, weighted_points
 from tillwise.plans import kmeans_fits
@@ -71,6 +77,40 @@ def test_best_of_trials_matches_brute_force(spark, data_dir, out_dir):
     assert KMeansModel.load(spark, f"{out_dir}/kmeans_model").centres == pytest.approx(centres_of[best])
 
 
+def best_pairing(shared, new, old):
+    size = min(len(new), len(old))
+    choices = itertools.product(itertools.combinations(new, size), itertools.permutations(old, size))
+    pairings = (list(zip(*choice)) for choice in choices)
+    pairs = dict(min(pairings, key=lambda pairing: (-sum(shared[pair] for pair in pairing), pairing)))
+    unused = itertools.count(max(old) + 1)
+    return {segment: pairs[segment] if segment in pairs else next(unused) for segment in new}
+
+
+def test_inherited_numbers_equal_trying_every_pairing():
+    chance = random.Random(0)
+    for _ in range(300):
+        new, old = (sorted(chance.sample(range(-3, 9), chance.randint(1, 5))) for _ in range(2))
+        shared = Counter({pair: chance.choice([0, 0, 1, 2, 7]) for pair in itertools.product(new, old)})
+        assert inherit_numbers(shared, new, old) == best_pairing(shared, new, old)
+
+
+def test_rollout_retags_every_row_and_its_saved_model_agrees(spark, data_dir, out_dir):
+    tickets, old = feature_records(data_dir), read_centres(spark, data_dir)
+    kmeans_fits.kmeans_best_of_trials(spark, data_dir, f"{out_dir}/trials")
+    new = KMeansModel.load(spark, f"{out_dir}/trials/kmeans_model")
+    before, after = (np.take(m.segments, brute_force.nearest(matrix(tickets), m.centres)[0]) for m in (old, new))
+    numbers = best_pairing(Counter(zip(after, before)), new.segments, old.segments)
+    expected = [
+        {name: ticket[name] for name in TICKET_KEY} | {"old_segment": a, "fitted_segment": b, "segment": numbers[b]}
+        for ticket, a, b in zip(tickets, before, after)
+    ]
+    result = kmeans_fits.segment_model_rollout(spark, data_dir, out_dir)
+    assert_same(result, expected)
+    reloaded = KMeansModel.load(spark, f"{out_dir}/kmeans_model").assign(read_features(spark, data_dir))
+    assert_same(reloaded.select(*TICKET_KEY, "segment"), result.select(*TICKET_KEY, "segment"))
+    assert dict(row[:2] for row in spark.read.parquet(f"{out_dir}/segment_pairing").collect()) == numbers
+
+
 def test_fixed_start_elbow_matches_brute_force(spark, data_dir):
     rows, expected = matrix(feature_records(data_dir)), []
     for k in range(1, 10):
@@ -121,6 +161,19 @@ def test_open_vocabulary_equals_spelled_out_flags(spark, data_dir, out_dir, monk
     assert total == pytest.approx(errors.sum())
 
 
+def test_both_plans_of_the_open_vocabulary_find_the_same_model_where_stores_matter(spark, monkeypatch):
+    counts = spark.range(3000).selectExpr(
+        "string(if(id % 10 = 0, id % 70, id % 3)) AS location", "id % 7 / 5 AS a", "1L AS n_rows"
+    )
+    in_memory = open_vocabulary.fit_open_vocabulary(counts, ["a"], "location")
+    monkeypatch.setattr(open_vocabulary, "MAX_VOCABULARY_IN_MEMORY", 2)
+    joined = open_vocabulary.fit_open_vocabulary(counts, ["a"], "location")
+    assert_same(joined.vocabulary, in_memory.vocabulary)
+    assert joined.numeric.centres == pytest.approx(in_memory.numeric.centres)
+    main = joined.assign(counts.where("location IN ('0', '1', '2')")).select("location", "segment").distinct()
+    assert sorted(row.segment for row in main.collect()) == [0, 1, 2]
+
+
 def test_standardised_fit_matches_brute_force(spark, data_dir, out_dir):
     rows, start = matrix(feature_records(data_dir)), read_centres(spark, data_dir)
     offsets, scales = np.r_[rows.mean(axis=0)[:5], np.zeros(9)], np.r_[rows.std(axis=0)[:5], np.ones(9)]
@@ -172,6 +225,18 @@ def test_monthly_refit_goes_on_from_the_last_stored_month(spark, sample_dir, out
     assert len(stored) == 12 - 7
 
 
+def test_monthly_refit_redoes_what_late_lines_or_other_centres_have_changed(spark, tmp_path, out_dir):
+    history = [line(n, count=n % 3, time=at(n % 24, month=1 + n % 4)) for n in range(60)]
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": history})
+    kmeans_fits.kmeans_monthly_refit(spark, data_dir, out_dir)
+    made_up.add_file(data_dir, "ticket_lines", [line(100, count=9, time=at(5, month=3))])
+    with calls_of(Journal, "put") as stored:
+        assert_same(kmeans_fits.kmeans_monthly_refit(spark, data_dir, out_dir), expected_months(spark, data_dir))
+    assert [version["period"] for _, _, version in stored] == ["2025-03-01", "2025-04-01"]
+    made_up.add_file(data_dir, "segment_centres", [(1, *made_up.centre(8))])
+    assert_same(kmeans_fits.kmeans_monthly_refit(spark, data_dir, out_dir), expected_months(spark, data_dir))
+
+
 def test_monthly_refit_spreads_large_months(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(groups, "MAX_ROWS_IN_TASK", 20)
     assert_same(kmeans_fits.kmeans_monthly_refit(spark, odd_dir), expected_months(spark, odd_dir))
@@ -227,13 +292,47 @@ def test_a_fit_that_loses_its_cache_goes_on_from_the_checkpoint_without_the_inpu
     assert reads.value == 100
 
 
-def test_candidates_keep_the_total_weight_and_a_lone_far_point(spark):
+def test_a_sample_keeps_the_total_weight_and_a_lone_far_point(spark):
     rows = spark.range(50_000).selectExpr("if(id = 7, 1e6, id / 1000) AS a")
     with weighted_points(rows, ["a"]) as points:
-        (candidates,) = draw_candidates(points, [None], 500, seed=1)
-    assert len(candidates.weights) == 500
-    assert candidates.weights.sum() == pytest.approx(50_000, rel=0.15)
-    assert candidates.weights[candidates.values[0] == 1e6].tolist() == [1]
+        sample = draw_sample(points, 500, seed=1)
+    assert len(sample.weights) == 500
+    assert sample.weights.sum() == pytest.approx(50_000, rel=0.15)
+    assert sample.weights[sample.values[0] == 1e6].tolist() == [1]
+
+
+def drawn_values(rows, search):
+    starts = search.starts(seed=3)
+    with weighted_points(rows, ["a"]) as points:
+        draw_starts(points, starts)
+    return np.array([start.centres().ravel() for start in starts])
+
+
+def test_random_starts_are_uniform_over_all_rows_and_independent(spark):
+    # A quarter of the rows are one point; the other 15,000 are all different.
+    drawn = drawn_values(spark.range(20_000).selectExpr("greatest(id, 4999) AS a"), Search(2, "random", 1000))
+    assert np.bincount(drawn.ravel().astype(int) // 5000) == pytest.approx([500] * 4, abs=65)
+    assert len(np.unique(drawn)) > 1350 and abs(np.corrcoef(drawn.T)[0, 1]) < 0.1
+
+
+def test_random_starts_take_no_row_twice(spark):
+    drawn = drawn_values(small_table(spark, zip([1, 1, 2, 3]), "a int"), Search(4, "random", 20))
+    assert (np.sort(drawn) == [1, 1, 2, 3]).all()
+
+
+@pytest.mark.parametrize("method", ["k-means++", "random"])
+def test_starts_do_not_depend_on_partitioning_and_can_reach_any_point(spark, monkeypatch, method):
+    rows = spark.range(30_000).selectExpr("if(id = 12345, 1e9, id) AS a")
+    drawn = drawn_values(rows, Search(3, method))
+    monkeypatch.setattr(points_module, "MIN_POINTS_PER_TASK", 100)
+    assert (drawn_values(rows.repartition(7), Search(3, method)) == drawn).all()
+    assert (drawn[:, 1] == 1e9).all() == (method == "k-means++")
+
+
+def test_no_segment_stays_empty_while_there_are_enough_distinct_rows(spark):
+    with weighted_points(spark.range(100_000).selectExpr("if(id < 4, id, 0) AS a"), ["a"]) as points:
+        (fit,) = best_fits(points, [Search(4, "random")])
+    assert fit.sizes.tolist() == [99_997, 1, 1, 1]
 
 
 @pytest.mark.parametrize("method", ["k-means++", "random"])

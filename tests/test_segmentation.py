@@ -182,6 +182,23 @@ def test_full_run_restarted_after_a_stop_leaves_consistent_outputs(spark, odd_di
     assert json.loads(Path(out_dir, "gmm_model", "fit.json").read_text())["converged"]
 
 
+def test_a_configured_run_learns_the_stores_and_its_reports_agree(spark, data_dir, out_dir):
+    result = records(segmentation.segmentation_configured_run(spark, data_dir, out_dir))
+    shared = itemgetter(*TICKET_KEY, *MEASURES)
+    assert sorted(map(shared, result)) == sorted(map(shared, feature_records(data_dir)))
+    counts = Counter((row["location"], row[KMEANS_LABEL]) for row in result)
+    for row in result:
+        assert (row["store"], row["segment_rows"]) == (row["location"], counts[row["location"], row[KMEANS_LABEL]])
+        assert row["dominant"] == (row["segment_rows"] == max(counts[row["location"], label] for label in range(4)))
+
+    stores, labels = sorted({row["location"] for row in result}), [row[KMEANS_LABEL] for row in result]
+    measures = matrix(result, [*MEASURES[:4], "soda", "coffee", "hour"])
+    rows = np.hstack([measures, [[row["location"] == store for store in stores] for row in result]])
+    assert brute_force.nearest(rows, KMeansModel.load(spark, f"{out_dir}/kmeans_model").centres)[0].tolist() == labels
+    assert set(labels) == {0, 1, 2, 3}
+    assert brute_force.scatter(rows, labels) <= 1.01 * brute_force.scatter(rows, measures[:, -1] // 6)
+
+
 def test_a_single_ticket_is_a_test_set_without_a_training_set(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, {"ticket_lines": [line(1)]})
     result = segmentation.segmentation_full_run(spark, data_dir).collect()

@@ -34,7 +34,8 @@ def test_loading_twice_leaves_every_line_once(spark, odd_dir, out_dir):
 
 def test_what_the_features_leave_out_is_set_aside_with_its_reason(spark, odd_dir, out_dir):
     features.ticket_features(spark, odd_dir, out_dir)
-    conflicting = spark.read.parquet(f"{out_dir}/set_aside/conflicting_tickets").collect()
+    stored = spark.read.parquet(f"{out_dir}/tickets")
+    conflicting = stored.where("status != 'ok'").select("ticket_id", "status").distinct().collect()
     assert sorted(conflicting) == [(ticket, "conflicting_counts") for ticket in (401, 403, 406, 9002)]
     incomplete = spark.read.parquet(f"{out_dir}/set_aside/incomplete_lines")
     assert dict(incomplete.select("ticket_id", "status").collect()) == {

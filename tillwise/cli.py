@@ -6,10 +6,12 @@ import argparse
 import datetime
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.splits import SEED
+from tillwise.operators.kmeans.starts import METHODS
 from tillwise.operators.two_gaussians.fit import Limits
 from tillwise.operators.two_gaussians.model import DEFAULT_START, Parameters
 from tillwise.plans import (
@@ -34,7 +36,7 @@ _JOB_MODULES = (
 # The job parameters that can be given as options, and how to read them.
 _OPTIONS = {
     **dict.fromkeys(("out_dir", "method", "report_name", "vocabulary_path"), str),
-    **dict.fromkeys(("seed", "k", "count", "files_per_batch"), int),
+    **dict.fromkeys(("seed", "k", "count", "files_per_batch", "sample_size", "min_rows"), int),
     **dict.fromkeys(("test_share", "share"), float),
     **dict.fromkeys(("first", "last"), datetime.date.fromisoformat),
 }
@@ -53,9 +55,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def segment(spark: SparkSession, path: str, out_dir: str, file_format: str, seed: int) -> DataFrame:
+def segment(spark: SparkSession, path: str, out_dir: str, file_format: str, **settings: Any) -> DataFrame:
     """Run the whole segmentation on any table of order lines."""
-    return segmentation.run_segmentation(read_lines(spark, path, file_format), out_dir, seed)
+    order_lines = read_lines(spark, path, file_format)
+    return segmentation.run_segmentation(order_lines, out_dir, segmentation.Settings(**settings)).all_profiles()
 
 
 def fit_column(
@@ -101,7 +104,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("path", help="the input file or folder")
         command.add_argument("out_dir", help="the folder for everything that the job writes")
         command.add_argument("--file-format", default="parquet", choices=("parquet", "orc", "csv", "json"))
-    on_lines.add_argument("--seed", type=int, default=SEED)
+    on_lines.add_argument("--k", type=int, help="the number of segments")
+    on_lines.add_argument("--method", choices=METHODS, help="how the starting centres are drawn")
+    on_lines.add_argument("--menu", nargs="+", help="the items that have a feature")
+    on_lines.add_argument("--stores", nargs="+", help="the locations that have a flag")
+    on_lines.add_argument("--learn-stores", dest="stores", action="store_const", help="give every location a flag")
+    on_lines.add_argument("--seed", type=int)
+    on_lines.set_defaults(**asdict(segmentation.Settings()))
     on_column.add_argument("--column", required=True)
     on_column.add_argument("--keep", nargs="+", help="the columns that identify a row in the gamma trace")
     on_column.add_argument("--start", type=float, nargs=5, default=DEFAULT_START, metavar=Parameters._fields)

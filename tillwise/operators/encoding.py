@@ -13,21 +13,36 @@ from tillwise.operators.joins import lookup_join
 from tillwise.operators.ranking import with_rows_before
 
 
+def flag_names(values: Sequence[str], prefix: str) -> dict[str, str]:
+    """Each value's column, ``prefix + value``, with underscores where Spark would misread or confuse the name.
+
+    Spark ignores case in names, and takes ``${`` for the start of a variable.
+    """
+    names, taken = {}, set()
+    for value in values:
+        names[value] = (prefix + value).replace("${", "$_{")
+        while names[value].upper().casefold() in taken:
+            names[value] += "_"
+        taken.add(names[value].upper().casefold())
+    return names
+
+
 def with_flag_columns(
     rows: DataFrame, column: str, values: Sequence[str], prefix: str, strict: bool = False
 ) -> DataFrame:
-    """Add a 0/1 column ``prefix + value`` per value. Any other value gives all zeros, or an error if ``strict``."""
+    """Add the 0/1 columns of ``flag_names``. Any other value gives all zeros, or an error if ``strict``."""
     value_of_row = identifier(column)
     if strict:
         refusal = f"raise_error(concat({text(f'unknown {column}: ')}, coalesce({value_of_row}, 'null')))"
         value_of_row = f"if({value_of_row} IN ({', '.join(map(text, values))}), {value_of_row}, {refusal})"
-    return rows.selectExpr("*", *(f"int({value_of_row} <=> {text(v)}) AS {identifier(prefix + v)}" for v in values))
+    flags = flag_names(values, prefix).items()
+    return rows.selectExpr("*", *(f"int({value_of_row} <=> {text(v)}) AS {identifier(name)}" for v, name in flags))
 
 
 def flagged_value(values: Sequence[str], prefix: str) -> Column:
     """The value whose flag column is 1: null if none is, the last one if several are."""
-    cases = " ".join(f"WHEN {identifier(prefix + value)} = 1 THEN {text(value)}" for value in reversed(values))
-    return F.expr(f"CASE {cases} END")
+    cases = [f"WHEN {identifier(name)} = 1 THEN {text(value)}" for value, name in flag_names(values, prefix).items()]
+    return F.expr(f"CASE {' '.join(reversed(cases))} END" if cases else "string(NULL)")
 
 
 def learn_vocabulary(rows: DataFrame, column: str) -> DataFrame:

@@ -7,6 +7,8 @@ centres are far beyond what code generation handles, so a block is scored by mat
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
@@ -17,6 +19,10 @@ from tillwise.operators.points import Block, Points
 
 # Squared distances this close count as tied, so that rounding never decides between equally near centres.
 TIE = 1e-9
+# Inertias within this share of the lowest are equally good.
+INERTIA_TIE = 1e-9
+# Models are scored together as long as their distances to a block are at most this many numbers.
+_STACK_CELLS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -82,20 +88,24 @@ class Fit:
 
 
 def refine(
-    points: Points,
+    points: Points | Block,
     fits: Sequence[Fit],
     stopping: Stopping = Stopping(),
     after_pass: Callable[[], None] = lambda: None,
 ) -> Sequence[Fit]:
-    """Run the fits to their end on the cluster, one Spark job per round; each stops on its own."""
-    _iterate(fits, lambda pending: points.summarise(lambda block: _tally(block, pending)), stopping, after_pass)
+    """Run the fits to their end, each stopping on its own; over ``Points``, a round is one Spark job."""
+    while pending := [fit for fit in fits if fit.sizes is None]:
+        ends = np.cumsum([len(fit.centres) for fit in pending])
+        for fit, totals in zip(pending, np.split(points.summarise(lambda block: _tally(block, pending)), ends)):
+            fit.advance(totals, stopping)
+        after_pass()
     return fits
 
 
-def refine_block(block: Block, fits: Sequence[Fit], stopping: Stopping = Stopping()) -> Sequence[Fit]:
-    """Run the fits to their end on one block of bounded size."""
-    _iterate(fits, lambda pending: _tally(block, pending), stopping, lambda: None)
-    return fits
+def first_best[Finished](fits: Sequence[Finished]) -> Finished:
+    """The first of the fits whose inertia is the lowest, but for rounding."""
+    lowest = min(fit.inertia for fit in fits)
+    return next(fit for fit in fits if fit.inertia <= lowest + abs(lowest) * INERTIA_TIE)
 
 
 def score(points: Points, models: Sequence[KMeansModel]) -> Sequence[Fit]:
@@ -117,7 +127,21 @@ def refine_resumably(points: Points, start: KMeansModel, progress_dir: str, stop
     return refine(points, [fit], stopping, note_progress)[0]
 
 
-def relative_distances(block: Block, centres: np.ndarray) -> np.ndarray:
+def memberships(block: Block, centres: np.ndarray, n_models: int = 1) -> np.ndarray:
+    """A row per centre with 1 for the points that take it; of tied centres, the first.
+
+    The centres may be those of several equally large models in a row, and a point then takes one of each.
+    """
+    distances = _relative_distances(block, centres).reshape(n_models, -1, len(block.weights))
+    nearest = distances <= distances.min(axis=1, keepdims=True) + TIE
+    free = ~nearest[:, 0]
+    for rows in nearest.swapaxes(0, 1)[1:]:
+        rows &= free
+        free ^= rows
+    return nearest.reshape(len(centres), -1).astype(float)
+
+
+def _relative_distances(block: Block, centres: np.ndarray) -> np.ndarray:
     """Squared distances with a row per centre, less a term that is the same for all centres of a point."""
     origin, values = block.centred
     dense, flags = centres[:, : len(origin)] - origin, centres[:, len(origin) :]
@@ -128,51 +152,35 @@ def relative_distances(block: Block, centres: np.ndarray) -> np.ndarray:
     return distances
 
 
-def memberships(block: Block, centres: np.ndarray) -> np.ndarray:
-    """A row per centre with 1 for the points that take it; of tied centres, the first."""
-    distances = relative_distances(block, centres)
-    nearest = distances <= distances.min(axis=0) + TIE
-    free = ~nearest[0]
-    for row in nearest[1:]:
-        row &= free
-        free ^= row
-    return nearest.astype(float)
-
-
-def _iterate(
-    fits: Sequence[Fit],
-    tally: Callable[[list[Fit]], np.ndarray],
-    stopping: Stopping,
-    after_pass: Callable[[], None],
-) -> None:
-    while pending := [fit for fit in fits if fit.sizes is None]:
-        ends = np.cumsum([len(fit.centres) for fit in pending])
-        for fit, totals in zip(pending, np.split(tally(pending), ends)):
-            fit.advance(totals, stopping)
-        after_pass()
-
-
 def _tally(block: Block, fits: list[Fit]) -> np.ndarray:
     """A row per centre of each fit: the weight, the squared error and the coordinate sums of its points."""
     blocks = {group: block.of_group(group) for group in {fit.group for fit in fits}}
-    return np.vstack([_tally_one(blocks[fit.group], fit) for fit in fits])
-
-
-def _tally_one(block: Block, fit: Fit) -> np.ndarray:
-    k, width = fit.centres.shape
-    n_dense = len(block.values)
-    totals = np.zeros((k, 2 + width))
+    alike, totals = defaultdict(list), {}
+    for fit in fits:
+        alike[fit.group, len(fit.centres)].append(fit)
+    for (group, k), members in alike.items():
+        height = max(1, _STACK_CELLS // (k * len(blocks[group].weights) or 1))
+        for stack in itertools.batched(members, height):
+            totals.update(zip(stack, _tally_stack(blocks[group], stack)))
+    return np.vstack([totals[fit] for fit in fits])
+
+
+def _tally_stack(block: Block, fits: Sequence[Fit]) -> list[np.ndarray]:
+    centres, n_dense = np.vstack([fit.centres for fit in fits]), len(block.values)
+    totals = np.zeros((len(centres), 2 + centres.shape[1]))
     if not len(block.weights):
-        return totals
-    taken = memberships(block, fit.centres)
+        return np.split(totals, len(fits))
+    taken, n_slots = memberships(block, centres, len(fits)), centres.shape[1] - n_dense
     totals[:, 0] = taken @ block.weights
     totals[:, 2 : 2 + n_dense] = taken @ block.weighted_values.T
     if block.slots is not None:
-        totals[:, 2 + n_dense :] = [np.bincount(block.slots, row * block.weights, width - n_dense) for row in taken]
-    # Errors double the work, and only the first and the last pass use them.
-    if fit.stopped or fit.threshold is None:
-        totals[:, 1] = taken @ (block.weights * _squared_errors(block, fit.centres, taken))
-    return totals
+        totals[:, 2 + n_dense :] = [np.bincount(block.slots, row * block.weights, n_slots) for row in taken]
+    by_fit = np.split(totals, len(fits))
+    for fit, own_totals, own in zip(fits, by_fit, np.split(taken, len(fits))):
+        # Errors double the work, and only the first and the last pass use them.
+        if fit.stopped or fit.threshold is None:
+            own_totals[:, 1] = own @ (block.weights * _squared_errors(block, fit.centres, own))
+    return by_fit
 
 
 def _squared_errors(block: Block, centres: np.ndarray, taken: np.ndarray) -> np.ndarray:

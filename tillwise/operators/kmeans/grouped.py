@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterator, Sequence
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.columns import WEIGHT
 from tillwise.functions.sqltext import identifier
 from tillwise.operators import groups
-from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block
+from tillwise.operators.kmeans.fit import Fit, Stopping, refine
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.points import Block, Points, block_columns
 from tillwise.operators.profiles import count_rows
-from tillwise.sources.storage import Journal, cached, cut_lineage
+from tillwise.sources.storage import Folder, Journal, cached, cut_lineage
 from tillwise.sources.tables import arrow_schema, arrow_table, fields, small_table
 
 
@@ -38,28 +40,32 @@ def refine_per_group(rows: DataFrame, key: str, start: KMeansModel, stopping: St
 
 
 def refine_period_by_period(
-    rows: DataFrame, period: str, start: KMeansModel, versions: Journal, stopping: Stopping = Stopping()
+    rows: DataFrame, period: str, start: KMeansModel, folder: str, stopping: Stopping = Stopping()
 ) -> DataFrame:
     """Fit each period, a date column, from the model of the period before, and measure each centre's ``drift``.
 
-    Every model is kept in ``versions``. Periods up to the last one stored there are not fitted again.
+    Every model is kept in ``folder`` under its period and a digest of its start and its rows. A later run reuses
+    it only while both are the same, so it fits from the first period that changed. ``current.json`` holds the
+    models of the last finished run.
     """
-    history = [versions.get(number) for number in range(versions.length())]
-    if history:
-        rows = rows.where(F.col(period) > F.lit(history[-1]["period"]).cast("date"))
+    spark, history = rows.sparkSession, []
     table = cut_lineage(count_rows(rows, period, *map(identifier, start.features)))
+    census = (F.count("*"), F.sum(WEIGHT), F.bit_xor(F.xxhash64(*map(identifier, table.columns))))
     # Sorted, so that the cache can skip the batches of the other periods.
     with cached(table.sortWithinPartitions(period)) as points:
-        for day, n_points in sorted(points.groupBy(period).count().collect()):
+        for day, n_points, *fingerprint in sorted(points.groupBy(period).agg(*census).collect()):
             model = KMeansModel.from_document(history[-1]["model"]) if history else start
-            fit = _refine_small_groups if n_points <= groups.MAX_ROWS_IN_TASK else _refine_groups
-            fitted = fit(points.where(F.col(period) == F.lit(str(day)).cast("date")), period, model, stopping)
-            history.append(_version(day, model, fitted))
-            versions.add(history[-1])
+            stored = Journal.of_job(spark, f"{folder}/{day}", [model.to_document(), fingerprint, astuple(stopping)])
+            if not stored.has(0):
+                fit = _refine_small_groups if n_points <= groups.MAX_ROWS_IN_TASK else _refine_groups
+                fitted = fit(points.where(F.col(period) == F.lit(str(day)).cast("date")), period, model, stopping)
+                stored.put(0, _version(day, model, fitted))
+            history.append(stored.get(0))
+    Folder(spark, folder).write("current.json", history)
 
     centre = fields(start.features, "double")
     schema = f"{period} date, segment bigint, {centre}, n_rows bigint, drift double, rounds int"
-    return small_table(rows.sparkSession, (row for version in history for row in _version_rows(version)), schema)
+    return small_table(spark, (row for version in history for row in _version_rows(version)), schema)
 
 
 def _refine_groups(points: DataFrame, key: str, start: KMeansModel, stopping: Stopping) -> DataFrame:
@@ -82,7 +88,7 @@ def _refine_small_groups(points: DataFrame, key: str, start: KMeansModel, stoppi
     in_arrow = arrow_schema(schema)
 
     def fit_group(group: pa.Table) -> pa.Table:
-        (fit,) = refine_block(Block.from_arrow(group), [Fit(start.centres)], stopping)
+        (fit,) = refine(Block.from_arrow(group), [Fit(start.centres)], stopping)
         return arrow_table(((group[key][0].as_py(), *row) for row in segment_rows(start.segments, fit)), in_arrow)
 
     return block_columns(points, start.features, key).groupBy(key).applyInArrow(fit_group, schema)

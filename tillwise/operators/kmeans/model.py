@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,10 @@ _FILE = "centres.json"
 
 @dataclass(frozen=True, eq=False)
 class KMeansModel:
-    """One centre per segment over the named features. Segments ascend, and a tie goes to the lowest."""
+    """One centre per segment over the named features.
+
+    A tie goes to the segment that is listed first, which is the lowest unless the model was ``renumbered``.
+    """
 
     features: tuple[str, ...]
     segments: tuple[int, ...]
@@ -30,8 +33,8 @@ class KMeansModel:
     def __post_init__(self) -> None:
         if not self.segments:
             raise ValueError("a model needs at least one centre")
-        if list(self.segments) != sorted(set(self.segments)):
-            raise ValueError("segment numbers must be distinct and ascending")
+        if len(set(self.segments)) < len(self.segments):
+            raise ValueError("segment numbers must be distinct")
         if self.centres.shape != (len(self.segments), len(self.features)):
             raise ValueError("a model needs one value per segment and feature")
         if not np.isfinite(self.centres).all():
@@ -85,6 +88,10 @@ class KMeansModel:
         """The same segments with other centres."""
         return KMeansModel(self.features, self.segments, np.array(centres, dtype=float))
 
+    def renumbered(self, numbers: Mapping[int, int]) -> KMeansModel:
+        """The same centres under other numbers. They keep their order, so every tie goes to the same centre."""
+        return KMeansModel(self.features, tuple(numbers[segment] for segment in self.segments), self.centres)
+
     def assign(self, rows: DataFrame, extra_distances: Sequence[str] = ()) -> DataFrame:
         """Add the nearest ``segment``, its ``squared_distance`` and the ``margin`` to the next nearest.
 

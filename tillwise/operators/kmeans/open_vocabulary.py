@@ -7,7 +7,6 @@ squared shares. The work per row therefore doesn't grow with the vocabulary.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,20 +16,20 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import WEIGHT
 from tillwise.functions.sqltext import double, identifier, text
+from tillwise.operators.encoding import learn_vocabulary, with_positions
 from tillwise.operators.joins import lookup_join
-from tillwise.operators.kmeans.fit import Stopping
+from tillwise.operators.kmeans.fit import Fit, first_best, refine
+from tillwise.operators.kmeans.joined_shares import refine_by_joins
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.kmeans.seeding import Search, best_fits, run_restarts
-from tillwise.operators.points import weighted_points
-from tillwise.operators.profiles import profile
+from tillwise.operators.kmeans.seeding import Search
+from tillwise.operators.kmeans.starts import draw_starts
+from tillwise.operators.points import SLOT, weighted_points
 from tillwise.operators.splits import SEED
 from tillwise.sources.storage import Folder, cut_lineage
-from tillwise.sources.tables import fields, small_table, write_table
+from tillwise.sources.tables import small_table, write_table
 
-# Up to this size the shares travel with every pass; beyond it they stay in a table and are joined.
+# Up to this size the shares travel with every pass; beyond it they are joined. The model is the same either way.
 MAX_VOCABULARY_IN_MEMORY = 20_000
-# A fit by joins ends with the first round that lowers the inertia by less than this share.
-MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,56 +96,25 @@ def fit_open_vocabulary(
     counts: DataFrame, features: Sequence[str], category: str, search: Search = Search(), seed: int = SEED
 ) -> OpenVocabularyModel | None:
     """Fit a stored table of weighted rows whose ``category`` is never null; None if there are no rows."""
-    values = counts.select(category).distinct().limit(MAX_VOCABULARY_IN_MEMORY + 1).collect()
-    if len(values) > MAX_VOCABULARY_IN_MEMORY:
-        return _fit_by_joins(counts, features, category, search, seed)
-    if not values:
+    vocabulary = cut_lineage(learn_vocabulary(counts, category))
+    size, starts = vocabulary.count(), search.starts(seed)
+    if not size:
         return None
 
-    spark, vocabulary = counts.sparkSession, sorted(row[category] for row in values)
-    positions = small_table(spark, enumerate(vocabulary), f"_position int, {identifier(category)} string")
-    placed = counts.join(F.broadcast(positions), category)
-    with weighted_points(placed, features, weight=WEIGHT, slot=F.col("_position"), n_slots=len(vocabulary)) as points:
-        (fit,) = best_fits(points, [search], seed)
-    numeric, shares = np.hsplit(fit.centres, [len(features)])
-    table = small_table(spark, zip(vocabulary, *shares), _vocabulary_schema(category, search.k))
-    return OpenVocabularyModel(KMeansModel.numbered(features, numeric), table, np.square(shares).sum(axis=1).tolist())
-
-
-def _fit_by_joins(
-    counts: DataFrame, features: Sequence[str], category: str, search: Search, seed: int
-) -> OpenVocabularyModel:
-    """Run the restarts on the numeric features alone, then refine each distinct outcome with the flags."""
-    with weighted_points(counts, features, weight=WEIGHT) as points:
-        (fits,) = run_restarts(points, [search], seed)
-    starts = sorted({tuple(sorted(map(tuple, fit.centres))) for fit in fits})
-    no_shares = small_table(counts.sparkSession, [], _vocabulary_schema(category, search.k))
-    models = (OpenVocabularyModel(KMeansModel.numbered(features, s), no_shares, [0.0] * search.k) for s in starts)
-    return min((_refine_by_joins(counts, model) for model in models), key=lambda outcome: outcome[1])[0]
-
-
-def _refine_by_joins(counts: DataFrame, start: OpenVocabularyModel) -> tuple[OpenVocabularyModel, float]:
-    # The start has no shares yet, so its inertia leaves out the flags and is not compared with.
-    (model, _), before = _round(counts, start), math.inf
-    for _ in range(Stopping.max_rounds):
-        model, inertia = _round(counts, model)
-        if inertia >= before * (1 - MIN_GAIN):
-            break
-        before = inertia
-    return model, inertia
-
-
-def _round(counts: DataFrame, model: OpenVocabularyModel) -> tuple[OpenVocabularyModel, float]:
-    """The model with every centre at the mean of its rows, and the inertia before that move."""
-    tagged, names = cut_lineage(model.assign(counts)), _share_names(len(model.norms))
-    summaries = {"squared_distance": "sum", **dict.fromkeys(model.numeric.features, "mean")}
-    centres, shares, inertia = model.numeric.centres.copy(), [f"coalesce(max({name}), 0)" for name in names], 0.0
-    for segment, size, error, *mean in profile(tagged, "segment", summaries, weighted=True).collect():
-        centres[segment], shares[segment] = mean, _share_of(segment, size)
-        inertia += error
-    vocabulary = cut_lineage(tagged.groupBy(model.category).agg(*map(F.expr, shares)).toDF(model.category, *names))
-    norms = vocabulary.selectExpr(*(f"sum({name} * {name})" for name in names)).first()
-    return OpenVocabularyModel(model.numeric.moved_to(centres), vocabulary, list(norms)), inertia
+    placed = with_positions(counts, vocabulary, category)
+    with weighted_points(placed, features, weight=WEIGHT, slot=F.col("position"), n_slots=size) as points:
+        draw_starts(points, starts)
+        if size > MAX_VOCABULARY_IN_MEMORY:
+            joined = first_best(refine_by_joins(points, starts))
+            numeric, norms, shares = joined.centres, joined.norms, joined.shares
+        else:
+            fit = first_best(refine(points, [Fit(start.centres(size)) for start in starts]))
+            numeric, flags = np.hsplit(fit.centres, [len(features)])
+            norms = np.square(flags).sum(axis=1)
+            shares = small_table(counts.sparkSession, enumerate(flags.T), f"{SLOT} int, shares array<double>")
+    columns = (F.col("shares")[segment].alias(name) for segment, name in enumerate(_share_names(search.k)))
+    table = vocabulary.join(shares, F.col("position") == F.col(SLOT)).select(category, *columns)
+    return OpenVocabularyModel(KMeansModel.numbered(features, numeric), cut_lineage(table), norms.tolist())
 
 
 def _share_of(segment: int, size: int) -> str:
@@ -156,7 +124,3 @@ def _share_of(segment: int, size: int) -> str:
 
 def _share_names(k: int) -> list[str]:
     return [f"share_{segment}" for segment in range(k)]
-
-
-def _vocabulary_schema(category: str, k: int) -> str:
-    return f"{identifier(category)} string, {fields(_share_names(k), 'double')}"

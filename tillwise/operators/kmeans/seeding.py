@@ -1,50 +1,28 @@
-"""Seeded k-means: choosing starting centres, and keeping the best of several restarts.
-
-As in the parallel form of k-means++ (Bahmani et al., 2012), Spark first draws a bounded set of weighted
-candidates that favours far points, and the starts are found among those. The draw is the lightweight coreset
-of Bachem, Lucic and Krause (2018), taken by priority sampling (Duffield, Lund and Thorup, 2007). The
-candidates only choose where a fit begins; every fit then runs over all points.
-"""
+"""Seeded k-means: several restarts from independently drawn centres, of which the best is kept."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-
-import numpy as np
-from pyspark.sql import functions as F
 
-from tillwise.columns import WEIGHT
-from tillwise.functions.distance import squared_distance
-from tillwise.functions.sqltext import double, identifier
-from tillwise.operators.kmeans.fit import Fit, Stopping, refine, refine_block, relative_distances
-from tillwise.operators.points import Block, Points, block_columns
+from tillwise.operators.kmeans.fit import Fit, Stopping, refine
+from tillwise.operators.kmeans.starts import METHODS, Start, draw_starts
+from tillwise.operators.points import Points
 from tillwise.operators.splits import SEED
-from tillwise.session import concurrently
 
 # The usual number of segments, and the numbers that a sweep compares.
 SEGMENTS = 3
 SWEEP_SIZES = range(1, 10)
 
-METHODS = ("k-means++", "random")
-CANDIDATES = 4096
-_ON_CANDIDATES = Stopping(max_rounds=30)
-
 
 @dataclass(frozen=True)
 class Search:
-    """The search for one model: ``k`` centres from ``restarts`` starts, over one group of the points or all.
-
-    With ``presettle``, each start is first refined on the candidates, which saves most passes over the points.
-    """
+    """The search for one model: ``k`` centres from ``restarts`` starts, over one group of the points or all."""
 
     k: int = SEGMENTS
     method: str = "k-means++"
     restarts: int = 10
     group: int | None = None
-    presettle: bool = True
 
     def __post_init__(self) -> None:
         if self.k < 1 or self.restarts < 1:
@@ -52,29 +30,32 @@ class Search:
         if self.method not in METHODS:
             raise ValueError(f"the start method must be one of {', '.join(METHODS)}, not {self.method!r}")
 
+    def starts(self, seed: int) -> list[Start]:
+        """The starts that are yet to be drawn, each with a random stream of its own."""
+        key = (seed % 2**64, self.k, METHODS.index(self.method), 0 if self.group is None else self.group % 2**32 + 1)
+        return [Start(self.k, self.method, self.group, (*key, restart)) for restart in range(self.restarts)]
+
 
 def run_restarts(
     points: Points, searches: Sequence[Search], seed: int = SEED, stopping: Stopping = Stopping()
 ) -> list[list[Fit]]:
-    """Fit every restart of every search, all in shared passes. A search over no rows has no fits."""
-    groups = list(dict.fromkeys(search.group for search in searches if points.has_rows(search.group)))
-    candidates = dict(zip(groups, draw_candidates(points, groups, CANDIDATES, seed)))
-
-    def fits_of(search: Search) -> list[Fit]:
-        if search.group not in candidates:
-            return []
-        return [Fit(centres, search.group) for centres in choose_starts(candidates[search.group], search, seed)]
-
-    restarts = [fits_of(search) for search in searches]
-    refine(points, [fit for fits in restarts for fit in fits], stopping)
-    return restarts
+    """Draw and fit every restart of every search, all in shared passes. A search over no rows has no fits."""
+    starts = {search: search.starts(seed) for search in searches if points.has_rows(search.group)}
+    draw_starts(points, [start for own in starts.values() for start in own])
+    fits = {search: [Fit(one.centres(points.n_slots), one.group) for one in own] for search, own in starts.items()}
+    refine(points, [fit for own in fits.values() for fit in own], stopping)
+    return [fits.get(search, []) for search in searches]
 
 
 def best_fits(
     points: Points, searches: Sequence[Search], seed: int = SEED, stopping: Stopping = Stopping()
 ) -> list[Fit | None]:
-    """The best restart of each search, or None for a search over no rows."""
-    return [best_of(fits) if fits else None for fits in run_restarts(points, searches, seed, stopping)]
+    """The best restart of each search, or None for a search over no rows.
+
+    Over points without slots, a segment is empty only if there are fewer distinct points than segments.
+    """
+    restarts = run_restarts(points, searches, seed, stopping)
+    return [_without_empty_segments(points, best_of(fits), seed, stopping) if fits else None for fits in restarts]
 
 
 def best_of(fits: Sequence[Fit]) -> Fit:
@@ -86,62 +67,13 @@ def best_of(fits: Sequence[Fit]) -> Fit:
     )
 
 
-def fit_on_sample(points: Points, search: Search, size: int, seed: int = SEED) -> np.ndarray:
-    """Centres fitted to a weighted sample of at most ``size`` points, with no iteration over the rest."""
-    (sample,) = draw_candidates(points, [search.group], size, seed)
-    return best_of(refine_block(sample, [Fit(centres) for centres in choose_starts(sample, search, seed)])).centres
-
-
-def draw_candidates(points: Points, groups: Sequence[int | None], size: int, seed: int) -> list[Block]:
-    """For each group, at most ``size`` points whose weights estimate the whole group without bias."""
-    overall = refine(points, [Fit(np.zeros((1, points.width)), group, stopped=True) for group in groups])
-    return concurrently(points.table.sparkSession, *(partial(_draw, points, fit, size, seed) for fit in overall))
-
-
-def choose_starts(candidates: Block, search: Search, seed: int) -> list[np.ndarray]:
-    """Starting centres for each restart, from independent random streams."""
-    streams = np.random.default_rng([seed % 2**64, search.k, METHODS.index(search.method)]).spawn(search.restarts)
-    choose_rows = _uniform_rows if search.method == "random" else _far_rows
-    fits = [Fit(candidates.vectors(choose_rows(candidates, search.k, stream))) for stream in streams]
-    if search.presettle:
-        refine_block(candidates, fits, _ON_CANDIDATES)
-    return [fit.centres for fit in fits]
-
-
-def _draw(points: Points, overall: Fit, size: int, seed: int) -> Block:
-    """Half of a point's importance is its share of the rows, half its share of the scatter about the mean."""
-    distance = squared_distance(points.features, overall.means[0, : len(points.features)])
-    share = f"{double(1 / overall.sizes[0])} + ({distance}) / {double(overall.scatter[0] or 1)}"
-    identity = ", ".join(identifier(name) for name in points.table.columns if name != WEIGHT)
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, {identity}), 11) + 1) / {double(2**53)}"
-    ranked = points.of_group(overall.group).selectExpr("*", f"{WEIGHT} * ({share}) AS _importance")
-    drawn = ranked.withColumn("_priority", F.expr(f"_importance / ({uniform})"))
-    drawn = block_columns(drawn, points.features, "_importance", "_priority")
-    top = drawn.orderBy(F.desc("_priority")).limit(size + 1).toArrow()
-
-    first_left_out = top["_priority"][size].as_py() if len(top) > size else 0.0
-    block = Block.from_arrow(top[:size], points.n_slots)
-    inverse_chance = np.maximum(1, first_left_out / np.asarray(top["_importance"][:size]))
-    return replace(block, weights=block.weights * inverse_chance)
-
-
-def _uniform_rows(candidates: Block, k: int, stream: np.random.Generator) -> np.ndarray:
-    n = len(candidates.weights)
-    return stream.choice(n, k, replace=k > n, p=candidates.weights / candidates.weights.sum())
-
-
-def _far_rows(candidates: Block, k: int, stream: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: draw a few rows by their squared distance to the centres so far, and keep the best."""
-    chosen = _uniform_rows(candidates, 1, stream)
-    nearest = _distances_from(candidates, chosen)[0]
-    for _ in range(1, k):
-        mass = candidates.weights * nearest if nearest.any() else candidates.weights
-        tried = stream.choice(len(mass), 2 + int(math.log(k)), p=mass / mass.sum())
-        outcomes = np.minimum(nearest, _distances_from(candidates, tried))
-        best = np.argmin(outcomes @ candidates.weights)
-        chosen, nearest = np.append(chosen, tried[best]), outcomes[best]
-    return chosen
-
-
-def _distances_from(candidates: Block, rows: np.ndarray) -> np.ndarray:
-    return np.maximum(relative_distances(candidates, candidates.vectors(rows)) + candidates.squared_norms, 0)
+def _without_empty_segments(points: Points, fit: Fit, seed: int, stopping: Stopping) -> Fit:
+    """Draw far rows in place of the centres that attract none, and fit on, for as long as that helps."""
+    while fit.inertia and not fit.sizes.all() and not points.n_slots:
+        start = Start(len(fit.centres), "k-means++", fit.group, (seed % 2**64,), fit.centres[None, fit.sizes > 0])
+        draw_starts(points, [start])
+        again = best_of(refine(points, [Fit(start.centres(), fit.group)], stopping))
+        if again.inertia >= fit.inertia:
+            break
+        fit = again
+    return fit

@@ -6,14 +6,16 @@ that and takes no starting model. Here a small constant on every diagonal keeps
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tillwise.operators.kmeans.fit import memberships
+from tillwise.operators.kmeans.fit import Fit, memberships
 from tillwise.operators.kmeans.seeding import Search, best_fits
+from tillwise.operators.kmeans.starts import draw_starts
 from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.moments import FREE_SUMS, MEANS, SCATTERS, WEIGHTS, block_moments, merge_moments
 from tillwise.operators.points import Block, Points
@@ -22,6 +24,8 @@ from tillwise.sources.storage import Folder
 
 # A component whose posteriors sum to less keeps its mean and covariance.
 MIN_COMPONENT_ROWS = 1e-6
+# The labellings that are tried beside one that outliers have led astray.
+RETRIES = 4
 
 
 @dataclass(frozen=True)
@@ -110,29 +114,35 @@ def fit_from_centres(
 
 
 def fit_seeded(
-    points: Points,
-    sizes: Sequence[int],
-    seed: int = SEED,
-    baseline: Callable[[int], np.ndarray] | None = None,
-    settings: MixtureSettings = MixtureSettings(),
+    points: Points, sizes: Sequence[int], seed: int = SEED, settings: MixtureSettings = MixtureSettings()
 ) -> Sequence[MixtureFit]:
-    """Fit a mixture for each number of components, starting from one seeded k-means labelling; none without rows.
-
-    k-means may spend its segments on a few outliers. ``baseline`` gives the centres of an obvious labelling with
-    k segments, and a fit that ends up less likely than even that labelling is started again from it.
-    """
+    """Fit a mixture for each number of components, starting from a seeded k-means labelling; none without rows."""
     if not points.has_rows():
         return []
-    labellings = best_fits(points, [Search(k, restarts=1) for k in sizes], seed)
-    fits = fit_from_centres(points, [fit.centres for fit in labellings], settings)
-    if baseline is None:
-        return fits
-    obvious = fit_from_centres(points, [baseline(k) for k in sizes], replace(settings, max_rounds=0))
-    kept = [
-        fit if fit.mean_log_likelihood >= floor.mean_log_likelihood - settings.tolerance else MixtureFit(floor.model)
-        for fit, floor in zip(fits, obvious)
+    return fit_from_labellings(points, best_fits(points, [labelling_search(k) for k in sizes], seed), seed, settings)
+
+
+def labelling_search(k: int) -> Search:
+    """The k-means search that gives a mixture its start."""
+    return Search(k, restarts=1)
+
+
+def fit_from_labellings(
+    points: Points, labellings: Sequence[Fit], seed: int = SEED, settings: MixtureSettings = MixtureSettings()
+) -> list[MixtureFit]:
+    """Fit a mixture from each finished k-means fit.
+
+    k-means may spend a segment on a few outliers. Where one has too few rows for a covariance, further seeded
+    labellings, by the nearest of some random rows, are fitted in the same passes, and the likeliest mixture is kept.
+    """
+    retries = [
+        Search(len(fit.centres), "random", RETRIES).starts(seed) if fit.sizes.min() <= points.width else []
+        for fit in labellings
     ]
-    return refine_mixtures(points, kept, settings)
+    draw_starts(points, [start for starts in retries for start in starts])
+    tried = [[fit.centres, *(start.centres() for start in starts)] for fit, starts in zip(labellings, retries)]
+    fits = iter(fit_from_centres(points, [centres for own in tried for centres in own], settings))
+    return [max(itertools.islice(fits, len(own)), key=lambda fit: fit.mean_log_likelihood) for own in tried]
 
 
 def _outline(features: tuple[str, ...], centres: np.ndarray) -> MixtureModel:
@@ -170,5 +180,10 @@ def _maximise(model: MixtureModel, moments: np.ndarray, ridge: float) -> Mixture
 
 
 def _regularised(covariance: np.ndarray, ridge: float) -> np.ndarray:
-    """Add the ridge; beside a variance so large that rounding would swallow it, add a trillionth of that instead."""
-    return (covariance + covariance.T) / 2 + np.diag(np.maximum(ridge, 1e-12 * covariance.diagonal()))
+    """Add the ridge. Only if rounding swallows it and leaves no Cholesky factor, add a trillionth of each variance."""
+    ridged = (covariance + covariance.T) / 2 + ridge * np.eye(len(covariance))
+    try:
+        np.linalg.cholesky(ridged)
+    except np.linalg.LinAlgError:
+        return ridged + np.diag(1e-12 * covariance.diagonal())
+    return ridged

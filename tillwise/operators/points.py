@@ -7,7 +7,6 @@ table is simply large, and everything below still works on it partition by parti
 
 from __future__ import annotations
 
-import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -25,6 +24,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 import tillwise
 from tillwise.columns import WEIGHT
+from tillwise.functions.hashing import GOLDEN, scramble
 from tillwise.functions.sqltext import identifier
 from tillwise.sources.storage import Journal, cached, cut_lineage
 
@@ -54,15 +54,14 @@ class Block:
     weights: np.ndarray
     groups: np.ndarray | None = None
     slots: np.ndarray | None = None
-    n_slots: int = 0
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch | pa.Table, n_slots: int = 0) -> Block:
+    def from_arrow(cls, batch: pa.RecordBatch | pa.Table) -> Block:
         """Convert a batch of ``block_columns``."""
         names = batch.column_names
         values = np.array([np.asarray(batch[name]) for name in names if name.startswith(_FEATURE)], dtype=float)
         extras = (np.asarray(batch[name]) if name in names else None for name in (GROUP, SLOT))
-        return cls(values, np.asarray(batch[WEIGHT], dtype=float), *extras, n_slots)
+        return cls(values, np.asarray(batch[WEIGHT], dtype=float), *extras)
 
     def of_group(self, group: int | None) -> Block:
         """The points of one group, or all of them for None."""
@@ -70,14 +69,24 @@ class Block:
             return self
         chosen = self.groups == group
         slots = None if self.slots is None else self.slots[chosen]
-        return Block(self.values.compress(chosen, axis=1), self.weights[chosen], None, slots, self.n_slots)
+        return Block(self.values.compress(chosen, axis=1), self.weights[chosen], None, slots)
 
-    def vectors(self, positions: np.ndarray) -> np.ndarray:
-        """The chosen points as rows, with their one-hot features spelled out."""
-        dense = self.values[:, positions].T
-        if self.slots is None:
-            return dense
-        return np.hstack([dense, self.slots[positions, None] == np.arange(self.n_slots)])
+    def summarise(self, summary_of: Callable[[Block], np.ndarray], merge: Merge = np.add) -> np.ndarray:
+        """A pass over this block alone, so that it can stand in for ``Points``; there is nothing to merge."""
+        return summary_of(self)
+
+    @cached_property
+    def coordinates(self) -> np.ndarray:
+        """The values with, if there are one-hot features, the slot as a last row."""
+        return self.values if self.slots is None else np.vstack([self.values, self.slots])
+
+    @cached_property
+    def identities(self) -> np.ndarray:
+        """A hash of each point and its group."""
+        hashes = np.zeros(len(self.weights), np.uint64) if self.groups is None else self.groups.astype(np.uint64)
+        for row in self.coordinates:
+            hashes = scramble((hashes + GOLDEN) ^ row.view(np.uint64))
+        return hashes
 
     @cached_property
     def weighted_values(self) -> np.ndarray:
@@ -92,8 +101,8 @@ class Block:
 
     @cached_property
     def squared_norms(self) -> np.ndarray:
-        """The squared length of each centred point, its one-hot feature included."""
-        return np.square(self.centred[1]).sum(axis=0) + (self.slots is not None)
+        """The squared length of each centred point, without its one-hot feature."""
+        return np.square(self.centred[1]).sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -135,11 +144,9 @@ class Points:
         """One pass: summarise every block on the executors, and merge the model-sized summaries as a tree."""
         if not self.n_rows:
             raise ValueError("there are no rows to work on")
-        n_slots = self.n_slots
 
         def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _spare_imports_from_collection()
-            blocks = (Block.from_arrow(pa.ipc.open_stream(cell).read_all(), n_slots) for cell in _cells(batches))
+            blocks = (Block.from_arrow(pa.ipc.open_stream(cell).read_all()) for cell in _cells(batches))
             return _merged(map(summary_of, blocks), merge)
 
         def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,12 +228,6 @@ def _census(table: DataFrame, features: list[str]) -> list[Row]:
     return table.withColumn("_partition", F.spark_partition_id()).groupBy(number).agg(*map(F.expr, totals)).collect()
 
 
-def _spare_imports_from_collection() -> None:
-    """A worker collects garbage after every task, and going through the imported modules takes longer than a pass."""
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
 def _pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = io.BytesIO()

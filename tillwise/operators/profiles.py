@@ -10,16 +10,22 @@ from pyspark.sql.types import IntegralType
 
 from tillwise.columns import MEASURES, STORE_FLAGS, STORE_PREFIX, STORES, WEIGHT
 from tillwise.functions.sqltext import identifier, text
+from tillwise.operators.encoding import flag_names
 from tillwise.sources.tables import small_table
 
 Summary = str | Callable[[Column], Column]
 
-# The typical basket and hour, and the number of tickets from each store.
-DEFAULT_SUMMARIES: Mapping[str, Summary] = {**dict.fromkeys(MEASURES, "mean"), **dict.fromkeys(STORE_FLAGS, "sum")}
-
 _WEIGHTED = {"mean": "sum(double({column}) * {weight}) / sum({weight})", "sum": "sum({column} * {weight})"}
 
 
+def typical_summaries(measures: Sequence[str], flags: Sequence[str]) -> Mapping[str, Summary]:
+    """The typical basket and hour, and the number of tickets from each store."""
+    return {**dict.fromkeys(measures, "mean"), **dict.fromkeys(flags, "sum")}
+
+
+DEFAULT_SUMMARIES = typical_summaries(MEASURES, STORE_FLAGS)
+
+
 def profile(
     rows: DataFrame, label: str, summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES, weighted: bool = False
 ) -> DataFrame:
@@ -90,6 +96,14 @@ def with_dominance(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def rows_per_store(summary: DataFrame, keep: Sequence[str], stores: Sequence[str]) -> DataFrame:
+    """Turn the flag sums of a profile into a row per ``store`` with its ``n_rows``, beside the columns to keep."""
+    if not stores:
+        return summary.selectExpr(*keep, "'' AS store", f"0L AS {WEIGHT}").limit(0)
+    pairs = ", ".join(f"{text(store)}, {identifier(name)}" for store, name in flag_names(stores, STORE_PREFIX).items())
+    return summary.selectExpr(*keep, f"stack({len(stores)}, {pairs}) AS (store, {WEIGHT})")
+
+
 def store_report(
     summary: DataFrame, sites: DataFrame, label: str, keep: Sequence[str] = (), stores: Sequence[str] = STORES
 ) -> DataFrame:
@@ -97,9 +111,7 @@ def store_report(
 
     Tied labels repeat a site, and a site whose location is no store with rows keeps nulls.
     """
-    pairs = ", ".join(f"{text(store)}, {identifier(STORE_PREFIX + store)}" for store in stores)
-    counts = summary.selectExpr(label, *keep, f"stack({len(stores)}, {pairs}) AS (store, {WEIGHT})")
-    dominant = with_dominance(counts, ["store"]).where("dominant")
+    dominant = with_dominance(rows_per_store(summary, [label, *keep], stores), ["store"]).where("dominant")
     modes = dominant.selectExpr("store", label, "group_rows AS store_rows", f"{WEIGHT} AS segment_rows", *keep)
     # At most one row per listed store and label.
     return sites.join(F.broadcast(modes), F.col("location") == F.col("store"), "left")

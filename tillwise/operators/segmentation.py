@@ -65,12 +65,9 @@ def centres_at(hours: Iterable[float]) -> np.ndarray:
     return np.array([[1] * len(MENU_ITEMS) + [hour] + [0] * len(STORE_FLAGS) for hour in hours], dtype=float)
 
 
-def parts_of_the_day(k: int) -> np.ndarray:
-    """Centres that cut the day into k equal parts. They lie a little early, so an hour on a border starts a part."""
-    return centres_at(24 * (part + 0.5) / k - 1e-3 for part in range(k))
-
-
-def mixture_profile(points: Points, fit: MixtureFit | None) -> DataFrame:
+def mixture_profile(
+    points: Points, fit: MixtureFit | None, summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES
+) -> DataFrame:
     """The profile of the rows that each component wins, with its ``weight`` and the outcome of the whole fit."""
     totals, weights = np.zeros((0, 1 + points.width)), np.zeros(0)
     if fit:
@@ -83,7 +80,7 @@ def mixture_profile(points: Points, fit: MixtureFit | None) -> DataFrame:
         totals = points.summarise(totals_of)
 
     sums = dict(zip(points.features, totals[:, 1:].T))
-    return profile_of_sums(points.table, GMM_LABEL, DEFAULT_SUMMARIES, totals[:, 0], sums).withColumns(
+    return profile_of_sums(points.table, GMM_LABEL, summaries, totals[:, 0], sums).withColumns(
         {
             "weight": F.get(F.lit(weights), GMM_LABEL),
             "converged": F.lit(fit and fit.converged).cast("boolean"),

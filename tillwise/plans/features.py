@@ -2,41 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import STORE_PREFIX, TICKET_KEY, WEIGHT
+from tillwise.columns import MENU_ITEMS, STORE_PREFIX, STORES, TICKET_KEY, WEIGHT
 from tillwise.operators.encoding import decode, encode, learn_vocabulary
 from tillwise.operators.lines import incomplete_lines
 from tillwise.operators.moments import covariance_table
 from tillwise.operators.splits import SEED, TEST_SHARE, random_split
 from tillwise.operators.tickets import (
     assemble_tickets,
-    conflicting_tickets,
     consistent_items,
-    features_of,
     item_vectors,
     pivot_counts,
+    with_hour_and_flags,
 )
 from tillwise.plans.inputs import feature_points, read_features
 from tillwise.session import concurrently
-from tillwise.sources.storage import cached, cut_lineage, output_folder
+from tillwise.sources.storage import cut_lineage, output_folder
 from tillwise.sources.tables import read_table, write_table
 
 
-def store_features(lines: DataFrame, folder: str) -> DataFrame:
-    """Write and return ``ticket_features``; what can't be used goes to ``set_aside`` with the reason."""
-    with cached(assemble_tickets(lines)) as tickets:
-
-        def write_tickets() -> DataFrame:
-            features = write_table(features_of(tickets), f"{folder}/ticket_features")
-            write_table(conflicting_tickets(tickets), f"{folder}/set_aside/conflicting_tickets")
-            return features
-
-        def write_incomplete_lines() -> None:
-            write_table(incomplete_lines(lines), f"{folder}/set_aside/incomplete_lines")
+def store_features(
+    lines: DataFrame, folder: str, items: Sequence[str] = MENU_ITEMS, stores: Sequence[str] = STORES
+) -> DataFrame:
+    """Write and return the feature table, ``tickets/status=ok``.
 
-        return concurrently(lines.sparkSession, write_tickets, write_incomplete_lines)[0]
+    The same pass puts the conflicting tickets into ``tickets/status=conflicting_counts``. Lines that can't be used
+    go to ``set_aside/incomplete_lines`` with the reason.
+    """
+    tickets = with_hour_and_flags(assemble_tickets(lines, items), stores)
+    judged = tickets.selectExpr("*", "if(conflicting, 'conflicting_counts', 'ok') AS status").drop("conflicting")
+    stored, _ = concurrently(
+        lines.sparkSession,
+        lambda: write_table(judged, f"{folder}/tickets", "status"),
+        lambda: write_table(incomplete_lines(lines), f"{folder}/set_aside/incomplete_lines"),
+    )
+    return stored.where("status = 'ok'").drop("status")
 
 
 def ticket_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

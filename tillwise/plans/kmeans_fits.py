@@ -8,28 +8,32 @@ Jobs return no rows if there are no tickets.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, MEASURES, STORE_FLAGS, STORE_PREFIX, WEIGHT
+from tillwise.columns import FEATURES, MEASURES, STORE_FLAGS, STORE_PREFIX, TICKET_KEY, WEIGHT
 from tillwise.functions.calendar import month_of
-from tillwise.operators.kmeans.fit import Fit, refine, refine_resumably, score
+from tillwise.operators.kmeans.fit import Fit, first_best, refine, refine_resumably, score
 from tillwise.operators.kmeans.grouped import refine_per_group, refine_period_by_period, segment_rows, segment_schema
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.open_vocabulary import fit_open_vocabulary, profile_table
-from tillwise.operators.kmeans.seeding import METHODS, SEGMENTS, SWEEP_SIZES, Search, fit_on_sample, run_restarts
+from tillwise.operators.kmeans.rollout import inherit_numbers
+from tillwise.operators.kmeans.sampling import fit_on_sample
+from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, run_restarts
+from tillwise.operators.kmeans.starts import METHODS
 from tillwise.operators.moments import Scaling
-from tillwise.operators.points import weighted_points
+from tillwise.operators.points import Points, weighted_points
 from tillwise.operators.profiles import DEFAULT_SUMMARIES, count_rows, profile
 from tillwise.operators.segmentation import centres_at
 from tillwise.operators.splits import SEED, TEST_SHARE, time_split
-from tillwise.plans.inputs import feature_points, read_centres, read_features
-from tillwise.sources.storage import Journal, cut_lineage, output_folder
-from tillwise.sources.tables import fields, read_table, small_table
+from tillwise.plans.inputs import feature_points, read_centres, read_features, staged_features
+from tillwise.sources.storage import cut_lineage, output_folder
+from tillwise.sources.tables import fields, read_table, small_table, write_table
 
-# Inertias within this share of the lowest are equally good.
-INERTIA_TIE = 1e-9
-SAMPLE_SIZES = (1_000, 50_000)
+# A sample is never asked to be smaller than this, unless the caller says so.
+SMALL_SAMPLE = 1_000
+
+_ROLLOUT_LABELS = ("old_segment", "fitted_segment", "segment")
 
 
 def kmeans_fit_from_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,15 +68,38 @@ def kmeans_best_of_trials(spark: SparkSession, data_dir: str, out_dir: str | Non
     with feature_points(spark, data_dir) as points:
         if not (trials and points.has_rows()):
             return small_table(spark, [], schema)
-        fits = dict(zip(trials, refine(points, [Fit(start.centres) for start in trials.values()])))
+        fits, best = _fit_trials(points, trials)
 
-    lowest = min(fit.inertia for fit in fits.values())
-    best = min(trial for trial, fit in fits.items() if fit.inertia <= lowest * (1 + INERTIA_TIE))
     trials[best].moved_to(fits[best].centres).save(spark, f"{output_folder(spark, out_dir)}/kmeans_model")
     rows = ((trial, f.rounds, f.inertia, f.sizes.min(), f.sizes.max(), trial == best) for trial, f in fits.items())
     return small_table(spark, rows, schema)
 
 
+def segment_model_rollout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the hand-set centres by the best trial's fit, keeping the meaning of the segment numbers.
+
+    New segments take over the old numbers so that as many rows as possible keep theirs. The renumbered centres are
+    saved as ``kmeans_model`` and the pairs as ``segment_pairing``. Returns ``retagged_tickets``: each row's segment
+    in the old model, in the new one as it was fitted, and from now on.
+    """
+    folder, old, trials = output_folder(spark, out_dir), read_centres(spark, data_dir), _read_trials(spark, data_dir)
+    pairs = []
+    with staged_features(spark, data_dir) as features, weighted_points(features, FEATURES) as points:
+        retagged = features.limit(0).selectExpr("*", *(f"0L AS {name}" for name in _ROLLOUT_LABELS))
+        if trials and points.has_rows():
+            fits, best = _fit_trials(points, trials)
+            new = trials[best].moved_to(fits[best].centres)
+            cells = _with_both_segments(points.table, old, new).groupBy("fitted_segment", "old_segment").sum(WEIGHT)
+            shared = {(fitted, before): n_rows for fitted, before, n_rows in cells.collect()}
+            numbers = inherit_numbers(shared, new.segments, old.segments)
+            new.renumbered(numbers).save(spark, f"{folder}/kmeans_model")
+            retagged = new.renumbered(numbers).assign(_with_both_segments(features, old, new))
+            pairs = [(*pair, pair[1] in old.segments, shared.get(pair, 0)) for pair in numbers.items()]
+        schema = "fitted_segment bigint, segment bigint, inherited boolean, shared_rows bigint"
+        write_table(small_table(spark, pairs, schema), f"{folder}/segment_pairing")
+        return write_table(retagged.select(*TICKET_KEY, *_ROLLOUT_LABELS), f"{folder}/retagged_tickets")
+
+
 def elbow_curve_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """An elbow curve without chance: each k starts from centres spread evenly over the day.
 
@@ -97,7 +124,7 @@ def kmeans_seeded_restarts(
     """
     folder = output_folder(spark, out_dir)
     with feature_points(spark, data_dir) as points:
-        restarts = run_restarts(points, [Search(k, method, presettle=False) for method in METHODS], seed)
+        restarts = run_restarts(points, [Search(k, method) for method in METHODS], seed)
 
     rows = []
     for method, fits in zip(METHODS, filter(None, restarts)):
@@ -156,10 +183,10 @@ def kmeans_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_monthly_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit month by month from the previous month's centres and measure how far each centre drifts.
 
-    Each month's model is kept in ``monthly_models``, and a later run goes on after the last month stored.
+    Each month's model is kept in ``monthly_models``, and a later run fits from the first month that is new or changed.
     """
     monthly = read_features(spark, data_dir).withColumn("month_start", month_of("order_timestamp"))
-    versions = Journal(spark, f"{output_folder(spark, out_dir)}/monthly_models")
+    versions = f"{output_folder(spark, out_dir)}/monthly_models"
     return refine_period_by_period(monthly, "month_start", read_centres(spark, data_dir), versions)
 
 
@@ -170,17 +197,10 @@ def kmeans_holdout_check(spark: SparkSession, data_dir: str, *, test_share: floa
     both models; ``agreement`` is the share that gets the same one.
     """
     start = read_centres(spark, data_dir)
-    features = cut_lineage(read_features(spark, data_dir))
-    split = time_split(features, "order_timestamp", ["ticket_id", "location"], test_share)
-    cells = []
-    with weighted_points(split, FEATURES, group=F.col("subset") == "test") as points:
-        if points.has_rows(0) and points.has_rows(1):
-            latest = points.of_group(1)
-            for name, fit in zip(("train", "test"), refine(points, [Fit(start.centres, 0), Fit(start.centres, 1)])):
-                renamed = {"segment": f"{name}_segment", "squared_distance": f"{name}_sse"}
-                latest = start.moved_to(fit.centres).assign(latest).withColumnsRenamed(renamed)
-            totals = (F.expr(f"sum({WEIGHT} * {term})") for term in ("1", "train_sse", "test_sse"))
-            cells = latest.groupBy("train_segment", "test_segment").agg(*totals).collect()
+    with staged_features(spark, data_dir) as features:
+        split = time_split(features, "order_timestamp", ["ticket_id", "location"], test_share)
+        with weighted_points(split, FEATURES, group=F.col("subset") == "test") as points:
+            cells = _holdout_cells(points, start) if points.has_rows(0) and points.has_rows(1) else []
 
     agreeing = sum(size for earlier, later, size, *_ in cells if earlier == later)
     n_test = sum(size for _, _, size, *_ in cells)
@@ -191,16 +211,42 @@ def kmeans_holdout_check(spark: SparkSession, data_dir: str, *, test_share: floa
     )
 
 
-def kmeans_sampled_fit(spark: SparkSession, data_dir: str, *, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
-    """Fit on a weighted sample, a fifth of the rows within fixed bounds, then score every row exactly once."""
+def kmeans_sampled_fit(
+    spark: SparkSession, data_dir: str, *, k: int = SEGMENTS, sample_size: int = 10_000, seed: int = SEED
+) -> DataFrame:
+    """Fit in memory on a weighted sample, then score every row exactly once.
+
+    The sample has at most ``sample_size`` distinct points, and of a small table a fifth of the rows or 1,000.
+    """
     rows = []
     with feature_points(spark, data_dir) as points:
         if points.has_rows():
-            centres = fit_on_sample(points, Search(k), int(np.clip(points.n_rows // 5, *SAMPLE_SIZES)), seed)
+            centres = fit_on_sample(points, Search(k), min(sample_size, max(points.n_rows // 5, SMALL_SAMPLE)), seed)
             rows = segment_rows(range(k), *score(points, [KMeansModel.numbered(FEATURES, centres)]))
     report = small_table(spark, rows, segment_schema(FEATURES))
     return report.withColumn("segment", F.col("segment").cast("int")).drop("rounds")
 
 
+def _holdout_cells(points: Points, start: KMeansModel) -> list[Row]:
+    """The later rows by their segments under both groups' fits, with their number and their error under each."""
+    latest = points.of_group(1)
+    for name, fit in zip(("train", "test"), refine(points, [Fit(start.centres, 0), Fit(start.centres, 1)])):
+        renamed = {"segment": f"{name}_segment", "squared_distance": f"{name}_sse"}
+        latest = start.moved_to(fit.centres).assign(latest).withColumnsRenamed(renamed)
+    totals = (F.expr(f"sum({WEIGHT} * {term})") for term in ("1", "train_sse", "test_sse"))
+    return latest.groupBy("train_segment", "test_segment").agg(*totals).collect()
+
+
+def _with_both_segments(rows: DataFrame, old: KMeansModel, new: KMeansModel) -> DataFrame:
+    before = old.assign(rows).withColumnRenamed("segment", "old_segment")
+    return new.assign(before).withColumnRenamed("segment", "fitted_segment")
+
+
+def _fit_trials(points: Points, trials: dict[int, KMeansModel]) -> tuple[dict[int, Fit], int]:
+    """Every trial's fit, and the first trial with the lowest inertia."""
+    fits = refine(points, [Fit(start.centres) for start in trials.values()])
+    return dict(zip(trials, fits)), list(trials)[fits.index(first_best(fits))]
+
+
 def _read_trials(spark: SparkSession, data_dir: str) -> dict[int, KMeansModel]:
     return KMeansModel.several_from_table(read_table(spark, data_dir, "trial_centres"), "trial_id")

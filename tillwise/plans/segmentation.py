@@ -1,36 +1,48 @@
 """Finding the kinds of ticket: fitted segments, their profiles, and the reports made from them.
 
-A k-means fit is the best of ten starts of the k-means++ kind on the 14 unscaled features, and never sees an
+By default a k-means fit is the best of ten k-means++ starts on the 14 unscaled features, and it never sees an
 earlier label. Reports are CSV folders under ``out_dir``, each replacing that of an earlier run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, KMEANS_LABEL, STORE_PREFIX, STORES, TICKET_KEY
+from tillwise.columns import FEATURES, KMEANS_LABEL, MENU_ITEMS, STORE_PREFIX, STORES, TICKET_KEY, WEIGHT
 from tillwise.functions.sqltext import identifier
-from tillwise.operators.encoding import flagged_value
+from tillwise.operators.encoding import flag_names, flagged_value, with_flag_columns
+from tillwise.operators.kmeans.fit import Fit
 from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, best_fits
 from tillwise.operators.lines import store_sites
-from tillwise.operators.mixture.fit import fit_seeded
+from tillwise.operators.mixture.fit import fit_from_labellings, labelling_search
 from tillwise.operators.points import Points, weighted_points
-from tillwise.operators.profiles import DEFAULT_SUMMARIES, Summary, in_order, store_report
-from tillwise.operators.segmentation import Segmentation, mixture_profile, parts_of_the_day, segment
+from tillwise.operators.profiles import (
+    DEFAULT_SUMMARIES,
+    Summary,
+    in_order,
+    rows_per_store,
+    store_report,
+    typical_summaries,
+)
+from tillwise.operators.segmentation import Segmentation, mixture_profile, segment
 from tillwise.operators.splits import SEED, random_split
 from tillwise.operators.tickets import build_features
 from tillwise.plans.features import store_features
-from tillwise.plans.inputs import feature_points, read_features
+from tillwise.plans.inputs import feature_points, read_features, staged_features
 from tillwise.session import concurrently
 from tillwise.sources.csv_files import write_csv, write_summary_csv
 from tillwise.sources.storage import Folder, cut_lineage, output_folder
 from tillwise.sources.tables import read_table, small_table
 
+# Flags that are learned become columns, and the mixture has a full covariance over them; more than this are refused.
+MAX_STORES = 1_000
+
 # The name of each profile report.
 REPORTS = {
     "train": "train_cluster_summary",
@@ -40,37 +52,97 @@ REPORTS = {
 }
 
 
-def run_segmentation(lines: DataFrame, out_dir: str, seed: int = SEED) -> DataFrame:
-    """Write every report of the segmentation for any order lines; returns the four profiles as stored.
+@dataclass(frozen=True)
+class Settings:
+    """What a whole run is made with. With ``stores`` None, every location found among the tickets is a store."""
+
+    k: int = SEGMENTS
+    method: str = "k-means++"
+    menu: Sequence[str] = MENU_ITEMS
+    stores: Sequence[str] | None = STORES
+    seed: int = SEED
+
+
+@dataclass(frozen=True)
+class Run:
+    """The reports of a whole run as they were read back, and the stores that it had flags for."""
+
+    stores: Sequence[str]
+    profiles: Mapping[str, DataFrame]
+    tagged_tickets: DataFrame
+    store_locations: DataFrame
+
+    def all_profiles(self) -> DataFrame:
+        """The four profiles in one table, by ``report`` and ``segment``."""
+        return _stacked("report", {name: one.toDF("segment", *one.columns[1:]) for name, one in self.profiles.items()})
+
+
+def run_segmentation(lines: DataFrame, out_dir: str, settings: Settings = Settings()) -> Run:
+    """Write every report of the segmentation for any order lines.
 
-    The features are built once, and the overall profile, the tagged tickets and the store report share one fit.
-    The seed fixes every output, so a stopped run is simply started again; ``run.json`` says when it is complete.
+    The features are built once, and all k-means fits share their passes. The overall profile, the tagged tickets
+    and the store report come from one of them. The settings fix every output, so a stopped run is simply started
+    again; ``run.json`` says when it is complete.
     """
-    spark = lines.sparkSession
+    spark, seed, search = lines.sparkSession, settings.seed, Search(settings.k, settings.method)
     manifest = partial(Folder(spark, out_dir).write, "run.json")
-    manifest({"seed": seed, "complete": False})
-
-    with _segmented_subsets(store_features(lines, out_dir), seed) as subsets:
-        main = subsets["all"]
+    manifest({**asdict(settings), "complete": False})
+
+    features, stores = _features_and_stores(lines, out_dir, settings)
+    summaries = typical_summaries([*settings.menu, "hour"], list(flag_names(stores, STORE_PREFIX).values()))
+    with _split_points(features, list(summaries), seed) as points:
+        searches = [*_per_subset(search), labelling_search(SEGMENTS), *(replace(search, k=k) for k in SWEEP_SIZES)]
+        train, test, overall, labelling, *sweep = best_fits(points, searches, seed)
+        main = Segmentation(features, points, overall)
         _save_model(main, out_dir)
-        profiles, mixture, *_ = concurrently(
+        profiles, mixture, tagged, (_, sites), _ = concurrently(
             spark,
-            lambda: _write_subset_profiles(subsets, out_dir),
-            lambda: _write_profile(_fit_mixture(main.points, out_dir, seed), f"{out_dir}/{REPORTS['mixture']}"),
-            lambda: _write_elbow_curve(main.points, out_dir, seed),
-            lambda: _write_tagged_tickets(main, out_dir),
-            lambda: _write_store_report(main, lines, out_dir),
+            lambda: _write_profiles(_subset_profiles(main, train, test, summaries), out_dir, summaries),
+            lambda: _write_profiles(_fit_mixture(points, labelling, out_dir, seed, summaries), out_dir, summaries),
+            lambda: _write_tagged_tickets(main, out_dir, stores),
+            lambda: _write_store_report(main.profile(summaries), lines, out_dir, stores),
+            lambda: _write_elbow_curve(points, sweep, out_dir),
         )
-    manifest({"seed": seed, "complete": True, "feature_rows": main.points.n_rows})
-    stored = {**profiles, "mixture": mixture}
-    return _stacked("report", {name: profile.toDF("segment", *FEATURES) for name, profile in stored.items()})
+    manifest({**asdict(settings), "stores": stores, "complete": True, "feature_rows": points.n_rows})
+    return Run(stores, profiles | mixture, tagged, sites)
 
 
 def segmentation_full_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    method: str = "k-means++",
+    menu: Sequence[str] = MENU_ITEMS,
+    stores: Sequence[str] | None = STORES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Run the whole segmentation: features, four profiles, the elbow table, tagged tickets and the store report."""
-    return run_segmentation(read_table(spark, data_dir, "ticket_lines"), output_folder(spark, out_dir), seed)
+    lines, settings = read_table(spark, data_dir, "ticket_lines"), Settings(k, method, menu, stores, seed)
+    return run_segmentation(lines, output_folder(spark, out_dir), settings).all_profiles()
+
+
+def segmentation_configured_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    settings: Settings = Settings(4, "random", (*MENU_ITEMS, "soda", "coffee"), stores=None),
+) -> DataFrame:
+    """Run the whole segmentation with drinks on the menu, four segments, and every location as a store.
+
+    Returns the tagged tickets, each beside what the written reports say of its store and label: the profile's
+    ``segment_rows``, and whether the store report has that label as ``dominant``.
+    """
+    run = run_segmentation(read_table(spark, data_dir, "ticket_lines"), output_folder(spark, out_dir), settings)
+    cell = ["store", KMEANS_LABEL]
+    counts = rows_per_store(run.profiles["all"], [KMEANS_LABEL], run.stores).withColumnRenamed(WEIGHT, "segment_rows")
+    modes = run.store_locations.select(*cell, F.lit(True).alias("dominant")).distinct()
+    # Both have at most one row per store and label.
+    compared = run.tagged_tickets.join(F.broadcast(counts), cell, "left").join(F.broadcast(modes), cell, "left")
+    columns = (*TICKET_KEY, *settings.menu, "hour", *cell, "segment_rows")
+    return compared.selectExpr(*map(identifier, columns), "dominant IS NOT NULL AS dominant")
 
 
 def kmeans_segment_report(
@@ -98,32 +170,59 @@ def kmeans_segment_report(
 
 
 def kmeans_split_profiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    method: str = "k-means++",
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit and profile training rows, test rows and all rows separately. Real segments show up in all three."""
-    with _segmented_subsets(cut_lineage(read_features(spark, data_dir)), seed) as subsets:
-        _write_subset_profiles(subsets, output_folder(spark, out_dir))
-    return _stacked("subset", {name: found.profile() for name, found in subsets.items()})
+    with staged_features(spark, data_dir) as features, _split_points(features, FEATURES, seed) as points:
+        train, test, overall = best_fits(points, _per_subset(Search(k, method)), seed)
+        profiles = _subset_profiles(Segmentation(features, points, overall), train, test)
+    _write_profiles(profiles, output_folder(spark, out_dir))
+    return _stacked("subset", profiles)
 
 
-def elbow_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def elbow_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, method: str = "k-means++", seed: int = SEED
+) -> DataFrame:
     """Give the inertia and centres of the best fit for one to nine segments, from which a person chooses k."""
     with feature_points(spark, data_dir) as points:
-        return _write_elbow_curve(points, output_folder(spark, out_dir), seed)
+        fits = best_fits(points, [Search(k, method) for k in SWEEP_SIZES], seed)
+    return _write_elbow_curve(points, fits, output_folder(spark, out_dir))
 
 
 def tagged_tickets_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    method: str = "k-means++",
+    seed: int = SEED,
 ) -> DataFrame:
     """Export every feature row with its fitted segment and its store as ``clustering_output``, and read it back."""
-    found = segment(cut_lineage(read_features(spark, data_dir)), seed=seed)
-    return _write_tagged_tickets(found, output_folder(spark, out_dir))
+    with staged_features(spark, data_dir) as features:
+        found = segment(features, FEATURES, Search(k, method), seed)
+        return _write_tagged_tickets(found, output_folder(spark, out_dir))
 
 
-def store_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def store_segments(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    method: str = "k-means++",
+    seed: int = SEED,
+) -> DataFrame:
     """Report each site's coordinates with its store's most frequent fitted segments, as ``store_locations``."""
     lines = read_table(spark, data_dir, "ticket_lines")
-    return _write_store_report(segment(build_features(lines), seed=seed), lines, output_folder(spark, out_dir))
+    found = segment(build_features(lines), FEATURES, Search(k, method), seed)
+    return _write_store_report(found.profile(), lines, output_folder(spark, out_dir))[0]
 
 
 def gmm_segment_report(
@@ -135,19 +234,37 @@ def gmm_segment_report(
     """
     folder = output_folder(spark, out_dir)
     with feature_points(spark, data_dir) as points:
-        summary = _fit_mixture(points, folder, seed)
-    _write_profile(summary, f"{folder}/{REPORTS['mixture']}")
-    return summary
+        (labelling,) = best_fits(points, [labelling_search(SEGMENTS)], seed)
+        profiles = _fit_mixture(points, labelling, folder, seed)
+    _write_profiles(profiles, folder)
+    return profiles["mixture"]
+
+
+def _features_and_stores(lines: DataFrame, folder: str, settings: Settings) -> tuple[DataFrame, Sequence[str]]:
+    stored = store_features(lines, folder, settings.menu, settings.stores or ())
+    if settings.stores is not None:
+        return stored, settings.stores
+    stores = sorted(row.location for row in stored.select("location").distinct().limit(MAX_STORES + 1).collect())
+    if len(stores) > MAX_STORES:
+        raise ValueError(f"there are over {MAX_STORES} locations; list the stores, or use kmeans_open_vocabulary")
+    return with_flag_columns(stored, "location", stores, STORE_PREFIX), stores
+
+
+def _split_points(features: DataFrame, columns: Sequence[str], seed: int) -> AbstractContextManager[Points]:
+    """The points of stored feature rows, with the training rows as group 0 and the test rows as group 1."""
+    return weighted_points(random_split(features, TICKET_KEY, seed=seed), columns, group=F.col("subset") == "test")
+
+
+def _per_subset(search: Search) -> list[Search]:
+    return [replace(search, group=0), replace(search, group=1), search]
 
 
-@contextmanager
-def _segmented_subsets(features: DataFrame, seed: int) -> Iterator[dict[str, Segmentation]]:
-    """Split stored feature rows and fit 'train', 'test' and 'all' in shared passes over one table of points."""
-    split = random_split(features, TICKET_KEY, seed=seed)
-    rows = {"train": split.where("subset = 'train'"), "test": split.where("subset = 'test'"), "all": features}
-    with weighted_points(split, FEATURES, group=F.col("subset") == "test") as points:
-        fits = best_fits(points, [Search(group=0), Search(group=1), Search()], seed)
-        yield {name: Segmentation(rows[name], points, fit) for name, fit in zip(rows, fits)}
+def _subset_profiles(
+    overall: Segmentation, train: Fit | None, test: Fit | None, summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES
+) -> dict[str, DataFrame]:
+    """Each fit has already summed its own subset, so the rows serve only for their types."""
+    fits, typed = {"train": train, "test": test, "all": overall.fit}, overall.rows.limit(0)
+    return {name: Segmentation(typed, overall.points, fit).profile(summaries) for name, fit in fits.items()}
 
 
 def _save_model(found: Segmentation, folder: str) -> None:
@@ -155,44 +272,49 @@ def _save_model(found: Segmentation, folder: str) -> None:
         found.model.save(found.rows.sparkSession, f"{folder}/kmeans_model")
 
 
-def _fit_mixture(points: Points, folder: str, seed: int) -> DataFrame:
-    """Fit and save the mixture, and return its profile."""
-    if not points.has_rows():
-        return mixture_profile(points, None)
-    (fit,) = fit_seeded(points, [SEGMENTS], seed, parts_of_the_day)
-    fit.save(points.table.sparkSession, f"{folder}/gmm_model")
-    return mixture_profile(points, fit)
+def _fit_mixture(
+    points: Points, labelling: Fit | None, folder: str, seed: int, summaries: Mapping[str, Summary] = DEFAULT_SUMMARIES
+) -> dict[str, DataFrame]:
+    """Fit and save the mixture, and return its profile under the name of its report."""
+    (fit,) = fit_from_labellings(points, [labelling], seed) if labelling else [None]
+    if fit:
+        fit.save(points.table.sparkSession, f"{folder}/gmm_model")
+    return {"mixture": mixture_profile(points, fit, summaries)}
 
 
-def _write_profile(summary: DataFrame, path: str, columns: Iterable[str] = FEATURES) -> DataFrame:
+def _write_profile(summary: DataFrame, path: str, columns: Iterable[str]) -> DataFrame:
     return write_summary_csv(summary.selectExpr(summary.columns[0], *map(identifier, columns)), path)
 
 
-def _write_subset_profiles(subsets: Mapping[str, Segmentation], folder: str) -> dict[str, DataFrame]:
-    return {name: _write_profile(found.profile(), f"{folder}/{REPORTS[name]}") for name, found in subsets.items()}
+def _write_profiles(
+    profiles: Mapping[str, DataFrame], folder: str, columns: Iterable[str] = FEATURES
+) -> dict[str, DataFrame]:
+    return {name: _write_profile(summary, f"{folder}/{REPORTS[name]}", columns) for name, summary in profiles.items()}
 
 
-def _write_elbow_curve(points: Points, folder: str, seed: int) -> DataFrame:
-    fits = best_fits(points, [Search(k) for k in SWEEP_SIZES], seed)
+def _write_elbow_curve(points: Points, fits: Sequence[Fit | None], folder: str) -> DataFrame:
     curve = small_table(
         points.table.sparkSession,
-        ((k, points.n_rows, fit.inertia, fit.centres.tolist()) for k, fit in zip(SWEEP_SIZES, fits) if fit),
+        ((len(fit.centres), points.n_rows, fit.inertia, fit.centres.tolist()) for fit in fits if fit),
         "k int, n_rows bigint, inertia double, centres array<array<double>>",
     )
     write_summary_csv(curve.select("k", "inertia"), f"{folder}/elbow_curve")
     return curve
 
 
-def _write_tagged_tickets(found: Segmentation, folder: str) -> DataFrame:
-    tagged = found.labelled().withColumn("store", flagged_value(STORES, STORE_PREFIX))
+def _write_tagged_tickets(found: Segmentation, folder: str, stores: Sequence[str] = STORES) -> DataFrame:
+    tagged = found.labelled().withColumn("store", flagged_value(stores, STORE_PREFIX))
     return write_csv(tagged, f"{folder}/clustering_output")
 
 
-def _write_store_report(found: Segmentation, lines: DataFrame, folder: str) -> DataFrame:
-    summary = found.profile().withColumnRenamed("hour", "segment_hour")
-    report = cut_lineage(store_report(summary, store_sites(lines), KMEANS_LABEL, keep=["segment_hour"]))
-    write_csv(report.select("location", "lat", "long", "store", KMEANS_LABEL), f"{folder}/store_locations")
-    return report
+def _write_store_report(
+    summary: DataFrame, lines: DataFrame, folder: str, stores: Sequence[str] = STORES
+) -> tuple[DataFrame, DataFrame]:
+    """The full report, and the columns of it that are written, as they were read back."""
+    timed = summary.withColumnRenamed("hour", "segment_hour")
+    report = cut_lineage(store_report(timed, store_sites(lines), KMEANS_LABEL, ["segment_hour"], stores))
+    written = report.select("location", "lat", "long", "store", KMEANS_LABEL)
+    return report, write_csv(written, f"{folder}/store_locations")
 
 
 def _stacked(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
