@@ -1,13 +1,16 @@
 import datetime
 import random
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
 from tests.compare import assert_same, sql_records
 from tests.made_up import at, line
 from tests.stops import calls_of, stopped_at
+from tests.test_query_plans import final_plan
 from tillwise.operators import backfill, joins, versioned_table
 from tillwise.operators.corrections import CorrectedFeatures
 from tillwise.operators.versioned_table import VersionedTable
@@ -39,6 +42,32 @@ def test_a_stopped_refresh_leaves_a_readable_table_and_applies_nothing_twice(spa
     assert_same(maintenance.store_segments_refresh(spark, odd_dir, out_dir), expected)
 
 
+def test_a_rerun_after_late_lines_or_with_other_centres_equals_a_fresh_run(spark, tmp_path, out_dir):
+    tables = {"ticket_lines": [line(1), line(2, time=at(8))], "line_updates": [(1, *line(2, "fries"), at(1, day=2))]}
+    data_dir = made_up.write_tables(tmp_path / "data", tables)
+    maintenance.store_segments_refresh(spark, data_dir, out_dir)
+    changes = {
+        "ticket_lines": [line(1, count=2), line(2, "salad", time=at(8)), line(3, time=at(22))],
+        "segment_centres": [(1, *made_up.centre(8))],
+    }
+    for name, rows in changes.items():
+        made_up.add_file(data_dir, name, rows)
+        expected = sql_records(maintenance_sql.SEGMENT_COUNTS_BEFORE_AND_AFTER, data_dir)
+        assert_same(maintenance.store_segments_refresh(spark, data_dir, out_dir), expected)
+    expected = sql_records(maintenance_sql.CORRECTED_FEATURES, data_dir)
+    assert_same(maintenance.ticket_features_upsert(spark, data_dir, out_dir), expected)
+
+
+def test_stored_parts_are_sorted_and_a_read_by_key_filters_the_scan(spark, out_dir):
+    table = VersionedTable(spark, out_dir, "id bigint, time timestamp_ntz", ["id", "time"])
+    table.append(0, spark.range(1000).selectExpr("id * 7919 % 1000 AS id", "timestamp_ntz'2025-03-09 02:30' AS time"))
+    files = sorted(Path(out_dir).glob("rows-*/*.parquet"))
+    assert [key for file in files for key in pq.read_table(file)["id"].to_pylist()] == list(range(1000))
+    chosen = table.read(keys=small_table(spark, [(5, made_up.SKIPPED_HOUR)], "id bigint, time timestamp_ntz"))
+    assert chosen.count() == 1
+    assert re.search(r"id#\d+L >= 5.*time#\d+ >= 2025-03-09 02:30", final_plan(chosen))
+
+
 def test_versioned_table_follows_a_dictionary_through_merges(spark, out_dir, monkeypatch):
     monkeypatch.setattr(versioned_table, "MAX_PARTS", 3)
     schema, chance = "id bigint, value int", random.Random(3)
@@ -55,6 +84,8 @@ def test_versioned_table_follows_a_dictionary_through_merges(spark, out_dir, mon
         assert sorted(table.withdrawn(version).collect()) == withdrawn
         assert sorted(table.read().collect()) == sorted((key, v) for key, values in state.items() for v in values)
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    expired = {Path(folder).name for folder in table.expired_folders()}
+    assert expired and expired.isdisjoint(Path(file).parent.name for v in (6, 7) for file in table.read(v).inputFiles())
     with pytest.raises(ValueError, match="no version 8"):
         table.replace(9, rows)
 

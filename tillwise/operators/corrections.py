@@ -11,23 +11,27 @@ from tillwise.operators.lines import corrected_lines, latest_updates
 from tillwise.operators.tickets import FEATURE_SCHEMA, build_features
 from tillwise.operators.versioned_table import VersionedTable
 from tillwise.session import concurrently
-from tillwise.sources.storage import cut_lineage
+from tillwise.sources.storage import cut_lineage, digest_of_files
 from tillwise.sources.tables import SCHEMAS
 
 
 class CorrectedFeatures:
-    """The features of a fixed history of ``lines``, kept in ``folder`` and corrected portion by portion.
+    """The features of a history of ``lines``, read from files, kept in ``folder`` and corrected portion by portion.
 
     Two tables are kept. ``corrections`` holds the winning update of every ticket and item, which makes the
     order of the portions irrelevant. ``features`` starts from the history alone, and its version v + 1 follows
     from version v of the corrections. A merge that stopped between the two is completed by the next one.
+
+    The features lie in ``history_folder``, which is named after the history's files. When those change, the next
+    merge builds the features afresh and applies the stored corrections to them.
     """
 
     def __init__(self, lines: DataFrame, folder: str):
-        spark = lines.sparkSession
+        spark, schema = lines.sparkSession, f"{FEATURE_SCHEMA}, updated boolean"
         self._lines = lines
+        self.history_folder = f"{folder}/history-{digest_of_files(lines)}"
         self.corrections = VersionedTable(spark, f"{folder}/corrections", SCHEMAS["line_updates"], LINE_KEY)
-        self.features = VersionedTable(spark, f"{folder}/features", f"{FEATURE_SCHEMA}, updated boolean", ["ticket_id"])
+        self.features = VersionedTable(spark, f"{self.history_folder}/features", schema, ["ticket_id"])
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a portion of updates; only the tickets that it changes are rebuilt."""
@@ -46,8 +50,9 @@ class CorrectedFeatures:
         """Store the portion's winners, unless a stored update is as new or newer."""
         version = self.corrections.version + 1
         recency = F.struct("received_at", "update_id")
-        stored = self.corrections.read(version - 1).select(*LINE_KEY, recency.alias("stored"))
+        winners = cut_lineage(latest_updates(updates))
+        rivals = self.corrections.read(version - 1, winners.select(*LINE_KEY))
         # One row per ticket and item on either side, so no key is hot.
-        compared = latest_updates(updates).join(stored, list(LINE_KEY), "left")
+        compared = winners.join(rivals.select(*LINE_KEY, recency.alias("stored")), list(LINE_KEY), "left")
         newer = compared.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
-        self.corrections.replace(version, cut_lineage(newer))
+        self.corrections.replace(version, newer)

@@ -53,7 +53,5 @@ class SegmentCounts:
         """
         group = self.table.key
         for version in range(self.table.version + 1, source.version + 1):
-            added = source.added(version).withColumn(WEIGHT, F.lit(1))
-            withdrawn = source.withdrawn(version).withColumn(WEIGHT, F.lit(-1))
-            changes = tag(added.unionByName(withdrawn)).select(*group, "segment", WEIGHT)
+            changes = tag(source.changes(version)).select(*group, "segment", WEIGHT)
             add_to_totals(self.table, version, changes, {WEIGHT: F.sum}, lambda counts: with_dominance(counts, group))

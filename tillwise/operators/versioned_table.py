@@ -3,6 +3,7 @@
 Each version adds one folder with the new rows and the keys that they replace, and becomes visible when
 a journal entry lists it. A stop in between leaves the previous version intact, and writing a version
 again does nothing, so a replayed micro-batch or merge acts once. There is one writer at a time.
+Folders are sorted by key, so that reading a few keys skips most of every file.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.columns import WEIGHT
 from tillwise.functions.sqltext import identifier
 from tillwise.operators.joins import lookup_join, rows_with_keys
-from tillwise.sources.storage import Folder, Journal
+from tillwise.sources.storage import Folder, Journal, cut_lineage
 from tillwise.sources.tables import small_table
 
 # Beyond this many folders the recent ones are merged, which keeps reading cheap.
@@ -45,12 +47,14 @@ class VersionedTable:
         return self._journal.has(version)
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest; with ``keys``, only the rows of those distinct keys."""
+        """The rows as of a version, by default the latest.
+
+        ``keys`` narrows them to some distinct values of the key, or of its first columns, before any other work.
+        """
         parts = self._parts(self.version if version is None else version)
         if not parts:
             return small_table(self._spark, [], self._schema)
-        rows = self._rows(self._surviving(parts))
-        return rows if keys is None else rows_with_keys(rows, keys)
+        return self._rows(self._surviving(parts, keys))
 
     def added(self, version: int) -> DataFrame:
         """The rows that a version wrote."""
@@ -61,6 +65,18 @@ class VersionedTable:
         keys = self._scan([self._entry(version)["change"]]).select(*self.key).distinct()
         return self.read(version - 1, keys)
 
+    def changes(self, version: int) -> DataFrame:
+        """What a version did: the rows that it wrote with ``n_rows`` 1, and those that it withdrew with -1."""
+        withdrawn = self.withdrawn(version).withColumn(WEIGHT, F.lit(-1))
+        return self.added(version).withColumn(WEIGHT, F.lit(1)).unionByName(withdrawn)
+
+    def expired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the last versions needs, which a retention job may delete while no one writes."""
+        entries = map(self._entry, range(max(self.version + 1 - keep_versions, 0), self.version + 1))
+        needed = {part["name"] for entry in entries for part in (entry["change"], *entry["parts"])}
+        names = Folder(self._spark, self._path).names()
+        return [f"{self._path}/{name}" for name in sorted(names) if name.startswith("rows-") and name not in needed]
+
     def append(self, version: int, rows: DataFrame) -> None:
         """Write a version that adds rows."""
         self._commit(version, self._marked(rows), replaces=False)
@@ -97,7 +113,7 @@ class VersionedTable:
 
     def _write(self, stored: DataFrame, replaces: bool) -> dict:
         name = f"rows-{uuid.uuid4().hex}"
-        stored.write.parquet(f"{self._path}/{name}")
+        stored.sort(*self.key).write.parquet(f"{self._path}/{name}")
         return {"name": name, "replaces": replaces, "bytes": Folder(self._spark, f"{self._path}/{name}").size()}
 
     def _scan(self, parts: list[dict]) -> DataFrame:
@@ -107,13 +123,18 @@ class VersionedTable:
     def _rows(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _key_only").selectExpr(*self._columns)
 
-    def _surviving(self, parts: list[dict]) -> DataFrame:
+    def _surviving(self, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
         """The rows and key markers of these parts that no later one of them replaces."""
         replacing = [part for part in parts[1:] if part["replaces"]]
+        stored = self._scan(parts) if keys is None else rows_with_keys(self._scan(parts), keys)
         if not replacing:
-            return self._scan(parts)
-        newest = self._scan(replacing).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        dated = lookup_join(self._scan(parts), newest, self.key, "left")
+            return stored
+        if keys is None:
+            later = self._scan(replacing)
+        else:
+            later = stored = cut_lineage(stored)
+        newest = later.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        dated = lookup_join(stored, newest, self.key, "left")
         return dated.where("_newest IS NULL OR _version >= _newest").drop("_newest")
 
     def _merge_recent(self, parts: list[dict]) -> list[dict]:

@@ -11,7 +11,7 @@ from tillwise.operators.backfill import backfill, read_tagged_days
 from tillwise.operators.corrections import CorrectedFeatures
 from tillwise.operators.running_totals import SegmentCounts
 from tillwise.plans.inputs import read_centres
-from tillwise.sources.storage import output_folder
+from tillwise.sources.storage import digest_of, output_folder
 from tillwise.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def ticket_features_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     """Merge ``line_updates`` into the stored feature table, which is first built if it isn't there, and return it.
 
     The latest update of a ticket and item replaces all their lines, and marks the ticket's rows ``updated``.
-    Updates may be applied twice, in any order or in portions.
+    Updates may be applied twice, in any order or in portions. If ``ticket_lines`` has changed, the table is rebuilt.
     """
     return _merge_updates(spark, data_dir, output_folder(spark, out_dir)).features.read()
 
@@ -27,11 +27,14 @@ def ticket_features_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
 def store_segments_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored rows per location and segment up to date with ``line_updates``.
 
-    Returns the counts and the dominant segments before any correction and after all of them.
+    Returns the counts and the dominant segments before any correction and after all of them. Counts belong to
+    one history and one set of centres, and are made afresh when either has changed.
     """
     folder, model = output_folder(spark, out_dir), read_centres(spark, data_dir)
-    counts = SegmentCounts(spark, f"{folder}/segment_counts", "location string")
-    counts.follow(_merge_updates(spark, data_dir, folder).features, model.assign)
+    stored = _merge_updates(spark, data_dir, folder)
+    path = f"{stored.history_folder}/segment_counts-{digest_of(model.to_document())}"
+    counts = SegmentCounts(spark, path, "location string")
+    counts.follow(stored.features, model.assign)
 
     def as_of(version: int | None, when: str) -> DataFrame:
         filled = counts.table.read(version).where("n_rows > 0")
