@@ -17,7 +17,7 @@ from tillwise.plans.features_sql import COMPLETE
 from tillwise.plans.inputs import read_centres
 from tillwise.plans.waiting_times_sql import PARAMETER_TRACE
 from tillwise.sources.storage import Journal
-from tillwise.sources.tables import small_table
+from tillwise.sources.tables import LINE_SCHEMA, small_table
 from tillwise.streaming import lines, readings, segments, tickets
 from tillwise.streaming.job import STATE_SETTINGS, stream_files, stream_table
 from tillwise.streaming.results_sql import TILL_FILE_TOTALS
@@ -95,18 +95,40 @@ def test_late_lines_move_a_ticket_and_then_remove_it_for_good(spark, tmp_path, o
     assert report(line(1, "fries")) == [(7, 1, 1)]
 
 
-def test_a_running_job_stays_current_and_leaves_the_session_settings_alone(spark, tmp_path, out_dir):
-    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": [line(1, count=2)]})
+def test_a_standing_ticket_costs_a_batch_only_its_new_rows_until_its_counts_change(spark, tmp_path, out_dir):
+    data_dir = made_up.write_tables(tmp_path / "data", {})
+    job = tickets.TicketTagging(spark, out_dir, read_centres(spark, data_dir))
+    for day, item in enumerate(["burger", "burger", "tea", "fries"], 1):
+        made_up.add_file(data_dir, "ticket_lines", [line(9, item, time=at(hour, day=day)) for hour in range(20)] * 2)
+        result = job.drain(stream_table(spark, data_dir, "ticket_lines"))
+    assert [job.tagged.added(version).count() for version in range(4)] == [20, 20, 20, 80]
+    assert_same(result, sql_records(SQL[tickets.stream_ticket_tagging], data_dir))
+
+
+def test_a_running_job_stays_current_without_state_and_looks_back_only_on_its_days(spark, tmp_path, out_dir):
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": [line(1, count=2), line(3, time=at(1, day=9))]})
     job = lines.HourlyItemCounts(spark, out_dir)
     (query,) = job.start(stream_table(spark, data_dir, "ticket_lines"))
     try:
         query.processAllAvailable()
         made_up.add_file(data_dir, "ticket_lines", [line(1, count=2), line(1, count=3), line(2, "tea")])
         query.processAllAvailable()
-        assert job.result().select("n_lines", "n_orders", "burger").collect() == [(3, 2, 5)]
-        assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
+        assert sorted(job.result().select("n_lines", "n_orders", "burger").collect()) == [(1, 1, 1), (3, 2, 5)]
+        assert not query.recentProgress[0].stateOperators
     finally:
         query.stop()
+    batch = job.prepare(small_table(spark, [line(4, time=at(23, day=9))], LINE_SCHEMA))
+    assert [row.ticket_id for row in job.seen_before(batch, 2).collect()] == [3, 3]
+
+
+def test_state_is_kept_on_disk_and_the_session_settings_are_left_alone(spark, odd_dir, out_dir):
+    main, set_aside = lines.LineUpserts(spark, out_dir).start(stream_table(spark, odd_dir, "line_updates"))
+    try:
+        main.processAllAvailable()
+        assert any("rocksdb" in name for name in main.recentProgress[0].stateOperators[0].customMetrics)
+    finally:
+        main.stop()
+        set_aside.stop()
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
@@ -139,7 +161,7 @@ def test_an_online_component_without_weight_keeps_its_place(spark, tmp_path):
 
 def test_online_centres_account_for_every_ticket(spark, data_dir, out_dir):
     rows = matrix(feature_records(data_dir))
-    stop_after_batch(segments.OnlineKMeans, 0, lambda: segments.stream_kmeans_online(spark, data_dir, out_dir))
+    stop_after_batch(segments.LearningFromLines, 0, lambda: segments.stream_kmeans_online(spark, data_dir, out_dir))
     result = records(segments.stream_kmeans_online(spark, data_dir, out_dir))
     sizes, centres = matrix(result, ["n_rows"]).ravel(), matrix(result)
     assert sizes.sum() == len(rows)
@@ -148,13 +170,26 @@ def test_online_centres_account_for_every_ticket(spark, data_dir, out_dir):
     assert brute_force.nearest(rows, centres)[1].sum() <= 1.1 * brute_force.nearest(rows, settled)[1].sum()
 
 
+def test_the_learners_follow_new_changed_and_removed_tickets(spark, tmp_path, out_dir):
+    history = [line(n, time=at(n)) for n in range(24)] + [line(50, time=at(3, month=2))]
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": history})
+    late = [line(1, "fries", 5, time=at(1)), line(2, time=at(2)), line(50, count=2), line(60, time=at(9, month=3))]
+    for arrivals in ([], late):
+        made_up.add_file(data_dir, "ticket_lines", arrivals)
+        centres = records(segments.stream_kmeans_online(spark, data_dir, out_dir))
+        months = segments.stream_segment_drift_refit(spark, data_dir, out_dir).collect()
+    rows, sizes = matrix(feature_records(data_dir)), matrix(centres, ["n_rows"]).ravel()
+    assert sizes.sum() == len(rows) == 25 and sizes @ matrix(centres) == pytest.approx(rows.sum(axis=0))
+    assert [(row.month_start.month, row.n_rows, row.drifted) for row in months] == [(1, 24, None), (3, 1, None)]
+
+
 def test_drift_report_matches_a_replay_month_by_month(spark, sample_dir, out_dir):
     def run():
         return segments.stream_segment_drift_refit(spark, sample_dir, out_dir)
 
     features = feature_records(sample_dir)
     rows, months = matrix(features), np.array([row["order_timestamp"].month for row in features])
-    stop_after_batch(segments.DriftRefit, 0, run)
+    stop_after_batch(segments.LearningFromLines, 0, run)
     report, centres = run().collect(), read_centres(spark, sample_dir).centres
     assert sum(row.n_rows for row in report) == len(rows) and any(row.drifted for row in report)
     for row in report:
@@ -193,7 +228,7 @@ def test_drift_brings_a_refit_and_a_switch_while_steady_and_late_months_do_not(s
         return [(number, hour + offset) for hour in hours for offset in (-1, 0, 1)] * 20
 
     feed = Feed(spark, out_dir, segments.DriftRefit)
-    assert [row.drifted for row in feed(month(1, 4, 12) * 2 + month(3, 4, 18)).collect()] == [False, False]
+    assert [row.drifted for row in feed(month(1, 4, 12) * 2 + month(3, 4, 18)).collect()] == [False, None]
     feed(month(3, 4, 18) + month(4, 4, 18) * 2)
     report = feed(month(1, 4, 22) * 2).collect()
 

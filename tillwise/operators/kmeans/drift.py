@@ -55,7 +55,7 @@ class DriftRule:
     """When a month calls for a refit, and on how many months up to it the refit runs.
 
     ``max_excess`` catches segments that shift. ``max_growth``, the share by which the mean squared distance may
-    exceed that of the last refit, catches a new kind of row. A month with fewer than ``min_rows`` never drifts.
+    exceed that of the last refit, catches a new kind of row. A month with fewer than ``min_rows`` is not judged.
     """
 
     max_excess: float = 0.05
@@ -100,11 +100,12 @@ class ModelHistory:
         """Check some months of weighted points in time order, refitting at each one that has drifted.
 
         One pass measures them all, and is repeated for those after a refit. A month up to the last refit only
-        has its figures renewed, so late rows never undo a newer model.
+        has its figures renewed, so late rows never undo a newer model. Negative weights withdraw rows.
         """
-        pending = sorted(months)
-        chosen = monthly_points.where(F.col("month").isin(pending))
+        self.months = {month: figures for month, figures in self.months.items() if month not in months}
+        chosen = _net_points(monthly_points, months)
         with weighted_points(chosen, self.start.features, weight=WEIGHT, group=F.col("month")) as points:
+            pending = sorted(points.group_rows)
             while pending:
                 fits = [Fit(self.model(self._version_in(month)).centres, month, stopped=True) for month in pending]
                 for fit in refine(points, fits):
@@ -115,12 +116,12 @@ class ModelHistory:
                         self._refit(monthly_points, month, rule)
                         break
 
-    def report(self, spark: SparkSession) -> DataFrame:
-        """One row per month, with the new centres where it called for a refit."""
+    def report(self, spark: SparkSession, rule: DriftRule) -> DataFrame:
+        """One row per month, with the new centres where it called for a refit; one too small to judge has null."""
         refits = {refit.month: (True, refit.mean_error, refit.centres) for refit in self.refits}
         rows = (
             (datetime.date(month // 12, month % 12 + 1, 1), f.model_version, f.n_rows, f.mean_error, f.excess)
-            + refits.get(month, (False, None, None))
+            + refits.get(month, (False if f.n_rows >= rule.min_rows else None, None, None))
             for month, f in sorted(self.months.items())
         )
         return small_table(spark, rows, REPORT_SCHEMA)
@@ -134,7 +135,13 @@ class ModelHistory:
         return MonthFigures(month, self._version_in(month), n_rows, fit.inertia / n_rows, excess)
 
     def _refit(self, monthly_points: DataFrame, month: int, rule: DriftRule) -> None:
-        recent = monthly_points.where(F.col("month").between(month - rule.refit_months + 1, month))
+        recent = _net_points(monthly_points, range(month - rule.refit_months + 1, month + 1))
         with weighted_points(recent, self.start.features, weight=WEIGHT) as points:
             (fit,) = refine(points, [Fit(self.model(len(self.refits)).centres)])
         self.refits.append(Refit(month, fit.centres.tolist(), fit.inertia / points.n_rows))
+
+
+def _net_points(monthly_points: DataFrame, months: Sequence[int]) -> DataFrame:
+    """The points of some months that still stand for a row once the withdrawals are counted."""
+    chosen = monthly_points.where(F.col("month").isin(list(months)))
+    return chosen.groupBy(chosen.drop(WEIGHT).columns).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) > 0)

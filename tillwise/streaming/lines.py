@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.columns import LINE_KEY, MENU_ITEMS, TICKET_KEY
-from tillwise.functions.calendar import hour_start_of
+from tillwise.functions.calendar import day_of, hour_start_of
 from tillwise.operators.lines import counted_lines, incomplete_lines, latest_updates
 from tillwise.operators.running_totals import add_to_totals
 from tillwise.operators.versioned_table import VersionedTable
@@ -19,6 +19,11 @@ from tillwise.sources.tables import LINE_SCHEMA, fields
 from tillwise.sources.till_csv import STATUSES, accepted_lines, parse_till_lines, quarantined_lines
 from tillwise.streaming.job import StatefulStreamJob, StreamJob, stream_table
 
+_RECORD_SCHEMA = (
+    "order_date date, ticket_id bigint, location string, order_timestamp timestamp_ntz, "
+    "item_name string, item_count bigint"
+)
+
 
 class TillIngest(StreamJob):
     """Parses till exports into ``till_lines`` and ``till_quarantine``, and keeps ``file_totals``."""
@@ -69,37 +74,44 @@ class LineUpserts(StatefulStreamJob):
         return [*super().start(stream, **trigger), self._start(set_aside, name, trigger)]
 
 
-class HourlyItemCounts(StatefulStreamJob):
-    """Keeps ``hourly_totals`` per location, counting equal lines once however far apart they arrive."""
+class HourlyItemCounts(StreamJob):
+    """Keeps ``hourly_totals`` per location, counting equal lines once however far apart they arrive.
+
+    ``seen`` holds every distinct line and, as a record without an item, every order. Equal lines have the same order
+    date, and the table is sorted by it, so a batch reads only the days that it touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"location string, hour_start timestamp_ntz, {fields(('n_lines', 'n_orders', *MENU_ITEMS), 'bigint')}"
-        self.table = VersionedTable(spark, f"{folder}/hourly_totals", schema, ["location", "hour_start"])
+        self._totals = VersionedTable(spark, f"{folder}/hourly_totals", schema, ["hour_start", "location"])
+        self._seen = VersionedTable(spark, f"{folder}/seen", _RECORD_SCHEMA, ["order_date", *TICKET_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The lines not seen before and, as records without an item, the orders not seen before.
-
-        ``dropDuplicates`` would shuffle all copies of a line to one task, while an aggregate shrinks them first.
-        In a stream the current time is that of the batch, so a record is new if it was only ever seen at one time.
-        """
-        records = counted_lines(stream).selectExpr(
-            *TICKET_KEY,
-            "stack(2, item_name, item_count, NULL, NULL) AS (item_name, item_count)",
-            "current_timestamp() AS seen_at",
-        )
-        is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-        return records.groupBy(*TICKET_KEY, "item_name", "item_count").agg(is_new).where("is_new")
+        both = F.expr("stack(2, item_name, item_count, NULL, NULL) AS (item_name, item_count)")
+        return counted_lines(stream).select(day_of("order_timestamp").alias("order_date"), *TICKET_KEY, both)
 
-    def store(self, changed: DataFrame, number: int) -> None:
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self._seen.append(number, batch.subtract(self.seen_before(batch, number)))
+        self._count(self._seen.added(number), number)
+
+    def seen_before(self, batch: DataFrame, number: int) -> DataFrame:
+        """The records of earlier batches on this batch's days; the calendar bounds the list of those."""
+        days = [row.order_date for row in batch.select("order_date").distinct().collect()]
+        return self._seen.read(number - 1).where(F.col("order_date").isin(days))
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
+    def _count(self, new: DataFrame, number: int) -> None:
         item = F.col("item_name")
         figures = {
             "n_lines": item.isNotNull().cast("int"),
             "n_orders": item.isNull().cast("int"),
             **{name: F.when(item == name, F.col("item_count")).otherwise(0) for name in MENU_ITEMS},
         }
-        counted = changed.withColumns({"hour_start": hour_start_of("order_timestamp"), **figures})
-        add_to_totals(self.table, number, counted.select(*self.table.key, *figures), dict.fromkeys(figures, F.sum))
+        counted = new.withColumns({"hour_start": hour_start_of("order_timestamp"), **figures})
+        add_to_totals(self._totals, number, counted.select(*self._totals.key, *figures), dict.fromkeys(figures, F.sum))
 
 
 def stream_till_ingest(

@@ -1,47 +1,85 @@
 """Keeping k-means segments up to date from a stream of finished tickets.
 
-The classes take any stream of feature rows. The two functions build the feature table of a data folder once per
-``out_dir`` and follow it as ``finished_tickets``, to which further files of finished tickets may be added.
+The learners take any stream of feature rows. ``LearningFromLines`` feeds one from a stream of order lines instead,
+where a late line may change a ticket that was already taken in; its old rows are then withdrawn.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURES, WEIGHT
+from tillwise.columns import WEIGHT
+from tillwise.functions.sqltext import identifier
 from tillwise.operators.kmeans.drift import DriftRule, ModelHistory, month_number
 from tillwise.operators.kmeans.model import KMeansModel
-from tillwise.operators.profiles import count_rows, profile
-from tillwise.operators.tickets import FEATURE_SCHEMA
 from tillwise.operators.versioned_table import VersionedTable
-from tillwise.plans.inputs import read_centres, read_features
-from tillwise.sources.storage import Folder, Journal, output_folder
-from tillwise.sources.tables import fields, small_table, write_table
-from tillwise.streaming.job import StreamJob, stream_files
+from tillwise.plans.inputs import read_centres
+from tillwise.sources.storage import Journal, output_folder
+from tillwise.sources.tables import fields, small_table
+from tillwise.streaming.job import StreamJob, stream_table
+from tillwise.streaming.tickets import TicketTagging
+
+
+class Learner(StreamJob):
+    """A job that keeps a model of the tickets that it has taken in."""
+
+    @abstractmethod
+    def model_before(self, number: int) -> KMeansModel:
+        """The model as the batches before this one left it."""
+
+    @abstractmethod
+    def take_in(self, changes: DataFrame, number: int) -> None:
+        """Learn from feature rows with the ``segment`` that they arrived in, and ``n_rows`` 1, or -1 if withdrawn."""
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.take_in(self.model_before(number).assign(batch).withColumn(WEIGHT, F.lit(1)), number)
+
+
+class LearningFromLines(TicketTagging):
+    """Assembles tickets from order lines and hands every change of their rows to a learner, whose result it gives."""
 
+    def __init__(self, learner: Learner):
+        super().__init__(learner.spark, learner.folder, learner.model_before(0))
+        self._learner = learner
+
+    def model_for(self, number: int) -> KMeansModel:
+        return self._learner.model_before(number)
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        super().absorb(batch, number)
+        self._learner.take_in(self.tagged.changes(number), number)
 
-class OnlineKMeans(StreamJob):
+    def result(self) -> DataFrame:
+        return self._learner.result()
+
+
+class OnlineKMeans(Learner):
     """Lets the nearest centre absorb each row once, and stores the centres and their sizes per batch in ``models``."""
 
     def __init__(self, spark: SparkSession, folder: str, start: KMeansModel):
         super().__init__(spark, folder)
         self._models = Journal(spark, f"{folder}/models")
-        self._initial = {**start.to_document(), "sizes": [0] * len(start.segments)}
+        nothing = np.zeros_like(start.centres)
+        self._initial = {**start.to_document(), "sizes": [0] * len(nothing), "sums": nothing.tolist()}
 
-    def absorb(self, batch: DataFrame, number: int) -> None:
+    def model_before(self, number: int) -> KMeansModel:
+        return KMeansModel.from_document(self._models.get(number - 1) or self._initial)
+
+    def take_in(self, changes: DataFrame, number: int) -> None:
         if self._models.has(number):
             return
         saved = self._models.get(number - 1) or self._initial
-        model, sizes = KMeansModel.from_document(saved), list(saved["sizes"])
-        centres = model.centres.copy()
-        absorbed = profile(model.assign(batch), "segment", dict.fromkeys(model.features, "mean"))
-        for segment, size, *mean in absorbed.collect():
-            at = model.segments.index(segment)
-            centres[at] = np.average([centres[at], mean], axis=0, weights=[sizes[at], size])
-            sizes[at] += size
-        self._models.put(number, {**model.moved_to(centres).to_document(), "sizes": sizes})
+        model, sizes, sums = KMeansModel.from_document(saved), np.array(saved["sizes"]), np.array(saved["sums"])
+        totals = (F.expr(f"sum(double({identifier(name)}) * {WEIGHT})") for name in model.features)
+        for segment, size, *added in changes.groupBy("segment").agg(F.sum(WEIGHT), *totals).collect():
+            sizes[model.segments.index(segment)] += size
+            sums[model.segments.index(segment)] += added
+        moved = model.moved_to(np.divide(sums, sizes[:, None], out=model.centres.copy(), where=sizes[:, None] > 0))
+        self._models.put(number, {**moved.to_document(), "sizes": sizes.tolist(), "sums": sums.tolist()})
 
     def result(self) -> DataFrame:
         saved = self._models.latest() or self._initial
@@ -49,7 +87,7 @@ class OnlineKMeans(StreamJob):
         return small_table(self.spark, rows, f"segment bigint, {fields(saved['features'], 'double')}, n_rows bigint")
 
 
-class DriftRefit(StreamJob):
+class DriftRefit(Learner):
     """Measures each month's tickets against the model in force, and switches to a refit when they have drifted.
 
     ``monthly_points`` holds all tickets as weighted points, so a month is always measured on all its rows so far,
@@ -65,21 +103,25 @@ class DriftRefit(StreamJob):
 
     def current_model(self) -> KMeansModel:
         """The model with which new tickets should be tagged."""
-        history = self._history(self._histories.latest())
+        return self.model_before(self._histories.length())
+
+    def model_before(self, number: int) -> KMeansModel:
+        history = self._history(self._histories.get(number - 1))
         return history.model(len(history.refits))
 
-    def absorb(self, batch: DataFrame, number: int) -> None:
+    def take_in(self, changes: DataFrame, number: int) -> None:
         if self._histories.has(number):
             return
         features = (F.col(name).cast("double") for name in self._initial.features)
-        self._points.append(number, count_rows(batch, month_number("order_timestamp").alias("month"), *features))
+        points = changes.groupBy(month_number("order_timestamp").alias("month"), *features)
+        self._points.append(number, points.agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0))
         months = [row.month for row in self._points.added(number).select("month").distinct().collect()]
         history = self._history(self._histories.get(number - 1))
         history.check(self._points.read(number), months, self._rule)
         self._histories.put(number, history.to_document())
 
     def result(self) -> DataFrame:
-        return self._history(self._histories.latest()).report(self.spark)
+        return self._history(self._histories.latest()).report(self.spark, self._rule)
 
     def _history(self, saved: dict | None) -> ModelHistory:
         return ModelHistory.from_document(saved) if saved else ModelHistory(self._initial)
@@ -90,27 +132,24 @@ def stream_kmeans_online(
 ) -> DataFrame:
     """Move the hand-set centres along with a stream of finished tickets, seeing each ticket once."""
     folder = f"{output_folder(spark, out_dir)}/kmeans_online"
-    job = OnlineKMeans(spark, folder, read_centres(spark, data_dir))
-    return job.drain(_stream_features(spark, data_dir, folder, files_per_batch).select(*FEATURES))
+    job = LearningFromLines(OnlineKMeans(spark, folder, read_centres(spark, data_dir)))
+    return job.drain(stream_table(spark, data_dir, "ticket_lines", files_per_batch))
 
 
 def stream_segment_drift_refit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_rows: int = DriftRule.min_rows,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch streaming tickets for drift from the hand-set centres, and refit on recent months when it is found.
 
     One row per month: the ``model_version`` in force, how well the month fits it and, where it ``drifted``, the
-    centres that took over and how well they fit the months that they were fitted on.
+    centres that took over and how well they fit the months that they were fitted on. ``drifted`` is null for a
+    month with fewer than ``min_rows`` rows, whose figures are too noisy to judge by.
     """
     folder = f"{output_folder(spark, out_dir)}/segment_drift"
-    job = DriftRefit(spark, folder, read_centres(spark, data_dir))
-    return job.drain(_stream_features(spark, data_dir, folder, files_per_batch))
-
-
-def _stream_features(spark: SparkSession, data_dir: str, folder: str, files_per_batch: int | None) -> DataFrame:
-    """Publish the finished tickets once, so that a restart finds the same files, and follow that table."""
-    path, published = f"{folder}/finished_tickets", Folder(spark, folder)
-    if not published.has("finished_tickets.json"):
-        write_table(read_features(spark, data_dir), path)
-        published.publish("finished_tickets.json", {"source": data_dir})
-    return stream_files(spark, path, FEATURE_SCHEMA, files_per_batch)
+    job = LearningFromLines(DriftRefit(spark, folder, read_centres(spark, data_dir), DriftRule(min_rows=min_rows)))
+    return job.drain(stream_table(spark, data_dir, "ticket_lines", files_per_batch))

@@ -1,30 +1,34 @@
 """Assembling and tagging tickets from a stream of order lines.
 
-A line may change its ticket at any age, and one ticket may have any number of lines. That history is too large
-for a state store entry per ticket, so it is kept in Parquet, and each batch rebuilds only the tickets that it
-touches, with the same code as the batch job.
+A line may change its ticket at any age, and one ticket may have any number of lines. That is too much for a state
+store entry per ticket, so two Parquet tables stand in for the history: each ticket's distinct items with their
+counts, and the tagged rows themselves, which are its distinct headers. A batch writes the rows of its own headers.
+A ticket's earlier rows are written again only if its menu counts change, which happens at most once per menu item.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.columns import LINE_KEY, MENU_ITEMS
 from tillwise.functions.calendar import day_of
+from tillwise.functions.sqltext import text
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.lines import counted_lines, incomplete_lines
 from tillwise.operators.running_totals import SegmentCounts
-from tillwise.operators.tickets import FEATURE_SCHEMA, assemble_tickets, conflicting_tickets, features_of
+from tillwise.operators.tickets import FEATURE_SCHEMA, features_of
 from tillwise.operators.versioned_table import VersionedTable
 from tillwise.plans.inputs import read_centres
 from tillwise.session import concurrently
-from tillwise.sources.storage import cached, output_folder
+from tillwise.sources.storage import cut_lineage, output_folder
 from tillwise.streaming.job import StreamJob, stream_table
 
 _TICKET = ["ticket_id"]
-_HISTORY_SCHEMA = (
-    "ticket_id bigint, item_name string, location string, order_timestamp timestamp_ntz, item_count bigint"
-)
+_ITEM = [*LINE_KEY, "item_count"]
+# The time comes before the location, so that a long-standing ticket's recent rows lie together.
+_HEADER = ["ticket_id", "order_timestamp", "location"]
 
 
 class TicketTagging(StreamJob):
@@ -33,29 +37,47 @@ class TicketTagging(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: KMeansModel):
         super().__init__(spark, folder)
         self._model = model
-        self._history = VersionedTable(spark, f"{folder}/line_history", _HISTORY_SCHEMA, _TICKET)
+        item_schema = "ticket_id bigint, item_name string, item_count bigint"
+        self._items = VersionedTable(spark, f"{folder}/ticket_items", item_schema, LINE_KEY)
         self._retired = VersionedTable(spark, f"{folder}/conflicting_tickets", "ticket_id bigint", _TICKET)
-        self._tagged = VersionedTable(spark, f"{folder}/tagged_tickets", f"{FEATURE_SCHEMA}, segment bigint", _TICKET)
+        self.tagged = VersionedTable(spark, f"{folder}/tagged_tickets", f"{FEATURE_SCHEMA}, segment bigint", _HEADER)
+
+    def model_for(self, number: int) -> KMeansModel:
+        """The centres by which a batch's rows are tagged."""
+        return self._model
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         # A conflict is final, so the further lines of such a ticket are neither stored nor assembled.
         arrived = lookup_join(counted_lines(batch), self._retired.read(number - 1), _TICKET, "anti")
+        items = cut_lineage(self._items_so_far(arrived, number))
+        tickets = cut_lineage(_ticket_totals(items))
         concurrently(
             self.spark,
-            lambda: self._rebuild_tickets(arrived, number),
-            lambda: self._history.append(number, arrived),
+            lambda: self._write_rows(arrived, tickets, number),
+            lambda: self._items.append(number, items.where("is_new AND NOT conflicting")),
+            lambda: self._retired.append(number, tickets.where("conflicting")),
             lambda: self._append(incomplete_lines(batch), "incomplete_lines", number),
         )
 
-    def _rebuild_tickets(self, arrived: DataFrame, number: int) -> None:
-        with cached(arrived.select(_TICKET).distinct()) as touched:
-            lines = arrived.unionByName(self._history.read(number - 1, touched))
-            with cached(assemble_tickets(lines)) as tickets:
-                self._tagged.replace(number, self._model.assign(features_of(tickets)), touched)
-                self._retired.append(number, conflicting_tickets(tickets))
-
     def result(self) -> DataFrame:
-        return self._tagged.read()
+        return self.tagged.read()
+
+    def _items_so_far(self, arrived: DataFrame, number: int) -> DataFrame:
+        """Every item of the touched tickets: its count, whether that is ``conflicting``, and whether it ``is_new``."""
+        known = self._items.read(number - 1, arrived.select(_TICKET).distinct())
+        both = arrived.selectExpr(*_ITEM, "true AS is_new").union(known.selectExpr(*_ITEM, "false"))
+        return both.groupBy(*LINE_KEY).agg(
+            F.min("item_count").alias("item_count"),
+            (F.min("item_count") != F.max("item_count")).alias("conflicting"),
+            F.bool_and("is_new").alias("is_new"),
+        )
+
+    def _write_rows(self, arrived: DataFrame, tickets: DataFrame, number: int) -> None:
+        changed = tickets.where("recounted OR conflicting").select(_TICKET)
+        outdated = cut_lineage(self.tagged.read(number - 1, changed).select(_HEADER))
+        headers = cut_lineage(arrived.select(_HEADER).union(outdated).distinct())
+        features = features_of(lookup_join(headers, tickets.drop("recounted"), _TICKET))
+        self.tagged.replace(number, self.model_for(number).assign(features), outdated)
 
 
 class DailyStoreSegments(TicketTagging):
@@ -63,15 +85,16 @@ class DailyStoreSegments(TicketTagging):
 
     def __init__(self, spark: SparkSession, folder: str, model: KMeansModel):
         super().__init__(spark, folder, model)
-        self._counts = SegmentCounts(spark, f"{folder}/daily_segments", "location string, order_date date")
+        self._counts = SegmentCounts(spark, f"{folder}/daily_segments", "order_date date, location string")
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         super().absorb(batch, number)
-        self._counts.follow(self._tagged, lambda rows: rows.withColumn("order_date", day_of("order_timestamp")))
+        self._counts.follow(self.tagged, lambda rows: rows.withColumn("order_date", day_of("order_timestamp")))
 
     def result(self) -> DataFrame:
         dominant = self._counts.table.read().where("dominant")
-        return dominant.drop("dominant").withColumnsRenamed({"n_rows": "segment_rows", "group_rows": "day_rows"})
+        counts = ("n_rows AS segment_rows", "group_rows AS day_rows")
+        return dominant.selectExpr("location", "order_date", "segment", *counts)
 
 
 def stream_ticket_tagging(
@@ -88,3 +111,12 @@ def stream_store_segments(
     """Keep each location's dominant segments of every day current, counting each ticket as it finally stands."""
     job = DailyStoreSegments(spark, f"{output_folder(spark, out_dir)}/store_segments", read_centres(spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "ticket_lines", files_per_batch))
+
+
+def _ticket_totals(items: DataFrame) -> DataFrame:
+    """Each ticket's menu counts, whether a new item has ``recounted`` them, and whether it is ``conflicting``."""
+    counts = (F.expr(f"sum(if(item_name = {text(item)}, item_count, 0))").alias(item) for item in MENU_ITEMS)
+    adds = F.col("is_new") & F.col("item_name").isin(*MENU_ITEMS) & (F.col("item_count") != 0)
+    return items.groupBy(_TICKET).agg(
+        *counts, F.bool_or(adds).alias("recounted"), F.bool_or("conflicting").alias("conflicting")
+    )
