@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.llm.made_up import prose, table
 from tests.stops import calls_of
 from tillwise.llm import reports
+from tillwise.llm.__main__ import main
 from tillwise.llm.corpus import SCHEMAS, read_corpus_table
 from tillwise.llm.decontamination import find_overlaps
 from tillwise.llm.line_templates import recurring_lines
@@ -57,7 +58,14 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
 
 
-@pytest.mark.parametrize("job", [reports.secret_scan, reports.source_mix, reports.line_dedup])
+def test_a_job_runs_from_the_command_line(spark, corpus_dir, corpus, out_dir):
+    main(["document_fingerprints", corpus_dir, out_dir])
+    assert spark.read.parquet(out_dir).where("sketch.digest IS NOT NULL").count() == len(corpus["documents"])
+
+
+@pytest.mark.parametrize(
+    "job", [reports.secret_scan, reports.source_mix, reports.line_dedup, reports.document_fingerprints]
+)
 def test_the_sql_only_jobs_run_no_python_and_no_cross_join(spark, sample_dir, job):
     with calls_of(type(spark.range(0)), "checkpoint") as staged:
         result = job(spark, sample_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import read_corpus_table
 from tillwise.llm.decontamination import find_overlaps
+from tillwise.llm.fingerprints import Sketcher
 from tillwise.llm.licences.scan import scan_licences
 from tillwise.llm.licences.templates import KEY_PHRASES
 from tillwise.llm.line_templates import strip_recurring_lines
@@ -141,6 +142,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS keep")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sketch, to be stored and later compared or merged without the text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", Sketcher().sketch(F.col("text")).alias("sketch"))
+
+
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight against the clean labelled documents, and whether the draw keeps it."""
     return resample(read_corpus_table(spark, data_dir, "documents"), clean_labels(spark, data_dir))
