@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 from tests.llm.made_up import documents, prose, table
-from tillwise.llm.line_templates import recurring_lines, strip_recurring_lines
+from tillwise.llm.line_templates import recurring_lines, recurring_templates, strip_recurring_lines
 from tillwise.llm.reports import line_dedup
 
 
@@ -36,9 +36,11 @@ def test_templates_with_varying_numbers_and_names_go_and_prose_stays(spark):
         return [boilerplate[0], f"It is {prose(f'a{number}', 6)}", "", *boilerplate[1:], f"{number} {number * 7}"]
 
     pages = [page(number) for number in range(20)]
-    stripped = strip_recurring_lines(documents(spark, map("\n".join, pages))).orderBy("doc_id")
+    docs = documents(spark, map("\n".join, pages))
     expected = [("\n".join([lines[1], "", lines[5]]), [0, 3, 4]) for lines in pages]
-    assert stripped.select("text", "dropped_lines").collect() == expected
+    assert strip_recurring_lines(docs).orderBy("doc_id").select("text", "dropped_lines").collect() == expected
+    patterns = dict(recurring_templates(docs).select("pattern", "n_documents").collect())
+    assert patterns == {"Last updated <*> by <*> in the forum": 20, "Home": 20, "Page <*>": 20}
 
 
 def test_random_lines_match_a_plain_version(spark):

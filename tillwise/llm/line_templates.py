@@ -38,9 +38,11 @@ class TemplateTree:
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """One row per line whose template recurs: doc_id, line (from 0), template, n_documents and in_first.
+    """One row per line whose template recurs: doc_id, line (from 0), template, variables, n_documents, in_first.
+
+    ``template`` is a hash, and ``variables`` numbers the fields that it leaves open. ``in_first`` marks the lines of
+    the text that holds the template under the lowest id.
 
-    ``template`` is a hash. ``in_first`` marks the lines of the text that holds the template under the lowest id.
     Lines end at line feeds, and white space between tokens doesn't matter. Blank lines never recur, nor do lines
     that repeat within one text only. A line that is mostly numbers is taken literally. Null and empty texts have no
     lines, rows without a ``doc_id`` are left out, a repeated row gives its lines again, and other columns are ignored.
@@ -51,14 +53,33 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
     variants = cut_lineage(busy.where("varies").select("leaf", "variant", "fields").distinct())
     matched = salted_join(busy.drop("fields"), _generalise(variants, tree), ["variant"], "left")
-    parsed = cut_lineage(matched.select("doc_id", "line", "body", F.coalesce("template", "variant").alias("template")))
+    template = ("coalesce(template, variant) AS template", "coalesce(variables, array()) AS variables")
+    parsed = cut_lineage(matched.selectExpr("doc_id", "line", "body", *template))
 
     holders = parsed.groupBy("template", "body").agg(F.min("doc_id").alias("doc_id"))
     counted = holders.groupBy("template").agg(
         F.count("*").alias("n_documents"), F.min_by("body", "doc_id").alias("first_body")
     )
     recurring = salted_join(parsed, counted.where(F.col("n_documents") >= tree.min_documents), ["template"])
-    return recurring.selectExpr("doc_id", "line", "template", "n_documents", "body = first_body AS in_first")
+    in_first = "body = first_body AS in_first"
+    return recurring.selectExpr("doc_id", "line", "template", "variables", "n_documents", in_first)
+
+
+def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """The templates of ``recurring_lines`` for a person to read: template, n_documents and ``pattern``."""
+    examples = recurring_lines(docs, tree).groupBy("template", "n_documents")
+    examples = examples.agg(F.min(F.struct("doc_id", "line", "variables")).alias("first"))
+    texts = examples.select("template", "n_documents", "first.*").join(docs.select("doc_id", "text"), "doc_id")
+
+    def spell(tokens: Column) -> Column:
+        def shown(token: Column, at: Column) -> Column:
+            field = F.floor((at - tree.depth) / _field_width(tokens, tree))
+            return F.when(F.array_contains("variables", field), _MASK).otherwise(token)
+
+        return F.array_join(F.transform(tokens, shown), " ")
+
+    pattern = let(F.get(F.split("text", "\n"), "line"), lambda line: let(_masked_tokens(line), spell))
+    return texts.groupBy("template", "n_documents").agg(F.min(pattern).alias("pattern"))
 
 
 def strip_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
@@ -86,8 +107,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Reduce each line to hashes: of its whole text (``body``), its ``leaf``, its tokens (``variant``) and fields."""
 
     def describe(tokens: Column) -> Column:
-        count = F.size(tokens)
-        width = F.ceil((count - tree.depth) / tree.max_fields).cast("int")
+        count, width = F.size(tokens), _field_width(tokens, tree)
         starts = F.sequence(F.lit(tree.depth + 1), count, width)
         fields = F.transform(starts, lambda start: F.hash(F.slice(tokens, start, width)))
         description = F.struct(
@@ -103,6 +123,10 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.where(F.col("parsed").isNotNull()).select("doc_id", "body", "line", "parsed.*")
 
 
+def _field_width(tokens: Column, tree: TemplateTree) -> Column:
+    return F.greatest(F.ceil((F.size(tokens) - tree.depth) / tree.max_fields), F.lit(1)).cast("int")
+
+
 def _masked_tokens(line: Column) -> Column:
     def has_digit(text: Column) -> Column:
         return text.rlike("[0-9]")
@@ -127,4 +151,5 @@ def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     n_variable = F.floor(F.size("cells") * tree.variable_share).cast("int")
     lines = lines.withColumn("needed", F.get(F.sort_array("cells.support"), n_variable))
     constant = F.filter("cells", lambda entry: entry.support >= F.col("needed"))
-    return lines.select("variant", F.xxhash64("leaf", constant.place, constant.field).alias("template"))
+    template = F.xxhash64("leaf", constant.place, constant.field).alias("template")
+    return lines.select("variant", template, F.array_except("cells.place", constant.place).alias("variables"))
