@@ -5,8 +5,10 @@ Everything goes through Hadoop's file system layer, so a path may be on HDFS or
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import json
+import shutil
 import tempfile
 import uuid
 from bisect import bisect_left
@@ -18,7 +20,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach: ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    """The folder that all executors reach: ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset, and then gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -26,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     # Spark reads the setting only when it starts, so one given to the session later is applied here.
     files, path = _locate(spark, folder)
     if not f"{in_use}/".startswith(f"{files.makeQualified(path).toString().rstrip('/')}/"):
