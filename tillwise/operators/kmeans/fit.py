@@ -50,6 +50,11 @@ class Fit:
     errors: np.ndarray | None = None
     sums: np.ndarray | None = None
 
+    @property
+    def done(self) -> bool:
+        """Whether the centres have stopped and been measured."""
+        return self.sizes is not None
+
     @property
     def means(self) -> np.ndarray:
         """The mean of each segment's rows, or its centre if it has none."""
@@ -94,14 +99,20 @@ def refine(
     after_pass: Callable[[], None] = lambda: None,
 ) -> Sequence[Fit]:
     """Run the fits to their end, each stopping on its own; over ``Points``, a round is one Spark job."""
-    while pending := [fit for fit in fits if fit.sizes is None]:
-        ends = np.cumsum([len(fit.centres) for fit in pending])
-        for fit, totals in zip(pending, np.split(points.summarise(lambda block: _tally(block, pending)), ends)):
-            fit.advance(totals, stopping)
+    while not all(fit.done for fit in fits):
+        run_pass(points, fits, stopping)
         after_pass()
     return fits
 
 
+def run_pass(points: Points | Block, fits: Sequence[Fit], stopping: Stopping) -> None:
+    """Take all fits that aren't done one step further."""
+    pending = [fit for fit in fits if not fit.done]
+    ends = np.cumsum([len(fit.centres) for fit in pending])
+    for fit, totals in zip(pending, np.split(points.summarise(lambda block: _tally(block, pending)), ends)):
+        fit.advance(totals, stopping)
+
+
 def first_best[Finished](fits: Sequence[Finished]) -> Finished:
     """The first of the fits whose inertia is the lowest, but for rounding."""
     lowest = min(fit.inertia for fit in fits)

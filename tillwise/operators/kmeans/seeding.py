@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from tillwise.operators.kmeans.fit import Fit, Stopping, refine
+from tillwise.operators.kmeans.fit import Fit, Stopping, refine, run_pass
 from tillwise.operators.kmeans.starts import METHODS, Start, draw_starts
 from tillwise.operators.points import Points
 from tillwise.operators.splits import SEED
@@ -36,26 +36,37 @@ class Search:
         return [Start(self.k, self.method, self.group, (*key, restart)) for restart in range(self.restarts)]
 
 
-def run_restarts(
-    points: Points, searches: Sequence[Search], seed: int = SEED, stopping: Stopping = Stopping()
-) -> list[list[Fit]]:
-    """Draw and fit every restart of every search, all in shared passes. A search over no rows has no fits."""
-    starts = {search: search.starts(seed) for search in searches if points.has_rows(search.group)}
-    draw_starts(points, [start for own in starts.values() for start in own])
-    fits = {search: [Fit(one.centres(points.n_slots), one.group) for one in own] for search, own in starts.items()}
-    refine(points, [fit for own in fits.values() for fit in own], stopping)
-    return [fits.get(search, []) for search in searches]
+class SharedSearch:
+    """Several searches over the same points, whose restarts are all drawn and fitted in the same passes.
+
+    Asking for one search runs only the passes that it still needs, so its result can be used while slower ones go on.
+    """
+
+    def __init__(self, points: Points, searches: Sequence[Search], seed: int = SEED, stopping: Stopping = Stopping()):
+        self._points, self._seed, self._stopping = points, seed, stopping
+        starts = {search: search.starts(seed) if points.has_rows(search.group) else [] for search in searches}
+        draw_starts(points, [start for own in starts.values() for start in own])
+        self._fits = {
+            search: [Fit(start.centres(points.n_slots), start.group) for start in own] for search, own in starts.items()
+        }
+
+    def restarts(self, search: Search) -> list[Fit]:
+        """The finished fits of one search; none if it is over no rows."""
+        while not all(fit.done for fit in self._fits[search]):
+            run_pass(self._points, [fit for fits in self._fits.values() for fit in fits], self._stopping)
+        return self._fits[search]
+
+    def best(self, search: Search) -> Fit | None:
+        """The best of them, or None. Over points without slots, no segment is empty that could have a point."""
+        fits = self.restarts(search)
+        return _without_empty_segments(self._points, best_of(fits), self._seed, self._stopping) if fits else None
 
 
 def best_fits(
     points: Points, searches: Sequence[Search], seed: int = SEED, stopping: Stopping = Stopping()
 ) -> list[Fit | None]:
-    """The best restart of each search, or None for a search over no rows.
-
-    Over points without slots, a segment is empty only if there are fewer distinct points than segments.
-    """
-    restarts = run_restarts(points, searches, seed, stopping)
-    return [_without_empty_segments(points, best_of(fits), seed, stopping) if fits else None for fits in restarts]
+    """The best restart of each search, or None for a search over no rows."""
+    return list(map(SharedSearch(points, searches, seed, stopping).best, searches))
 
 
 def best_of(fits: Sequence[Fit]) -> Fit:

@@ -19,7 +19,7 @@ from tillwise.operators.kmeans.model import KMeansModel
 from tillwise.operators.kmeans.open_vocabulary import fit_open_vocabulary, profile_table
 from tillwise.operators.kmeans.rollout import inherit_numbers
 from tillwise.operators.kmeans.sampling import fit_on_sample
-from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, run_restarts
+from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, SharedSearch
 from tillwise.operators.kmeans.starts import METHODS
 from tillwise.operators.moments import Scaling
 from tillwise.operators.points import Points, weighted_points
@@ -124,7 +124,8 @@ def kmeans_seeded_restarts(
     """
     folder = output_folder(spark, out_dir)
     with feature_points(spark, data_dir) as points:
-        restarts = run_restarts(points, [Search(k, method) for method in METHODS], seed)
+        searches = [Search(k, method) for method in METHODS]
+        restarts = list(map(SharedSearch(points, searches, seed).restarts, searches))
 
     rows = []
     for method, fits in zip(METHODS, filter(None, restarts)):

@@ -18,7 +18,7 @@ from tillwise.columns import FEATURES, KMEANS_LABEL, MENU_ITEMS, STORE_PREFIX, S
 from tillwise.functions.sqltext import identifier
 from tillwise.operators.encoding import flag_names, flagged_value, with_flag_columns
 from tillwise.operators.kmeans.fit import Fit
-from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, best_fits
+from tillwise.operators.kmeans.seeding import SEGMENTS, SWEEP_SIZES, Search, SharedSearch, best_fits
 from tillwise.operators.lines import store_sites
 from tillwise.operators.mixture.fit import fit_from_labellings, labelling_search
 from tillwise.operators.points import Points, weighted_points
@@ -91,8 +91,10 @@ def run_segmentation(lines: DataFrame, out_dir: str, settings: Settings = Settin
     features, stores = _features_and_stores(lines, out_dir, settings)
     summaries = typical_summaries([*settings.menu, "hour"], list(flag_names(stores, STORE_PREFIX).values()))
     with _split_points(features, list(summaries), seed) as points:
-        searches = [*_per_subset(search), labelling_search(SEGMENTS), *(replace(search, k=k) for k in SWEEP_SIZES)]
-        train, test, overall, labelling, *sweep = best_fits(points, searches, seed)
+        reported = [*_per_subset(search), labelling_search(SEGMENTS)]
+        sweep = [replace(search, k=k) for k in SWEEP_SIZES]
+        shared = SharedSearch(points, [*reported, *sweep], seed)
+        train, test, overall, labelling = map(shared.best, reported)
         main = Segmentation(features, points, overall)
         _save_model(main, out_dir)
         profiles, mixture, tagged, (_, sites), _ = concurrently(
@@ -101,7 +103,7 @@ def run_segmentation(lines: DataFrame, out_dir: str, settings: Settings = Settin
             lambda: _write_profiles(_fit_mixture(points, labelling, out_dir, seed, summaries), out_dir, summaries),
             lambda: _write_tagged_tickets(main, out_dir, stores),
             lambda: _write_store_report(main.profile(summaries), lines, out_dir, stores),
-            lambda: _write_elbow_curve(points, sweep, out_dir),
+            lambda: _write_elbow_curve(points, list(map(shared.best, sweep)), out_dir),
         )
     manifest({**asdict(settings), "stores": stores, "complete": True, "feature_rows": points.n_rows})
     return Run(stores, profiles | mixture, tagged, sites)
