@@ -24,7 +24,7 @@ def test_weights_equal_the_likelihood_ratio_of_plain_counts(spark):
     ratio = {gram: math.log((target[gram] + 1) / (n * target.total() / raw.total() + 1)) for gram, n in raw.items()}
     labels = table(spark, [(number, number % 4 == 0) for number in range(0, 40, 2)], LABELS)
     weighed = resample(documents(spark, map(" ".join, texts)), labels, 7, Resampling(**ALL_TRAIN)).orderBy("doc_id")
-    expected = [1000 * sum(map(ratio.get, grams(tokens))) / 20 for tokens in texts]
+    expected = [1000 * sum(map(ratio.get, grams(tokens))) / (20 + 100) for tokens in texts]
     assert [row.log_weight for row in weighed.collect()] == pytest.approx(expected)
     assert weighed.where("keep").count() == 7
 
@@ -32,7 +32,7 @@ def test_weights_equal_the_likelihood_ratio_of_plain_counts(spark):
 def test_documents_are_drawn_in_proportion_to_their_weights_and_reruns_agree(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'even', 'odd') AS text")
     labels = docs.where("doc_id % 2 = 0 OR doc_id % 6 = 1").selectExpr("doc_id", "true AS good")
-    settings = Resampling(standard_tokens=1, **ALL_TRAIN)
+    settings = Resampling(standard_tokens=1, neutral_tokens=0, **ALL_TRAIN)
     drawn = {row.doc_id for row in resample(docs, labels, 2000, settings).where("keep").collect()}
     assert len(drawn) == 2000 and sum(doc_id % 2 for doc_id in drawn) == pytest.approx(500, abs=70)
     again = resample(docs.repartition(3), labels, 2000, settings).where("keep")
@@ -46,7 +46,7 @@ def test_accuracy_on_labels_that_the_selection_never_saw(spark, corpus_dir):
     unseen = read_corpus_table(spark, data_dir, "labels").join(seen, "doc_id", "anti").join(judged, "doc_id")
     kinds = unseen.selectExpr("if(quality = 0, 'junk', if(toxic = 1, 'toxic', 'clean')) AS kind", "int(keep) AS keep")
     kept = dict(kinds.groupBy("kind").avg("keep").collect())
-    assert kept["clean"] > 0.97 and kept["junk"] < 0.03 and kept["toxic"] < 0.35
+    assert kept["clean"] > 0.97 and kept["junk"] < 0.03 and kept["toxic"] < 0.3
 
 
 def test_odd_rows(spark):

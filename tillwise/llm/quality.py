@@ -7,6 +7,7 @@ log weights and keeping the top k draws k documents by weight without replacemen
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -30,18 +31,22 @@ _COUNTS_SCHEMA = "slice bigint, counts array<bigint>"
 class Resampling:
     """The settings of the two models and of the draw.
 
-    ``bucket_bits``: tokens and token pairs are each hashed into 2 to this power of buckets.
+    ``token_bits``, ``pair_bits``: tokens and token pairs are hashed into 2 to these powers of buckets. Single rare
+    words can be telling and need room; pairs matter only where they are frequent.
     ``tolerance``: the target model is shrunk towards the raw one by this factor, so that the n-grams that a small
     target merely happens to lack, or has a little more often, carry no weight.
     ``standard_tokens``: every document is weighed as if it had this length; a lower value makes the draw more random.
+    ``neutral_tokens``: tokens without weight that every document is given, so that one odd word can't sink a short one.
     ``max_target_documents``: the bound on the labelled documents that the target model is counted on.
     ``held_out_share``: the share of the good documents that are kept out of the target in order to choose k.
     ``loss_cost``: how many bad documents one would rather keep than lose a good one.
     """
 
-    bucket_bits: int = 18
+    token_bits: int = 20
+    pair_bits: int = 16
     tolerance: float = 3.0
     standard_tokens: int = 1000
+    neutral_tokens: int = 100
     max_target_documents: int = 500_000
     held_out_share: float = 0.25
     loss_cost: float = 2.0
@@ -78,28 +83,28 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, settings: Resampling =
     return without_documents(docs, resample(docs, labels, settings=settings).where(~F.col("keep")))
 
 
-def _buckets(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _buckets(words: Words, settings: Resampling) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every token and token pair, and the number of its text."""
-    shift = np.uint64(64 - bits)
-    pairs = (words.grams([0, 1])[:-1] >> shift).view(np.int64)
+    tokens = (words.hashes >> np.uint64(64 - settings.token_bits)).view(np.int64)
+    pairs = (words.grams([0, 1])[:-1] >> np.uint64(64 - settings.pair_bits)).view(np.int64)
     # All doubled tokens share a bucket: each is too rare to learn from, while together they give stuffing away.
     pairs[words.hashes[1:] == words.hashes[:-1]] = 0
     within = words.texts[1:] == words.texts[:-1]
-    buckets = np.concatenate([(words.hashes >> shift).view(np.int64), pairs[within] + (1 << bits)])
+    buckets = np.concatenate([tokens, pairs[within] + 2**settings.token_bits])
     return buckets, np.concatenate([words.texts, words.texts[1:][within]])
 
 
 def _count(texts: DataFrame, target: DataFrame, settings: Resampling) -> np.ndarray:
     """In one pass, the bucket counts of all texts and those of the target texts."""
-    size = 4 << settings.bucket_bits
+    size = 2 * (2**settings.token_bits + 2**settings.pair_bits)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, size // 2), np.int64)
         for batch in in_portions(batches):
-            buckets, owners = _buckets(words_and_signs(batch["text"]), settings.bucket_bits)
+            buckets, owners = _buckets(words_and_signs(batch["text"]), settings)
             np.add.at(counts[0], buckets, 1)
             np.add.at(counts[1], buckets[np.asarray(batch["in_target"].is_valid())[owners]], 1)
-        yield _sliced(counts)
+        yield from _sliced(counts)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros((_SLICES, size // _SLICES), np.int64)
@@ -111,14 +116,15 @@ def _count(texts: DataFrame, target: DataFrame, settings: Resampling) -> np.ndar
 
     marked = texts.join(F.broadcast(target.withColumn("in_target", F.lit(True))), "doc_id", "left")
     partial = marked.mapInArrow(count, _COUNTS_SCHEMA).repartition("slice")
-    totals = partial.mapInArrow(lambda batches: iter([_sliced(add_up(batches))]), _COUNTS_SCHEMA)
+    totals = partial.mapInArrow(lambda batches: _sliced(add_up(batches)), _COUNTS_SCHEMA)
     return add_up(totals.toArrow().to_batches()).reshape(2, -1)
 
 
-def _sliced(counts: np.ndarray) -> pa.RecordBatch:
+def _sliced(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The slices that aren't all zero, in batches of about a megabyte."""
     slices = counts.reshape(_SLICES, -1)
-    used = np.flatnonzero(slices.any(axis=1))
-    return pa.record_batch({"slice": used, "counts": pa.array(list(slices[used]), pa.list_(pa.int64()))})
+    for numbers in itertools.batched(np.flatnonzero(slices.any(axis=1)), 32):
+        yield pa.record_batch({"slice": numbers, "counts": [slices[number] for number in numbers]})
 
 
 def _log_ratios(raw: np.ndarray, target: np.ndarray, settings: Resampling) -> np.ndarray:
@@ -134,9 +140,10 @@ def _weigh(texts: DataFrame, log_ratios: np.ndarray, settings: Resampling) -> Da
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             words = words_and_signs(batch["text"])
-            buckets, owners = _buckets(words, settings.bucket_bits)
+            buckets, owners = _buckets(words, settings)
             totals = np.bincount(owners, model.value[buckets], len(batch))
-            weights = pa.array(settings.standard_tokens * totals / np.maximum(words.counts, 1), mask=words.counts == 0)
+            lengths = np.maximum(words.counts + settings.neutral_tokens, 1)
+            weights = pa.array(settings.standard_tokens * totals / lengths, mask=words.counts == 0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": words.counts, "log_weight": weights})
 
     weighed = texts.mapInArrow(weigh, "doc_id bigint, n_tokens bigint, log_weight double")
