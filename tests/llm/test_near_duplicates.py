@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import documents, plain_words, prose, replaced, table
+from tillwise.llm.near_duplicates import similarity
 from tillwise.llm.near_duplicates.classes import drop_near_duplicates, duplicate_classes
-from tillwise.llm.near_duplicates.similarity import Shingles, probability_jaccard
+from tillwise.llm.near_duplicates.similarity import Likeness, Shingles, probability_jaccard
 from tillwise.llm.reports import near_duplicates
 
 
@@ -52,6 +53,15 @@ def test_signatures_estimate_the_exact_probability_jaccard(seed):
     assert np.mean(one == other) == pytest.approx(exact, abs=0.025)
 
 
+@pytest.mark.parametrize("bitmap_bits", [8192, 3])
+def test_the_bound_rules_out_no_link_between_weighted_texts(monkeypatch, bitmap_bits):
+    monkeypatch.setattr(similarity, "_BITMAP_BITS", bitmap_bits)
+    chance = random.Random(12)
+    texts = [" ".join(chance.choices("ab", [4, 1], k=chance.randint(3, 14))) for _ in range(150)]
+    merged = Likeness().merge_classes(pa.array(texts), np.zeros((150, 1)), np.arange(150))
+    assert dict(enumerate(merged)) == plain_classes(dict(enumerate(texts)))
+
+
 def test_a_signature_does_not_depend_on_the_texts_beside_it():
     texts = pa.array(["one", prose(1, 3000), None, prose(2, 30)])
     together = Shingles.of(texts, 5).signatures(144)

@@ -20,6 +20,8 @@ _SHORT_BITS, _LONG_BITS = np.uint64(20), np.uint64(44)
 _LONG_MASK = np.uint64((1 << 44) - 1)
 # A similarity that equals the threshold must not miss it by rounding.
 _ROUNDING = 1e-9
+# Beyond this many, common shingles share bits, which only loosens a bound.
+_BITMAP_BITS = 8192
 
 
 @dataclass(frozen=True)
@@ -94,32 +96,56 @@ class Likeness:
     def merge_classes(self, texts: pa.Array, buckets: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Merge the classes of all texts that share a bucket and are truly alike; a class takes its lowest number.
 
-        Pairs that are already in one class are passed over, and so is a text with too much that no other text has.
+        Pairs that are already in one class are passed over, and so are those that a cheap bound rules out.
         """
-        shingles, needed = Shingles.of(texts, self.shingle_words), self.threshold - _ROUNDING
-        bounds, shares, sizes = shingles.bounds, shingles.shares, np.diff(shingles.bounds)
-        _, terms, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
-        hopeful = np.flatnonzero(np.bincount(shingles.texts, shares * (holders[terms] > 1)) >= needed)
-        classes, own_shares = classes.copy(), np.zeros(len(holders))
-
+        compared, needed = _Comparer(Shingles.of(texts, self.shingle_words)), self.threshold - _ROUNDING
+        hopeful, classes = np.flatnonzero(compared.common_shares >= needed), classes.copy()
         for turn, text in enumerate(hopeful[:-1], 1):
             others = hopeful[turn:][classes[hopeful[turn:]] != classes[text]]
-            others = others[(buckets[others] == buckets[text]).any(axis=1)]
-            if not len(others):
-                continue
-            own = slice(bounds[text], bounds[text + 1])
-            own_shares[terms[own]] = shares[own]
-            places, cuts = spread(bounds[others], sizes[others])[1], bounds_of(sizes[others])
-            mine, theirs = own_shares[terms[places]], shares[places]
-            own_shares[terms[own]] = 0
-            for pair in np.flatnonzero(_upper_bounds(mine, theirs, cuts) >= needed):
-                low, high = sorted(classes[[text, others[pair]]])
-                span = slice(cuts[pair], cuts[pair + 1])
-                if low < high and probability_jaccard(mine[span], theirs[span]) >= needed:
+            others = others[compared.upper_bounds(text, others) >= needed]
+            for other in others[(buckets[others] == buckets[text]).any(axis=1)]:
+                low, high = sorted(classes[[text, other]])
+                if low < high and compared.similarity(text, other) >= needed:
                     classes[classes == high] = low
         return classes
 
 
+class _Comparer:
+    """Compares the texts of one tile. Each has a bitmap of its common shingles, those that another text has too."""
+
+    def __init__(self, shingles: Shingles):
+        n_texts, self._shingles = len(shingles.bounds) - 1, shingles
+        _, terms, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+        common = np.flatnonzero(holders[terms] > 1)
+        texts, bits = shingles.texts[common], np.cumsum(holders > 1)[terms[common]] % _BITMAP_BITS
+        self.common_shares = np.bincount(texts, shingles.shares[common], n_texts)
+        self._least_shares = np.ones(n_texts)
+        np.minimum.at(self._least_shares, texts, shingles.shares[common])
+        marks = np.zeros((n_texts, (bits.max(initial=0) // 64 + 1) * 64), bool)
+        marks[texts, bits] = True
+        self._bitmaps, self._n_bits = np.packbits(marks, axis=1).view(np.uint64), marks.sum(axis=1)
+
+    def upper_bounds(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Values that the similarities can't exceed.
+
+        Every bit that only one text has costs it at least one shingle, which limits the shares that two texts have
+        in common. Their similarity would be highest if all of that were a single shingle.
+        """
+        in_both = np.bitwise_count(self._bitmaps[others] & self._bitmaps[text]).sum(axis=1)
+        mine, theirs = (
+            self.common_shares[side] - (self._n_bits[side] - in_both) * self._least_shares[side]
+            for side in (text, others)
+        )
+        return mine * theirs / np.maximum(mine + theirs - mine * theirs, _ROUNDING)
+
+    def similarity(self, text: int, other: int) -> float:
+        """The exact similarity."""
+        bounds, hashes, shares = self._shingles.bounds, self._shingles.hashes, self._shingles.shares
+        mine, theirs = (slice(bounds[side], bounds[side + 1]) for side in (text, other))
+        _, here, there = np.intersect1d(hashes[mine], hashes[theirs], assume_unique=True, return_indices=True)
+        return probability_jaccard(shares[mine][here], shares[theirs][there])
+
+
 def probability_jaccard(one: np.ndarray, other: np.ndarray) -> float:
     """The similarity of two distributions, from their probabilities at elements that include all shared ones."""
     shared = np.flatnonzero((one > 0) & (other > 0))
@@ -128,10 +154,3 @@ def probability_jaccard(one: np.ndarray, other: np.ndarray) -> float:
     # Seen from one element, ``one`` is the larger at those after it in this order, and ``other`` at those before it.
     after, before = 1 - np.cumsum(one) + one, 1 - other.sum() + np.cumsum(other) - other
     return float(np.sum(1 / (after / one + before / other)))
-
-
-def _upper_bounds(mine: np.ndarray, theirs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """For each pair, the similarity if all shared shingles were one, which is never lower than the true one."""
-    my_share, their_share = np.add.reduceat(mine, cuts[:-1]), np.add.reduceat(theirs * (mine > 0), cuts[:-1])
-    both = my_share * their_share
-    return both / np.maximum(my_share + their_share - both, _ROUNDING)
