@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import prose, table
+from tillwise.llm.files import new_file
 from tillwise.llm.reports import archive_pages
 from tillwise.llm.warc.reader import Archive, read_warc
 from tillwise.llm.warc.writer import write_warc
@@ -87,6 +88,18 @@ def test_small_payloads_are_stored_again(spark, out_dir):
     assert sorted(records.collect()) == [("0", "response"), ("1", "response"), ("2", "response"), ("3", "revisit")]
 
 
+def test_a_file_whose_task_was_lost_is_invisible_and_a_retry_counts_once(spark, out_dir):
+    with pytest.raises(RuntimeError), new_file(out_dir, "part-0.warc.gz") as stream:
+        stream.write(member(b"first") + member(b"second")[:20])
+        raise RuntimeError("stopped by the test")
+    assert read_warc(spark, out_dir).isEmpty()
+    for _ in range(2):
+        with new_file(out_dir, "part-0.warc.gz") as stream:
+            stream.write(member(b"first") + member(b"second"))
+    records = read_warc(spark, out_dir).orderBy("offset").selectExpr("payload", "fields['x-note']")
+    assert records.collect() == [(b"first", "folded line"), (b"second", "folded line")]
+
+
 def test_an_empty_table_gives_no_records(spark, out_dir):
     assert write_warc(table(spark, [], PAGES), out_dir).isEmpty()
     assert read_warc(spark, out_dir).isEmpty()
