@@ -5,8 +5,8 @@ import random
 import re
 
 from tests.llm.made_up import documents, table
+from tillwise.llm.credentials import GENERIC_DETECTORS, find_secrets
 from tillwise.llm.reports import secret_scan
-from tillwise.llm.secrets import GENERIC_DETECTORS, find_secrets
 
 PLAIN_PATTERNS = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),

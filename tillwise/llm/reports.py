@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import read_corpus_table
+from tillwise.llm.credentials import DETECTORS, GENERIC_DETECTORS, find_secrets
 from tillwise.llm.decontamination import find_overlaps
 from tillwise.llm.fingerprints import Sketcher
 from tillwise.llm.licences.scan import scan_licences
@@ -14,7 +15,6 @@ from tillwise.llm.line_templates import strip_recurring_lines
 from tillwise.llm.mixing import Weights, mix_sources
 from tillwise.llm.near_duplicates.classes import duplicate_classes
 from tillwise.llm.quality import resample
-from tillwise.llm.secrets import DETECTORS, GENERIC_DETECTORS, find_secrets
 from tillwise.llm.url_filter import RuleIndex, judge_urls
 from tillwise.llm.warc.reader import read_warc
 from tillwise.llm.warc.writer import ORIGINAL_FIELD, PAGE_FIELD, write_warc
