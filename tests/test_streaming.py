@@ -95,6 +95,14 @@ def test_late_lines_move_a_ticket_and_then_remove_it_for_good(spark, tmp_path, o
     assert report(line(1, "fries")) == [(7, 1, 1)]
 
 
+def test_a_stream_refuses_to_go_on_with_other_centres(spark, tmp_path, out_dir):
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": [line(1)]})
+    tickets.stream_ticket_tagging(spark, data_dir, out_dir)
+    made_up.add_file(data_dir, "segment_centres", [(1, *made_up.centre(8))])
+    with pytest.raises(ValueError, match="other centres"):
+        tickets.stream_ticket_tagging(spark, data_dir, out_dir)
+
+
 def test_a_standing_ticket_costs_a_batch_only_its_new_rows_until_its_counts_change(spark, tmp_path, out_dir):
     data_dir = made_up.write_tables(tmp_path / "data", {})
     job = tickets.TicketTagging(spark, out_dir, read_centres(spark, data_dir))

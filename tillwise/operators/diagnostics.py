@@ -18,7 +18,7 @@ from tillwise.operators.mixture.model import MixtureModel
 from tillwise.operators.profiles import count_rows, profile
 from tillwise.operators.ranking import order_statistic
 from tillwise.sources.storage import cut_lineage
-from tillwise.sources.tables import small_table
+from tillwise.sources.tables import small_table, staged
 
 # Log densities this close to the threshold count as tied with it.
 DENSITY_TIE = 1e-9
@@ -131,11 +131,11 @@ def component_shares(rows: DataFrame, model: MixtureModel, group: str) -> DataFr
 
 def least_likely_rows(rows: DataFrame, model: MixtureModel, keep: Sequence[str], share: float) -> DataFrame:
     """The ``share`` of the rows with the lowest ``log_density``, by an exact ``threshold``; ties with it stay in."""
-    scored = cut_lineage(model.score(rows).select(*keep, "log_density"))
-    bucket = F.floor(F.asinh("log_density") * 64)
-    cut = order_statistic(scored, ["log_density"], bucket, lambda n: math.ceil(Fraction(str(share)) * n))
-    marked = scored.withColumn("threshold", F.lit(cut.log_density if cut else None).cast("double"))
-    return marked.where(F.col("log_density") <= F.col("threshold") + DENSITY_TIE)
+    with staged(model.score(rows).select(*keep, "log_density")) as scored:
+        bucket = F.floor(F.asinh("log_density") * 64)
+        cut = order_statistic(scored, ["log_density"], bucket, lambda n: math.ceil(Fraction(str(share)) * n))
+        marked = scored.withColumn("threshold", F.lit(cut.log_density if cut else None).cast("double"))
+        return cut_lineage(marked.where(F.col("log_density") <= F.col("threshold") + DENSITY_TIE))
 
 
 def _top_per_segment(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:

@@ -8,8 +8,11 @@ A ticket's earlier rows are written again only if its menu counts change, which
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.columns import LINE_KEY, MENU_ITEMS
 from tillwise.functions.calendar import day_of
@@ -22,7 +25,7 @@ from tillwise.operators.tickets import FEATURE_SCHEMA, features_of
 from tillwise.operators.versioned_table import VersionedTable
 from tillwise.plans.inputs import read_centres
 from tillwise.session import concurrently
-from tillwise.sources.storage import cut_lineage, output_folder
+from tillwise.sources.storage import Journal, cut_lineage, output_folder
 from tillwise.streaming.job import StreamJob, stream_table
 
 _TICKET = ["ticket_id"]
@@ -42,6 +45,14 @@ class TicketTagging(StreamJob):
         self._retired = VersionedTable(spark, f"{folder}/conflicting_tickets", "ticket_id bigint", _TICKET)
         self.tagged = VersionedTable(spark, f"{folder}/tagged_tickets", f"{FEATURE_SCHEMA}, segment bigint", _HEADER)
 
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        stored = Journal(self.spark, f"{self.folder}/_centres")
+        if not stored.has(0):
+            stored.put(0, self._model.to_document())
+        if stored.get(0) != self._model.to_document():
+            raise ValueError(f"{self.folder} was started with other centres; give these a new folder")
+        return super().start(stream, **trigger)
+
     def model_for(self, number: int) -> KMeansModel:
         """The centres by which a batch's rows are tagged."""
         return self._model
