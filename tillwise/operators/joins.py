@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     The lookup table is measured first. A small one is broadcast, and a large one goes through ``salted_join``.
     Measuring evaluates the inputs, so pass stored or checkpointed tables.
     """
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return _sized_join(facts, lookup, keys, how, lookup.agg(_size_in_bytes(lookup)).first()[0])
 
 
 def salted_join(
@@ -49,31 +48,49 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     A leading id column and any date or time among the keys also become filters, for Parquet to skip row groups by.
     """
+    numbers = {}
     for position, field in enumerate(keys.schema):
         if isinstance(field.dataType, LongType) and position == 0:
-            rows = rows.where(_covering_ranges(keys, field.name, F.col(field.name).cast("double")))
+            numbers[field.name] = F.col(field.name).cast("double")
         elif isinstance(field.dataType, (DateType, TimestampNTZType)):
-            rows = rows.where(_covering_ranges(keys, field.name, F.unix_date(F.col(field.name).cast("date"))))
-    return lookup_join(rows, keys, keys.columns, "semi").select(*map(identifier, rows.columns))
+            numbers[field.name] = F.unix_date(F.col(field.name).cast("date"))
+    size, *highest = keys.agg(_size_in_bytes(keys), *map(F.max, numbers.values())).first()
+    if not size:
+        return rows.limit(0)
+    if numbers:
+        rows = rows.where(_covering_ranges(keys, {name: top - numbers[name] for name, top in zip(numbers, highest)}))
+    return _sized_join(rows, keys, keys.columns, "semi", size).select(*map(identifier, rows.columns))
+
+
+def _sized_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, size: int) -> DataFrame:
+    if size <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)
 
 
-def _covering_ranges(keys: DataFrame, column: str, as_number: Column) -> Column:
-    """A test of at most 65 ranges that every one of the keys passes.
+def _covering_ranges(keys: DataFrame, ages: Mapping[str, Column]) -> Column:
+    """A test of at most 65 ranges per column that every one of the keys passes.
 
     Ids and times mostly rise, so a batch holds many recent ones and a few old ones. Ranges are formed by the order
-    of magnitude of the distance from the highest, so an old one doesn't drag in all after it.
+    of magnitude of a value's age, its distance from the highest, so an old one doesn't drag in all after it.
     """
-    name, kind, highest = identifier(column), keys.schema[column].dataType.simpleString(), F.max(as_number)
-    aged = keys.select(column, F.ceil(F.log2(keys.agg(highest).scalar() - as_number + 1)).alias("age"))
-    ranges = aged.groupBy("age").agg(*(F.expr(f"string({end}({name}))") for end in ("min", "max"))).collect()
-    tests = (f"{name} BETWEEN CAST('{low}' AS {kind}) AND CAST('{high}' AS {kind})" for _, low, high in ranges)
-    return F.expr(" OR ".join(tests) or "false")
-
-
-def _size_in_bytes(table: DataFrame) -> int:
+    ranges = (
+        keys.groupBy(F.ceil(F.log2(age + 1)).alias("magnitude"))
+        .agg(F.min(name).alias("low"), F.max(name).alias("high"))
+        .select(F.lit(name), F.col("low").cast("string"), F.col("high").cast("string"))
+        for name, age in ages.items()
+    )
+    tests = {name: [] for name in ages}
+    for name, low, high in reduce(DataFrame.union, ranges).collect():
+        kind = keys.schema[name].dataType.simpleString()
+        tests[name].append(f"{identifier(name)} BETWEEN CAST('{low}' AS {kind}) AND CAST('{high}' AS {kind})")
+    return F.expr(" AND ".join(f"({' OR '.join(own)})" for own in tests.values()))
+
+
+def _size_in_bytes(table: DataFrame) -> Column:
     texts = [identifier(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
     sizes = [str(8 + 8 * len(table.columns)), *(f"coalesce(octet_length({name}), 0)" for name in texts)]
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
