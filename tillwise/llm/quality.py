@@ -22,7 +22,7 @@ from tillwise.llm.words import Words, in_portions, words_and_signs
 from tillwise.operators.ranking import order_statistic
 from tillwise.sources.storage import cut_lineage
 
-# The counts are added up across tasks in this many independent slices.
+# The counts are added up across tasks in this many slices, interleaved so that all are equally full.
 _SLICES = 512
 _COUNTS_SCHEMA = "slice bigint, counts array<bigint>"
 
@@ -104,7 +104,7 @@ def _count(texts: DataFrame, target: DataFrame, settings: Resampling) -> np.ndar
             buckets, owners = _buckets(words_and_signs(batch["text"]), settings)
             np.add.at(counts[0], buckets, 1)
             np.add.at(counts[1], buckets[np.asarray(batch["in_target"].is_valid())[owners]], 1)
-        yield from _sliced(counts)
+        yield from _sliced(counts.reshape(-1, _SLICES).T)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros((_SLICES, size // _SLICES), np.int64)
@@ -117,12 +117,11 @@ def _count(texts: DataFrame, target: DataFrame, settings: Resampling) -> np.ndar
     marked = texts.join(F.broadcast(target.withColumn("in_target", F.lit(True))), "doc_id", "left")
     partial = marked.mapInArrow(count, _COUNTS_SCHEMA).repartition("slice")
     totals = partial.mapInArrow(lambda batches: _sliced(add_up(batches)), _COUNTS_SCHEMA)
-    return add_up(totals.toArrow().to_batches()).reshape(2, -1)
+    return add_up(totals.toArrow().to_batches()).T.reshape(2, -1)
 
 
-def _sliced(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sliced(slices: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The slices that aren't all zero, in batches of about a megabyte."""
-    slices = counts.reshape(_SLICES, -1)
     for numbers in itertools.batched(np.flatnonzero(slices.any(axis=1)), 32):
         yield pa.record_batch({"slice": numbers, "counts": [slices[number] for number in numbers]})
 
