@@ -166,14 +166,17 @@ def _draw_sources(spark: SparkSession, n_draws: Sequence[int], layout: Layout) -
 
 
 def _choose_blocks(draws: DataFrame, layout: Layout) -> DataFrame:
-    """Add each draw's ``epoch``, ``block`` and ``length``. A source's short last block ends each of its epochs."""
+    """Store each draw's ``epoch``, ``block`` and ``length``. A source's short last block ends each of its epochs."""
     width, supply = layout.block_words, F.col("source_size")
     n_full, n_blocks = div(supply, width), div(supply + (width - 1), width)
-    placed = draws.withColumns({"epoch": div(F.col("draw"), n_blocks), "place": F.col("draw") % n_blocks})
+    # A draw is a few bytes but many hashes. Left to go by size, Spark would give them all to very few tasks.
+    dealt = draws.repartition(int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slot")
+    placed = dealt.withColumns({"epoch": div(F.col("draw"), n_blocks), "place": F.col("draw") % n_blocks})
     epoch, place = F.col("epoch"), F.col("place")
     shuffled = permuted(place, n_full, F.lit(layout.seed), F.col("stream"), epoch)
     length = F.least(F.lit(width), F.least(supply, F.col("quota") - epoch * supply) - place * width)
-    return placed.withColumns({"block": F.when(place < n_full, shuffled).otherwise(place), "length": length})
+    block = F.when(place < n_full, shuffled).otherwise(place).alias("block")
+    return cut_lineage(placed.select("shard", "slot", "stream", "source", epoch, block, length.alias("length")))
 
 
 def _pack(documents: DataFrame, layout: Layout) -> DataFrame:
