@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import documents, plain_words, prose, replaced, table
+from tests.stops import calls_of
+from tillwise.llm.near_duplicates import classes as classing
 from tillwise.llm.near_duplicates import similarity
 from tillwise.llm.near_duplicates.classes import drop_near_duplicates, duplicate_classes
 from tillwise.llm.near_duplicates.similarity import Likeness, Shingles, probability_jaccard
@@ -80,6 +82,18 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, block_bytes):
     assert classes_of(documents(spark, texts), block_bytes=block_bytes) == expected
 
 
+def test_a_group_that_would_fit_one_task_is_still_spread_and_loses_no_link(spark):
+    chance, original = random.Random(13), prose(1, 100)
+    texts = [replaced(original, chance.sample(range(100), chance.choice([1, 1, 3])), number) for number in range(320)]
+    with calls_of(classing, "_verify") as steps:
+        found = classes_of(documents(spark, texts))
+    assert found == plain_classes(dict(enumerate(texts)))
+    assert len(steps) == 2
+    for tiles, *_ in steps:
+        sizes = [n_texts for *_, n_texts in tiles.groupBy("bundle", "tile").count().collect()]
+        assert max(sizes) < sum(sizes) / 4
+
+
 def test_the_threshold_is_inclusive_and_repeats_carry_weight(spark):
     at_threshold, below = prose(1, 104), prose(2, 104)
     texts = [at_threshold, " ".join(at_threshold.split()[:84]), below, " ".join(below.split()[:83])]

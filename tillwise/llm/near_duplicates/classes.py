@@ -2,7 +2,7 @@
 
 Exact copies are first reduced to one text. Buckets of equal signature bands that overlap are then bundled, so that
 a text travels about once rather than once per band. A task verifies one tile of a bundle and returns only which
-classes it merged. A bundle that is too large for one task is cut into blocks:
+classes it merged. A bundle that exceeds one task's memory, or its fair share of the work, is cut into blocks:
 
 1. Every block meets the first block. That joins a group of close copies in linear work.
 2. The texts that are then still outside the bundle's largest class meet all blocks, so that no link is lost.
@@ -10,6 +10,7 @@ classes it merged. A bundle that is too large for one task is cut into blocks:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,9 +25,11 @@ from tillwise.llm.words import in_portions
 from tillwise.operators.joins import salted_join
 from tillwise.sources.storage import cut_lineage
 
-# A tile holds two blocks of about this size. Each text counts for a little more, which bounds their number too.
+# A tile holds two blocks of up to about this size. Each text counts for a little more, which bounds their number too.
 BLOCK_BYTES = 1 << 20
 _OVERHEAD_BYTES = 512
+# Blocks are made smaller to keep all tasks busy, but below this many texts a tile costs more to set up than to verify.
+_FEWEST_BLOCK_TEXTS = 32
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -46,7 +49,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), block_by
 
     members = cut_lineage(_bundle(originals))
     candidates = cut_lineage(only_documents(texts, members).join(originals.select("doc_id", "buckets"), "doc_id"))
-    large = cut_lineage(members.groupBy("bundle").agg(_blocks(block_bytes).alias("n_blocks")).where("n_blocks > 1"))
+    large = cut_lineage(_large_bundles(members, block_bytes))
     roots = connected_components(_verify(_first_tiles(members, large), candidates, likeness))
     if not large.isEmpty():
         tiles = _remaining_tiles(salted_join(members, large, ["bundle"], "semi"), roots, block_bytes)
@@ -87,6 +90,12 @@ def _bundle(originals: DataFrame) -> DataFrame:
     return salted_join(led, bundles, ["leader"]).select("bundle", "doc_id", "size").distinct()
 
 
+def _large_bundles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The bundles that need several blocks, with ``n_blocks``. The first step's work goes by the number of texts."""
+    n_blocks = _blocks(F.col("size"), F.col("n_texts"), block_bytes, members.count() // _n_tasks(members))
+    return _measured(members, "bundle").select("bundle", n_blocks.alias("n_blocks")).where("n_blocks > 1")
+
+
 def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     sized = salted_join(members, large, ["bundle"], "left").fillna(1, "n_blocks")
     block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
@@ -94,21 +103,40 @@ def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
+    """The tiles of the second step, whose work goes by the number of pairs that have a text outside the largest class.
+
+    Square tiles with a task's share of those pairs repeat the texts least (Okcan and Riedewald, 2011).
+    """
     rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classed = cut_lineage(rooted.select("bundle", "doc_id", "size", F.coalesce("root", "doc_id").alias("class_id")))
-    classes = classed.groupBy("bundle", "class_id").agg(F.sum(F.col("size") + _OVERHEAD_BYTES).alias("size"))
-    bundles = classes.groupBy("bundle").agg(
-        F.max(F.struct("size", "class_id")).class_id.alias("largest"),
-        F.ceil(F.max("size") / block_bytes).alias("n_inside"),
-        F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("n_hubs"),
+    largest = F.max(F.struct("size", "class_id", "n_texts"))
+    others = F.struct(*((F.sum(name) - largest[name]).alias(name) for name in ("size", "n_texts")))
+    classes = _measured(classed, "bundle", "class_id")
+    bundles = classes.groupBy("bundle").agg(largest.alias("inside"), others.alias("outside")).where("outside.size > 0")
+
+    n_pairs = bundles.selectExpr("sum(double(outside.n_texts) * (inside.n_texts + outside.n_texts / 2))").first()[0]
+    side = math.isqrt(int(n_pairs or 0) // _n_tasks(members))
+    n_hubs, n_inside = (
+        _blocks(F.col(f"{part}.size"), F.col(f"{part}.n_texts"), block_bytes, side) for part in ("outside", "inside")
     )
-    unsettled = salted_join(classed, bundles.where("n_hubs > 0"), ["bundle"])
+    cut = bundles.select("bundle", "inside.class_id", n_hubs, n_inside).toDF("bundle", "largest", "n_hubs", "n_inside")
+    unsettled = salted_join(classed, cut, ["bundle"])
     block = "if(class_id = largest, n_hubs + pmod(xxhash64(doc_id), n_inside), pmod(xxhash64(doc_id), n_hubs))"
     return _tiles(unsettled.withColumns({"block": F.expr(block), "n_blocks": F.expr("n_hubs + n_inside")}))
 
 
-def _blocks(block_bytes: int) -> Column:
-    return F.ceil(F.sum(F.col("size") + _OVERHEAD_BYTES) / block_bytes)
+def _measured(members: DataFrame, *keys: str) -> DataFrame:
+    size = F.sum(F.col("size") + _OVERHEAD_BYTES)
+    return members.groupBy(*keys).agg(size.alias("size"), F.count("*").alias("n_texts"))
+
+
+def _blocks(size: Column, n_texts: Column, block_bytes: int, block_texts: int) -> Column:
+    """How many blocks some texts need so that, on average, a block is within both limits."""
+    return F.greatest(F.ceil(size / block_bytes), F.ceil(n_texts / max(block_texts, _FEWEST_BLOCK_TEXTS)))
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _tiles(blocked: DataFrame) -> DataFrame:
