@@ -1,9 +1,13 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.made_up import documents, plain_words, prose, replaced, table
+from tests.stops import calls_of
+from tillwise.llm import decontamination
+from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.decontamination import Seeds, drop_contaminated, find_overlaps
 from tillwise.llm.reports import benchmark_overlaps
 
@@ -40,6 +44,25 @@ def test_overlaps_equal_those_of_trying_every_alignment(spark, part_bytes):
     assert len(expected) > 100 and sorted(found.collect()) == sorted(expected)
 
 
+def test_the_parts_of_a_large_benchmark_meet_only_the_texts_that_have_a_hit(spark):
+    items = [prose(f"item {number}", 20) for number in range(6)]
+    quoting = [(100 + number, f"{prose(number)} {replaced(item, {4, 9})}") for number, item in enumerate(items)]
+    rows = [*((number, prose(number)) for number in range(50)), *quoting, (None, items[0]), (60, None), (61, "")]
+    docs, benchmark = table(spark, [(*row, None) for row in rows]), table(spark, enumerate([*items, None]), ITEMS)
+    with calls_of(decontamination, "_search") as searches:
+        found = set(find_overlaps(docs, benchmark, part_bytes=500).collect())
+    assert len(found) == 7 and found == set(find_overlaps(docs, benchmark).collect())
+    assert len(searches) > 1 and all(texts.count() == 7 for texts, _ in searches)
+
+
+@pytest.mark.parametrize(("n_hashes", "address_bits", "most_false"), [(0, 22, 0), (5000, 22, 0.002), (5000, 9, 0.1)])
+def test_the_filter_holds_all_its_hashes_and_few_others(spark, n_hashes, address_bits, most_false):
+    hashes = spark.range(50_000).selectExpr("id", "xxhash64(id) AS hash")
+    bloom = BloomFilter(hashes.where(f"id < {n_hashes}"), address_bits)
+    held = bloom.may_hold(hashes.orderBy("id").toArrow()["hash"].to_numpy().view(np.uint64))
+    assert held[:n_hashes].all() and held[n_hashes:].mean() <= most_false
+
+
 def test_any_two_replacements_are_caught_and_no_three(spark):
     item = prose("item", 13)
     changes = [places for count in (0, 1, 2, 3) for places in itertools.combinations(range(13), count)]

@@ -4,12 +4,14 @@ A mask such as ``1111101`` hashes the words at its ones and ignores the others.
 few masks, the hashes are joined, and the words around each hit are compared. The masks are chosen so that every
 overlap within the tolerance has a hit (lossless filtering; Kucherov, Noé and Roytberg, 2005).
 
-The join happens inside the scanning tasks, against a broadcast part of the benchmark, so the corpus is not shuffled.
+A benchmark that measures small enough is broadcast and joined inside the scanning tasks, so nothing is shuffled. With a
+larger one, Spark joins the hashes first, and only the texts that have a hit are compared with it, a part at a time.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,16 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import HashIndex, bounds_of, portions, spread
+from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.corpus import texts_for_tasks, without_documents
 from tillwise.llm.expressions import div
 from tillwise.llm.words import Words, in_portions, plain_words
+from tillwise.operators.joins import lookup_join, salted_join
 from tillwise.operators.ranking import with_rows_before
 from tillwise.sources.storage import cut_lineage
 
 OVERLAP_SCHEMA = (
     "doc_id bigint, item_id bigint, first_word bigint, item_first_word bigint, n_words bigint, n_replaced bigint"
 )
-# The benchmark text that one pass over the corpus looks for; its index takes about ten times as much.
+# The benchmark text that is broadcast at once, give or take an item; its index takes about ten times as much.
 PART_BYTES = 8 << 20
 # The most hits, and the most word pairs, that a task holds at once.
 _AT_ONCE = 1 << 19
@@ -72,13 +76,18 @@ def find_overlaps(
     """One row per longest stretch of overlapping windows that a document shares with an item: ``OVERLAP_SCHEMA``.
 
     Words are lower-cased runs of letters and digits, counted from 0. A stretch begins and ends with equal words.
-    A benchmark of more than ``part_bytes`` is looked for in parts, a pass each, with the same result.
+    The corpus is read once, or twice for any benchmark of more than ``part_bytes``, with the same result.
     Null and empty texts overlap nothing. Null ids are reported as null, repeated rows of either table count once,
     and other columns are ignored.
     """
     texts = texts_for_tasks(docs)
-    found = [_search(texts, _ItemIndex(part, seeds)) for part in _parts(benchmark, part_bytes)]
-    return reduce(DataFrame.union, found).distinct()
+    items = texts_for_tasks(benchmark, "item_id").distinct().withColumn("size", F.octet_length("text") + 16)
+    parts, n_parts = [items], math.ceil((items.agg(F.sum("size")).first()[0] or 0) / part_bytes)
+    if n_parts > 1:
+        placed = with_rows_before(items, ["item_id", "text"], "before", weight="size")
+        parts = (placed.where(div(F.col("before"), part_bytes) == number) for number in range(n_parts))
+        texts = cut_lineage(_texts_with_hits(texts, items, seeds))
+    return reduce(DataFrame.union, (_search(texts, _ItemIndex(part.toArrow(), seeds)) for part in parts)).distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -86,16 +95,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
     return without_documents(docs, find_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one part; all but a part's last item fit into ``part_bytes``."""
-    items = texts_for_tasks(benchmark, "item_id").distinct().withColumn("size", F.octet_length("text") + 16)
-    total = items.agg(F.sum("size")).first()[0] or 0
-    if total <= part_bytes:
-        yield items.toArrow()
-        return
-    placed = with_rows_before(items, ["item_id", "text"], "before", weight="size")
-    for number in range(total // part_bytes + 1):
-        yield placed.where(div(F.col("before"), part_bytes) == number).toArrow()
+def _texts_with_hits(texts: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
+    """The texts that have a seed in common with some item. They are named by a hash, which a null id has too."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id"))
+    known = cut_lineage(_seed_hashes(items.withColumn("key", F.col("item_id")), seeds).select("hash").distinct())
+    probes = cut_lineage(_seed_hashes(keyed, seeds, BloomFilter(known)))
+    with_hits = cut_lineage(salted_join(probes, known, ["hash"], "semi").select("key").distinct())
+    return lookup_join(keyed, with_hits, ["key"], "semi").drop("key")
+
+
+def _seed_hashes(texts: DataFrame, seeds: Seeds, wanted: BloomFilter | None = None) -> DataFrame:
+    """A text's ``key`` with the ``hash`` of each of its seeds, or of those that may be ``wanted``."""
+
+    def hash_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            words = plain_words(batch["text"])
+            for offsets in seeds.offsets:
+                owners, starts = spread(words.bounds[:-1], np.maximum(words.counts - offsets[-1], 0))
+                hashes = words.grams(offsets)[starts]
+                kept = wanted.may_hold(hashes) if wanted else slice(None)
+                yield pa.record_batch({"key": batch["key"].take(owners[kept]), "hash": hashes[kept].view(np.int64)})
+
+    return texts.select("key", "text").mapInArrow(hash_seeds, "key bigint, hash bigint")
 
 
 def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
