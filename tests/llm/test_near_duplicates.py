@@ -94,6 +94,14 @@ def test_a_group_that_would_fit_one_task_is_still_spread_and_loses_no_link(spark
         assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_row_that_is_repeated_very_often_is_verified_once(spark):
+    text = prose(1, 100)
+    docs = table(spark, [(1, text, None)] * 500 + [(1, prose(2), None), (2, replaced(text, {50}), None)])
+    with calls_of(classing, "_verify") as steps:
+        assert classes_of(docs) == {1: 1, 2: 1}
+    assert [candidates.count() for _, candidates, _ in steps] == [3]
+
+
 def test_the_threshold_is_inclusive_and_repeats_carry_weight(spark):
     at_threshold, below = prose(1, 104), prose(2, 104)
     texts = [at_threshold, " ".join(at_threshold.split()[:84]), below, " ".join(below.split()[:83])]

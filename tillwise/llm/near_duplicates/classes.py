@@ -44,11 +44,11 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), block_by
     signed = cut_lineage(_sign(texts, likeness))
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     labelled = salted_join(signed, copies.drop("n"), ["digest"], "left")
-    signed = cut_lineage(labelled.select("doc_id", "size", "buckets", F.coalesce("first", "doc_id").alias("node")))
+    signed = cut_lineage(labelled.withColumn("node", F.coalesce("first", "doc_id")).drop("first"))
     originals = signed.where("doc_id = node")
 
     members = cut_lineage(_bundle(originals))
-    candidates = cut_lineage(only_documents(texts, members).join(originals.select("doc_id", "buckets"), "doc_id"))
+    candidates = cut_lineage(_with_buckets(only_documents(texts, members), originals))
     large = cut_lineage(_large_bundles(members, block_bytes))
     roots = connected_components(_verify(_first_tiles(members, large), candidates, likeness))
     if not large.isEmpty():
@@ -72,10 +72,21 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
         for batch in in_portions(batches):
             yield batch.drop_columns("text").append_column("buckets", likeness.buckets(batch["text"]))
 
-    described = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "size": F.octet_length("text")})
+    described = texts.withColumns({"digest": _digest(), "size": F.octet_length("text")})
     return described.mapInArrow(sign, "doc_id bigint, digest binary, size int, buckets array<bigint>")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _with_buckets(texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each distinct row of ``texts`` with its own buckets. By id alone, the repeats of a row would all pair up."""
+    key = ["doc_id", "digest"]
+    distinct = texts.withColumn("digest", _digest()).dropDuplicates(key)
+    return distinct.join(signed.select(*key, "buckets").dropDuplicates(key), key).drop("digest")
+
+
 def _bundle(originals: DataFrame) -> DataFrame:
     """Rows of bundle, doc_id and size, such that any two texts that share a bucket share a bundle.
 
