@@ -62,6 +62,17 @@ def test_the_first_text_and_its_exact_copies_may_keep_a_template(spark):
     assert [row.dropped_lines for row in stripped] == [[], [1], [1], []]
 
 
+def test_different_texts_under_one_id_lose_only_their_own_lines(spark):
+    rows = [(-(2**63), "footer\nmine"), (-(2**63), "yours\nfooter"), (-(2**63), None), (2**63 - 1, "footer")]
+    docs = table(spark, [(*row, None) for row in rows])
+    assert {row.text for row in strip_recurring_lines(docs).collect()} == {"mine", "yours", None, ""}
+    one_way, other_way = (
+        {row.text for row in strip_recurring_lines(ordered.coalesce(1), keep_first=True).collect()}
+        for ordered in (docs.orderBy("text"), docs.orderBy("text", ascending=False))
+    )
+    assert one_way == other_way and sum("footer" in (text or "") for text in one_way) == 1 and "" in one_way
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(1, 100_000), "\n".join(["own line"] * 50_000)
     cases = [

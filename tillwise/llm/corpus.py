@@ -14,6 +14,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+# An id and a hash of the text: the key for whatever counts lines or words, since rows that share an id may differ.
+TEXT_KEY = ["doc_id", "body"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +34,11 @@ def texts_for_tasks(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.select(F.col(key).cast("bigint").alias(key), F.make_valid_utf8(or_empty()).alias("text"))
 
 
+def keyed_by_text(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``TEXT_KEY`` of every row, followed by the given columns."""
+    return docs.select("doc_id", F.xxhash64("text").alias("body"), *columns)
+
+
 def packed_row() -> Column:
     """All of a caller's columns in one struct named ``row``, where none can clash with an operator's own."""
     return F.struct("*").alias("row")

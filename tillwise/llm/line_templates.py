@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import or_empty, packed_row, unpacked
+from tillwise.llm.corpus import TEXT_KEY, keyed_by_text, or_empty, packed_row, unpacked
 from tillwise.llm.expressions import let
 from tillwise.operators.joins import salted_join
 from tillwise.sources.storage import cut_lineage
@@ -38,10 +38,11 @@ class TemplateTree:
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """One row per line whose template recurs: doc_id, line (from 0), template, variables, n_documents, in_first.
+    """One row per line whose template recurs: doc_id, body, line (from 0), template, variables, n_documents, in_first.
 
-    ``template`` is a hash, and ``variables`` numbers the fields that it leaves open. ``in_first`` marks the lines of
-    the text that holds the template under the lowest id.
+    ``body`` is a hash of the whole text, which tells apart rows that share an id. ``template`` is a hash too, and
+    ``variables`` numbers the fields that it leaves open. ``in_first`` marks the lines of the text that holds the
+    template under the lowest id.
 
     Lines end at line feeds, and white space between tokens doesn't matter. Blank lines never recur, nor do lines
     that repeat within one text only. A line that is mostly numbers is taken literally. Null and empty texts have no
@@ -58,18 +59,18 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
     holders = parsed.groupBy("template", "body").agg(F.min("doc_id").alias("doc_id"))
     counted = holders.groupBy("template").agg(
-        F.count("*").alias("n_documents"), F.min_by("body", "doc_id").alias("first_body")
+        F.count("*").alias("n_documents"), F.min(F.struct(TEXT_KEY)).body.alias("first_body")
     )
     recurring = salted_join(parsed, counted.where(F.col("n_documents") >= tree.min_documents), ["template"])
     in_first = "body = first_body AS in_first"
-    return recurring.selectExpr("doc_id", "line", "template", "variables", "n_documents", in_first)
+    return recurring.selectExpr("doc_id", "body", "line", "template", "variables", "n_documents", in_first)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The templates of ``recurring_lines`` for a person to read: template, n_documents and ``pattern``."""
     examples = recurring_lines(docs, tree).groupBy("template", "n_documents")
-    examples = examples.agg(F.min(F.struct("doc_id", "line", "variables")).alias("first"))
-    texts = examples.select("template", "n_documents", "first.*").join(docs.select("doc_id", "text"), "doc_id")
+    examples = examples.agg(F.min(F.struct(*TEXT_KEY, "line", "variables")).alias("first"))
+    texts = examples.select("template", "n_documents", "first.*").join(keyed_by_text(docs, "text"), TEXT_KEY)
 
     def spell(tokens: Column) -> Column:
         def shown(token: Column, at: Column) -> Column:
@@ -87,19 +88,20 @@ def strip_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(),
 
     With ``keep_first``, a template stays in the first text that has it, so that its content isn't lost altogether.
     A null text stays null, a text that loses all lines becomes empty, and rows without a ``doc_id`` are untouched.
-    An existing ``dropped_lines`` column is replaced; all other columns pass through.
+    Different texts under one id each lose their own lines. An existing ``dropped_lines`` column is replaced; all other
+    columns pass through.
     """
     lines = recurring_lines(docs, tree)
     unwanted = lines.where(~F.col("in_first")) if keep_first else lines
-    per_document = unwanted.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
-    joined = docs.select("doc_id", packed_row()).join(per_document, "doc_id", "left")
+    per_document = unwanted.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set("line")).alias("dropped"))
+    joined = keyed_by_text(docs, packed_row()).join(per_document, TEXT_KEY, "left")
     text, dropped = F.col("row.text"), F.col("dropped")
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
         return F.array_join(F.transform(kept, lambda number: F.get(all_lines, number)), "\n")
 
-    stripped = F.when(dropped.isNull() | text.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    stripped = F.when(dropped.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
     return unpacked(joined, text=stripped, dropped_lines=F.coalesce(dropped, F.array()))
 
 
@@ -118,7 +120,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.when(count > 0, description)
 
     described = F.transform(F.split(or_empty(), "\n"), lambda line: let(_masked_tokens(line), describe))
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("body"))
+    named = keyed_by_text(docs.where(F.col("doc_id").isNotNull()), "text")
     lines = named.select("doc_id", "body", F.posexplode(described).alias("line", "parsed"))
     return lines.where(F.col("parsed").isNotNull()).select("doc_id", "body", "line", "parsed.*")
 
