@@ -84,3 +84,9 @@ def test_the_job_weighs_sources_in_code_point_order(spark, corpus_dir, corpus):
         assert own[0].source_size == sum(row.size for row in own)
         assert sum(row.taken for row in own) == round(own[0].target)
     assert all(row.taken <= 3 * row.size for row in usage)
+
+
+def test_of_different_texts_under_one_id_only_the_longest_is_packed(spark):
+    docs = table(spark, [(1, "a b c d e", "web"), (1, "x y z", "web"), (1, None, "books")])
+    blocks = mix_sources(docs, [1], layout=Layout(block_words=2)).blocks(docs)
+    assert sorted(blocks.select("text", "doc_ids").collect()) == [("a b", [1]), ("c d", [1]), ("e", [1])]

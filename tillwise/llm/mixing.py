@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import or_empty
+from tillwise.llm.corpus import TEXT_KEY, keyed_by_text, or_empty
 from tillwise.llm.expressions import count_up_to, div, let, permuted
 from tillwise.sources.storage import cut_lineage
 from tillwise.sources.tables import collect_model, small_table
@@ -43,7 +43,8 @@ class Mix:
 
     ``documents`` has doc_id, source, size, source_size and target, the last two being those of the source.
     ``pieces`` says that from ``position`` on, the block in ``slot`` of ``shard`` holds ``n_words`` words of
-    ``doc_id``, starting at its ``first_word``. It also gives the ``source``, and the ``epoch`` or pass over it.
+    ``doc_id``, starting at its ``first_word``. It also gives the ``source``, the ``epoch`` or pass over it, and as
+    ``body`` a hash of the text that was measured.
     """
 
     documents: DataFrame
@@ -67,9 +68,9 @@ class Mix:
 
             return F.transform("pieces", with_text)
 
-        wanted = self.pieces.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("pieces"))
+        wanted = self.pieces.groupBy(TEXT_KEY).agg(F.collect_list(F.struct("*")).alias("pieces"))
         words = F.regexp_extract_all(or_empty(), F.lit(f"{_WORD}{_BLANK}*"), 0)
-        filled = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.inline(let(words, cut)))
+        filled = keyed_by_text(docs, "text").join(wanted, TEXT_KEY).select(F.inline(let(words, cut)))
         parts = F.sort_array(F.collect_set(F.struct("position", "doc_id", "n_words", "text"))).alias("parts")
         place = ("shard", "slot", "source", "epoch")
         last = F.element_at("parts", -1)
@@ -96,12 +97,13 @@ def mix_sources(
     blocks are those at a source's end. The plan depends on the rows and the seed, not on their order or partitions.
 
     Words are runs without ASCII white space, and null and empty texts have none. Null is a source like any other.
-    Rows without a ``doc_id`` are left out, rows that share one are copies and count once, and other columns are
+    Rows without a ``doc_id`` are left out, of rows that share one only the longest counts, and other columns are
     ignored. The sources are listed in memory, so more than a model table may hold are refused.
     """
-    measured = F.struct(F.regexp_count(or_empty(), F.lit(_WORD)).cast("bigint").alias("size"), "source")
-    sizes = docs.where(F.col("doc_id").isNotNull()).select("doc_id", measured.alias("measured"))
-    sizes = cut_lineage(sizes.groupBy("doc_id").agg(F.max("measured").alias("measured")).select("doc_id", "measured.*"))
+    size = F.regexp_count(or_empty(), F.lit(_WORD)).cast("bigint").alias("size")
+    measured = keyed_by_text(docs.where(F.col("doc_id").isNotNull()), size, "source")
+    longest = F.max(F.struct("size", "source", "body")).alias("longest")
+    sizes = cut_lineage(measured.groupBy("doc_id").agg(longest).select("doc_id", "longest.*"))
 
     totals = collect_model(sizes.groupBy("source").agg(F.sum("size").alias("size")))
     totals.sort(key=lambda row: (row.source is None, row.source))
@@ -119,7 +121,7 @@ def mix_sources(
     n_words = F.least("n_words", F.col("length") - F.col("position")).cast("int").alias("n_words")
     return Mix(
         documents.select("doc_id", "source", "size", "source_size", "target"),
-        pieces.select("shard", "slot", "source", "epoch", "position", "doc_id", "first_word", n_words),
+        pieces.select("shard", "slot", "source", "epoch", "position", *TEXT_KEY, "first_word", n_words),
     )
 
 
@@ -182,13 +184,13 @@ def _choose_blocks(draws: DataFrame, layout: Layout) -> DataFrame:
 def _pack(documents: DataFrame, layout: Layout) -> DataFrame:
     """Cut each source's documents, in a seeded order, into the pieces of its numbered blocks."""
     width, stretch = layout.block_words, F.pmod(F.xxhash64("doc_id", F.lit(layout.seed)), F.lit(_STRETCHES))
-    placed = _with_offsets(documents.where("size > 0").select("doc_id", "stream", "size"), stretch, "doc_id", "size")
+    placed = _with_offsets(documents.where("size > 0").select(*TEXT_KEY, "stream", "size"), stretch, "doc_id", "size")
     start, end, block_start = F.col("offset"), F.col("offset") + F.col("size"), F.col("block") * width
     piece_start, piece_end = F.greatest(start, block_start), F.least(end, block_start + width)
     return placed.withColumn("block", F.explode(F.sequence(div(start, width), div(end - 1, width)))).select(
         "stream",
         "block",
-        "doc_id",
+        *TEXT_KEY,
         (piece_start - block_start).cast("int").alias("position"),
         (piece_start - start).cast("int").alias("first_word"),
         (piece_end - piece_start).alias("n_words"),
