@@ -20,8 +20,7 @@ from tillwise.llm.near_duplicates.classes import drop_near_duplicates
 from tillwise.llm.quality import drop_low_quality
 from tillwise.llm.reports import SOURCE_WEIGHTS, clean_labels
 from tillwise.session import build_session
-from tillwise.sources.storage import output_folder
-from tillwise.sources.tables import write_table
+from tillwise.sources.storage import Folder, output_folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,17 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet under its name and read again, and return the last."""
-    folder, docs = output_folder(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_from: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each written as Parquet under its name and read again, and return the last.
+
+    Nothing is overwritten, so every run needs a new ``out_dir``. ``resume_from`` is that of a stopped run on the same
+    input, and this run then goes on from the last stage that was finished there.
+    """
+    folder = output_folder(spark, out_dir)
+    docs, pending = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    for n_finished, (name, _) in enumerate(STAGES, 1):
+        if resume_from and Folder(spark, f"{resume_from}/{name}").has("_SUCCESS"):
+            docs, pending = spark.read.parquet(f"{resume_from}/{name}"), STAGES[n_finished:]
+    for name, stage in pending:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
-    parser.add_argument("out_dir", help="the folder for the output of every stage")
+    parser.add_argument("out_dir", help="a new folder for the output of every stage")
+    parser.add_argument("--resume-from", help="the output folder of a stopped run, whose finished stages are reused")
     options = parser.parse_args()
-    run(build_session(), options.data_dir, options.out_dir)
+    run(build_session(), options.data_dir, options.out_dir, options.resume_from)
