@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 
@@ -5,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import prose, table
-from tests.stops import calls_of
+from tests.stops import calls_of, stopped_at
 from tillwise.llm import reports
 from tillwise.llm.__main__ import main
 from tillwise.llm.corpus import SCHEMAS, read_corpus_table
@@ -58,6 +59,25 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
 
 
+def test_a_stopped_run_goes_on_from_its_last_finished_stage_and_is_not_overwritten(spark, sample_dir, tmp_path):
+    stopped, resumed = str(tmp_path / "stopped"), str(tmp_path / "resumed")
+    with stopped_at(corpus_pipeline, "drop_contaminated", 1):
+        corpus_pipeline.run(spark, sample_dir, stopped)
+    os.makedirs(f"{stopped}/decontamination/_temporary")
+    blocks = corpus_pipeline.run(spark, sample_dir, resumed, resume_from=stopped).collect()
+    assert sorted(os.listdir(resumed)) == ["decontamination", "mixing"]
+    assert blocks and sorted(blocks) == sorted(corpus_pipeline.run(spark, sample_dir).collect())
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(spark, sample_dir, stopped)
+
+
+def test_the_command_line_passes_a_blocklist_on(spark, sample_dir, tmp_path, out_dir):
+    (tmp_path / "blocked.txt").write_text("example.org\n")
+    main(["url_verdicts", sample_dir, out_dir, "--blocklist-path", str(tmp_path / "blocked.txt")])
+    listed = spark.read.parquet(out_dir).select("listed_as", "verdict").dropna().distinct()
+    assert listed.collect() == [("example.org", "block")]
+
+
 def test_a_job_runs_from_the_command_line(spark, corpus_dir, corpus, out_dir):
     main(["document_fingerprints", corpus_dir, out_dir])
     assert spark.read.parquet(out_dir).where("sketch.digest IS NOT NULL").count() == len(corpus["documents"])

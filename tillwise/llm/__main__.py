@@ -21,6 +21,12 @@ JOBS = (
     reports.document_fingerprints,
     reports.quality_selection,
 )
+# The job parameters that can be given as options.
+_OPTIONS = {
+    "blocklist_path": {"help": "text files with a blocked host, or host and path, on each line"},
+    "out_dir": {"help": "a new folder in which to keep the archives"},
+    "weights": {"help": "weights of the sources in order of name, repeated as needed", "type": float, "nargs": "+"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,9 +38,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("result", help="a new folder for the result as Parquet")
+        for name, parameter in inspect.signature(job).parameters.items():
+            if name in _OPTIONS:
+                command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_OPTIONS[name])
         command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    options.job(build_session(), options.data_dir).write.parquet(options.result)
+    options = vars(parser.parse_args(arguments))
+    job, result_path = options.pop("job"), options.pop("result")
+    job(build_session(), **options).write.parquet(result_path)
 
 
 if __name__ == "__main__":
