@@ -1,9 +1,11 @@
-import math
 import random
 import re
 from collections import Counter, defaultdict
 
-from tests.llm.made_up import documents, prose, table
+import pytest
+
+from tests.llm.made_up import documents, prose, replaced, table
+from tillwise.llm import line_templates
 from tillwise.llm.line_templates import recurring_lines, recurring_templates, strip_recurring_lines
 from tillwise.llm.reports import line_dedup
 
@@ -19,8 +21,7 @@ def plain_recurring(texts):
                 places[tuple(masked if 2 * masked.count("<*>") <= len(tokens) else tokens)].append((doc_id, number))
 
     def cells(tokens):
-        width = max(math.ceil((len(tokens) - 2) / 16), 1)
-        return [(len(tokens), tokens[:2], at, tokens[at : at + width]) for at in range(2, len(tokens), width)]
+        return [(len(tokens), tokens[:2], at, tokens[at]) for at in range(2, len(tokens))]
 
     support, by_template = Counter(cell for tokens in places for cell in cells(tokens)), defaultdict(list)
     for tokens, found in places.items():
@@ -56,6 +57,22 @@ def test_random_lines_match_a_plain_version(spark):
     assert 0 < len(found) < 300 and sorted(found) == plain_recurring(texts)
 
 
+@pytest.mark.parametrize("crowded", [False, True], ids=["small leaves", "large leaves and a full filter"])
+def test_a_third_of_a_long_lines_words_may_vary_wherever_they_stand(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(line_templates, "_SMALL_LEAF", 0)
+        monkeypatch.setattr(line_templates, "_FILTER_WORDS", 1)
+    third = set(range(2, 98, 3))
+    forms = [(prose("a", 98), third), (prose("b", 98), third | {3}), (prose("c", 5000), set(range(2, 5000, 100)))]
+    texts = {number: "\n".join(replaced(*form, seed=number) for form in forms) for number in range(3)}
+    docs = documents(spark, texts.values())
+    found = sorted(recurring_lines(docs).select("doc_id", "line").collect())
+    assert found == plain_recurring(texts) == [(number, line) for number in texts for line in (0, 2)]
+    patterns = (row.pattern.split() for row in recurring_templates(docs).collect())
+    open_places = {len(words): {at for at, word in enumerate(words) if word == "<*>"} for words in patterns}
+    assert open_places == {98: third, 5000: forms[2][1]}
+
+
 def test_the_first_text_and_its_exact_copies_may_keep_a_template(spark):
     texts = [f"{prose(number)}\nshared footer" for number in (1, 2, 3, 1)]
     stripped = strip_recurring_lines(documents(spark, texts), keep_first=True).orderBy("doc_id").collect()

@@ -3,14 +3,14 @@
 Lines are parsed as log messages are by a tree of fixed depth (Drain; He et al., 2017). Tokens with a digit are
 masked. The token count and the leading tokens then lead to a leaf, within which the remaining fields are compared.
 A streaming parser would merge a leaf's lines one by one; here each field's value is counted over the leaf's distinct
-lines, and a line's rarest fields become its variables. That needs no order, and no leaf is ever in one task.
+lines, and a line's rarest fields become its variables. That needs no order, and no large leaf is ever in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import TEXT_KEY, keyed_by_text, or_empty, packed_row, unpacked
@@ -19,20 +19,23 @@ from tillwise.operators.joins import salted_join
 from tillwise.sources.storage import cut_lineage
 
 _MASK = "<*>"
+# A leaf of up to this many lines is counted within one task, and a larger one across tasks, with the same result.
+_SMALL_LEAF = 64
+# The filter of wanted lines has at most this many words of 64 bits. A fuller one only lets more other lines through.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are generalised, and when a template counts as boilerplate.
 
-    The first ``depth`` tokens choose the leaf. Each later token is a field; a line with more than ``max_fields`` of
-    them is cut into at most that many fields of equal token count. Up to ``variable_share`` of the fields may vary.
+    The first ``depth`` tokens choose the leaf. Each later token is a field, however long the line is, and up to
+    ``variable_share`` of the fields may vary.
     A template recurs if it is in ``min_documents`` documents. Documents with the same text count as one, so that
     exact copies are left to de-duplication instead of being emptied.
     """
 
     depth: int = 2
-    max_fields: int = 16
     variable_share: float = 1 / 3
     min_documents: int = 3
 
@@ -50,10 +53,10 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """
     lines = cut_lineage(_parse(docs, tree))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), (F.min("variant") < F.max("variant")).alias("varies"))
-    busy = cut_lineage(salted_join(lines, leaves.where(F.col("n") >= tree.min_documents).drop("n"), ["leaf"]))
+    busy = cut_lineage(salted_join(lines, leaves.where(F.col("n") >= tree.min_documents), ["leaf"]))
 
-    variants = cut_lineage(busy.where("varies").select("leaf", "variant", "fields").distinct())
-    matched = salted_join(busy.drop("fields"), _generalise(variants, tree), ["variant"], "left")
+    templates = cut_lineage(_generalise(_variants(docs, busy.where("varies"), tree), tree))
+    matched = salted_join(busy.select("doc_id", "line", "body", "variant"), templates, ["variant"], "left")
     template = ("coalesce(template, variant) AS template", "coalesce(variables, array()) AS variables")
     parsed = cut_lineage(matched.selectExpr("doc_id", "line", "body", *template))
 
@@ -74,8 +77,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
     def spell(tokens: Column) -> Column:
         def shown(token: Column, at: Column) -> Column:
-            field = F.floor((at - tree.depth) / _field_width(tokens, tree))
-            return F.when(F.array_contains("variables", field), _MASK).otherwise(token)
+            return F.when(F.array_contains("variables", at - tree.depth), _MASK).otherwise(token)
 
         return F.array_join(F.transform(tokens, shown), " ")
 
@@ -105,28 +107,44 @@ def strip_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(),
     return unpacked(joined, text=stripped, dropped_lines=F.coalesce(dropped, F.array()))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    named = keyed_by_text(docs.where(F.col("doc_id").isNotNull()), "text")
+    return named.select(*TEXT_KEY, F.posexplode(F.split(or_empty(), "\n")).alias("line", "content"))
+
+
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Reduce each line to hashes: of its whole text (``body``), its ``leaf``, its tokens (``variant``) and fields."""
+    """Reduce each line to hashes: of its whole text (``body``), its ``leaf`` and its tokens (``variant``)."""
 
     def describe(tokens: Column) -> Column:
-        count, width = F.size(tokens), _field_width(tokens, tree)
-        starts = F.sequence(F.lit(tree.depth + 1), count, width)
-        fields = F.transform(starts, lambda start: F.hash(F.slice(tokens, start, width)))
+        count = F.size(tokens)
         description = F.struct(
             F.xxhash64(count, F.slice(tokens, 1, tree.depth)).alias("leaf"),
             F.xxhash64(tokens).alias("variant"),
-            F.when(count > tree.depth, fields).alias("fields"),
         )
-        return F.when(count > 0, description)
+        return F.when(count > 0, F.array(description))
+
+    return _lines(docs).select(*TEXT_KEY, "line", F.inline(let(_masked_tokens(F.col("content")), describe)))
 
-    described = F.transform(F.split(or_empty(), "\n"), lambda line: let(_masked_tokens(line), describe))
-    named = keyed_by_text(docs.where(F.col("doc_id").isNotNull()), "text")
-    lines = named.select("doc_id", "body", F.posexplode(described).alias("line", "parsed"))
-    return lines.where(F.col("parsed").isNotNull()).select("doc_id", "body", "line", "parsed.*")
 
+def _variants(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Read the distinct ``lines`` again for a hash of every field: variant, leaf, its ``n`` lines, and ``fields``.
 
-def _field_width(tokens: Column, tree: TemplateTree) -> Column:
-    return F.greatest(F.ceil((F.size(tokens) - tree.depth) / tree.max_fields), F.lit(1)).cast("int")
+    Few lines need their fields. A broadcast Bloom filter picks them out where they are read, so no text is shuffled.
+    """
+
+    def describe(tokens: Column) -> Column:
+        fields = F.transform(F.slice(tokens, tree.depth + 1, F.size(tokens)), lambda token: F.hash(token))
+        return F.array(F.struct(F.xxhash64(tokens).alias("variant"), fields.alias("fields")))
+
+    key, place = F.col("key"), F.xxhash64("body", "line")
+    wanted = cut_lineage(lines.groupBy("variant", "leaf", "n").agg(F.min(place).alias("key")))
+    address = F.shiftrightunsigned(key, 18) % min(wanted.count() // 4 + 1, _FILTER_WORDS)
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(address.alias("address")).agg(F.bit_or(marks).alias("word"))
+    passes = (address == F.col("address")) & (marks.bitwiseAND(F.col("word")) == marks)
+    likely = _lines(docs).withColumn("key", place).join(F.broadcast(words), passes, "semi")
+    fetched = likely.select(F.inline(let(_masked_tokens(F.col("content")), describe)))
+    return cut_lineage(fetched.distinct().join(wanted.drop("key"), "variant"))
 
 
 def _masked_tokens(line: Column) -> Column:
@@ -143,15 +161,27 @@ def _masked_tokens(line: Column) -> Column:
 
 def _generalise(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """Give a ``template`` to the distinct lines: the leaf, and those fields that are not among the line's rarest."""
-    cell = ["leaf", "place", "field"]
-    cells = variants.select("leaf", "variant", F.posexplode("fields").alias("place", "field"))
-    shared = cells.groupBy(*cell).agg(F.count("*").alias("support")).where("support > 1")
-    supported = salted_join(cells, shared, cell, "left").fillna(1, "support")
+    cell, is_small = ["leaf", "place", "field"], F.col("n") <= _SMALL_LEAF
+    as_cells = ("leaf", "variant", F.posexplode("fields").alias("place", "field"))
+    # Dealt out by leaf, the lines of small leaves are counted and put together again without a shuffle of their cells.
+    n_tasks = int(variants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = variants.where(is_small).repartition(n_tasks, "leaf").select(*as_cells)
+    small = small.withColumn("support", F.count("*").over(Window.partitionBy(*cell)))
+    large = variants.where(~is_small).select(*as_cells)
+    shared = large.groupBy(*cell).agg(F.count("*").alias("support")).where("support > 1")
+    large = salted_join(large, shared, cell, "left").fillna(1, "support")
+    return _without_rarest(small, tree).union(_without_rarest(large, tree))
+
+
+def _without_rarest(supported: DataFrame, tree: TemplateTree) -> DataFrame:
+    def describe(constant: Column) -> Column:
+        template = F.xxhash64("leaf", constant.place, constant.field).alias("template")
+        return F.array(F.struct(template, F.array_except("cells.place", constant.place).alias("variables")))
+
     lines = supported.groupBy("leaf", "variant").agg(
         F.sort_array(F.collect_list(F.struct("place", "field", "support"))).alias("cells")
     )
     n_variable = F.floor(F.size("cells") * tree.variable_share).cast("int")
-    lines = lines.withColumn("needed", F.get(F.sort_array("cells.support"), n_variable))
-    constant = F.filter("cells", lambda entry: entry.support >= F.col("needed"))
-    template = F.xxhash64("leaf", constant.place, constant.field).alias("template")
-    return lines.select("variant", template, F.array_except("cells.place", constant.place).alias("variables"))
+    needed = F.get(F.sort_array("cells.support"), n_variable)
+    constant = let(needed, lambda least: F.filter("cells", lambda entry: entry.support >= least))
+    return lines.select("variant", F.inline(let(constant, describe)))
