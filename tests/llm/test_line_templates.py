@@ -27,8 +27,9 @@ def plain_recurring(texts):
     for tokens, found in places.items():
         counts = sorted(support[cell] for cell in cells(tokens))
         constant = tuple(cell for cell in cells(tokens) if support[cell] >= counts[len(counts) // 3])
-        by_template[constant or tokens] += found
-    return sorted(place for found in by_template.values() if len({texts[n] for n, _ in found}) >= 3 for place in found)
+        by_template[constant or tokens, 2 if len(tokens) > 50 else 3] += found
+    recurring = (found for (_, least), found in by_template.items() if len({texts[n] for n, _ in found}) >= least)
+    return sorted(place for found in recurring for place in found)
 
 
 def test_templates_with_varying_numbers_and_names_go_and_prose_stays(spark):
@@ -73,6 +74,15 @@ def test_a_third_of_a_long_lines_words_may_vary_wherever_they_stand(spark, monke
     assert open_places == {98: third, 5000: forms[2][1]}
 
 
+def test_two_different_texts_are_enough_for_a_line_of_over_fifty_words(spark):
+    shared = [prose("long", 51), prose("short", 50)]
+    texts = ["\n".join([prose(number), *shared, replaced(prose("form", 74), {9, 40}, number)]) for number in range(2)]
+    docs = documents(spark, [*texts, *[prose("copied", 80)] * 2, "\n".join([prose("refrain", 80)] * 2)])
+    for keep_first, of_first in [(False, [1, 3]), (True, [])]:
+        stripped = strip_recurring_lines(docs, keep_first=keep_first).orderBy("doc_id").collect()
+        assert [row.dropped_lines for row in stripped] == [of_first, [1, 3], [], [], []]
+
+
 def test_the_first_text_and_its_exact_copies_may_keep_a_template(spark):
     texts = [f"{prose(number)}\nshared footer" for number in (1, 2, 3, 1)]
     stripped = strip_recurring_lines(documents(spark, texts), keep_first=True).orderBy("doc_id").collect()

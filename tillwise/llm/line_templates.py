@@ -31,13 +31,16 @@ class TemplateTree:
 
     The first ``depth`` tokens choose the leaf. Each later token is a field, however long the line is, and up to
     ``variable_share`` of the fields may vary.
-    A template recurs if it is in ``min_documents`` documents. Documents with the same text count as one, so that
-    exact copies are left to de-duplication instead of being emptied.
+    A template recurs if it is in ``min_documents`` documents. One of more than ``long_tokens`` tokens isn't shared by
+    chance, so ``min_long_documents`` are enough for it. Documents with the same text count as one, so that exact
+    copies are left to de-duplication instead of being emptied.
     """
 
     depth: int = 2
     variable_share: float = 1 / 3
     min_documents: int = 3
+    long_tokens: int = 50
+    min_long_documents: int = 2
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -51,20 +54,26 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     that repeat within one text only. A line that is mostly numbers is taken literally. Null and empty texts have no
     lines, rows without a ``doc_id`` are left out, a repeated row gives its lines again, and other columns are ignored.
     """
+
+    def enough(count: str) -> Column:
+        return (F.col(count) >= tree.min_documents) | (F.col("is_long") & (F.col(count) >= tree.min_long_documents))
+
     lines = cut_lineage(_parse(docs, tree))
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), (F.min("variant") < F.max("variant")).alias("varies"))
-    busy = cut_lineage(salted_join(lines, leaves.where(F.col("n") >= tree.min_documents), ["leaf"]))
+    leaves = lines.groupBy("leaf", "is_long").agg(
+        F.count("*").alias("n"), (F.min("variant") < F.max("variant")).alias("varies")
+    )
+    busy = cut_lineage(salted_join(lines.drop("is_long"), leaves.where(enough("n")), ["leaf"]))
 
     templates = cut_lineage(_generalise(_variants(docs, busy.where("varies"), tree), tree))
-    matched = salted_join(busy.select("doc_id", "line", "body", "variant"), templates, ["variant"], "left")
+    matched = salted_join(busy.select("doc_id", "line", "body", "is_long", "variant"), templates, ["variant"], "left")
     template = ("coalesce(template, variant) AS template", "coalesce(variables, array()) AS variables")
-    parsed = cut_lineage(matched.selectExpr("doc_id", "line", "body", *template))
+    parsed = cut_lineage(matched.selectExpr("doc_id", "line", "body", "is_long", *template))
 
-    holders = parsed.groupBy("template", "body").agg(F.min("doc_id").alias("doc_id"))
-    counted = holders.groupBy("template").agg(
+    holders = parsed.groupBy("template", "is_long", "body").agg(F.min("doc_id").alias("doc_id"))
+    counted = holders.groupBy("template", "is_long").agg(
         F.count("*").alias("n_documents"), F.min(F.struct(TEXT_KEY)).body.alias("first_body")
     )
-    recurring = salted_join(parsed, counted.where(F.col("n_documents") >= tree.min_documents), ["template"])
+    recurring = salted_join(parsed.drop("is_long"), counted.where(enough("n_documents")), ["template"])
     in_first = "body = first_body AS in_first"
     return recurring.selectExpr("doc_id", "body", "line", "template", "variables", "n_documents", in_first)
 
@@ -120,6 +129,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         description = F.struct(
             F.xxhash64(count, F.slice(tokens, 1, tree.depth)).alias("leaf"),
             F.xxhash64(tokens).alias("variant"),
+            (count > tree.long_tokens).alias("is_long"),
         )
         return F.when(count > 0, F.array(description))
 
