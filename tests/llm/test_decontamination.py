@@ -49,10 +49,24 @@ def test_the_parts_of_a_large_benchmark_meet_only_the_texts_that_have_a_hit(spar
     quoting = [(100 + number, f"{prose(number)} {replaced(item, {4, 9})}") for number, item in enumerate(items)]
     rows = [*((number, prose(number)) for number in range(50)), *quoting, (None, items[0]), (60, None), (61, "")]
     docs, benchmark = table(spark, [(*row, None) for row in rows]), table(spark, enumerate([*items, None]), ITEMS)
-    with calls_of(decontamination, "_search") as searches:
+    with calls_of(decontamination, "_verify") as verified:
         found = set(find_overlaps(docs, benchmark, part_bytes=500).collect())
     assert len(found) == 7 and found == set(find_overlaps(docs, benchmark).collect())
-    assert len(searches) > 1 and all(texts.count() == 7 for texts, _ in searches)
+    ((texts, _),) = verified
+    met = [(row.doc_id, hit.item_id) for row in texts.collect() for hit in row.hits]
+    assert len(met) == 7 and set(met) == {row[:2] for row in found}
+
+
+def test_a_large_benchmark_is_never_collected_even_with_null_and_shared_ids(spark):
+    items = [(1, prose("a", 20)), (1, prose("b", 25)), (None, prose("c", 30)), (2, prose("d", 6)), (3, None)]
+    rows = [(7, items[0][1]), (7, f"so {items[1][1]}"), (None, f"{items[2][1]} {items[2][1]}"), (8, items[3][1])]
+    docs, benchmark = table(spark, [(*row, None) for row in rows * 2]), table(spark, items * 2, ITEMS)
+    with calls_of(type(docs), "toArrow") as fetched, calls_of(type(docs), "collect") as collected:
+        overlaps = find_overlaps(docs, benchmark, part_bytes=300)
+    assert not any("text" in frame.columns for frame, *_ in [*fetched, *collected])
+    assert overlaps.orderBy("n_words", "first_word").collect() == [
+        *[(7, 1, 0, 0, 20, 0), (7, 1, 1, 0, 25, 0), (None, None, 0, 0, 30, 0), (None, None, 30, 0, 30, 0)]
+    ]
 
 
 @pytest.mark.parametrize(("n_hashes", "address_bits", "most_false"), [(0, 22, 0), (5000, 22, 0.002), (5000, 9, 0.1)])

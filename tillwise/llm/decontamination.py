@@ -5,7 +5,7 @@ few masks, the hashes are joined, and the words around each hit are compared. Th
 overlap within the tolerance has a hit (lossless filtering; Kucherov, Noé and Roytberg, 2005).
 
 A benchmark that measures small enough is broadcast and joined inside the scanning tasks, so nothing is shuffled. With a
-larger one, Spark joins the hashes first, and only the texts that have a hit are compared with it, a part at a time.
+larger one, Spark joins the hashes, and tasks compare each text with just the items that it hit; no item is collected.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +23,15 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import HashIndex, bounds_of, portions, spread
 from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.corpus import texts_for_tasks, without_documents
-from tillwise.llm.expressions import div
-from tillwise.llm.words import Words, in_portions, plain_words
+from tillwise.llm.words import PORTION_BYTES, Words, in_portions, plain_words
 from tillwise.operators.joins import lookup_join, salted_join
-from tillwise.operators.ranking import with_rows_before
 from tillwise.sources.storage import cut_lineage
 
 OVERLAP_SCHEMA = (
     "doc_id bigint, item_id bigint, first_word bigint, item_first_word bigint, n_words bigint, n_replaced bigint"
 )
-# The benchmark text that is broadcast at once, give or take an item; its index takes about ten times as much.
+# The most benchmark text that is broadcast, and about the most that one text is compared with at once.
+# A broadcast index takes about ten times as much.
 PART_BYTES = 8 << 20
 # The most hits, and the most word pairs, that a task holds at once.
 _AT_ONCE = 1 << 19
@@ -82,12 +80,10 @@ def find_overlaps(
     """
     texts = texts_for_tasks(docs)
     items = texts_for_tasks(benchmark, "item_id").distinct().withColumn("size", F.octet_length("text") + 16)
-    parts, n_parts = [items], math.ceil((items.agg(F.sum("size")).first()[0] or 0) / part_bytes)
+    n_parts = math.ceil((items.agg(F.sum("size")).first()[0] or 0) / part_bytes)
     if n_parts > 1:
-        placed = with_rows_before(items, ["item_id", "text"], "before", weight="size")
-        parts = (placed.where(div(F.col("before"), part_bytes) == number) for number in range(n_parts))
-        texts = cut_lineage(_texts_with_hits(texts, items, seeds))
-    return reduce(DataFrame.union, (_search(texts, _ItemIndex(part.toArrow(), seeds)) for part in parts)).distinct()
+        return _verify(_texts_with_hits(texts, items, seeds, n_parts), seeds).distinct()
+    return _search(texts, _ItemIndex(items.toArrow(), seeds)).distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -95,28 +91,60 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
     return without_documents(docs, find_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
 
 
-def _texts_with_hits(texts: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
-    """The texts that have a seed in common with some item. They are named by a hash, which a null id has too."""
-    keyed = texts.withColumn("key", F.xxhash64("doc_id"))
-    known = cut_lineage(_seed_hashes(items.withColumn("key", F.col("item_id")), seeds).select("hash").distinct())
-    probes = cut_lineage(_seed_hashes(keyed, seeds, BloomFilter(known)))
-    with_hits = cut_lineage(salted_join(probes, known, ["hash"], "semi").select("key").distinct())
-    return lookup_join(keyed, with_hits, ["key"], "semi").drop("key")
+def _texts_with_hits(texts: DataFrame, items: DataFrame, seeds: Seeds, n_parts: int) -> DataFrame:
+    """The texts that share a seed with some items, with those as ``hits`` and the ``size`` of it all in bytes.
+
+    A hit is an item with its ``shifts``, the places in the text where it would start. A text has a row for each of
+    the benchmark's ``n_parts`` that it hits, so no row holds them all. Both sides are named by a hash of id and text,
+    as ids may be null or shared.
+    """
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    items = cut_lineage(items.withColumn("key", F.xxhash64("item_id", "text")))
+    known = cut_lineage(_seed_hashes(items, seeds).toDF("item", "item_start", "hash"))
+    probes = cut_lineage(_seed_hashes(texts, seeds, BloomFilter(known)))
+    aligned = salted_join(probes, known, ["hash"]).selectExpr("key", "item", "start - item_start AS shift").distinct()
+    pairs = cut_lineage(aligned.groupBy("key", "item").agg(F.collect_list("shift").alias("shifts")))
+    named = salted_join(pairs, items.withColumnRenamed("key", "item"), ["item"])
+    bundles = named.groupBy("key", F.pmod("item", F.lit(n_parts))).agg(
+        F.collect_list(F.struct("item_id", "text", "shifts")).alias("hits"),
+        F.sum(F.col("size") + 8 * F.size("shifts")).alias("size"),
+    )
+    with_hits = lookup_join(texts, cut_lineage(pairs.select("key").distinct()), ["key"], "semi").join(bundles, "key")
+    return with_hits.selectExpr("doc_id", "text", "hits", "size + octet_length(text) AS size")
 
 
 def _seed_hashes(texts: DataFrame, seeds: Seeds, wanted: BloomFilter | None = None) -> DataFrame:
-    """A text's ``key`` with the ``hash`` of each of its seeds, or of those that may be ``wanted``."""
+    """A text's ``key`` with the ``start`` and ``hash`` of each of its seeds, or of those that may be ``wanted``."""
 
     def hash_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             words = plain_words(batch["text"])
             for offsets in seeds.offsets:
-                owners, starts = spread(words.bounds[:-1], np.maximum(words.counts - offsets[-1], 0))
+                counts = np.maximum(words.counts - offsets[-1], 0) * (words.counts >= seeds.min_words)
+                owners, starts = spread(words.bounds[:-1], counts)
                 hashes = words.grams(offsets)[starts]
                 kept = wanted.may_hold(hashes) if wanted else slice(None)
-                yield pa.record_batch({"key": batch["key"].take(owners[kept]), "hash": hashes[kept].view(np.int64)})
+                keys, places = batch["key"].take(owners[kept]), starts[kept] - words.bounds[owners[kept]]
+                yield pa.record_batch({"key": keys, "start": places, "hash": hashes[kept].view(np.int64)})
+
+    return texts.select("key", "text").mapInArrow(hash_seeds, "key bigint, start bigint, hash bigint")
+
+
+def _verify(texts: DataFrame, seeds: Seeds) -> DataFrame:
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[rows] for whole in batches for rows in portions(whole["size"].to_numpy(), PORTION_BYTES)):
+            hits = pa.Table.from_struct_array(batch["hits"].flatten())
+            shifts = hits["shifts"].combine_chunks()
+            items = _owners(shifts)
+            alignments = np.column_stack([_owners(batch["hits"])[items], items, shifts.flatten().to_numpy()])
+            yield from _Items(hits, seeds).overlaps_at(batch, plain_words(batch["text"]), alignments)
+
+    return cut_lineage(texts.mapInArrow(verify, OVERLAP_SCHEMA))
+
 
-    return texts.select("key", "text").mapInArrow(hash_seeds, "key bigint, hash bigint")
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element, the number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
 def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
@@ -128,42 +156,21 @@ def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
     return cut_lineage(texts.mapInArrow(search, OVERLAP_SCHEMA))
 
 
-class _ItemIndex:
-    """Some items' words, and where each of their seeds starts."""
+class _Items:
+    """Some items' words, to be compared with texts."""
 
     def __init__(self, items: pa.Table, seeds: Seeds):
         self._seeds, self._ids = seeds, items["item_id"].combine_chunks()
-        self._items = words = plain_words(items["text"].combine_chunks())
-        self._tables = []
-        for offsets in seeds.offsets:
-            counts = np.maximum(words.counts - offsets[-1], 0) * (words.counts >= seeds.min_words)
-            starts = spread(words.bounds[:-1], counts)[1]
-            table = HashIndex(words.grams(offsets)[starts])
-            self._tables.append((offsets, table, starts[table.order]))
+        self._items = plain_words(items["text"].combine_chunks())
 
-    def overlaps(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The overlaps of a batch of documents with these items."""
-        words = plain_words(batch["text"])
-        alignments = self._alignments(words)
+    def overlaps_at(self, batch: pa.RecordBatch, words: Words, alignments: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The overlaps of a batch of documents along rows of a text, an item, and where in the text it would start."""
         for some in portions(self._items.counts[alignments[:, 1]], _AT_ONCE):
             texts, items, *figures = self._compare(words, *alignments[some].T)
             names = ("first_word", "item_first_word", "n_words", "n_replaced")
             ids = {"doc_id": batch["doc_id"].take(texts), "item_id": self._ids.take(items)}
             yield pa.record_batch(ids | dict(zip(names, figures)))
 
-    def _alignments(self, words: Words) -> np.ndarray:
-        """Join the seeds. Gives distinct rows of a text, an item, and where in the text the item would start."""
-        found = [np.zeros((0, 3), np.int64)]
-        for offsets, table, starts in self._tables:
-            places, first, counts = table.find(words.grams(offsets))
-            for some in portions(counts, _AT_ONCE):
-                hit, entries = spread(first[some], counts[some])
-                here, there = places[some][hit], starts[entries]
-                texts, items = words.text_at(here), self._items.text_at(there)
-                shifts = (here - words.bounds[texts]) - (there - self._items.bounds[items])
-                found.append(np.unique(np.column_stack([texts, items, shifts]), axis=0))
-        return np.unique(np.concatenate(found), axis=0)
-
     def _compare(self, words: Words, texts: np.ndarray, items: np.ndarray, shifts: np.ndarray) -> list[np.ndarray]:
         """Lay each item along its text, and merge the windows that are within the tolerance into stretches."""
         lengths, firsts = self._items.counts[items], np.maximum(-shifts, 0)
@@ -185,3 +192,34 @@ class _ItemIndex:
         first, last = equal[at], equal[at + n_equal - 1]
         pair, place, n_words = pair[first], place[first], last - first + 1
         return [texts[pair], items[pair], place + shifts[pair], place, n_words, n_words - n_equal]
+
+
+class _ItemIndex(_Items):
+    """Some items' words, and where each of their seeds starts."""
+
+    def __init__(self, items: pa.Table, seeds: Seeds):
+        super().__init__(items, seeds)
+        words, self._tables = self._items, []
+        for offsets in seeds.offsets:
+            counts = np.maximum(words.counts - offsets[-1], 0) * (words.counts >= seeds.min_words)
+            starts = spread(words.bounds[:-1], counts)[1]
+            table = HashIndex(words.grams(offsets)[starts])
+            self._tables.append((offsets, table, starts[table.order]))
+
+    def overlaps(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The overlaps of a batch of documents with these items."""
+        words = plain_words(batch["text"])
+        return self.overlaps_at(batch, words, self._alignments(words))
+
+    def _alignments(self, words: Words) -> np.ndarray:
+        """Join the seeds. Gives distinct rows of a text, an item, and where in the text the item would start."""
+        found = [np.zeros((0, 3), np.int64)]
+        for offsets, table, starts in self._tables:
+            places, first, counts = table.find(words.grams(offsets))
+            for some in portions(counts, _AT_ONCE):
+                hit, entries = spread(first[some], counts[some])
+                here, there = places[some][hit], starts[entries]
+                texts, items = words.text_at(here), self._items.text_at(there)
+                shifts = (here - words.bounds[texts]) - (there - self._items.bounds[items])
+                found.append(np.unique(np.column_stack([texts, items, shifts]), axis=0))
+        return np.unique(np.concatenate(found), axis=0)
