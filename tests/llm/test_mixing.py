@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import table
-from tillwise.llm.mixing import Layout, capped_shares, mix_sources
+from tillwise.llm import reports
+from tillwise.llm.corpus import SCHEMAS
+from tillwise.llm.mixing import Layout, Mix, capped_shares, mix_sources
 from tillwise.llm.reports import source_mix
 
 LAYOUT = Layout(block_words=8, shard_blocks=16)
@@ -86,6 +88,17 @@ def test_the_job_weighs_sources_in_code_point_order(spark, corpus_dir, corpus):
     assert all(row.taken <= 3 * row.size for row in usage)
 
 
+def test_the_job_counts_the_words_that_reach_the_blocks(spark, tmp_path, monkeypatch):
+    def overstated(docs, weights):
+        mix = mix_sources(docs, weights)
+        return Mix(mix.documents, mix.pieces.withColumn("n_words", mix.pieces.n_words + 100))
+
+    rows = [(1, "a b c", "en", "web", 5), (2, "d\ne", "en", "web", 3), (3, None, "en", "web", 0)]
+    table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(reports, "mix_sources", overstated)
+    assert sorted(source_mix(spark, str(tmp_path)).select("doc_id", "taken").collect()) == [(1, 3), (2, 2), (3, 0)]
+
+
 def test_of_different_texts_under_one_id_only_the_longest_is_packed(spark):
     docs = table(spark, [(1, "a b c d e", "web"), (1, "x y z", "web"), (1, None, "books")])
     blocks = mix_sources(docs, [1], layout=Layout(block_words=2)).blocks(docs)

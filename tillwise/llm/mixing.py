@@ -24,6 +24,7 @@ from tillwise.sources.tables import collect_model, small_table
 _BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+"
 # Running totals within a source are taken over this many stretches at once.
 _STRETCHES = 1024
+_PLACE = ("shard", "slot", "source", "epoch")
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -50,9 +51,16 @@ class Mix:
     documents: DataFrame
     pieces: DataFrame
 
-    def usage(self) -> DataFrame:
-        """``documents`` with ``taken``, the words of each that the mix holds, repeats counted."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    def usage(self, docs: DataFrame | None = None) -> DataFrame:
+        """``documents`` with ``taken``, the words of each that the mix holds, repeats counted.
+
+        Given the mixed ``docs``, the blocks are filled and the words in them are counted. Otherwise the plan is summed.
+        """
+        pieces = self.pieces
+        if docs is not None:
+            parts = self._filled(docs).select(F.inline("parts"))
+            pieces = parts.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)))
+        taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, "doc_id", "left").fillna(0, "taken")
 
     def blocks(self, docs: DataFrame) -> DataFrame:
@@ -60,6 +68,16 @@ class Mix:
 
         White space within a document is kept, and a blank line stands between documents.
         """
+        last = F.element_at("parts", -1)
+        return self._filled(docs).select(
+            *_PLACE,
+            (last.position + last.n_words).alias("n_words"),
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.array_join("parts.text", "\n\n").alias("text"),
+        )
+
+    def _filled(self, docs: DataFrame) -> DataFrame:
+        """Every block's place and its ``parts`` in order: position, doc_id, n_words and text."""
 
         def cut(words: Column) -> Column:
             def with_text(piece: Column) -> Column:
@@ -72,18 +90,7 @@ class Mix:
         words = F.regexp_extract_all(or_empty(), F.lit(f"{_WORD}{_BLANK}*"), 0)
         filled = keyed_by_text(docs, "text").join(wanted, TEXT_KEY).select(F.inline(let(words, cut)))
         parts = F.sort_array(F.collect_set(F.struct("position", "doc_id", "n_words", "text"))).alias("parts")
-        place = ("shard", "slot", "source", "epoch")
-        last = F.element_at("parts", -1)
-        return (
-            filled.groupBy(*place)
-            .agg(parts)
-            .select(
-                *place,
-                (last.position + last.n_words).alias("n_words"),
-                F.col("parts.doc_id").alias("doc_ids"),
-                F.array_join("parts.text", "\n\n").alias("text"),
-            )
-        )
+        return filled.groupBy(*_PLACE).agg(parts)
 
 
 def mix_sources(

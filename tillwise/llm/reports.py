@@ -91,8 +91,9 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def source_mix(spark: SparkSession, data_dir: str, weights: Weights = SOURCE_WEIGHTS) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, beside its source's size and target."""
-    usage = mix_sources(read_corpus_table(spark, data_dir, "documents"), weights).usage()
+    """Fill a mix as large as the corpus, and count each document's words in it, beside its source's size and target."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    usage = mix_sources(docs, weights).usage(docs)
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
