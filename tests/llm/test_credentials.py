@@ -48,6 +48,17 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_a_key_in_very_many_repositories_is_an_example_however_few_own_them(spark):
+    rows = [(number, f"{ONE} {OTHER if number else ''}", "web") for number in range(1000)]
+    docs = table(spark, [*rows, (1000, f"{THIRD} " * 1000, "web"), (1001, THIRD, "books")])
+
+    def statuses(**options):
+        return set(find_secrets(docs, **options).select("n_repositories", "n_owners", "status").collect())
+
+    assert statuses() == {(1000, 1, "example"), (999, 1, "live"), (2, 2, "shared")}
+    assert statuses(example_repositories=2) == {(1000, 1, "example"), (999, 1, "example"), (2, 2, "example")}
+
+
 def test_known_formats_give_spans_around_the_secret_alone(spark):
     body = "MIIzQk7Lw9Xy" * 3 + "\n" + "Rt5Vn2Hs8JpQ" * 3 + "=="
     cases = {

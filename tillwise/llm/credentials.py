@@ -1,7 +1,7 @@
 """Finding credentials in texts, and telling live ones from examples by who holds them across the whole corpus.
 
-A key from a tutorial turns up under many owners; a leaked one stays with the owner who leaked it, however many
-repositories that owner has. Only built-in SQL functions are used, and no secret leaves its row except as a hash.
+A key from a tutorial turns up under many owners or in very many repositories; a leaked one stays in a few repositories
+of the owner who leaked it. Only built-in SQL functions are used, and no secret leaves its row except as a hash.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ def find_secrets(
     owner: str = "source",
     example_owners: int = 3,
     detectors: Sequence[Detector] = DETECTORS,
+    example_repositories: int = 1000,
 ) -> DataFrame:
     """One row per candidate secret: doc_id, kind, start, end, digest, n_repositories, n_owners and status.
 
@@ -59,7 +60,8 @@ def find_secrets(
     enclose the secret without the name that it is assigned to. ``digest`` is its SHA-256; the counts are of the
     distinct repositories and owners that hold that value anywhere in ``docs``. The status is the first that fits:
 
-    - ``example``: held by ``example_owners`` owners or more;
+    - ``example``: held by ``example_owners`` owners or more, or in ``example_repositories`` repositories or more.
+      The latter is set high, since an owner may well reuse a real key in many repositories;
     - ``placeholder``: too regular to be generated, or marked as a stand-in;
     - ``shared``: held by several owners;
     - ``live``: random-looking and held by one owner.
@@ -73,7 +75,7 @@ def find_secrets(
     by_owner = holders.groupBy("digest", "owner").count()
     ownership = by_owner.groupBy("digest").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
     status = (
-        F.when(F.col("n_owners") >= example_owners, "example")
+        F.when((F.col("n_owners") >= example_owners) | (F.col("n_repositories") >= example_repositories), "example")
         .when(~F.col("looks_random"), "placeholder")
         .when(F.col("n_owners") > 1, "shared")
         .otherwise("live")
