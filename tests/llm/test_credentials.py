@@ -5,6 +5,7 @@ import random
 import re
 
 from tests.llm.made_up import documents, table
+from tillwise.llm.corpus import SCHEMAS
 from tillwise.llm.credentials import GENERIC_DETECTORS, find_secrets
 from tillwise.llm.reports import secret_scan
 
@@ -16,9 +17,9 @@ PLAIN_PATTERNS = {
 ONE, OTHER, THIRD = "AKIA" + "Q7ZM2KX9WB4TN6RP", "AKIA" + "H3VD8YC5GJ1LS0UF", "AKIA" + "B5NW9TE2MC7XK4DZ"
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -80,7 +81,24 @@ def test_the_report_lists_and_digests_every_documents_spans(spark, corpus_dir, c
     report = {row.doc_id: row for row in secret_scan(spark, corpus_dir).collect()}
     assert len(report) == len(corpus["documents"]) and any(row.n_live for row in report.values())
     for document in corpus["documents"]:
-        spans, row = plain_spans(document["text"]), report[document["doc_id"]]
+        spans, row = plain_spans(document["text"], group=0), report[document["doc_id"]]
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
+
+
+def test_the_report_gives_each_text_its_own_whole_matches(spark, tmp_path):
+    cases = [
+        (1, f"🍔 API_KEY = '{ONE}'", (1, 1, 0), "assign:2:33,access:13:33", ""),
+        (1, "token=short secret:0123456789abcdef", (1, 0, 1), "assign:12:35,hex:19:35", ""),
+        (None, f"{OTHER} db://admin:hunter-7Zq@host", (0, 1, 0), "access:0:20", ",url:32:42"),
+        (2, None, (0, 0, 0), "", ""),
+    ]
+    rows = [(doc_id, text, "en", "web", None) for doc_id, text, *_ in cases]
+    table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + others)
+        for doc_id, _, counts, base, others in cases
+    ]
+    report = [row[:6] for row in secret_scan(spark, str(tmp_path)).collect()]
+    assert sorted(report, key=str) == sorted(expected, key=str)

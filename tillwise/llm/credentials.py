@@ -54,11 +54,12 @@ def find_secrets(
     detectors: Sequence[Detector] = DETECTORS,
     example_repositories: int = 1000,
 ) -> DataFrame:
-    """One row per candidate secret: doc_id, kind, start, end, digest, n_repositories, n_owners and status.
+    """One row per candidate secret: doc_id, kind, start, end, digest, n_repositories, n_owners, status, match_start.
 
     Matches are leftmost and don't overlap within a kind. ``start`` and ``end`` (exclusive) count code points and
-    enclose the secret without the name that it is assigned to. ``digest`` is its SHA-256; the counts are of the
-    distinct repositories and owners that hold that value anywhere in ``docs``. The status is the first that fits:
+    enclose the secret without the name that it is assigned to; the whole match, name included, begins at
+    ``match_start``. ``digest`` is the secret's SHA-256; the counts are of the distinct repositories and owners that
+    hold that value anywhere in ``docs``. The status is the first that fits:
 
     - ``example``: held by ``example_owners`` owners or more, or in ``example_repositories`` repositories or more.
       The latter is set high, since an owner may well reuse a real key in many repositories;
@@ -81,7 +82,7 @@ def find_secrets(
         .otherwise("live")
     )
     return salted_join(candidates, ownership, ["digest"]).select(
-        "doc_id", "kind", "start", "end", "digest", "n_repositories", "n_owners", status.alias("status")
+        "doc_id", "kind", "start", "end", "digest", "n_repositories", "n_owners", status.alias("status"), "match_start"
     )
 
 
@@ -100,18 +101,21 @@ def _candidates(docs: DataFrame, repository: str, owner: str, detectors: Sequenc
 
 
 def _spans(text: Column, detector: Detector) -> Column:
-    """An array of (kind, end, secret). Spark gives no match positions, so they are summed from the pieces' lengths."""
+    """An array of (kind, match_start, end, secret). Spark gives no positions, so the pieces' lengths are summed."""
     pattern = F.lit(detector.pattern)
 
     def locate(secrets: Column) -> Column:
-        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
-        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(F.concat_ws("", gap, match)))
-        ends = F.slice(running_totals(strides), 2, F.size(secrets))
-        spans = F.zip_with(secrets, ends, describe)
+        spans = let(F.regexp_extract_all(text, pattern, 0), lambda matches: place(secrets, matches))
         return F.when(F.exists(secrets, long_enough), F.filter(spans, lambda span: long_enough(span.secret)))
 
-    def describe(secret: Column, end: Column) -> Column:
-        return F.struct(F.lit(detector.kind).alias("kind"), end.alias("end"), secret.alias("secret"))
+    def place(secrets: Column, matches: Column) -> Column:
+        strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(F.concat_ws("", gap, match)))
+        ends = F.slice(running_totals(strides), 2, F.size(secrets))
+        return F.transform(ends, lambda end, number: describe(matches[number], secrets[number], end))
+
+    def describe(match: Column, secret: Column, end: Column) -> Column:
+        match_start = (end - F.length(match)).alias("match_start")
+        return F.struct(F.lit(detector.kind).alias("kind"), match_start, end.alias("end"), secret.alias("secret"))
 
     def long_enough(secret: Column) -> Column:
         return F.length(secret) >= detector.min_length

@@ -34,13 +34,17 @@ SOURCE_WEIGHTS = (1, 2, 3)
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidate secrets, with a source as their owner and a document as their repository.
 
-    Counts the generic kinds, and lists all spans as ``kind:start:end`` by position. ``base_sha256`` digests that
-    list for the generic kinds alone. ``n_live`` and ``n_example`` count the spans that have that status.
+    Counts the generic kinds, and lists all spans as ``kind:start:end`` by position. A generic span is the whole
+    match, so an assignment's begins at its name. ``base_sha256`` digests the list for the generic kinds alone.
+    ``n_live`` and ``n_example`` count the spans that have that status.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
-    rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind")).alias("rank")
-    span = F.struct("start", rank, "end", "kind", "status")
-    found = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    # Spans are filed under id and text, so that a row whose id is shared or missing gets exactly its own.
+    text_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"))
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("doc_id", text_key)
+    rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
+    start = F.when(rank <= len(GENERIC_DETECTORS), F.col("match_start")).otherwise(F.col("start"))
+    span = F.struct(start.alias("start"), rank.alias("rank"), "end", "kind", "status")
+    found = find_secrets(docs, "doc_id.id").groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
     spans = F.coalesce("found", F.array())
 
     def count(field: str, value: str) -> Column:
@@ -52,7 +56,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     generic = F.filter(spans, lambda one: one.rank <= len(GENERIC_DETECTORS))
     everyone = docs.select("doc_id").join(found, "doc_id", "left")
     return everyone.select(
-        "doc_id",
+        F.col("doc_id.id").alias("doc_id"),
         *(count("kind", detector.kind) for detector in GENERIC_DETECTORS),
         F.sha2(listed(generic), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
