@@ -93,9 +93,13 @@ def _size_in_bytes(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
-def hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a row has one of the most frequent keys. The sample only steers the balance, never the result."""
+def hot_key_test(facts: DataFrame, keys: Sequence[str], min_rows: float = 0) -> Column:
+    """Whether a row has one of the most frequent keys, among those with about ``min_rows`` rows or more.
+
+    The sample only steers the balance, never the result.
+    """
     digest = f"xxhash64({', '.join(map(identifier, keys))})"
     counts = facts.selectExpr(f"{digest} AS digest").sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest").count()
-    hot = counts.where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS).collect()
+    frequent = counts.where(F.col("count") > max(1, int(min_rows * HOT_KEY_SAMPLE)))
+    hot = frequent.orderBy(F.desc("count")).limit(HOT_KEYS).collect()
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})" if hot else "false")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.lines import complete_lines, incomplete_lines, store_sites, with_clean_coordinates
+from tillwise.operators.partitioning import reduce_by_key
 from tillwise.operators.sketches import estimate_tickets
 from tillwise.operators.tickets import find_conflicts, ticket_headers
 from tillwise.session import concurrently
@@ -28,7 +29,8 @@ def load_ticket_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: write_table(incomplete_lines(lines), f"{folder}/rejected_lines"),
     )
     stored = accepted.withColumn("status", F.lit("ok")).unionByName(rejected)
-    return stored.groupBy(stored.columns).agg(F.count("*").alias("copies"))
+    columns = stored.columns
+    return reduce_by_key(stored, columns, lambda rows: rows.groupBy(columns).agg(F.count("*").alias("copies")))
 
 
 def ingest_till_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
