@@ -45,3 +45,8 @@ def test_the_rows_of_a_heavy_key_are_not_gathered_in_one_task(spark):
 
 def test_stored_lines_are_counted_in_small_tasks(spark, busy_dir):
     assert_right_from_small_tasks(ingest.load_ticket_lines(spark, busy_dir), ingest_sql.LOADED_LINES, busy_dir)
+
+
+def test_conflicts_and_headers_are_found_in_small_tasks(spark, busy_dir):
+    assert_right_from_small_tasks(ingest.ticket_conflicts(spark, busy_dir), ingest_sql.TICKET_CONFLICTS, busy_dir)
+    assert_right_from_small_tasks(ingest.distinct_ticket_headers(spark, busy_dir), ingest_sql.TICKET_HEADERS, busy_dir)

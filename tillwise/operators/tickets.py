@@ -16,6 +16,7 @@ from tillwise.functions.sqltext import identifier, text
 from tillwise.operators.encoding import with_flag_columns, with_positions
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lines import counted_lines
+from tillwise.operators.partitioning import reduce_by_key
 from tillwise.sources.storage import cut_lineage
 from tillwise.sources.tables import fields
 
@@ -114,7 +115,7 @@ def _any_varies(columns: Sequence[str]) -> str:
 
 def ticket_headers(lines: DataFrame) -> DataFrame:
     """The distinct (ticket, location, time) of the complete lines."""
-    return counted_lines(lines).select(*TICKET_KEY).distinct()
+    return reduce_by_key(lines, TICKET_KEY, lambda some: counted_lines(some).select(*TICKET_KEY).distinct())
 
 
 def ticket_items(lines: DataFrame) -> DataFrame:
@@ -132,27 +133,34 @@ def ticket_items(lines: DataFrame) -> DataFrame:
 
 def find_conflicts(lines: DataFrame) -> DataFrame:
     """Describe each ticket that repeats an item or has several headers, and so has no single wide row."""
-    by_item = (
-        ticket_items(lines)
-        .groupBy("ticket_id")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.count("*").alias("n_items"),
-            F.count_if(F.col("n_lines") > 1).alias("repeated_items"),
-            F.count_if("conflicting").alias("conflicting_items"),
-        )
+    both = "stack(2, item_name, NULL, item_count, location, order_timestamp, NULL) AS (name, time, item_count)"
+    return reduce_by_key(counted_lines(lines).selectExpr("ticket_id", both), ["ticket_id"], _conflicts_among)
+
+
+def _conflicts_among(records: DataFrame) -> DataFrame:
+    """Every line has two records: its item's, which has no time, and its header's, which has no count."""
+    parts = records.groupBy("ticket_id", "name", "time").agg(
+        F.expr("count(*) AS lines"), F.expr("min(item_count) != max(item_count) AS conflicting")
     )
-    by_header = (
-        ticket_headers(lines)
-        .groupBy("ticket_id")
-        .agg(
-            F.count("*").alias("n_headers"),
-            F.count_distinct("location").alias("n_locations"),
-            F.min("order_timestamp").alias("first_order"),
-            F.max("order_timestamp").alias("last_order"),
-        )
+    counts = {
+        "n_lines": "sum(if(time IS NULL, lines, 0))",
+        "n_items": "count_if(time IS NULL)",
+        "repeated_items": "count_if(time IS NULL AND lines > 1)",
+        "conflicting_items": "count_if(conflicting)",
+        "n_headers": "count(time)",
+    }
+    by_location = parts.groupBy("ticket_id", F.expr("if(time IS NULL, NULL, name) AS location")).agg(
+        *(F.expr(count).alias(name) for name, count in counts.items()),
+        F.min("time").alias("first_order"),
+        F.max("time").alias("last_order"),
+    )
+    by_ticket = by_location.groupBy("ticket_id").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.count("location").alias("n_locations"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
     )
-    return by_item.join(by_header, "ticket_id").where("repeated_items > 0 OR n_headers > 1")
+    return by_ticket.where("repeated_items > 0 OR n_headers > 1")
 
 
 def consistent_items(lines: DataFrame) -> DataFrame:
