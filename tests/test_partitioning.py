@@ -1,5 +1,8 @@
 """The paths that large tables take, on small ones: tasks stay small and results stay the same."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from tests.compare import assert_same, sql_records
 from tests.made_up import at, line
 from tillwise.operators import joins, partitioning
 from tillwise.plans import ingest, ingest_sql
+from tillwise.streaming import lines, results_sql
 
 ROWS_PER_TASK = 300
 
@@ -50,3 +54,10 @@ def test_stored_lines_are_counted_in_small_tasks(spark, busy_dir):
 def test_conflicts_and_headers_are_found_in_small_tasks(spark, busy_dir):
     assert_right_from_small_tasks(ingest.ticket_conflicts(spark, busy_dir), ingest_sql.TICKET_CONFLICTS, busy_dir)
     assert_right_from_small_tasks(ingest.distinct_ticket_headers(spark, busy_dir), ingest_sql.TICKET_HEADERS, busy_dir)
+
+
+def test_a_large_batch_of_lines_is_compared_and_stored_in_small_tasks(spark, busy_dir, out_dir):
+    totals = lines.stream_hourly_item_counts(spark, busy_dir, out_dir, files_per_batch=1)
+    assert_same(totals, sql_records(results_sql.HOURLY_ITEM_COUNTS, busy_dir))
+    sizes = [pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/seen/rows-*/*.parquet")]
+    assert max(sizes) <= ROWS_PER_TASK

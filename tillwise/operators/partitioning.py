@@ -38,6 +38,20 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     return reduce(light.repartition(tasks, *keys)).union(reduce(heavy))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int, in_order: bool = False) -> DataFrame:
+    """Deal the rows to tasks by key, in ranges if ``in_order``. Spark sizes the shuffle of rows that fit one task."""
+    shuffle = rows.repartitionByRange if in_order else rows.repartition
+    return shuffle(tasks, *keys) if tasks > 1 else shuffle(*keys)
+
+
+def without_heavy_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Where repeated rows count once, drop the repeats under heavy keys, which ``spread`` would send to one task."""
+    if tasks == 1:
+        return rows
+    light, heavy = _split_by_weight(rows, keys)
+    return light.union(heavy.distinct())
+
+
 def _split_by_weight(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     is_heavy = hot_key_test(rows, keys, HEAVY_SHARE * ROWS_PER_TASK)
     return rows.where(~is_heavy), rows.where(is_heavy)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.columns import LINE_KEY, MENU_ITEMS, TICKET_KEY
 from tillwise.functions.calendar import day_of, hour_start_of
 from tillwise.operators.lines import counted_lines, incomplete_lines, latest_updates
+from tillwise.operators.partitioning import spread, tasks_for, without_heavy_copies
 from tillwise.operators.running_totals import add_to_totals
 from tillwise.operators.versioned_table import VersionedTable
 from tillwise.session import concurrently
@@ -92,7 +93,7 @@ class HourlyItemCounts(StreamJob):
         return counted_lines(stream).select(day_of("order_timestamp").alias("order_date"), *TICKET_KEY, both)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self._seen.append(number, batch.subtract(self.seen_before(batch, number)))
+        self._seen.append(number, self._unseen(batch, number))
         self._count(self._seen.added(number), number)
 
     def seen_before(self, batch: DataFrame, number: int) -> DataFrame:
@@ -103,6 +104,14 @@ class HourlyItemCounts(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _unseen(self, batch: DataFrame, number: int) -> DataFrame:
+        """The batch's distinct new records, in ranges of the table's key, so that storing them shuffles no more."""
+        earlier = self.seen_before(batch, number).withColumn("is_new", F.lit(False))
+        records = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        key, tasks = self._seen.key, tasks_for(records)
+        ranged = spread(without_heavy_copies(records, key, tasks), key, tasks, in_order=True)
+        return ranged.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
     def _count(self, new: DataFrame, number: int) -> None:
         item = F.col("item_name")
         figures = {
