@@ -10,7 +10,9 @@ from tests import made_up
 from tests.compare import assert_same, sql_records
 from tests.made_up import at, line
 from tillwise.operators import joins, partitioning
-from tillwise.plans import ingest, ingest_sql
+from tillwise.operators.tickets import ticket_items
+from tillwise.plans import features, features_sql, ingest, ingest_sql
+from tillwise.sources.tables import read_table
 from tillwise.streaming import lines, results_sql
 
 ROWS_PER_TASK = 300
@@ -61,3 +63,10 @@ def test_a_large_batch_of_lines_is_compared_and_stored_in_small_tasks(spark, bus
     assert_same(totals, sql_records(results_sql.HOURLY_ITEM_COUNTS, busy_dir))
     sizes = [pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/seen/rows-*/*.parquet")]
     assert max(sizes) <= ROWS_PER_TASK
+
+
+def test_items_are_counted_and_pivoted_in_small_tasks(spark, busy_dir):
+    assert largest_task(ticket_items(read_table(spark, busy_dir, "ticket_lines"))) <= ROWS_PER_TASK
+    assert_right_from_small_tasks(features.pivot_item_counts(spark, busy_dir), features_sql.ITEM_VECTORS, busy_dir)
+    wide = features.fill_missing_counts(spark, busy_dir)
+    assert_right_from_small_tasks(wide, features_sql.WIDE_ITEM_COUNTS, busy_dir)

@@ -16,7 +16,7 @@ from tillwise.functions.sqltext import identifier, text
 from tillwise.operators.encoding import with_flag_columns, with_positions
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lines import counted_lines
-from tillwise.operators.partitioning import reduce_by_key
+from tillwise.operators.partitioning import reduce_by_key, spread, tasks_for
 from tillwise.sources.storage import cut_lineage
 from tillwise.sources.tables import fields
 
@@ -120,15 +120,12 @@ def ticket_headers(lines: DataFrame) -> DataFrame:
 
 def ticket_items(lines: DataFrame) -> DataFrame:
     """One row per ticket and item name: its lines, its lowest count and whether its counts are ``conflicting``."""
-    return (
-        counted_lines(lines)
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min("item_count").alias("item_count"),
-            (F.min("item_count") != F.max("item_count")).alias("conflicting"),
-        )
+    figures = (
+        F.count("*").alias("n_lines"),
+        F.min("item_count").alias("item_count"),
+        (F.min("item_count") != F.max("item_count")).alias("conflicting"),
     )
+    return reduce_by_key(lines, ["ticket_id"], lambda some: counted_lines(some).groupBy(*LINE_KEY).agg(*figures))
 
 
 def find_conflicts(lines: DataFrame) -> DataFrame:
@@ -184,13 +181,14 @@ def pivot_counts(lines: DataFrame, items: Sequence[str] = MENU_ITEMS, on_repeat:
         refusal = F.raise_error(F.concat(F.lit(f"{item} is repeated on ticket "), "ticket_id"))
         return total if on_repeat == "sum" else F.when(F.count_if(is_item) > 1, refusal).otherwise(total)
 
-    return lines.groupBy("ticket_id").agg(*(count_of(item).alias(item) for item in items))
+    counts = [count_of(item).alias(item) for item in items]
+    return reduce_by_key(lines, ["ticket_id"], lambda some: some.groupBy("ticket_id").agg(*counts))
 
 
 def item_vectors(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Pivot items to one sparse count vector per ticket, since free-text names make the vocabulary unbounded."""
     entry = F.when(F.col("item_count") != 0, F.struct("position", "item_count"))
-    placed = with_positions(items, vocabulary, "item_name")
+    placed = spread(with_positions(items, vocabulary, "item_name"), ["ticket_id"], tasks_for(items))
     return (
         placed.groupBy("ticket_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
