@@ -10,7 +10,7 @@ from tests import made_up
 from tests.compare import assert_same, sql_records
 from tests.made_up import at, line
 from tillwise.operators import joins, partitioning
-from tillwise.operators.tickets import ticket_items
+from tillwise.operators.tickets import build_features, ticket_items
 from tillwise.plans import features, features_sql, ingest, ingest_sql
 from tillwise.sources.tables import read_table
 from tillwise.streaming import lines, results_sql
@@ -70,3 +70,8 @@ def test_items_are_counted_and_pivoted_in_small_tasks(spark, busy_dir):
     assert_right_from_small_tasks(features.pivot_item_counts(spark, busy_dir), features_sql.ITEM_VECTORS, busy_dir)
     wide = features.fill_missing_counts(spark, busy_dir)
     assert_right_from_small_tasks(wide, features_sql.WIDE_ITEM_COUNTS, busy_dir)
+
+
+def test_tickets_are_assembled_in_small_tasks(spark, busy_dir):
+    built = build_features(read_table(spark, busy_dir, "ticket_lines"))
+    assert_right_from_small_tasks(built, features_sql.TICKET_FEATURES, busy_dir)

@@ -16,7 +16,7 @@ from tillwise.functions.sqltext import identifier, text
 from tillwise.operators.encoding import with_flag_columns, with_positions
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.lines import counted_lines
-from tillwise.operators.partitioning import reduce_by_key, spread, tasks_for
+from tillwise.operators.partitioning import reduce_by_key, spread, tasks_for, without_heavy_copies
 from tillwise.sources.storage import cut_lineage
 from tillwise.sources.tables import fields
 
@@ -27,6 +27,7 @@ FEATURE_SCHEMA = (
 
 # The salts that a ticket uses are noted as the bits of one bigint.
 _SALTS = 64
+_SALTED_TICKET = ["ticket_id", "_salt"]
 
 
 def build_features(lines: DataFrame, items: Sequence[str] = MENU_ITEMS, stores: Sequence[str] = STORES) -> DataFrame:
@@ -54,14 +55,20 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
 
     Repeated lines count once. A ticket is ``conflicting`` if it gives any item, listed or not, two counts.
 
-    Nearly all tickets have one header and are complete once the lines are grouped by header. Only the rest
-    are joined back, on the ticket and a salt taken from the header, which spreads a ticket with very many
-    headers. Its totals are repeated just for the salts that it really uses.
+    The lines are dealt to tasks by ticket and a salt taken from the header, which spreads a ticket with very many
+    headers. Nearly all tickets have one header and are complete once the lines are grouped by header. Only the rest
+    are joined back, and their totals are repeated just for the salts that they really use.
     """
-    counts = [f"_count{position}" for position in range(len(items))]
-    parts = _ticket_parts(lines, items, counts)
-    totals = parts.groupBy("ticket_id").agg(
+    counts, tasks = [f"_count{position}" for position in range(len(items))], tasks_for(lines)
+    parts = _ticket_parts(lines, items, counts, tasks)
+    by_salt = parts.groupBy(*_SALTED_TICKET).agg(
         F.expr("count(location) AS _headers"),
+        F.expr(f"bool_or(_clash) OR {_any_varies(counts)} AS _clash"),
+        *(F.expr(f"min({count}) AS {count}") for count in counts),
+    )
+    by_ticket = spread(by_salt, ["ticket_id"], tasks).groupBy("ticket_id")
+    totals = by_ticket.agg(
+        F.expr("sum(_headers) AS _headers"),
         F.expr(f"bool_or(_clash) OR {_any_varies(counts)} AS _conflicting"),
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
         *(F.expr(f"min({count}) AS _whole{count}") for count in counts),
@@ -71,7 +78,7 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
         .selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
         .where("getbit(_salts, _salt) = 1")
     )
-    headers = parts.where("location IS NOT NULL").join(irregular, ["ticket_id", "_salt"], "left")
+    headers = parts.where("location IS NOT NULL").join(irregular, _SALTED_TICKET, "left")
     return headers.selectExpr(
         *TICKET_KEY,
         *(f"coalesce(_whole{count}, {count}, 0) AS {identifier(item)}" for count, item in zip(counts, items)),
@@ -79,7 +86,7 @@ def assemble_tickets(lines: DataFrame, items: Sequence[str] = MENU_ITEMS) -> Dat
     )
 
 
-def _ticket_parts(lines: DataFrame, items: Sequence[str], counts: list[str]) -> DataFrame:
+def _ticket_parts(lines: DataFrame, items: Sequence[str], counts: list[str], tasks: int) -> DataFrame:
     """Group the lines by header and, in the same shuffle, those of unlisted items by ticket and item.
 
     A part has ``_clash`` set if it holds two counts of one item. The parts of unlisted items serve only to find
@@ -98,15 +105,16 @@ def _ticket_parts(lines: DataFrame, items: Sequence[str], counts: list[str]) ->
             *(f"if(item_name = {text(item)}, item_count, NULL) AS {count}" for item, count in zip(items, counts)),
         )
     )
+    thinned = without_heavy_copies(keyed, ["ticket_id", "name", "time"], tasks)
+    dealt = spread(thinned.withColumn("_salt", F.expr(f"pmod(hash(name, time), {_SALTS})")), _SALTED_TICKET, tasks)
     # This table is read twice, and Spark scans the lines once only while both readers' plans stay equal. So
     # ``_clash``, which both need, names every aggregate, and the header depends on one, which no filter can pass.
-    parts = keyed.groupBy("ticket_id", "name", "time").agg(
+    return dealt.groupBy(*_SALTED_TICKET, "name", "time").agg(
         F.expr(f"{_any_varies([*counts, '_unlisted'])} AS _clash"),
         F.expr("if(min(_unlisted) IS NULL, name, NULL) AS location"),
         F.expr("if(min(_unlisted) IS NULL, time, NULL) AS order_timestamp"),
         *(F.expr(f"min({count}) AS {count}") for count in counts),
     )
-    return parts.withColumn("_salt", F.expr(f"pmod(hash(location, order_timestamp), {_SALTS})"))
 
 
 def _any_varies(columns: Sequence[str]) -> str:
