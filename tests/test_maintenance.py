@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_same, sql_records
 from tests.made_up import at, line
 from tests.stops import calls_of, stopped_at
 from tests.test_query_plans import final_plan
-from tillwise.operators import backfill, joins, versioned_table
+from tillwise.operators import backfill, corrections, joins, versioned_table
 from tillwise.operators.corrections import CorrectedFeatures
+from tillwise.operators.tickets import build_features
 from tillwise.operators.versioned_table import VersionedTable
 from tillwise.plans import maintenance, maintenance_sql
 from tillwise.plans.inputs import read_centres
@@ -32,6 +34,46 @@ def test_updates_in_any_order_and_portions_give_the_same_table(spark, odd_dir, o
     assert stored.features.added(2).where("NOT updated").isEmpty()
 
 
+def tallied(rows, tally):
+    """The same rows, each of which adds 1 to the accumulator whenever it is computed."""
+
+    def passes():
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(passes, "boolean").asNondeterministic()())
+
+
+@pytest.mark.parametrize("limit, passes", [(joins.BROADCAST_BYTES, 1), (0, 2)], ids=["broadcast", "sampled and salted"])
+def test_a_merge_neither_rereads_the_history_nor_builds_a_row_twice(spark, tmp_path, monkeypatch, limit, passes):
+    lines = [line(ticket) for ticket in range(20)]
+    updates = [(ticket, *line(ticket, "fries"), at(1, day=2)) for ticket in (3, 4, 17)]
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": lines, "line_updates": updates})
+    read, built = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(corrections, "build_features", lambda some: tallied(build_features(some), built))
+    stored = CorrectedFeatures(tallied(read_table(spark, data_dir, "ticket_lines"), read), str(tmp_path / "out"))
+    portion = read_table(spark, data_dir, "line_updates")
+
+    stored.merge(portion.limit(0))
+    read.value = 0
+    stored.merge(portion)
+    assert (read.value, built.value) == (passes * len(lines), len(lines) + len(updates))
+
+
+def test_touched_tickets_may_have_incomplete_repeated_and_conflicting_lines(spark, tmp_path):
+    # Made up for the test: lines and updates that lack a value, come twice or contradict each other.
+    lines = [line(1), line(1), line(1, None), line(1, "salad", time=None), line(1, "shake", None), line(None)]
+    lines += [line(2, count=1), line(2, count=2), line(3, "tea", 1), line(3, "tea", 2), line(4)]
+    updates = [line(1, "fries", None), line(2, count=5), line(3), line(4, None), line(None), line(5, count=0)]
+    updates = [(number, *update, at(1, day=2)) for number, update in enumerate(updates)]
+    data_dir = made_up.write_tables(tmp_path / "data", {"ticket_lines": lines, "line_updates": updates * 2})
+    merged = maintenance.ticket_features_upsert(spark, data_dir)
+    assert_same(merged, sql_records(maintenance_sql.CORRECTED_FEATURES, data_dir))
+    baskets = merged.selectExpr("ticket_id", "burger", "fries + salad + shake", "updated")
+    assert sorted(baskets.collect()) == [(1, 1, 0, True), (2, 5, 0, True), (4, 1, 0, False), (5, 0, 0, True)]
+
+
 @pytest.mark.parametrize("commit", [3, 5], ids=["features", "counts"])
 def test_a_stopped_refresh_leaves_a_readable_table_and_applies_nothing_twice(spark, odd_dir, out_dir, commit):
     with stopped_at(Journal, "put", commit):

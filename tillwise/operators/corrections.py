@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import LINE_KEY
 from tillwise.operators.joins import rows_with_keys
-from tillwise.operators.lines import corrected_lines, latest_updates
+from tillwise.operators.lines import corrected_lines, counted_lines, latest_updates
 from tillwise.operators.tickets import FEATURE_SCHEMA, build_features
 from tillwise.operators.versioned_table import VersionedTable
 from tillwise.session import concurrently
-from tillwise.sources.storage import cut_lineage, digest_of_files
+from tillwise.sources.storage import cut_lineage, digest_of_files, kept_on_disk
 from tillwise.sources.tables import SCHEMAS
 
 
@@ -37,14 +37,26 @@ class CorrectedFeatures:
         """Apply a portion of updates; only the tickets that it changes are rebuilt."""
         concurrently(self._lines.sparkSession, self._write_initial_features, lambda: self._record(updates))
         for version in range(self.features.version, self.corrections.version + 1):
-            touched = cut_lineage(self.corrections.added(version).select("ticket_id").distinct())
-            corrections = self.corrections.read(version, touched)
-            rebuilt = build_features(corrected_lines(rows_with_keys(self._lines, touched), corrections))
-            self.features.replace(version + 1, rebuilt.withColumn("updated", F.lit(True)), touched)
+            self._rebuild_touched(version)
 
     def _write_initial_features(self) -> None:
         if not self.features.has(0):
-            self.features.append(0, build_features(self._lines).withColumn("updated", F.lit(False)))
+            # The table sorts what it stores, and a sort reads its input twice: first to choose the ranges.
+            with kept_on_disk(build_features(self._lines)) as built:
+                self.features.append(0, built.withColumn("updated", F.lit(False)))
+
+    def _rebuild_touched(self, version: int) -> None:
+        """Replace the features of the tickets that this version of the corrections changed.
+
+        Each step measures or samples its input before it reads it, so every result on the way is kept.
+        """
+        touched = cut_lineage(self.corrections.added(version).select("ticket_id").distinct())
+        # The first version holds no other tickets, so there is nothing to narrow.
+        corrections = cut_lineage(self.corrections.read(version, touched)) if version else self.corrections.read(0)
+        with kept_on_disk(rows_with_keys(counted_lines(self._lines), touched)) as lines:
+            corrected = cut_lineage(corrected_lines(lines, corrections))
+        with kept_on_disk(build_features(corrected)) as rebuilt:
+            self.features.replace(version + 1, rebuilt.withColumn("updated", F.lit(True)), touched)
 
     def _record(self, updates: DataFrame) -> None:
         """Store the portion's winners, unless a stored update is as new or newer."""
