@@ -1,14 +1,19 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.made_up import table
-from tillwise.llm import reports
+from tests.llm.made_up import DOCUMENTS, table
+from tests.stops import calls_of
+from tillwise.llm import mixing, reports
 from tillwise.llm.corpus import SCHEMAS
 from tillwise.llm.mixing import Layout, Mix, capped_shares, mix_sources
 from tillwise.llm.reports import source_mix
+from tillwise.operators import joins
+from tillwise.sources.tables import small_table
 
 LAYOUT = Layout(block_words=8, shard_blocks=16)
 
@@ -103,3 +108,42 @@ def test_of_different_texts_under_one_id_only_the_longest_is_packed(spark):
     docs = table(spark, [(1, "a b c d e", "web"), (1, "x y z", "web"), (1, None, "books")])
     blocks = mix_sources(docs, [1], layout=Layout(block_words=2)).blocks(docs)
     assert sorted(blocks.select("text", "doc_ids").collect()) == [("a b", [1]), ("c d", [1]), ("e", [1])]
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    docs = small_table(spark, [(number, numbered_words(number, 20), "web") for number in range(30)], DOCUMENTS)
+    # The hint keeps Spark from broadcasting a corpus this small.
+    mix_sources(docs, [1], layout=LAYOUT).blocks(docs.hint("merge")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search("text#|slot#.*buf#", columns)]) == 1
+
+
+def test_tasks_follow_the_bytes_and_few_texts_go_to_two(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_TASK_BYTES", 60_000)
+    monkeypatch.setattr(mixing, "_STRETCHES", 4)
+    sources = ["web" if number % 10 else f"site {number % 400}" for number in range(5000)]
+    docs = table(spark, [(number, numbered_words(number, 11), source) for number, source in enumerate(sources)])
+    with calls_of(mixing, "lookup_join") as lookups:
+        blocks = mix_sources(docs, Counter(sources), layout=Layout(8, 16, seed=3)).blocks(docs)
+    words = [total for _, total in blocks.groupBy(F.spark_partition_id()).sum("n_words").collect()]
+    assert sum(words) == 55_000 and len(words) > 20 and max(words) < 1.5 * np.mean(words)
+    ((_, guests, *_),) = lookups
+    assert guests.count() < len(words)
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_odd_rows_fill_blocks_that_span_many_tasks(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    sources = [None, "", "web", "unwanted"]
+    rows = [(number, numbered_words(number, 1 + number % 5), sources[number % 4]) for number in range(-20, 60)]
+    # Made up for the test: repeated rows, one text under two sources, and rows without an id, a text or words.
+    odd = [*rows[:9], (*rows[8][:2], "web"), (4, "short", ""), (None, "no id", "web"), (70, None, None), (71, " ", "")]
+    docs = table(spark, rows + odd)
+    mix = mix_sources(docs, {None: 4, "": 1, "web": 2}, layout=Layout(block_words=32))
+
+    words, planned = {number: text.split() for number, text, _ in rows}, {}
+    for piece in sorted(mix.pieces.collect(), key=lambda piece: piece.position):
+        planned.setdefault(piece.slot, []).append(" ".join(words[piece.doc_id][piece.first_word :][: piece.n_words]))
+    expected = sorted((slot, "\n\n".join(parts)) for slot, parts in planned.items())
+    assert sorted(mix.blocks(docs).select("slot", "text").collect()) == expected
+    assert Counter(mix.usage(docs).collect()) == Counter(mix.usage().collect())

@@ -3,7 +3,8 @@
 Each source's words are laid end to end and cut into numbered blocks. Every output shard draws how many of its slots
 each source fills. A source's draws are numbered through the shards and sent through a pseudorandom permutation of
 its block numbers, a new one for each pass over the source, and the blocks are joined to the slots by number. So no
-block comes twice before all have come once, and until the very end only ids and offsets are shuffled.
+block comes twice before all have come once, and until the very end only ids and offsets are shuffled. The texts then
+move once, to the task that fills their blocks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import TEXT_KEY, keyed_by_text, or_empty
 from tillwise.llm.expressions import count_up_to, div, let, permuted
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.storage import cut_lineage
 from tillwise.sources.tables import collect_model, small_table
 
@@ -25,6 +27,10 @@ _BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+"
 # Running totals within a source are taken over this many stretches at once.
 _STRETCHES = 1024
 _PLACE = ("shard", "slot", "source", "epoch")
+# What a task that fills blocks takes at most, and what a document's ids and offsets add to its text.
+_TASK_BYTES, _ROW_BYTES = 64 << 20, 200
+# Stretches are cut into ranges of ids, so that a source can have more tasks than stretches.
+_ID_RANGES = 256
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -42,17 +48,18 @@ class Layout:
 class Mix:
     """A planned mix.
 
-    ``documents`` has doc_id, source, size, source_size and target, the last two being those of the source.
+    ``documents`` has doc_id, source, size, n_bytes, source_size and target, the last two being those of the source.
     ``pieces`` says that from ``position`` on, the block in ``slot`` of ``shard`` holds ``n_words`` words of
-    ``doc_id``, starting at its ``first_word``. It also gives the ``source``, the ``epoch`` or pass over it, and as
-    ``body`` a hash of the text that was measured.
+    ``doc_id``, starting at its ``first_word``. It also gives the ``source``, the ``epoch`` or pass over it, as
+    ``body`` a hash of the text that was measured, and as ``opener`` the id of the block's first document.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    layout: Layout = Layout()
 
     def usage(self, docs: DataFrame | None = None) -> DataFrame:
-        """``documents`` with ``taken``, the words of each that the mix holds, repeats counted.
+        """``documents`` with ``taken`` in place of n_bytes: the words of each that the mix holds, repeats counted.
 
         Given the mixed ``docs``, the blocks are filled and the words in them are counted. Otherwise the plan is summed.
         """
@@ -61,7 +68,9 @@ class Mix:
             parts = self._filled(docs).select(F.inline("parts"))
             pieces = parts.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)))
         taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-        return self.documents.join(taken, "doc_id", "left").fillna(0, "taken")
+        # These rows compress so well that Spark, going by size, would have a few tasks sort them all.
+        documents = self.documents.drop("n_bytes").repartition(_shuffle_partitions(taken), "doc_id")
+        return documents.join(taken, "doc_id", "left").fillna(0, "taken")
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """Fill the blocks from the mixed documents: shard, slot, source, epoch, n_words, doc_ids and text.
@@ -77,7 +86,10 @@ class Mix:
         )
 
     def _filled(self, docs: DataFrame) -> DataFrame:
-        """Every block's place and its ``parts`` in order: position, doc_id, n_words and text."""
+        """Every block's place and its ``parts`` in order: position, doc_id, n_words and text.
+
+        The join and both groupings include the ``task``, so they need no shuffle of their own.
+        """
 
         def cut(words: Column) -> Column:
             def with_text(piece: Column) -> Column:
@@ -86,11 +98,14 @@ class Mix:
 
             return F.transform("pieces", with_text)
 
-        wanted = self.pieces.groupBy(TEXT_KEY).agg(F.collect_list(F.struct("*")).alias("pieces"))
+        texts, pieces = _deal_by_block(self, docs)
+        key, piece = ["task", *TEXT_KEY], F.struct(*_PLACE, "position", "first_word", "n_words")
+        wanted = pieces.groupBy(key).agg(F.collect_list(piece).alias("pieces"))
         words = F.regexp_extract_all(or_empty(), F.lit(f"{_WORD}{_BLANK}*"), 0)
-        filled = keyed_by_text(docs, "text").join(wanted, TEXT_KEY).select(F.inline(let(words, cut)))
+        # A task's pieces are few, so its texts can stream past them instead of being sorted.
+        filled = texts.join(wanted.hint("shuffle_hash"), key).select("task", "doc_id", F.inline(let(words, cut)))
         parts = F.sort_array(F.collect_set(F.struct("position", "doc_id", "n_words", "text"))).alias("parts")
-        return filled.groupBy(*_PLACE).agg(parts)
+        return filled.groupBy("task", *_PLACE).agg(parts).drop("task")
 
 
 def mix_sources(
@@ -108,8 +123,9 @@ def mix_sources(
     ignored. The sources are listed in memory, so more than a model table may hold are refused.
     """
     size = F.regexp_count(or_empty(), F.lit(_WORD)).cast("bigint").alias("size")
-    measured = keyed_by_text(docs.where(F.col("doc_id").isNotNull()), size, "source")
-    longest = F.max(F.struct("size", "source", "body")).alias("longest")
+    n_bytes = F.octet_length(or_empty()).alias("n_bytes")
+    measured = keyed_by_text(docs.where(F.col("doc_id").isNotNull()), size, "source", n_bytes)
+    longest = F.max(F.struct("size", "source", "body", "n_bytes")).alias("longest")
     sizes = cut_lineage(measured.groupBy("doc_id").agg(longest).select("doc_id", "longest.*"))
 
     totals = collect_model(sizes.groupBy("source").agg(F.sum("size").alias("size")))
@@ -126,9 +142,11 @@ def mix_sources(
     slots = _choose_blocks(_draw_sources(docs.sparkSession, n_draws, layout).join(sources, "stream"), layout)
     pieces = _pack(documents, layout).join(slots, ["stream", "block"]).where("position < length")
     n_words = F.least("n_words", F.col("length") - F.col("position")).cast("int").alias("n_words")
+    opener = F.min_by("doc_id", "position").over(Window.partitionBy("stream", "block")).alias("opener")
     return Mix(
-        documents.select("doc_id", "source", "size", "source_size", "target"),
-        pieces.select("shard", "slot", "source", "epoch", "position", *TEXT_KEY, "first_word", n_words),
+        documents.select("doc_id", "source", "size", "n_bytes", "source_size", "target"),
+        pieces.select("shard", "slot", "source", "epoch", "position", *TEXT_KEY, "first_word", n_words, opener),
+        layout,
     )
 
 
@@ -179,7 +197,7 @@ def _choose_blocks(draws: DataFrame, layout: Layout) -> DataFrame:
     width, supply = layout.block_words, F.col("source_size")
     n_full, n_blocks = div(supply, width), div(supply + (width - 1), width)
     # A draw is a few bytes but many hashes. Left to go by size, Spark would give them all to very few tasks.
-    dealt = draws.repartition(int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slot")
+    dealt = draws.repartition(_shuffle_partitions(draws), "slot")
     placed = dealt.withColumns({"epoch": div(F.col("draw"), n_blocks), "place": F.col("draw") % n_blocks})
     epoch, place = F.col("epoch"), F.col("place")
     shuffled = permuted(place, n_full, F.lit(layout.seed), F.col("stream"), epoch)
@@ -190,7 +208,7 @@ def _choose_blocks(draws: DataFrame, layout: Layout) -> DataFrame:
 
 def _pack(documents: DataFrame, layout: Layout) -> DataFrame:
     """Cut each source's documents, in a seeded order, into the pieces of its numbered blocks."""
-    width, stretch = layout.block_words, F.pmod(F.xxhash64("doc_id", F.lit(layout.seed)), F.lit(_STRETCHES))
+    width, stretch = layout.block_words, _stretch_of("doc_id", layout)
     placed = _with_offsets(documents.where("size > 0").select(*TEXT_KEY, "stream", "size"), stretch, "doc_id", "size")
     start, end, block_start = F.col("offset"), F.col("offset") + F.col("size"), F.col("block") * width
     piece_start, piece_end = F.greatest(start, block_start), F.least(end, block_start + width)
@@ -204,6 +222,58 @@ def _pack(documents: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _stretch_of(id_column: str, layout: Layout) -> Column:
+    """A source's documents are packed in the order of this number, and then of their ids."""
+    return F.pmod(F.xxhash64(id_column, F.lit(layout.seed)), F.lit(_STRETCHES))
+
+
+def _deal_by_block(mix: Mix, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts and the pieces, partitioned alike by a new column ``task`` such that no block spans two tasks.
+
+    Each task takes a run of documents in their packing order, and the blocks that these open. Only the last of those
+    blocks can hold documents of a later task, and such guests are sent to both.
+    """
+    runs, n_tasks = _source_runs(mix.documents)
+    cuts = [at / _ID_RANGES for at in range(1, _ID_RANGES)]
+    id_bounds = mix.documents.agg(F.percentile_approx(F.col("doc_id").try_cast("bigint"), cuts, _ID_RANGES)).first()[0]
+
+    def task_of(id_column: str) -> Column:
+        id_range = count_up_to(id_bounds or [], F.col(id_column).try_cast("bigint"))
+        progress = (_stretch_of(id_column, mix.layout) + id_range / _ID_RANGES) / _STRETCHES
+        return (F.col("start") + F.col("span") * progress).cast("int")
+
+    own, same_source = task_of("doc_id"), F.expr("name <=> source")
+    placed = mix.pieces.join(runs, same_source).withColumns({"task": task_of("opener"), "own": own})
+    pieces = cut_lineage(placed.drop("opener", *runs.columns))
+    # A document opens all its blocks but the first, so it has one host at most.
+    guests = pieces.where("task != own").selectExpr("doc_id", "task AS host").distinct()
+    texts = lookup_join(keyed_by_text(docs, "text", "source"), cut_lineage(guests), ["doc_id"], "left")
+    tasks = F.explode(F.array_compact(F.array(own, "host"))).alias("task")
+    texts = texts.join(runs, same_source).select(*TEXT_KEY, "text", tasks)
+    return texts.repartitionById(n_tasks, "task"), pieces.repartitionById(n_tasks, "task")
+
+
+def _source_runs(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Share out tasks among the wanted sources by the bytes that each brings or gives, whichever are more.
+
+    Returns each source's ``name``, ``start`` and ``span``, in fractions of tasks, and the number of tasks.
+    """
+    epochs = F.greatest(F.col("target") / F.col("source_size"), F.lit(1))
+    load = F.sum((F.col("n_bytes") + _ROW_BYTES) * epochs).alias("load")
+    sources = collect_model(documents.where("target > 0").groupBy("source").agg(load))
+    total = sum(row.load for row in sources)
+    # A task holds its text twice, as pieces and as blocks, so it gets no more than half of a usual partition.
+    n_tasks = max(2 * _shuffle_partitions(documents), math.ceil(total / _TASK_BYTES))
+    spans = [n_tasks * row.load / total for row in sources]
+    listed = zip((row.source for row in sources), itertools.accumulate(spans, initial=0.0), spans)
+    schema = f"{documents.selectExpr('source AS name').schema.toDDL()}, start double, span double"
+    return F.broadcast(small_table(documents.sparkSession, listed, schema)), n_tasks
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_offsets(rows: DataFrame, stretch: Column, order: str, size: str) -> DataFrame:
     """Add ``offset``, the total size of the stream's earlier rows, without putting a whole stream into one task."""
 
