@@ -132,6 +132,21 @@ def test_versioned_table_follows_a_dictionary_through_merges(spark, out_dir, mon
         table.replace(9, rows)
 
 
+def test_withdrawn_rows_are_found_by_one_scan_of_each_part(spark, out_dir, monkeypatch):
+    schema, scanned, scan = "id bigint, value int", spark.sparkContext.accumulator(0), VersionedTable._scan
+    table = VersionedTable(spark, out_dir, schema, ["id"])
+    first, second = [(1, 1), (1, 1), (2, None), (3, 3), (4, 4)], [(1, 5), (1, 5), (9, None)]
+    table.replace(0, small_table(spark, first, schema))
+    table.replace(1, small_table(spark, second, schema), small_table(spark, [(2,)], "id bigint"))
+    table.replace(2, small_table(spark, [], schema))
+    assert table.withdrawn(2).isEmpty()
+
+    monkeypatch.setattr(VersionedTable, "_scan", lambda self, parts: tallied(scan(self, parts), scanned))
+    assert table.withdrawn(0).isEmpty() and scanned.value == 0
+    assert sorted(table.withdrawn(1).collect()) == [(1, 1), (1, 1), (2, None)]
+    assert scanned.value == len(first) + len(second) + 1
+
+
 def files_by_day(path):
     return {day.name[-10:]: sorted(day.glob("*.parquet")) for day in Path(path).glob("order_date=*")}
 

store_segments_refresh: find the replaced tickets once

Symptom: To withdraw a ticket's old rows, the changed part of the feature table was scanned for its keys three times: to measure them, to derive the range filter and to join.
Evidence: On 6.3 million lines that was three scans of 388,448 rows; before this and the cheaper merge, the refresh had 39,601,033 rows read, shuffle 332 MB written and 647 MB read, 80 stages, 1,245 CPU s a GB and 0.33 GB of disk.
Fix: Checkpoint the distinct keys once before reading by them; the streams that follow a versioned table use the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 1076 s, shuffle 4.02 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.86 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6281 -> 4176 s, shuffle 59.76 -> 33.47 GB, spill 0.00 -> 0.00 GB, read 27.52 -> 24.88 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1393 -> 1194 s, shuffle 3.86 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.79 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -63,7 +63,8 @@ class VersionedTable:
     def withdrawn(self, version: int) -> DataFrame:
         """The rows that a version replaced or deleted."""
         keys = self._scan([self._entry(version)["change"]]).select(*self.key).distinct()
-        return self.read(version - 1, keys)
+        # A read by key goes through the keys three times, unless the table is empty.
+        return self.read(version - 1, cut_lineage(keys) if version > 0 else keys)
 
     def changes(self, version: int) -> DataFrame:
         """What a version did: the rows that it wrote with ``n_rows`` 1, and those that it withdrew with -1."""
